@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lanewright.functions.codes import postal_zone
 from lanewright.models.distance_model import DistanceModel
-from lanewright.sources.arrivals import RECENT_DAYS, recent_cutoff
+from lanewright.sources.arrivals import RECENT_DAYS, moment, recent_cutoff
 from lanewright.sources.scratch import materialize
 from lanewright.sources.store import TableStore
 from lanewright.sources.tables import Inputs, Tables
@@ -24,7 +24,7 @@ def lane_cost_model(
     The model is stored for ``estimate_costs``, and its test errors as ``lane_cost_model_errors``.
     """
     rates, store = Tables.open(spark, inputs).lane_rates, TableStore(spark, output)
-    cutoff = recent_cutoff(rates, "eff", test_days)
+    cutoff = moment(recent_cutoff(rates, "eff", test_days))
     split = F.when(
         F.col("cost_pallet") > 0, F.when(F.col("eff") < cutoff, "train").otherwise("test")
     ).otherwise("unpriced")

@@ -8,7 +8,7 @@ from lanewright.functions.geo import great_circle_miles, is_placed
 from lanewright.models.distance_model import DistanceModel
 from lanewright.operators.joins import lookup, union_all
 from lanewright.rates.lanes import with_padded_codes
-from lanewright.sources.arrivals import RECENT_DAYS, recent_cutoff
+from lanewright.sources.arrivals import RECENT_DAYS, moment, recent_cutoff
 from lanewright.sources.scratch import materialize
 from lanewright.sources.store import TableStore
 from lanewright.sources.tables import Inputs, Tables
@@ -28,7 +28,7 @@ def transit_time_model(
     The model is stored for ``estimate_days``, and its test errors as ``transit_time_model_errors``.
     """
     tables, store = Tables.open(spark, inputs), TableStore(spark, output)
-    cutoff = recent_cutoff(tables.transit_times, "loaded_at", test_days)
+    cutoff = moment(recent_cutoff(tables.transit_times, "loaded_at", test_days))
     split = F.when(F.col("loaded_at") < cutoff, "train").otherwise("test").alias("split")
     reports = tables.transit_times.where("item IS NOT NULL AND transittime > 0").distinct()
     sightings = union_all(

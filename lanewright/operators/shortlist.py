@@ -47,9 +47,9 @@ def shortlist(
     key = list(key)
     if max_distance is None:
         max_distance, lanes = F.lit(_NO_DISTANCE_LIMIT), lanes.withColumn("distance", F.lit(0))
-    dests, sources = materialize_all(
-        dests.withColumns({"_wanted": wanted, "_limit": max_distance}), sources
-    )
+    # No lane leads to empty text, which unlike null can be joined back to its destinations.
+    dests = dests.fillna({"dest_pc": ""}).withColumns({"_wanted": wanted, "_limit": max_distance})
+    dests, sources = materialize_all(dests, sources)
     crowded = materialize(wide_keys(sources, key))
 
     # Destinations that share a postal code and a limit see the same offers, so they search once.

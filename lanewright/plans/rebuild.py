@@ -11,7 +11,7 @@ from lanewright.operators.joins import present_in, union_all
 from lanewright.plans import steps
 from lanewright.rules.masters import locations
 from lanewright.settings import STANDARD, Settings
-from lanewright.sources.arrivals import RECENT_DAYS, recent_cutoff
+from lanewright.sources.arrivals import RECENT_DAYS, not_yet_merged, recent_cutoff
 from lanewright.sources.records import new_records
 from lanewright.sources.scratch import materialize
 from lanewright.sources.store import Change, TableStore
@@ -30,8 +30,8 @@ def write_rules(tables: Tables, store: TableStore, settings: Settings) -> list[C
 
 def added_routes(tables: Tables, settings: Settings) -> DataFrame:
     """The labelled routes that the rules would add to ``tables.sourcing``."""
-    changes = write_rules(tables, TableStore(tables.spark), settings)
-    return union_all([change.rows.select(*LABELLED_ROUTE) for change in changes])
+    trial = TableStore(tables.spark)
+    return trial.preview(write_rules(tables, trial, settings)).select(*LABELLED_ROUTE)
 
 
 def from_scratch(tables: Tables) -> Tables:
@@ -94,7 +94,8 @@ def sourcing_incremental_refresh(
     yet, it is first made from the earlier rows. Returns the routes inserted and deleted.
     """
     tables, store = Tables.open(spark, inputs), TableStore(spark, output)
-    recent = F.col("loaded_at") >= recent_cutoff(tables.sku_demand, "eff", recent_days)
+    cutoff = recent_cutoff(tables.sku_demand, "eff", recent_days)
+    recent = not_yet_merged(store, REBUILT, cutoff)
 
     def store_earlier_plan() -> None:
         if REBUILT not in store:
@@ -110,7 +111,8 @@ def sourcing_incremental_refresh(
     _, (touched, replanned) = side_by_side(spark, store_earlier_plan, replan)
     plans = (plan.join(touched, "item", "left_semi") for plan in (store.read(REBUILT), replanned))
     changes = materialize(plan_changes(*plans))
-    apply_plan_changes(store, changes)
+    store.commit(merge_plan_changes(store, changes), progress={REBUILT: cutoff})
+    store.compact()
     return changes
 
 
@@ -133,10 +135,7 @@ def plan_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.groupBy(*LABELLED_ROUTE).agg(action.alias("action")).where("action IS NOT NULL")
 
 
-def apply_plan_changes(store: TableStore, changes: DataFrame) -> None:
-    """Merge inserts and deletes into the rebuilt plan in one commit. Doing so twice is harmless."""
-    inserts, deletes = (
-        new_records("sourcing", changes.where(F.col("action") == action))
-        for action in ("insert", "delete")
-    )
-    store.commit(store.merge(REBUILT, inserts, LABELLED_ROUTE, delete=deletes))
+def merge_plan_changes(store: TableStore, changes: DataFrame) -> Change:
+    """Write inserts and deletes as one change to the rebuilt plan. Repeating it is harmless."""
+    inserts = new_records("sourcing", changes.where("action = 'insert'"))
+    return store.merge(REBUILT, inserts, LABELLED_ROUTE, delete=changes.where("action = 'delete'"))

@@ -7,9 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewright.concurrency import JobPool, side_by_side
+from lanewright.operators.joins import union_all
 from lanewright.plans.steps import Outcome, Step, write_step, write_steps
 from lanewright.settings import Settings
-from lanewright.sources.schemas import TARGETS
+from lanewright.sources.records import as_plan_records
+from lanewright.sources.schemas import DEPENDENTS, TARGETS
 from lanewright.sources.store import Change, TableStore
 from lanewright.sources.tables import Inputs, Tables
 
@@ -44,6 +46,16 @@ def as_stored(tables: Tables, store: TableStore) -> Tables:
     return tables.replacing(**{name: store.read(name) for name in TARGETS if name in store})
 
 
+def stored_plan(spark: SparkSession, inputs: Inputs, plan: str) -> Tables:
+    """The inputs with a stored plan in place of the standing one, for any report to run on."""
+    store = TableStore(spark, plan)
+    if not store.version:
+        raise FileNotFoundError(f"no plan is stored in {plan}")
+    tables = as_stored(Tables.open(spark, inputs), store)
+    records = union_all([as_plan_records(target, tables[target]) for target in DEPENDENTS])
+    return tables.replacing(plan_records=records)
+
+
 def apply_step(step: Step, tables: Tables, store: TableStore, settings: Settings) -> DataFrame:
     """Write and commit a single step outside any run, and return its records."""
     outcome, _ = side_by_side(

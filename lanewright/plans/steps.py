@@ -145,6 +145,15 @@ def write_step(step: Step, tables: Tables, store: TableStore, settings: Settings
     return Outcome(store.replace(step.target, new_records(step.target, rows)), seen.get["matched"])
 
 
+def extended(tables: Tables, store: TableStore, added: Sequence[Change]) -> Tables:
+    """The tables as they will be once these additions are committed."""
+    grown = {
+        name: tables[name].unionByName(store.preview([c for c in added if c.table == name]))
+        for name in {change.table for change in added}
+    }
+    return tables.replacing(**grown)
+
+
 def write_steps(
     pool: JobPool, steps: Sequence[Step], tables: Tables, store: TableStore, settings: Settings
 ) -> list[Future[Outcome]]:
@@ -156,11 +165,8 @@ def write_steps(
     tables = tables.sharing(pool, [view for view, count in uses.items() if count > 1])
 
     def write(step: Step, earlier: list[Future[Outcome]]) -> Outcome:
-        seen = tables
-        for job in earlier:
-            added = job.result().change
-            seen = seen.replacing(**{added.table: seen[added.table].unionByName(added.rows)})
-        return write_step(step, seen, store, settings)
+        added = [job.result().change for job in earlier]
+        return write_step(step, extended(tables, store, added), store, settings)
 
     jobs: dict[str, Future[Outcome]] = {}
     for step in steps:

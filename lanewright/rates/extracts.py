@@ -77,7 +77,7 @@ def read_quotes(spark: SparkSession, folder: str, dialect: Dialect = COMMA_SEPAR
 
 def import_quotes(
     spark: SparkSession,
-    extract_dir: str,
+    extracts: str,
     output: str | None = None,
     dialect: Dialect = COMMA_SEPARATED,
 ) -> DataFrame:
@@ -87,7 +87,7 @@ def import_quotes(
     commit. Returns every record with its status.
     """
     store = TableStore(spark, output)
-    records = materialize(read_quotes(spark, extract_dir, dialect))
+    records = materialize(read_quotes(spark, extracts, dialect))
     store.commit(
         *side_by_side(
             spark,

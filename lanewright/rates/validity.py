@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from lanewright.concurrency import side_by_side
 from lanewright.rates.lanes import with_padded_codes
-from lanewright.sources.arrivals import RECENT_DAYS, recent_cutoff
+from lanewright.sources.arrivals import RECENT_DAYS, not_yet_merged, recent_cutoff
 from lanewright.sources.scratch import materialize
-from lanewright.sources.store import TableStore
+from lanewright.sources.store import Change, TableStore
 from lanewright.sources.tables import Inputs, Tables
 from lanewright.vocabulary import COUNTRY_LANE
 
@@ -38,19 +38,23 @@ def lane_rate_upsert(
     table is not stored yet, it is first made from the earlier ones.
     """
     quotes, store = Tables.open(spark, inputs).lane_rates, TableStore(spark, output)
-    recent = F.col("loaded_at") >= recent_cutoff(quotes, "eff", recent_days)
+    cutoff = recent_cutoff(quotes, "eff", recent_days)
+    recent = not_yet_merged(store, CURRENT_TABLE, cutoff)
     earlier = quotes.where(~recent)
     store.start_with(
         **{CURRENT_TABLE: _latest(_usable(earlier)), REJECTED_TABLE: _rejected(earlier)}
     )
-    return merge_quotes(store, quotes.where(recent))
+    lanes, changes = merge_quotes(store, quotes.where(recent))
+    store.commit(*changes, progress={CURRENT_TABLE: cutoff})
+    store.compact()
+    return lanes
 
 
-def merge_quotes(store: TableStore, quotes: DataFrame) -> DataFrame:
-    """Merge quotes into the current rates in one commit, writing only the lanes that change.
+def merge_quotes(store: TableStore, quotes: DataFrame) -> tuple[DataFrame, list[Change]]:
+    """Every lane with the ``action`` that the quotes cause, and the written changes.
 
     The quote valid from the latest day wins, then the greatest id, so a late or repeated delivery
-    never brings back an old rate. Returns every lane with the ``action`` taken on it.
+    never brings back an old rate. Only lanes that change and rejected quotes are written.
     """
     stored = store.read(CURRENT_TABLE).withColumn("stored_id", F.col("rate_id"))
     offered = stored.unionByName(_usable(quotes), allowMissingColumns=True)
@@ -62,15 +66,11 @@ def merge_quotes(store: TableStore, quotes: DataFrame) -> DataFrame:
     lanes = _latest(offered, F.max("stored_id").alias("stored_id"))
     lanes = materialize(lanes.select(*COUNTRY_LANE, *_RATE, action.alias("action")))
     changed = lanes.where("action <> 'unchanged'").drop("action")
-    store.commit(
-        *side_by_side(
-            store.spark,
-            lambda: store.merge(CURRENT_TABLE, changed, COUNTRY_LANE),
-            lambda: store.merge(REJECTED_TABLE, _rejected(quotes), ["rate_id"]),
-        )
+    return lanes, side_by_side(
+        store.spark,
+        lambda: store.merge(CURRENT_TABLE, changed, COUNTRY_LANE),
+        lambda: store.merge(REJECTED_TABLE, _rejected(quotes), ["rate_id"]),
     )
-    store.compact()
-    return lanes
 
 
 def lane_rate_history(spark: SparkSession, inputs: Inputs) -> DataFrame:

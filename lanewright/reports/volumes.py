@@ -30,22 +30,29 @@ def sourcing_network_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count routes, lanes and items by rule label, area and material, with subtotals."""
     tables = Tables.open(spark, inputs)
     levels = ["sourcing", "area", "material"]
-    return (
+    routes = materialize(
         tables.sourcing.groupBy(*LABELLED_ROUTE)
         .count()
         .join(tables.loc_master.selectExpr("loc AS dest", "u_area AS area"), "dest", "left")
         .join(materials(tables), "item", "left")
         .fillna(UNKNOWN, ["area", "material"])
-        .rollup(*levels)
-        .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("level"),
-            F.sum("count").alias("sourcing_rows"),
-            F.count_distinct(*ROUTE).alias("routes"),
-            F.count_distinct(*LANE).alias("lanes"),
-            F.count_distinct("item").alias("item_count"),
-        )
-        .select("level", *levels, "sourcing_rows", "routes", "lanes", "item_count")
     )
+    level = (len(levels) - F.bit_count(F.grouping_id())).alias("level")
+
+    # Several distinct counts in one aggregate would multiply the rows once for each of them.
+    def counted(*measures: str) -> DataFrame:
+        return routes.rollup(*levels).agg(level, *map(F.expr, measures))
+
+    parts = [
+        counted("sum(count) AS sourcing_rows", "count(*) * (1 - grouping(sourcing)) AS routes"),
+        # Only the grand total can meet a route twice, under different labels.
+        routes.selectExpr("0 AS level", "count(DISTINCT item, dest, source) AS routes"),
+        counted("count(DISTINCT source, dest) AS lanes"),
+        counted("count(DISTINCT item) AS item_count"),
+    ]
+    measures = ["sourcing_rows", "routes", "lanes", "item_count"]
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures]
+    return union_all(parts).groupBy("level", *levels).agg(*sums)
 
 
 def plant_weekly_load(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -1,20 +1,33 @@
-"""Telling the recent rows of a feed from the earlier ones."""
+"""Telling the recent rows of a feed from the earlier ones.
+
+A cut-off is ISO text without a zone, like the feeds' own times. So it can be noted in a commit,
+and no session or machine time zone can shift it.
+"""
+
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanewright.sources.store import TableStore
+
 RECENT_DAYS = 56
 
 
-def latest_moment(rows: DataFrame, column: str) -> Column:
-    """The latest date or time in a column, as a literal, so that filters on it reach the scan.
+def recent_cutoff(rows: DataFrame, column: str, days: int) -> str:
+    """The moment that lies ``days`` before the latest in a column. A date means its midnight."""
+    latest = rows.agg(F.max(column).cast("string")).first()[0] or "1970-01-01"
+    return (datetime.fromisoformat(latest) - timedelta(days=days)).isoformat(" ")
 
-    A date stands for its midnight. Without rows, the moment is null.
-    """
-    latest = rows.agg(F.max(column).cast("timestamp_ntz").cast("string")).first()[0]
-    return F.lit(latest).cast("timestamp_ntz")
 
+def moment(cutoff: str) -> Column:
+    """The cut-off as a literal, so that filters on it reach the scan."""
+    return F.lit(cutoff).cast("timestamp_ntz")
 
-def recent_cutoff(rows: DataFrame, column: str, days: int) -> Column:
-    """The moment that lies ``days`` before the latest one in a column."""
-    return latest_moment(rows, column) - F.make_dt_interval(F.lit(days))
+
+def not_yet_merged(store: TableStore, table: str, cutoff: str) -> Column:
+    """Rows loaded since the cut-off, or since an earlier one that was noted for the table.
+
+    So nothing is missed when a job that merges recent rows has not run for a long time.
+    """
+    return F.col("loaded_at") >= moment(min(cutoff, store.progress.get(table, cutoff)))

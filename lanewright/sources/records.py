@@ -5,9 +5,9 @@ every new record shares are added last, just before the write.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lanewright.sources.schemas import TARGETS
+from lanewright.vocabulary import LABELLED_ROUTE
 
 _EACH = 18
 _CURRENCY = 11
@@ -54,15 +54,17 @@ _STANDARD = {
     "rescost": {"category": 202},
 }
 
-# Which columns of plan_records each dependent table uses, and under which names.
+_ROUTE_COLUMNS = {column: column for column in LABELLED_ROUTE}
+
+# The columns of plan_records that each dependent table uses, and what it calls them.
 _RECORDED = {
-    "sourcingdraw": ["item", "dest", "source", "sourcing"],
-    "sourcingyield": ["item", "dest", "source", "sourcing"],
-    "res": ["res", "source", "dest AS loc"],
-    "sourcingrequirement": ["item", "dest", "source", "sourcing", "res"],
-    "cost": ["cost"],
-    "costtier": ["cost", "value"],
-    "rescost": ["res", "cost AS localcost"],
+    "sourcingdraw": _ROUTE_COLUMNS,
+    "sourcingyield": _ROUTE_COLUMNS,
+    "res": {"res": "res", "source": "source", "dest": "loc"},
+    "sourcingrequirement": _ROUTE_COLUMNS | {"res": "res"},
+    "cost": {"cost": "cost"},
+    "costtier": {"cost": "cost", "value": "value"},
+    "rescost": {"res": "res", "cost": "localcost"},
 }
 
 
@@ -74,10 +76,17 @@ def new_records(target: str, rows: DataFrame) -> DataFrame:
 
 def standing_records(target: str, plan_records: DataFrame) -> DataFrame:
     """What a dependent table holds before a run. Columns that were not recorded are null."""
-    recorded = plan_records.where(F.col("target") == target).selectExpr(*_RECORDED[target])
+    columns = [f"{theirs} AS {own}" for theirs, own in _RECORDED[target].items()]
+    recorded = plan_records.where(f"target = '{target}'").selectExpr(*columns)
     return _in_layout(target, recorded, dict.fromkeys(TARGETS[target], "NULL"))
 
 
+def as_plan_records(target: str, records: DataFrame) -> DataFrame:
+    """A dependent table's rows under the columns of ``plan_records`` that it uses."""
+    columns = [f"{own} AS {theirs}" for theirs, own in _RECORDED[target].items()]
+    return records.selectExpr(f"'{target}' AS target", *columns)
+
+
 def _in_layout(target: str, rows: DataFrame, fill: dict[str, object]) -> DataFrame:
     values = fill | {column: f"`{column}`" for column in rows.columns}
     return rows.selectExpr(

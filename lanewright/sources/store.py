@@ -71,6 +71,8 @@ class TableStore:
 
     def read(self, table: str) -> DataFrame:
         """The committed rows of a table."""
+        if table not in self:
+            raise KeyError(f"{self.folder} holds {self.table_names}, but not {table}")
         entry = self._tables[table]
         if not entry["key"]:
             return self._scan(entry["schema"], entry["parts"])
@@ -86,6 +88,11 @@ class TableStore:
             .drop("_version", "_deleted")
         )
 
+    def preview(self, changes: Sequence[Change]) -> DataFrame:
+        """The rows of several changes to one table, committed or not, in a single scan."""
+        paths = [f"{self.folder}/{change.part}" for change in changes]
+        return self.spark.read.schema(changes[0].rows.schema).parquet(*paths)
+
     def count(self, table: str) -> int:
         """How many rows a table has. Only one with unfolded merges has to be read for this."""
         entry = self._tables[table]
@@ -152,6 +159,11 @@ class TableStore:
         return self.spark.read.schema(ddl(schema)).parquet(*paths)
 
 
+def stored_table(spark: SparkSession, output: str, table: str) -> DataFrame:
+    """Read one committed table of an output folder, to look at it or to hand it on."""
+    return TableStore(spark, output).read(table)
+
+
 def _changed(entry: dict | None, change: Change) -> dict:
     """A table's entry in the commit file after one more change."""
     part = {"path": change.part, "rows": change.count, "merged": bool(change.key)}

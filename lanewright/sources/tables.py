@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewright.concurrency import JobPool, side_by_side
 from lanewright.session import apply_engine_defaults
+from lanewright.sources.files import read_parquet
 from lanewright.sources.records import standing_records
 from lanewright.sources.schemas import DEPENDENTS, INPUTS, check_columns, empty_to_null
 from lanewright.sources.scratch import materialize
@@ -43,7 +44,7 @@ class Tables:
         """The tables in a folder with a Parquet file or directory for each, or those given."""
         if isinstance(inputs, Tables):
             return inputs
-        return cls(spark, lambda name: spark.read.parquet(f"{inputs}/{name}.parquet"), str(inputs))
+        return cls(spark, lambda name: read_parquet(spark, f"{inputs}/{name}.parquet"), str(inputs))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._replaced:

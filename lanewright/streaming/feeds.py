@@ -22,24 +22,21 @@ class Feed:
 
     Attributes:
         folder: where they land; by default, at the table's own place among the inputs.
-        files_per_batch: the most files in one micro-batch; by default, all that are waiting.
+        files_per_batch: the most files in one micro-batch; 0 takes all that are waiting.
         every: look again at this interval, such as ``"1 minute"``, until the job is stopped. By
             default the job takes in what has arrived and ends, ready to be started again.
     """
 
     folder: str | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int = 0
     every: str | None = None
 
     def read(self, tables: Tables, name: str) -> DataFrame:
         """The arriving rows of an input, under its declared schema."""
-        if not (self.folder or tables.folder):
-            raise ValueError(f"name the folder in which {name} arrives")
         reader = tables.spark.readStream.schema(ddl(INPUTS[name]))
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # As a pattern, the path may be a single file as well as a directory.
-        return conformed(name, reader.parquet(self.folder or f"{tables.folder}/{{{name}.parquet}}"))
+        return conformed(name, reader.parquet(self.folder or _own_place(tables, name)))
 
     def drain(self, updates: DataFrame, store: TableStore, job: str, apply: ApplyBatch) -> None:
         """Run a stream, committing what ``apply`` writes for each micro-batch of ``updates``.
@@ -68,6 +65,9 @@ class Feed:
             query.awaitTermination()
         finally:
             query.stop()
+        if job not in store.progress:
+            # Nothing has arrived yet, but readers should find the job's tables.
+            store.commit(*apply(store.spark.createDataFrame([], updates.schema)))
 
 
 WHAT_HAS_ARRIVED = Feed()
@@ -85,3 +85,11 @@ def as_table(store: TableStore, apply: ApplyBatch) -> ApplyBatch:
             return list(apply(rows))
 
     return apply_to_table
+
+
+def _own_place(tables: Tables, name: str) -> str:
+    if not tables.folder:
+        raise ValueError(f"name the folder in which {name} arrives")
+    tables.require([name])
+    # As a pattern, the path may be a single file as well as a directory.
+    return f"{tables.folder}/{{{name}.parquet}}"

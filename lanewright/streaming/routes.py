@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewright.concurrency import JobPool, side_by_side
-from lanewright.operators.joins import missing_from, present_in, union_all
+from lanewright.operators.joins import missing_from, present_in
 from lanewright.plans import steps
 from lanewright.plans.run import apply_step, as_stored, open_plan
 from lanewright.rules.collections import PICKUP, to_default_plants
@@ -65,9 +65,9 @@ def stream_new_demand_sourcing(
         def source(orders: DataFrame) -> list[Change]:
             current = as_stored(tables, store).replacing(sku_demand=orders)
             nearby = steps.write_step(steps.MAX_DISTANCE, current, store, settings).change
-            current = current.replacing(sourcing=current.sourcing.unionByName(nearby.rows))
+            current = steps.extended(current, store, [nearby])
             fallback = steps.write_step(steps.FALLBACK, current, store, settings).change
-            added = union_all([nearby.rows, fallback.rows]).select(*LABELLED_ROUTE)
+            added = store.preview([nearby, fallback]).select(*LABELLED_ROUTE)
             return [nearby, fallback, store.append(JOURNAL_TABLE, added)]
 
         first_orders = (
