@@ -1,7 +1,8 @@
 """Supply-network planning on Spark: who may supply what to whom, how fast and at what cost."""
 
 from lanewright.settings import Settings
+from lanewright.sources.scratch import scratch_scope
 from lanewright.sources.store import TableStore
 from lanewright.sources.tables import Tables
 
-__all__ = ["Settings", "TableStore", "Tables"]
+__all__ = ["Settings", "TableStore", "Tables", "scratch_scope"]

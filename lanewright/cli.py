@@ -11,17 +11,19 @@ from pyspark.sql import SparkSession
 from lanewright.jobs import JOBS
 from lanewright.plans.run import stored_plan
 from lanewright.session import build_session
+from lanewright.sources.scratch import scratch_scope
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then write its result to a new folder or show the first rows."""
     options = vars(build_parser().parse_args(argv))
     spark, job = build_session(options["master"]), JOBS[options["job"]]
-    result = job(spark, **_arguments(spark, job, options))
-    if options["result"]:
-        result.write.parquet(options["result"])
-    else:
-        result.show(truncate=False)
+    with scratch_scope(spark):
+        result = job(spark, **_arguments(spark, job, options))
+        if options["result"]:
+            result.write.parquet(options["result"])
+        else:
+            result.show(truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:

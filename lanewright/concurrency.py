@@ -2,20 +2,22 @@
 
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
 class JobPool(ThreadPoolExecutor):
-    """Threads whose Spark jobs keep the job group and tags of the thread that submits them."""
+    """Threads whose work keeps the job group, tags and scratch scope of whoever submits it."""
 
     def __init__(self, spark: SparkSession) -> None:
         super().__init__(max_workers=32, thread_name_prefix="lanewright")
         self._spark = spark
 
     def submit(self, fn: Callable, /, *args, **kwargs) -> Future:
-        return super().submit(inheritable_thread_target(self._spark)(fn), *args, **kwargs)
+        inheriting = inheritable_thread_target(self._spark)(fn)
+        return super().submit(copy_context().run, inheriting, *args, **kwargs)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable) -> list:

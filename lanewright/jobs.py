@@ -38,9 +38,11 @@ JOBS = {
         single_steps.resource_cost_insert,
         validation.input_load_validation,
         rebuild.sourcing_rebuild_diff,
+        rebuild.rule_change_impact,
         rebuild.sourcing_incremental_refresh,
         upkeep.cost_tier_refresh,
         upkeep.stale_sourcing_purge,
+        upkeep.repeated_route_purge,
         upkeep.dependent_integrity,
         store.stored_table,
         extracts.import_quotes,
@@ -58,6 +60,7 @@ JOBS = {
         rule_inputs.issue_candidates,
         rule_inputs.relocation_sites,
         rule_inputs.relocation_lanes_ranked,
+        rule_inputs.transit_time_conflicts,
         decisions.unsourced_demand,
         decisions.candidate_decisions,
         decisions.limit_violations,

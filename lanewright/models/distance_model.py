@@ -117,4 +117,9 @@ def _adjusted(scored: DataFrame, trait: str, factors: DataFrame) -> DataFrame:
 
 
 def _median(value: Column | str) -> Column:
-    return F.percentile_approx(value, 0.5)
+    """The median of non-negative values, on a scale whose steps are a ten-thousandth apart.
+
+    Only a count for each step is kept, and unlike a sketch that does not depend on row order.
+    """
+    step = F.rint(F.ln(F.greatest(value, F.lit(1e-9))) * 10_000)
+    return F.exp(F.median(F.when(F.isnotnull(value), step)) / 10_000)

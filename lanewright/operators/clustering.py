@@ -1,5 +1,6 @@
 """Weighted k-means in the plane, with every cluster in use."""
 
+from itertools import permutations
 from math import dist
 
 from pyspark.ml.clustering import KMeans
@@ -24,21 +25,43 @@ def weighted_centres(points: DataFrame, clusters: int, tolerance: float) -> list
     features = points.select(array_to_vector(F.array("x", "y")).alias("features"), "weight")
     model = KMeans(k=clusters, weightCol="weight", tol=tolerance, maxIter=100, seed=_SEED)
     centres = sorted(tuple(centre.tolist()) for centre in model.fit(features).clusterCenters())
+    while better := _improved(points, centres, clusters, tolerance):
+        centres = better
+    return centres
 
-    # The fit may leave a cluster empty or stop early. Carry on until neither is the case.
-    while True:
-        assigned = with_nearest_centre(points, centres)
-        means = assigned.groupBy("cluster").agg(
-            *(F.expr(f"sum({axis} * weight) / sum(weight) AS {axis}") for axis in "xy")
+
+def _improved(
+    points: DataFrame, centres: list[Point], clusters: int, tolerance: float
+) -> list[Point] | None:
+    """Better centres, if these leave a cluster unused, have not settled, or neglect a heavy point.
+
+    The fit draws its first centres without regard to weight, so all three can happen.
+    """
+    summary = (
+        with_nearest_centre(points, centres)
+        .groupBy("cluster")
+        .agg(
+            F.sum("weight").alias("mass"),
+            F.expr("struct(sum(x * weight) / sum(weight), sum(y * weight) / sum(weight)) AS mean"),
+            F.expr("max(struct(weight * gap AS loss, x, y)) AS worst"),
         )
-        moved = {row.cluster: (row.x, row.y) for row in means.collect()}
-        unused = clusters - len(moved)
-        if not unused and all(dist(centres[k], mean) <= tolerance for k, mean in moved.items()):
-            return centres
-        centres = sorted(moved.values())
-        if unused:
-            worst = with_nearest_centre(points, centres).orderBy(F.expr("-weight * gap"), "x", "y")
-            centres += [(row.x, row.y) for row in worst.take(unused)]
+    )
+    used = sorted(summary.collect())
+    means = [tuple(row.mean) for row in used]
+    loss, *worst = max(row.worst for row in used)
+    if len(used) < clusters:
+        return [*(centres[row.cluster] for row in used), tuple(worst)]
+    if any(dist(centres[row.cluster], row.mean) > tolerance for row in used):
+        return means
+
+    # Move a centre onto the worst-served point if another can take over its members for less.
+    handovers = [
+        (giver.mass * dist(giver.mean, centres[taker.cluster]) ** 2, giver.cluster)
+        for giver, taker in permutations(used, 2)
+        if giver.worst.loss < loss
+    ]
+    cost, spare = min(handovers, default=(loss, None))
+    return [*centres[:spare], tuple(worst), *centres[spare + 1 :]] if cost < loss else None
 
 
 def with_nearest_centre(points: DataFrame, centres: list[Point]) -> DataFrame:

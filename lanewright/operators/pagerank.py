@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewright.operators.joins import lookup, union_all
-from lanewright.sources.scratch import LoopState, materialize
+from lanewright.sources.scratch import materialize
 
 # Empty text is never the name of a node.
 _POOL = ""
@@ -23,12 +23,10 @@ def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     links = materialize(links)
     ends = links.selectExpr("stack(2, node, weight, target, NULL) AS (node, weight)")
-    nodes = LoopState(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
-    size, nodes = nodes.pending, nodes.rows
+    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
+    size, pooled = nodes.selectExpr("count(*)", "count_if(outgoing IS NULL)").first()
     if not size:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    dangling = nodes.where("outgoing IS NULL").selectExpr("node AS target")
-    pooled = dangling.count() / size
 
     shares = union_all(
         [
@@ -45,7 +43,7 @@ def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     )
     shares = materialize(shares.unionByName(copies))
 
-    even = F.when(F.col("node") == _POOL, pooled).otherwise(1 / size)
+    even = F.when(F.col("node") == _POOL, pooled / size).otherwise(1 / size)
     scores = shares.where(F.col("node") == _POOL).selectExpr("target AS node")
     scores = scores.withColumn("score", even)
     for done in range(1, iterations + 1):

@@ -46,9 +46,9 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
         .select("owner", "other", "size", "other_size")
         .distinct()
     )
+    tried = tiled_join(candidates, members, ["owner"], wide=large_sets)
     return (
-        tiled_join(candidates, members, ["owner"], wide=large_sets)
-        .join(members.withColumnRenamed("owner", "other"), ["other", "element"], "left_semi")
+        lookup(tried, members.toDF("other", "element"), ["other", "element"], "left_semi")
         .groupBy(*candidates.columns)
         .agg(F.count(F.lit(1)).alias("shared"))
         .where(f"shared {enough}")

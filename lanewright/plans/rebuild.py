@@ -20,6 +20,8 @@ from lanewright.vocabulary import LABELLED_ROUTE, PLANT, ROUTE, SERVICE_SITE
 
 REBUILT = "sourcing_rebuilt"
 
+WITH_OPTIONAL_RULES = Settings(rules=tuple(rule.name for rule in steps.RULES))
+
 
 def write_rules(tables: Tables, store: TableStore, settings: Settings) -> list[Change]:
     """Write what each rule adds to ``tables.sourcing``, without committing it."""
@@ -81,6 +83,20 @@ def sourcing_rebuild_diff(
     )
 
 
+def rule_change_impact(
+    spark: SparkSession, inputs: Inputs, proposed: Settings = WITH_OPTIONAL_RULES
+) -> DataFrame:
+    """Show which routes the next daily run would gain and lose under other settings.
+
+    By default the proposal is to switch on both optional rules. Nothing is stored.
+    """
+    tables = Tables.open(spark, inputs)
+    with JobPool(spark) as pool:
+        tables = tables.sharing(pool, steps.common_views(steps.RULES))
+        plans = [pool.submit(added_routes, tables, settings) for settings in (STANDARD, proposed)]
+        return plan_changes(*(plan.result() for plan in plans))
+
+
 def sourcing_incremental_refresh(
     spark: SparkSession,
     inputs: Inputs,

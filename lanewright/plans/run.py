@@ -111,6 +111,7 @@ class Run:
             for outcome in outcomes:
                 self._commit(outcome)
                 changes.append(outcome.change)
+        self.store.compact()
         return changes
 
     def write(self, through: Step | None = None) -> Iterator[Outcome]:

@@ -127,6 +127,12 @@ def rules_named(names: Iterable[str]) -> list[Step]:
     return [rule for rule in RULES if rule.name in wanted]
 
 
+def common_views(steps: Iterable[Step]) -> list[Callable]:
+    """The views that several of the steps use, and that are thus worth computing once."""
+    uses = Counter(view for step in steps for view in step.views)
+    return [view for view, count in uses.items() if count > 1]
+
+
 class Outcome(NamedTuple):
     """What a step wrote, and how many rows it added or matched."""
 
@@ -161,8 +167,7 @@ def write_steps(
 
     Nothing is committed. The outcomes are those of applying the steps one by one.
     """
-    uses = Counter(view for step in steps for view in step.views)
-    tables = tables.sharing(pool, [view for view, count in uses.items() if count > 1])
+    tables = tables.sharing(pool, common_views(steps))
 
     def write(step: Step, earlier: list[Future[Outcome]]) -> Outcome:
         added = [job.result().change for job in earlier]

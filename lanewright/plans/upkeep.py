@@ -104,6 +104,23 @@ def stale_routes(tables: Tables) -> DataFrame:
     return routes.selectExpr(*LABELLED_ROUTE, reason, "sourcing_rows").where("reason IS NOT NULL")
 
 
+def repeated_route_purge(
+    spark: SparkSession, inputs: Inputs, output: str | None = None
+) -> DataFrame:
+    """Delete exact copies of sourcing rows, of which the relocation rule adds more every day.
+
+    Rows that differ in any column all stay. Returns how many rows each labelled route lost.
+    """
+    tables, store = open_plan(spark, inputs, output)
+    counted = materialize(tables.sourcing.groupBy(*tables.sourcing.columns).count())
+    store.commit(store.replace("sourcing", counted.drop("count")))
+    return (
+        counted.groupBy(*LABELLED_ROUTE)
+        .agg(F.count(F.lit(1)).alias("rows_kept"), F.expr("sum(count - 1) AS rows_deleted"))
+        .where("rows_deleted > 0")
+    )
+
+
 def dependent_integrity(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find the missing, orphaned and repeated records of the seven dependent tables."""
     tables = Tables.open(spark, inputs)

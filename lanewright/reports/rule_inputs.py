@@ -1,4 +1,4 @@
-"""What the rules choose from: needs, producers, ranked offers and relocation permits."""
+"""What the rules choose from: needs, producers, ranked offers, permits and transit reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from lanewright.operators.joins import flag_present, triangle_join, union_all
 from lanewright.operators.ranking import number_rows
 from lanewright.rules import limits
 from lanewright.rules.demand import forecast_needs, issue_forecasts, issue_needs, orders
+from lanewright.rules.lead_times import conflicting_reports
 from lanewright.rules.masters import locations, stocked_at
 from lanewright.rules.offers import all_offers, has_widely_made_item, producers
 from lanewright.rules.relocations import TOKEN, offer_order, permit_matches, relocation_parties
@@ -101,3 +102,8 @@ def relocation_lanes_ranked(
         "cost_rank",
         "(cost_rank <= u_max_src) IS TRUE AS chosen",
     )
+
+
+def transit_time_conflicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """List routes whose transit reports disagree, so that their lead time hangs on the latest."""
+    return conflicting_reports(Tables.open(spark, inputs).transit_times)

@@ -9,6 +9,8 @@ _STATE_STORE = "spark.sql.streaming.stateStore"
 ENGINE_DEFAULTS = {
     # Split a hot join key over many tasks even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Equal stages of different steps and iterations then share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
     # The streams must recognise a repeat however late it comes, so their state lives on disk.
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -17,15 +19,21 @@ ENGINE_DEFAULTS = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Settings for the sessions that are started here.
+_AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # One daily run alone compiles more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 MAX_FAN_OUT = "spark.lanewright.maxFanOut"
 MAX_GROUP_ROWS = "spark.lanewright.maxGroupRows"
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the planning jobs. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("lanewright").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(conf or {})}
-    )
+    builder = SparkSession.builder.appName("lanewright").config(map={**_AT_START, **(conf or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     apply_engine_defaults(spark)
     return spark

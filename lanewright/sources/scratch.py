@@ -10,6 +10,7 @@ import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from threading import Lock
 from uuid import uuid4
@@ -23,6 +24,7 @@ from lanewright.sources.files import FreshFolder
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 _choosing_folder = Lock()
+_scope: ContextVar[str] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,9 +46,25 @@ def shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard, at the end of the block, all intermediate results that were written inside it.
+
+    Outside such a block they stay, as Spark's own checkpoints do, because a DataFrame that a job
+    has returned may still read them.
+    """
+    folder = _fresh_folder(spark)
+    outer = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.discard()
+
+
 def new_path(spark: SparkSession) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/lanewright/{uuid4().hex}"
+    return f"{_current_folder(spark)}/{uuid4().hex}"
 
 
 def write_counting(rows: DataFrame, path: str, where: Column | None = None) -> int:
@@ -57,9 +75,9 @@ def write_counting(rows: DataFrame, path: str, where: Column | None = None) -> i
     return seen.get["rows"]
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back from the shared folder."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once and read them back, into their own session unless another is given."""
+    spark = into or rows.sparkSession
     path = new_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -70,17 +88,6 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return side_by_side(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
 
 
-@contextmanager
-def materialized_for_now(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """The rows as a table of ``spark``, computed once and discarded after the block."""
-    folder = _discardable_folder(spark)
-    try:
-        rows.write.parquet(folder.path)
-        yield spark.read.schema(rows.schema).parquet(folder.path)
-    finally:
-        folder.discard()
-
-
 class LoopState:
     """The table that a loop carries from pass to pass. Only its latest version takes up room.
 
@@ -97,12 +104,16 @@ class LoopState:
     def advance(self, rows: DataFrame) -> None:
         """Store the next version. Earlier versions cannot be read afterwards."""
         spark = rows.sparkSession
-        superseded, self._folder = self._folder, _discardable_folder(spark)
+        superseded, self._folder = self._folder, _fresh_folder(spark)
         self.pending = write_counting(rows, self._folder.path, self._condition)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
         if superseded:
             superseded.discard()
 
 
-def _discardable_folder(spark: SparkSession) -> FreshFolder:
-    return FreshFolder(spark, f"{shared_folder(spark)}/lanewright")
+def _current_folder(spark: SparkSession) -> str:
+    return _scope.get(None) or f"{shared_folder(spark)}/lanewright"
+
+
+def _fresh_folder(spark: SparkSession) -> FreshFolder:
+    return FreshFolder(spark, _current_folder(spark))

@@ -32,7 +32,8 @@ def stream_demand_intake(
     tables, store = Tables.open(spark, inputs), TableStore(spark, output)
 
     def sort_out(batch: DataFrame) -> list[Change]:
-        checked, usable = _checked(tables, batch), F.col("status").isin("ok", "late")
+        checked = _checked(tables, as_table(batch, spark))
+        usable = F.col("status").isin("ok", "late")
         return side_by_side(
             spark,
             lambda: store.append(ACCEPTED_TABLE, checked.where(usable)),
@@ -40,7 +41,7 @@ def stream_demand_intake(
         )
 
     first_deliveries = feed.read(tables, "sku_demand").dropDuplicates(["demand_id"])
-    feed.drain(first_deliveries, store, "demand_intake", as_table(store, sort_out))
+    feed.drain(first_deliveries, store, "demand_intake", sort_out)
     return store.read(ACCEPTED_TABLE).unionByName(store.read(QUARANTINE_TABLE))
 
 

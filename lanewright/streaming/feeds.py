@@ -6,10 +6,10 @@ Planning must count a row however late it comes, so no stream here uses a waterm
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lanewright.sources.schemas import INPUTS, ddl
-from lanewright.sources.scratch import materialized_for_now
+from lanewright.sources.scratch import materialize, scratch_scope
 from lanewright.sources.store import Change, TableStore
 from lanewright.sources.tables import Tables, conformed
 
@@ -22,21 +22,23 @@ class Feed:
 
     Attributes:
         folder: where they land; by default, at the table's own place among the inputs.
-        files_per_batch: the most files in one micro-batch; 0 takes all that are waiting.
+        files_per_batch: the most files in one micro-batch; a backlog is worked off in several.
         every: look again at this interval, such as ``"1 minute"``, until the job is stopped. By
             default the job takes in what has arrived and ends, ready to be started again.
     """
 
     folder: str | None = None
-    files_per_batch: int = 0
+    files_per_batch: int = 1000
     every: str | None = None
 
     def read(self, tables: Tables, name: str) -> DataFrame:
         """The arriving rows of an input, under its declared schema."""
-        reader = tables.spark.readStream.schema(ddl(INPUTS[name]))
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return conformed(name, reader.parquet(self.folder or _own_place(tables, name)))
+        arriving = (
+            tables.spark.readStream.schema(ddl(INPUTS[name]))
+            .option("maxFilesPerTrigger", self.files_per_batch)
+            .parquet(self.folder or _own_place(tables, name))
+        )
+        return conformed(name, arriving)
 
     def drain(self, updates: DataFrame, store: TableStore, job: str, apply: ApplyBatch) -> None:
         """Run a stream, committing what ``apply`` writes for each micro-batch of ``updates``.
@@ -50,7 +52,8 @@ class Feed:
                 # The stream's own state advances only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return
-            store.commit(*apply(batch), progress={job: number})
+            with scratch_scope(store.spark):
+                store.commit(*apply(batch), progress={job: number})
             store.compact()
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
@@ -73,18 +76,13 @@ class Feed:
 WHAT_HAS_ARRIVED = Feed()
 
 
-def as_table(store: TableStore, apply: ApplyBatch) -> ApplyBatch:
-    """Hand ``apply`` each batch as a written table, for work that joins it or reads it twice.
+def as_table(batch: DataFrame, spark: SparkSession) -> DataFrame:
+    """A micro-batch as a written table of the main session, for work that joins or rereads it.
 
     The stream's state is then updated once, and the joins get adaptive execution, which Spark
     switches off inside a stateful stream.
     """
-
-    def apply_to_table(batch: DataFrame) -> Iterable[Change]:
-        with materialized_for_now(store.spark, batch) as rows:
-            return list(apply(rows))
-
-    return apply_to_table
+    return materialize(batch, into=spark)
 
 
 def _own_place(tables: Tables, name: str) -> str:

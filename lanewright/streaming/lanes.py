@@ -46,20 +46,21 @@ def stream_lane_resources(
 ) -> DataFrame:
     """Create a lane's resource, cost record, tier and resource cost when its first route arrives.
 
-    The four tables change in one commit. Returns which records were added for each lane.
+    The four tables change in one commit, and what they hold is never added again. Returns which
+    records were added for each lane.
     """
     tables, store = open_plan(spark, inputs, output)
     store.start_with(**{target: tables[target] for target in LANE_TARGETS})
 
-    def equip(lanes: DataFrame) -> list[Change]:
+    def equip(routes: DataFrame) -> list[Change]:
+        lanes = as_table(routes.distinct(), spark)
         current = as_stored(tables, store).replacing(sourcing=lanes)
         with JobPool(spark) as pool:
             jobs = steps.write_steps(pool, _LANE_STEPS, current, store, settings)
             changes = [job.result().change for job in jobs]
         return [*changes, store.append(JOURNAL_TABLE, _journal(*(c.rows for c in changes)))]
 
-    new_lanes = feed.read(tables, "sourcing").select(*LANE).dropDuplicates()
-    feed.drain(new_lanes, store, "lane_resources", as_table(store, equip))
+    feed.drain(feed.read(tables, "sourcing").select(*LANE), store, "lane_resources", equip)
     return store.read(JOURNAL_TABLE)
 
 

@@ -32,8 +32,8 @@ def stream_lead_time_upsert(
     tables, store = open_plan(spark, inputs, output)
     store.start_with(sourcing=tables.sourcing)
 
-    def retime(winners: DataFrame) -> list[Change]:
-        sourcing = store.read("sourcing")
+    def retime(batch: DataFrame) -> list[Change]:
+        winners, sourcing = as_table(batch, spark), store.read("sourcing")
         retimed = sourcing.drop("minleadtime").join(winners, ROUTE).select(*SOURCING)
         return side_by_side(
             spark,
@@ -41,8 +41,7 @@ def stream_lead_time_upsert(
             lambda: store.merge(REPORT_TABLE, present_in(winners, sourcing, ROUTE), ROUTE),
         )
 
-    winners = winning_reports(feed.read(tables, "transit_times"))
-    feed.drain(winners, store, "lead_times", as_table(store, retime))
+    feed.drain(winning_reports(feed.read(tables, "transit_times")), store, "lead_times", retime)
     return store.read(REPORT_TABLE)
 
 
@@ -55,14 +54,16 @@ def stream_new_demand_sourcing(
 ) -> DataFrame:
     """Give a customer's first order of an item its sources at once, by the two cost rules.
 
-    Exclusive and mandatory sources are put in place first. Returns what the stream added.
+    Exclusive and mandatory sources are put in place first. The stored routes are all the state
+    that is needed, since they block the rules for later orders. Returns what the stream added.
     """
     tables, store = open_plan(spark, inputs, output)
     with JobPool(spark) as pool:
         tables = tables.sharing(pool, steps.SUPPLY_VIEWS)
         apply_step(steps.EXCLUSIVE, tables, store, settings)
 
-        def source(orders: DataFrame) -> list[Change]:
+        def source(batch: DataFrame) -> list[Change]:
+            orders = as_table(batch.distinct(), spark)
             current = as_stored(tables, store).replacing(sku_demand=orders)
             nearby = steps.write_step(steps.MAX_DISTANCE, current, store, settings).change
             current = steps.extended(current, store, [nearby])
@@ -70,13 +71,10 @@ def stream_new_demand_sourcing(
             added = store.preview([nearby, fallback]).select(*LABELLED_ROUTE)
             return [nearby, fallback, store.append(JOURNAL_TABLE, added)]
 
-        first_orders = (
-            feed.read(tables, "sku_demand")
-            .where(f"category = {ISSUE} AND qty > 0")
-            .select("item", "loc", "category", F.lit(1).alias("qty"))
-            .dropDuplicates(["item", "loc"])
-        )
-        feed.drain(first_orders, store, "new_demand_sourcing", as_table(store, source))
+        issues = feed.read(tables, "sku_demand").where(f"category = {ISSUE} AND qty > 0")
+        # The rules ask only whether a pair has ordered, not how much.
+        needs = issues.selectExpr("item", "loc", "category", "1 AS qty")
+        feed.drain(needs, store, "new_demand_sourcing", source)
     return store.read(JOURNAL_TABLE)
 
 
@@ -89,7 +87,8 @@ def stream_zip_collections(
     """
     tables, store = Tables.open(spark, inputs), TableStore(spark, output)
 
-    def reroute(totals: DataFrame) -> list[Change]:
+    def reroute(batch: DataFrame) -> list[Change]:
+        totals = as_table(batch, spark)
         wanted = collectable(tables, totals.where("qty > 0"))
         waiting = missing_from(wanted, tables.sourcing, PICKUP)
         routes = to_default_plants(tables, waiting).select(*ROUTE, "qty")
@@ -97,6 +96,6 @@ def stream_zip_collections(
         return [store.merge(ZIP_ROUTE_TABLE, routes, PICKUP, delete=cancelled)]
 
     collections = feed.read(tables, "sku_demand").where(F.col("category") == COLLECTION)
-    totals = collections.groupBy("item", "loc").agg(F.sum("qty").alias("qty"))
-    feed.drain(totals, store, "zip_collections", as_table(store, reroute))
+    running = collections.groupBy("item", "loc").agg(F.sum("qty").alias("qty"))
+    feed.drain(running, store, "zip_collections", reroute)
     return store.read(ZIP_ROUTE_TABLE)

@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             "spark.sql.adaptive.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.codegen.wholeStage": "false",
             "spark.sql.shuffle.partitions": "2",
             "spark.ui.showConsoleProgress": "false",

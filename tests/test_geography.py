@@ -8,6 +8,7 @@ import pytest
 
 from lanewright import TableStore
 from lanewright.network.geography import assign_zones, collection_zones, nearest_plant
+from lanewright.operators.clustering import weighted_centres
 from lanewright.plain_sql import statement
 from tests.compare import assert_matches_sql, assert_same_rows, query, rows_of
 from tests.networks import rows
@@ -79,5 +80,13 @@ def test_no_zone_is_empty_when_points_are_few_and_uneven(spark, network, points)
     assert_sound_zones(zoned.collect(), min(points, 16))
 
 
+def test_two_heavy_neighbours_get_a_centre_each(spark):
+    light = [(float(x), float(y), 1.0) for x in range(20) for y in range(20)]
+    heavy = [(5.1, 5.1, 1e12), (5.1, 5.3, 1e12)]
+    points = spark.createDataFrame(light + heavy, ["x", "y", "weight"])
+    centres = weighted_centres(points, 4, 0.01)
+    assert all(min(dist(point[:2], centre) for centre in centres) < 0.01 for point in heavy)
+
+
 def test_no_customers_no_zones(spark, empty_tables):
     assert collection_zones(spark, empty_tables).isEmpty()

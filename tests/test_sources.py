@@ -11,11 +11,22 @@ from lanewright import Tables, TableStore
 from lanewright.plans.validation import REPORT_TABLE, input_load_validation
 from lanewright.sources import store as store_module
 from lanewright.sources.schemas import INPUTS, SchemaError
-from lanewright.sources.scratch import SHARED_FOLDER, LoopState, materialize, shared_folder
+from lanewright.sources.scratch import (
+    SHARED_FOLDER,
+    LoopState,
+    materialize,
+    materialize_all,
+    scratch_scope,
+    shared_folder,
+)
 from tests.compare import rows_of
 from tests.networks import rows
 
 
+def first_file(table) -> Path:
+    return Path(table.inputFiles()[0].removeprefix("file://"))
+
+
 @pytest.fixture
 def frame(spark):
     return lambda *values: spark.createDataFrame(list(values), "key string, value int")
@@ -62,8 +73,15 @@ def test_load_stores_clean_tables_and_names_unknown_codes(spark, network, output
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, frame):
-    (path, *_) = materialize(frame(("a", 1))).inputFiles()
-    assert spark.conf.get(SHARED_FOLDER) in path
+    assert first_file(materialize(frame(("a", 1)))).is_relative_to(spark.conf.get(SHARED_FOLDER))
+
+
+def test_scope_discards_what_was_written_inside_it_and_nothing_else(spark, frame):
+    before = materialize(frame(("a", 1)))
+    with scratch_scope(spark):
+        inside = [first_file(table) for table in materialize_all(before, before)]
+        assert all(path.exists() for path in inside)
+    assert first_file(before).exists() and not any(path.exists() for path in inside)
 
 
 def test_cluster_without_a_shared_folder_is_refused():
@@ -74,7 +92,7 @@ def test_cluster_without_a_shared_folder_is_refused():
 
 def test_loop_keeps_only_its_latest_version(frame):
     state = LoopState(frame(("a", 1), ("b", 2)))
-    first = Path(state.rows.inputFiles()[0].removeprefix("file:"))
+    first = first_file(state.rows)
     state.advance(state.rows.where("value > 1"))
     assert (state.pending, rows_of(state.rows), first.exists()) == (1, [("b", 2)], False)
 

@@ -10,7 +10,7 @@ from lanewright.plans.rebuild import REBUILT, merge_plan_changes, sourcing_incre
 from lanewright.plans.upkeep import cost_tier_refresh, stale_sourcing_purge
 from lanewright.rates.validity import CURRENT_TABLE, REJECTED_TABLE, lane_rate_upsert
 from lanewright.rules.dependents import ROUTE_TARGETS
-from lanewright.vocabulary import LABELLED_ROUTE, ROUTE
+from lanewright.vocabulary import LABELLED_ROUTE
 from tests.compare import assert_same_rows, query, rows_of
 from tests.networks import MIDNIGHT, MONDAY, rows
 
@@ -32,12 +32,8 @@ def test_lead_time_update_keeps_other_columns_and_reports_conflicts(spark, untid
     store = TableStore(spark, output)
     others = query(untidy_tables, "SELECT * EXCLUDE (minleadtime) FROM sourcing")
     assert_same_rows(rows_of(store.read("sourcing").drop("minleadtime")), others)
-    disagreeing = """
-        SELECT item, dest, source FROM transit_times WHERE (item || dest || source) IS NOT NULL
-        GROUP BY ALL HAVING count(DISTINCT [transittime]) > 1
-    """
-    conflicts = rows_of(store.read("transit_time_conflicts"), *ROUTE)
-    assert_same_rows(conflicts, query(untidy_tables, disagreeing))
+    conflicts = rows_of(store.read("transit_time_conflicts"))
+    assert_same_rows(conflicts, query(untidy_tables, "${transit_time_conflicts}"))
 
 
 def test_tier_refresh_leaves_one_row_per_key(spark, untidy_tables, output):
