@@ -13,7 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewright.session import max_fan_out
+from lanewright.session import max_fan_out, max_key_pairs
 from lanewright.sources.scratch import materialize, materialize_all
 
 
@@ -58,14 +58,22 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def wide_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The non-null keys that have more rows than one row may meet in a plain join."""
-    counts = rows.dropna(subset=list(key)).groupBy(*key).count()
-    return counts.where(F.col("count") > max_fan_out(rows.sparkSession)).select(*key)
+    """The non-null keys whose rows (``width``) are more than one row may meet in a plain join."""
+    widths = rows.dropna(subset=list(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("width"))
+    return widths.where(F.col("width") > max_fan_out(rows.sparkSession))
 
 
-def has_wide_key(rows: DataFrame, key: Sequence[str]) -> bool:
-    """Whether there are any ``wide_keys``. This runs a job."""
-    return not wide_keys(rows, key).isEmpty()
+def has_wide_key(rows: DataFrame, key: Sequence[str], met_by: DataFrame | None = None) -> bool:
+    """Whether there are any ``wide_keys``. This runs a job.
+
+    Where the other side is cheap to count too, pass it as ``met_by``: a wide key then counts only
+    if it would also make more pairs than one task can take.
+    """
+    wide = wide_keys(rows, key)
+    if met_by is not None:
+        pairs = wide.join(met_by.groupBy(*key).count(), list(key))
+        wide = pairs.where(f"double(width) * count > {max_key_pairs(rows.sparkSession)}")
+    return not wide.isEmpty()
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], *, wide: bool) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +9,6 @@ from lanewright.concurrency import side_by_side
 from lanewright.functions.codes import tidied
 from lanewright.operators.joins import union_all
 from lanewright.sources.schemas import INPUTS, SchemaError, empty_to_null
-from lanewright.sources.scratch import materialize
 from lanewright.sources.store import Change, TableStore
 from lanewright.sources.tables import Inputs, Tables
 
@@ -52,33 +50,22 @@ def input_load_validation(
     tables, store = Tables.open(spark, inputs).require(INPUTS), TableStore(spark, output)
     check_master_keys(tables)
 
-    def audit() -> tuple[DataFrame, Change]:
-        usage = materialize(code_usage(tables))
-        return usage, store.replace(REPORT_TABLE, rows_with_unknown_codes(tables, usage))
-
     def load(name: str) -> Change:
         return store.replace(name, empty_to_null(tables[name]))
 
-    (usage, report), *loaded = side_by_side(spark, audit, *(partial(load, name) for name in INPUTS))
-    store.commit(report, *loaded)
-
-    # An empty table has no usage, and yet its columns are to be listed.
-    checked = [
-        {"table_name": table, "column_name": column}
-        for table, columns in CODE_COLUMNS.items()
-        for column in columns
-    ]
-    counts = {
-        "total_rows": "true",
-        "missing_rows": "code IS NULL",
-        "unknown_rows": "is_unknown",
-        "repairable_rows": "is_repairable",
-    }
-    return (
-        union_all([usage, spark.createDataFrame(pa.Table.from_pylist(checked))])
+    report = partial(store.replace, REPORT_TABLE, rows_with_unknown_codes(tables))
+    store.commit(*side_by_side(spark, report, *(partial(load, name) for name in INPUTS)))
+
+    unknown = (
+        store.read(REPORT_TABLE)
         .groupBy(*_PLACE)
-        .agg(*(F.expr(f"nvl(sum(if({of}, uses, 0)), 0) AS {name}") for name, of in counts.items()))
+        .agg(
+            F.count(F.lit(1)).alias("unknown_rows"),
+            F.count_if("is_repairable").alias("repairable_rows"),
+        )
     )
+    filled = union_all([_fill_counts(tables, table) for table in CODE_COLUMNS])
+    return filled.join(unknown, _PLACE, "left").fillna(0)
 
 
 def check_master_keys(tables: Tables) -> None:
@@ -89,37 +76,23 @@ def check_master_keys(tables: Tables) -> None:
         raise SchemaError(f"{bad.kind}_master: key {bad.code!r} occurs {bad['count']} time(s)")
 
 
-def code_usage(tables: Tables) -> DataFrame:
-    """Each distinct value of each code column: its ``uses``, ``is_unknown``, ``is_repairable``."""
-    masters = _master_codes(tables)
-    return (
-        union_all([_codes_of(tables, table) for table in CODE_COLUMNS])
-        .groupBy(*_PLACE, "kind", "code")
-        .agg(F.count(F.lit(1)).alias("uses"))
-        .join(masters.withColumn("known", F.lit(True)), ["kind", "code"], "left")
-        .withColumn("tidy", tidied("code"))
-        .join(masters.selectExpr("kind", "code AS tidy", "true AS fits"), ["kind", "tidy"], "left")
-        .selectExpr(
-            *_PLACE,
-            "code",
-            "uses",
-            "code IS NOT NULL AND known IS NULL AS is_unknown",
-            "known IS NULL AND fits IS NOT NULL AS is_repairable",
-        )
-    )
-
-
-def rows_with_unknown_codes(tables: Tables, usage: DataFrame) -> DataFrame:
+def rows_with_unknown_codes(tables: Tables) -> DataFrame:
     """One row for each unknown code in an input row, with that whole ``record`` as JSON."""
-    unknown = usage.where("is_unknown").select(*_PLACE, "code", "is_repairable")
-    return union_all(
+    masters = _master_codes(tables)
+    unknown = union_all(
         [
-            _codes_of(tables, table, "struct(*) AS record")
-            .join(unknown, [*_PLACE, "code"])
-            .select(*_PLACE, "code", "is_repairable", F.to_json("record").alias("record"))
+            _codes_of(tables, table)
+            .join(masters, ["kind", "code"], "left_anti")
+            .withColumn("record", F.to_json("record"))
             for table in CODE_COLUMNS
         ]
     )
+    fitting = masters.selectExpr("kind", "code AS tidy", "true AS fits")
+    return (
+        unknown.withColumn("tidy", tidied("code"))
+        .join(fitting, ["kind", "tidy"], "left")
+        .selectExpr(*_PLACE, "code", "fits IS NOT NULL AS is_repairable", "record")
+    )
 
 
 def _master_codes(tables: Tables) -> DataFrame:
@@ -131,12 +104,24 @@ def _master_codes(tables: Tables) -> DataFrame:
     )
 
 
-def _codes_of(tables: Tables, table: str, *also: str) -> DataFrame:
-    """A table with one row for each of its code columns."""
+def _codes_of(tables: Tables, table: str) -> DataFrame:
+    """A table with one row for each code that it holds."""
     columns = CODE_COLUMNS[table]
     cells = ", ".join(f"'{column}', '{kind}', {column}" for column, kind in columns.items())
-    return tables[table].selectExpr(
+    codes = tables[table].selectExpr(
         f"'{table}' AS table_name",
         f"stack({len(columns)}, {cells}) AS (column_name, kind, code)",
-        *also,
+        "struct(*) AS record",
+    )
+    return codes.where("code IS NOT NULL")
+
+
+def _fill_counts(tables: Tables, table: str) -> DataFrame:
+    """The ``total_rows`` and ``missing_rows`` of each code column, also of an empty table."""
+    columns = list(CODE_COLUMNS[table])
+    counts = tables[table].selectExpr(
+        f"'{table}' AS table_name",
+        "count(*) AS total_rows",
+        *(f"count_if({column} IS NULL) AS {column}" for column in columns),
     )
+    return counts.unpivot(["table_name", "total_rows"], columns, "column_name", "missing_rows")

@@ -83,7 +83,7 @@ def relocation_parties(tables: Tables, settings: Settings) -> Parties:
         .selectExpr(*POSTAL_LANE, "distance", "cost_pallet AS cost")
         .distinct()
     )
-    return Parties(sources, dests, lanes, has_wide_key(sources, ["item", *TOKEN]))
+    return Parties(sources, dests, lanes, has_wide_key(sources, ["item", *TOKEN], met_by=dests))
 
 
 def offer_order() -> list[Column | str]:

@@ -28,6 +28,7 @@ _AT_START = {
 }
 
 MAX_FAN_OUT = "spark.lanewright.maxFanOut"
+MAX_KEY_PAIRS = "spark.lanewright.maxKeyPairs"
 MAX_GROUP_ROWS = "spark.lanewright.maxGroupRows"
 
 
@@ -51,6 +52,11 @@ def max_fan_out(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_FAN_OUT, "128"))
 
 
+def max_key_pairs(spark: SparkSession) -> int:
+    """The most pairs that one task may form for a single key, however they are spread over rows."""
+    return int(spark.conf.get(MAX_KEY_PAIRS, "10000000"))
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may hold in memory to solve it."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))

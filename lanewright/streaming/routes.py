@@ -9,7 +9,7 @@ from lanewright.plans import steps
 from lanewright.plans.run import apply_step, as_stored, open_plan
 from lanewright.rules.collections import PICKUP, to_default_plants
 from lanewright.rules.demand import collectable
-from lanewright.rules.lead_times import winning_reports
+from lanewright.rules.lead_times import winning_reports, with_lead_times
 from lanewright.settings import STANDARD, Settings
 from lanewright.sources.schemas import SOURCING
 from lanewright.sources.store import Change, TableStore
@@ -34,10 +34,10 @@ def stream_lead_time_upsert(
 
     def retime(batch: DataFrame) -> list[Change]:
         winners, sourcing = as_table(batch, spark), store.read("sourcing")
-        retimed = sourcing.drop("minleadtime").join(winners, ROUTE).select(*SOURCING)
+        retimed = with_lead_times(sourcing.join(winners, ROUTE, "left_semi"), winners)
         return side_by_side(
             spark,
-            lambda: store.merge("sourcing", retimed, ROUTE),
+            lambda: store.merge("sourcing", retimed.select(*SOURCING), ROUTE),
             lambda: store.merge(REPORT_TABLE, present_in(winners, sourcing, ROUTE), ROUTE),
         )
 

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from lanewright.session import MAX_FAN_OUT, MAX_GROUP_ROWS, build_session
+from lanewright.session import MAX_FAN_OUT, MAX_GROUP_ROWS, MAX_KEY_PAIRS, build_session
 from tests.networks import untidy_network, write_network
 
 
@@ -49,7 +49,7 @@ def configure(spark):
 @pytest.fixture
 def tight_limits(configure):
     """Limits so low that tiny tables take the ways meant for hot keys and oversized groups."""
-    configure({MAX_FAN_OUT: 2, MAX_GROUP_ROWS: 20})
+    configure({MAX_FAN_OUT: 2, MAX_KEY_PAIRS: 2, MAX_GROUP_ROWS: 20})
 
 
 @pytest.fixture(scope="session")
