@@ -14,31 +14,32 @@ from lanewright.sources.scratch import LoopState, materialize
 
 
 def greedy_cover(coverage: DataFrame, problem: str) -> DataFrame:
-    """Keep picking the ``source`` that covers the most uncovered ``dest``, ties to the lowest.
+    """Keep picking the source that covers the most uncovered weight, ties to the lowest.
 
+    ``coverage`` has one row for each ``source`` and ``dest`` it covers, with the dest's ``weight``.
     The result has ``problem``, ``pick`` (from 1), ``source`` and ``newly_covered``.
     """
-    small, large = split_by_size(coverage.select(problem, "source", "dest").distinct(), problem)
+    small, large = split_by_size(coverage.select(problem, "source", "dest", "weight"), problem)
     picks = solve_each(small, problem, _one_by_one, "pick int, source string, newly_covered bigint")
     return picks if large is None else picks.unionByName(_many_at_once(large, problem))
 
 
-def _one_by_one(rows: list[tuple[str, str]]) -> Iterator[tuple[int, str, int]]:
+def _one_by_one(rows: list[tuple[str, str, int]]) -> Iterator[tuple[int, str, int]]:
     """Gains only fall, so a source is counted again only when it comes to the top."""
-    covers = defaultdict(set)
-    for source, dest in rows:
-        covers[source].add(dest)
-    queue = sorted((-len(dests), source) for source, dests in covers.items())
+    covers = defaultdict(dict)
+    for source, dest, weight in rows:
+        covers[source][dest] = weight
+    queue = sorted((-sum(dests.values()), source) for source, dests in covers.items())
     covered, pick = set(), 0
     while queue:
         hoped, source = heapq.heappop(queue)
-        fresh = covers[source] - covered
-        if len(fresh) == -hoped:
-            covered |= fresh
+        gain = sum(weight for dest, weight in covers[source].items() if dest not in covered)
+        if gain == -hoped:
+            covered.update(covers[source])
             pick += 1
-            yield pick, source, len(fresh)
-        elif fresh:
-            heapq.heappush(queue, (-len(fresh), source))
+            yield pick, source, gain
+        elif gain:
+            heapq.heappush(queue, (-gain, source))
 
 
 def _many_at_once(coverage: DataFrame, problem: str) -> DataFrame:
@@ -51,10 +52,10 @@ def _many_at_once(coverage: DataFrame, problem: str) -> DataFrame:
     best_first = [F.desc("newly_covered"), "source"]
     picks, uncovered = [], LoopState(coverage)
     while uncovered.pending:
-        gains = uncovered.rows.groupBy(*source).agg(F.count(F.lit(1)).alias("newly_covered"))
+        gains = uncovered.rows.groupBy(*source).agg(F.sum("weight").alias("newly_covered"))
         votes = first_row(lookup(uncovered.rows, gains, source), dest, best_first)
-        unanimous = votes.groupBy(*source, "newly_covered").count().where("count = newly_covered")
-        picks.append(materialize(unanimous.drop("count")))
+        tally = votes.groupBy(*source, "newly_covered").agg(F.sum("weight").alias("votes"))
+        picks.append(materialize(tally.where("votes = newly_covered").drop("votes")))
         covered = uncovered.rows.join(picks[-1], source, "left_semi")
         uncovered.advance(uncovered.rows.join(covered, dest, "left_anti"))
     return number_rows(union_all(picks), [problem], best_first, "pick", wide=True)

@@ -13,7 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewright.session import max_fan_out, max_key_pairs
+from lanewright.session import max_fan_out, max_key_pairs, task_count
 from lanewright.sources.scratch import materialize, materialize_all
 
 
@@ -85,7 +85,6 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], *, wide: b
     if not wide:
         return lookup(left, right, key)
     spark = left.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tile_side = 8 * max_fan_out(spark)
     left, right = materialize_all(left, right)
 
@@ -101,7 +100,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], *, wide: b
             .fillna(1, [own, other])
             .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .repartition(tasks, *key, "_across", "_down")
+            .repartition(task_count(spark), *key, "_across", "_down")
         )
 
     return (

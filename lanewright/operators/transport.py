@@ -9,18 +9,20 @@ Quantities and costs are whole numbers, so that all totals come out exactly.
 
 from collections.abc import Iterator
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewright.operators.groups import solve_each, split_by_size
 from lanewright.operators.joins import lookup, union_all
+from lanewright.operators.transport_solver import Allocation
 from lanewright.session import MAX_GROUP_ROWS, max_group_rows
 from lanewright.sources.scratch import LoopState, materialize
 
 # Block sizes to try, as multiples of the usual limit on one task's rows.
 _BLOCK_GROWTH = (1, 8, 64)
 
+_MIRROR = [("dest", "source"), ("source", "dest"), ("demand", "capacity"), ("capacity", "demand")]
+
 
 def allocate(arcs: DataFrame, problem: str, tolerance: float) -> DataFrame:
     """Ship as much as demand and capacity allow, at most ``tolerance`` above the least cost.
@@ -33,13 +35,25 @@ def allocate(arcs: DataFrame, problem: str, tolerance: float) -> DataFrame:
     small, large = split_by_size(
         usable.select(problem, "dest", "source", "cost", "demand", "capacity"), problem
     )
-    flows = [solve_each(small, problem, _solve_whole, "dest string, source string, qty bigint")]
+    flows = solve_each(small, problem, _solve_whole, "dest string, source string, qty bigint")
     if large is None:
-        return flows[0]
-    unproven = LoopState(large)
+        return flows
+    # The two sides are interchangeable, and it is the longer one that has to be dealt out.
+    lopsided = F.count_distinct("source") > F.count_distinct("dest")
+    shapes = materialize(large.groupBy(problem).agg(lopsided.alias("_swap")))
+
+    def swapped(rows: DataFrame) -> DataFrame:
+        mirrored = {a: F.expr(f"if(_swap, {b}, {a})") for a, b in _MIRROR if a in rows.columns}
+        return rows.join(shapes, problem).withColumns(mirrored).drop("_swap")
+
+    return flows.unionByName(swapped(_allocate_large(swapped(large), problem, tolerance)))
+
+
+def _allocate_large(arcs: DataFrame, problem: str, tolerance: float) -> DataFrame:
+    """Solve in blocks, and again in larger ones where the result cannot be proven good enough."""
+    flows, unproven = [], LoopState(arcs)
     for growth in _BLOCK_GROWTH:
-        block_rows = growth * max_group_rows(arcs.sparkSession)
-        solved = materialize(_solve_in_blocks(unproven.rows, problem, block_rows))
+        solved = materialize(_solve_in_blocks(unproven.rows, problem, growth))
         proven = materialize(_proven(unproven.rows, solved, problem, tolerance))
         shipped = solved.where("qty > 0").join(proven, problem, "left_semi")
         flows.append(shipped.groupBy(problem, "dest", "source").agg(F.sum("qty").alias("qty")))
@@ -49,9 +63,13 @@ def allocate(arcs: DataFrame, problem: str, tolerance: float) -> DataFrame:
     raise RuntimeError(f"no allocation within {tolerance:.1%} was proven; raise {MAX_GROUP_ROWS}")
 
 
-def _solve_in_blocks(arcs: DataFrame, problem: str, block_rows: int) -> DataFrame:
+def _solve_in_blocks(arcs: DataFrame, problem: str, growth: int) -> DataFrame:
     """Rows of ``qty`` shipped in some block, and rows of a source's ``price`` in some block."""
     dests = arcs.groupBy(problem, "dest", "demand").count()
+    # A block resembles the whole only if it has several dests for each source.
+    limit, needed = max_group_rows(arcs.sparkSession), 8 * F.pow(F.max("count"), 2)
+    ceiling = F.lit(_BLOCK_GROWTH[-1] * limit)
+    block_rows = F.least(growth * F.greatest(needed, F.lit(limit)), ceiling)
     sizes = dests.groupBy(problem).agg(
         F.avg("demand").alias("usual"), F.ceil(F.sum("count") / block_rows).alias("blocks")
     )
@@ -107,7 +125,12 @@ def _proven(arcs: DataFrame, solved: DataFrame, problem: str, tolerance: float)
 
 
 def _solve_whole(arcs: list[tuple]) -> Iterator[tuple]:
-    return _Allocation(arcs, {source: capacity for _, source, _, _, capacity in arcs}).flows()
+    """The solver's work grows with the square of the sources, so the shorter side plays them."""
+    capacity = {source: amount for _, source, _, _, amount in arcs}
+    if len(capacity) ** 2 <= len(arcs):
+        return Allocation(arcs, capacity).flows()
+    mirrored = [(source, dest, cost, supply, need) for dest, source, cost, need, supply in arcs]
+    return ((dest, source, qty) for source, dest, qty in _solve_whole(mirrored))
 
 
 def _solve_block(rows: list[tuple]) -> Iterator[tuple]:
@@ -117,7 +140,7 @@ def _solve_block(rows: list[tuple]) -> Iterator[tuple]:
     before = up_to - sum({dest: demand for dest, _, _, demand, _ in arcs}.values())
     supply = sum(capacity.values())
     start, end = (_apportioned(capacity, supply * mark // overall) for mark in (before, up_to))
-    allocation = _Allocation(arcs, {source: end[source] - start[source] for source in capacity})
+    allocation = Allocation(arcs, {source: end[source] - start[source] for source in capacity})
     yield from ((*flow, None) for flow in allocation.flows())
     prices = allocation.prices(against_shortage=supply < overall)
     yield from ((None, source, None, price) for source, price in prices.items())
@@ -131,92 +154,3 @@ def _apportioned(capacity: dict[str, int], amount: int) -> dict[str, int]:
         amount -= shares[source]
         rest -= capacity[source]
     return shares
-
-
-class _Allocation:
-    """One exact solution, by successive shortest paths between the sources.
-
-    Dests are served in turn. When the cheapest source is full, room is made along the cheapest
-    chain of moves that ends at a source with some to spare. A last, free source takes the demand
-    that exceeds all capacity.
-    """
-
-    def __init__(self, arcs: list[tuple], capacity: dict[str, int]) -> None:
-        demand = {dest: amount for dest, _, _, amount, _ in arcs}
-        self._dests, self._sources = sorted(demand), sorted(capacity)
-        row = {dest: number for number, dest in enumerate(self._dests)}
-        column = {source: number for number, source in enumerate(self._sources)}
-        width = len(column) + 1
-        self._cost = np.zeros((len(row), width))
-        for dest, source, cost, _, _ in arcs:
-            self._cost[row[dest], column[source]] = cost
-
-        shortage = max(sum(demand.values()) - sum(capacity.values()), 0)
-        self._spare = [*(capacity[source] for source in self._sources), shortage]
-        self._flow = np.zeros((width, len(row)), dtype=np.int64)
-        self._price = np.zeros(width)
-        # The least extra cost of moving a unit from one source to another, and whose unit it is.
-        self._move = np.full((width, width), np.inf)
-        self._mover = np.full((width, width), -1)
-        for dest, name in enumerate(self._dests):
-            need = demand[name]
-            while need:
-                need -= self._serve(dest, need)
-
-    def flows(self) -> Iterator[tuple[str, str, int]]:
-        for source, dest in zip(*self._flow[:-1].nonzero()):
-            yield self._dests[dest], self._sources[source], int(self._flow[source, dest])
-
-    def prices(self, against_shortage: bool) -> dict[str, int]:
-        base = self._price[-1] if against_shortage else 0
-        return {source: int(price - base) for source, price in zip(self._sources, self._price)}
-
-    def _serve(self, dest: int, need: int) -> int:
-        chain = self._cheapest_chain(dest)
-        moves = [(old, new, self._mover[old, new]) for old, new in zip(chain, chain[1:])]
-        movable = (int(self._flow[old, mover]) for old, _, mover in moves)
-        amount = min(need, self._spare[chain[-1]], *movable)
-        self._spare[chain[-1]] -= amount
-        self._give(chain[0], dest, amount)
-        for old, new, mover in moves:
-            self._give(new, mover, amount)
-            self._take(old, mover, amount)
-        return amount
-
-    def _cheapest_chain(self, dest: int) -> list[int]:
-        """Dijkstra over the sources. Raising the prices of full ones keeps all steps positive."""
-        reach = self._cost[dest] + self._price
-        came_from = np.full(len(reach), -1)
-        onward, settled = self._price.copy(), {}
-        while not self._spare[last := int(reach.argmin())]:
-            settled[last] = reach[last]
-            reach[last] = onward[last] = np.inf
-            via = self._move[last] + onward + (settled[last] - self._price[last])
-            came_from[via < reach] = last
-            np.minimum(reach, via, out=reach)
-        for source, distance in settled.items():
-            self._price[source] += reach[last] - distance
-        chain = [last]
-        while came_from[chain[-1]] >= 0:
-            chain.append(came_from[chain[-1]])
-        return chain[::-1]
-
-    def _give(self, source: int, dest: int, amount: int) -> None:
-        if not self._flow[source, dest]:
-            extra = self._cost[dest] - self._cost[dest, source]
-            self._mover[source][extra < self._move[source]] = dest
-            np.minimum(self._move[source], extra, out=self._move[source])
-        self._flow[source, dest] += amount
-
-    def _take(self, source: int, dest: int, amount: int) -> None:
-        self._flow[source, dest] -= amount
-        if self._flow[source, dest]:
-            return
-        served = self._flow[source].nonzero()[0]
-        if not len(served):
-            self._move[source] = np.inf
-            return
-        stale = (self._mover[source] == dest).nonzero()[0]
-        extra = self._cost[served, stale[:, None]] - self._cost[served, source]
-        self._move[source, stale] = extra.min(axis=1)
-        self._mover[source, stale] = served[extra.argmin(axis=1)]

@@ -11,7 +11,7 @@ from lanewright.rates.lanes import dearest_quotes, with_padded_codes
 from lanewright.rules.demand import forecast_needs, issue_volumes
 from lanewright.rules.dependents import lanes_in_use
 from lanewright.rules.masters import with_postal_codes
-from lanewright.rules.offers import has_widely_made_item, producers
+from lanewright.rules.offers import has_widely_made_item, origins
 from lanewright.settings import STANDARD, Settings
 from lanewright.sources.tables import Inputs, Tables
 from lanewright.vocabulary import LANE, NEED, POSTAL_LANE, UNKNOWN
@@ -31,10 +31,9 @@ def missing_lane_rates(spark: SparkSession, inputs: Inputs) -> DataFrame:
     tables = Tables.open(spark, inputs)
     costs = dearest_quotes(tables.lane_rates)
     needs = forecast_needs(tables).select(*NEED, "dest_pc").join(issue_volumes(tables), NEED)
-    origins = producers(tables).groupBy("item", "source_pc").agg(F.count(F.lit(1)).alias("plants"))
     wanted = tiled_join(
         needs.where("dest_pc IS NOT NULL"),
-        origins.where("source_pc IS NOT NULL"),
+        origins(tables).drop("source").where("source_pc IS NOT NULL"),
         ["item"],
         wide=has_widely_made_item(tables),
     )

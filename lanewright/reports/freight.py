@@ -14,7 +14,13 @@ from lanewright.rates.validity import price_periods
 from lanewright.rules import limits
 from lanewright.rules.demand import forecast_needs, issue_volumes, orders
 from lanewright.rules.masters import with_postal_codes
-from lanewright.rules.offers import has_widely_made_item, making_plants, producers, quoted_offers
+from lanewright.rules.offers import (
+    has_widely_made_item,
+    linked_origins,
+    making_plants,
+    priced_lanes,
+    producers,
+)
 from lanewright.rules.routing import preferred_sites
 from lanewright.settings import STANDARD, Settings
 from lanewright.sources.scratch import materialize
@@ -137,29 +143,40 @@ def distance_limit_sweep(
 ) -> DataFrame:
     """Compare, by material, the coverage and freight cost under several common distance limits."""
     tables = Tables.open(spark, inputs)
-    needs = forecast_needs(tables).select(
-        *NEED, "dest_pc", F.coalesce("matcode", F.lit(UNKNOWN)).alias("material")
-    )
-    needs = materialize(present_in(needs, producers(tables), ["item"]))
-    each_limit = F.explode(F.lit(list(distances))).alias("max_distance")
-    covered = (
-        quoted_offers(tables, needs, settings)
-        .select("*", each_limit)
-        .where("distance < max_distance")
-        .groupBy(*NEED, "material", "max_distance")
-        .agg(F.min("cost").alias("cost"), (F.min("source") < F.max("source")).alias("has_choice"))
+    place = ["item", "dest_pc", "material"]
+    needs = forecast_needs(tables).withColumn("material", F.coalesce("matcode", F.lit(UNKNOWN)))
+    needs = materialize(present_in(needs.groupBy(*place).count(), producers(tables), ["item"]))
+
+    def for_each_limit(expression: str) -> list[Column]:
+        return [F.expr(expression.format(limit=limit)) for limit in sorted(set(distances))]
+
+    # Every limit has its own columns up to the end, so that no row is multiplied by the limits.
+    lanes = (
+        priced_lanes(tables, settings)
+        .groupBy(*POSTAL_LANE)
+        .agg(*for_each_limit("min(if(distance < {limit}, cost, NULL)) AS cost_{limit}"))
     )
-    asked = needs.groupBy("material").count().select("*", each_limit)
-    return (
-        union_all([asked, covered])
-        .groupBy("material", "max_distance")
+    reached = (
+        linked_origins(tables, needs, lanes)
+        .groupBy(*place, "count")
         .agg(
-            F.sum("count").alias("pairs"),
-            F.count("cost").alias("covered_pairs"),
-            F.count_if("has_choice").alias("multi_source_pairs"),
-            total("cost").cast("decimal(20,2)").alias("best_cost_total"),
+            *for_each_limit("min(cost_{limit}) AS best_{limit}"),
+            *for_each_limit("sum(if(cost_{limit} IS NULL, 0, plants)) AS plants_{limit}"),
         )
     )
+    figures = for_each_limit("""struct(
+        {limit} AS max_distance,
+        sum(asking) AS pairs,
+        sum(if(plants_{limit} > 0, count, 0)) AS covered_pairs,
+        sum(if(plants_{limit} > 1, count, 0)) AS multi_source_pairs,
+        CAST(nvl(sum(best_{limit} * count), 0) AS decimal(20,2)) AS best_cost_total
+    )""")
+    return (
+        union_all([needs.selectExpr("material", "count AS asking"), reached])
+        .groupBy("material")
+        .agg(F.array(*figures).alias("figures"))
+        .select("material", F.inline("figures"))
+    )
 
 
 def _in_loads(units_times_price: Column, settings: Settings) -> Column:

@@ -55,12 +55,21 @@ def all_offers(tables: Tables, needs: DataFrame, settings: Settings) -> DataFram
     )
 
 
-def quoted_offers(tables: Tables, needs: DataFrame, settings: Settings) -> DataFrame:
-    """The offers that have a lane, found without forming those that have none."""
+def origins(tables: Tables) -> DataFrame:
+    """The postal codes in which each item is made: how many ``plants``, and the lowest ``source``.
+
+    Plants in one code have the same lanes, so reports on reach need to look at each code only once.
+    """
+    by_code = tables.view(producers).groupBy("item", "source_pc")
+    return by_code.agg(F.count(F.lit(1)).alias("plants"), F.min("source").alias("source"))
+
+
+def linked_origins(tables: Tables, needs: DataFrame, lanes: DataFrame) -> DataFrame:
+    """Each need with those ``origins`` of its item from which a lane leads to it."""
     return triangle_join(
         needs,
-        tables.view(producers),
-        priced_lanes(tables, settings),
+        origins(tables),
+        lanes,
         key=["item"],
         left_end=["dest_pc"],
         right_end=["source_pc"],

@@ -9,6 +9,8 @@ _STATE_STORE = "spark.sql.streaming.stateStore"
 ENGINE_DEFAULTS = {
     # Split a hot join key over many tasks even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tables of codes shrink a lot in Parquet. Allow for that in the size check before a broadcast.
+    "spark.sql.sources.fileCompressionFactor": "5",
     # Equal stages of different steps and iterations then share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     # The streams must recognise a repeat however late it comes, so their state lives on disk.
@@ -47,6 +49,11 @@ def apply_engine_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def task_count(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle, before any coalescing."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def max_fan_out(spark: SparkSession) -> int:
     """The most partners that a row may meet in a plain join before the join is restructured."""
     return int(spark.conf.get(MAX_FAN_OUT, "128"))

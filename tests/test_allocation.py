@@ -93,6 +93,7 @@ def test_small_items_are_solved_exactly(spark):
 def test_oversized_items_are_solved_in_blocks_within_the_tolerance(spark, configure):
     configure({MAX_GROUP_ROWS: 250})
     arcs = made_up_item("free", 250, 4, 1.2, [0, 0, 0, 7])
+    arcs += made_up_item("many plants", 3, 200, 1.5, list(range(300, 1000)))
     for supply in (0.00002, 0.6, 1, 1.3):
         arcs += made_up_item(f"supply {supply}", 250, 4, supply, list(range(300, 1000)))
     assert_sound(arcs, allocated(spark, arcs), excess_percent=1)

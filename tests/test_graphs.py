@@ -73,11 +73,14 @@ def test_cover_equals_picking_one_by_one(spark, either_way):
     draw = random.Random(7)
     dests = names(30, "d")
     covers = {source: set(draw.sample(dests, draw.randint(1, 6))) for source in names(14)}
-    coverage = graph(spark, [(source, dest) for source in covers for dest in covers[source]])
+    weights = {dest: draw.choice([1, 1, 3]) for dest in dests}
+    links = [(source, dest, weights[dest]) for source in covers for dest in covers[source]]
+    coverage = graph(spark, links).withColumnRenamed("length", "weight")
     expected, left = [], set().union(*covers.values())
     while left:
-        source = max(covers, key=lambda name: len(covers[name] & left))
-        expected.append((len(expected) + 1, source, len(covers[source] & left)))
+        gains = {source: sum(map(weights.get, covers[source] & left)) for source in covers}
+        source = max(gains, key=gains.get)
+        expected.append((len(expected) + 1, source, gains[source]))
         left -= covers[source]
     assert rows_of(greedy_cover(coverage, "graph").drop("graph")) == expected
 
