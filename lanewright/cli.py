@@ -3,23 +3,30 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from lanewright.jobs import JOBS
-from lanewright.plans.run import stored_plan
+from lanewright.plans.run import RunConflict, stored_plan
 from lanewright.session import build_session
+from lanewright.sources.schemas import SchemaError
 from lanewright.sources.scratch import scratch_scope
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then write its result to a new folder or show the first rows."""
     options = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("lanewright").setLevel(logging.INFO)
     spark, job = build_session(options["master"]), JOBS[options["job"]]
     with scratch_scope(spark):
-        result = job(spark, **_arguments(spark, job, options))
+        try:
+            result = job(spark, **_arguments(spark, job, options))
+        except (RunConflict, SchemaError) as refusal:
+            raise SystemExit(f"{options['job']}: {refusal}") from None
         if options["result"]:
             result.write.parquet(options["result"])
         else:

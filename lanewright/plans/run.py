@@ -1,5 +1,6 @@
 """Applying steps to a stored plan, one commit after each, so that a stopped run can go on."""
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 
@@ -15,6 +16,8 @@ from lanewright.sources.schemas import DEPENDENTS, TARGETS
 from lanewright.sources.store import Change, TableStore
 from lanewright.sources.tables import Inputs, Tables
 
+logger = logging.getLogger(__name__)
+
 LOG_TABLE = "run_log"
 
 _LOG_SCHEMA = pa.schema(
@@ -144,6 +147,7 @@ class Run:
             changes.append(self.store.append(LOG_TABLE, rows.coalesce(1)))
         self.store.commit(*changes, progress={"run": self._definition | {"log": log}})
         self._log = log
+        logger.info("run %(run_id)s committed %(name)s: %(rows_changed)d rows", entry)
 
 
 def _refuse_unfinished_run(store: TableStore) -> None:

@@ -16,7 +16,10 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "1m",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.adaptive.enabled": "false",
             "spark.sql.codegen.wholeStage": "false",
             "spark.sql.shuffle.partitions": "2",
