@@ -85,8 +85,9 @@ def _groups_by_labels(links: DataFrame, graph: str) -> DataFrame:
 
 def _without_dead_ends(links: DataFrame, graph: str) -> DataFrame:
     """Drop links from a node that nothing enters or to one that nothing leaves."""
-    entered = present_in(links, links.selectExpr(graph, "dest AS source"), [graph, "source"])
-    return present_in(entered, links.selectExpr(graph, "source AS dest"), [graph, "dest"])
+    turned = links.selectExpr(graph, "dest AS source", "source AS dest")
+    entered = present_in(links, turned, [graph, "source"], hot=True)
+    return present_in(entered, turned, [graph, "dest"], hot=True)
 
 
 def _first_relatives(links: DataFrame, graph: str, seed: int) -> DataFrame:

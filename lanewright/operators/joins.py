@@ -31,20 +31,26 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     return rows.join(splittable(table, key), list(key), how)
 
 
-def present_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``other``."""
-    return lookup(rows, other.select(*key).distinct(), key, "left_semi")
+def present_in(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], *, hot: bool = False
+) -> DataFrame:
+    """The rows whose key occurs in ``other``. Set ``hot`` if many of them can share a key."""
+    return rows.join(_keys_of(other, key, hot), list(key), "left_semi")
 
 
-def missing_from(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows, repeats included, whose key does not occur in ``other``."""
-    return lookup(rows, other.select(*key).distinct(), key, "left_anti")
+def missing_from(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], *, hot: bool = False
+) -> DataFrame:
+    """The rows whose key does not occur in ``other``. Set ``hot`` if many can share a key."""
+    return rows.join(_keys_of(other, key, hot), list(key), "left_anti")
 
 
-def flag_present(rows: DataFrame, other: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
-    """The rows with a column that tells whether their key occurs in ``other``."""
-    marked = other.select(*key).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, marked, key, "left").withColumn(flag, F.isnotnull(flag))
+def flag_present(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], flag: str, *, hot: bool = False
+) -> DataFrame:
+    """Add whether each row's key occurs in ``other``. Set ``hot`` if many can share a key."""
+    marked = _keys_of(other, key, hot).withColumn(flag, F.lit(True))
+    return rows.join(marked, list(key), "left").withColumn(flag, F.isnotnull(flag))
 
 
 def same_key(left: str, right: str, key: Sequence[str]) -> Column:
@@ -142,3 +148,9 @@ def triangle_join(
     by_partner = expand("_partners <= _links", "_partners", right, key)
     by_link = expand("_partners > _links", "_links", links, left_end)
     return by_partner.join(links, ends).unionByName(by_link.join(right, [*key, *right_end]))
+
+
+def _keys_of(rows: DataFrame, key: Sequence[str], hot: bool) -> DataFrame:
+    """The distinct keys. A join reuses their shuffle, unless it must be able to split a hot key."""
+    keys = rows.select(*key).distinct()
+    return splittable(keys, key) if hot else keys

@@ -137,8 +137,9 @@ def touched_items(tables: Tables, recent: Column) -> DataFrame:
     quotes = tables.lane_rates.where(recent)
     codes = quotes.select(F.explode(F.array(padded("source_pc"), padded("dest_pc"))).alias("code"))
     sites = locations(tables, PLANT, SERVICE_SITE).select("loc", padded("postalcode").alias("code"))
+    requoted = present_in(sites, codes, ["code"], hot=True)
     held = tables.sku.unionByName(tables.production_yield.selectExpr("outputitem AS item", "loc"))
-    repriced = held.join(present_in(sites, codes, ["code"]), "loc", "left_semi").select("item")
+    repriced = held.join(requoted, "loc", "left_semi").select("item")
     return repriced.unionByName(tables.sku_demand.where(recent).select("item")).distinct()
 
 

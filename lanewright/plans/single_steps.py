@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewright.concurrency import side_by_side
 from lanewright.plans import steps
 from lanewright.plans.run import apply_step, open_plan
-from lanewright.rules.lead_times import conflicting_reports, retimed_sourcing
+from lanewright.rules.lead_times import conflicts_in, report_summary, with_lead_times
 from lanewright.settings import STANDARD, Settings
+from lanewright.sources.scratch import materialize
 from lanewright.sources.tables import Inputs
 from lanewright.vocabulary import LABELLED_ROUTE
 
@@ -79,13 +80,13 @@ def min_lead_time_update(
     Routes whose reports disagree are stored as ``transit_time_conflicts`` in the same commit.
     """
     tables, store = open_plan(spark, inputs, output)
-    retimed = retimed_sourcing(tables, STANDARD)
-    conflicts = conflicting_reports(tables.transit_times)
+    summary = materialize(report_summary(tables.transit_times))
+    retimed = with_lead_times(tables.sourcing, summary)
     store.commit(
         *side_by_side(
             spark,
             lambda: store.replace("sourcing", retimed.select(*tables.sourcing.columns)),
-            lambda: store.replace("transit_time_conflicts", conflicts),
+            lambda: store.replace("transit_time_conflicts", conflicts_in(summary)),
         )
     )
     return retimed.select(*LABELLED_ROUTE, "old_minleadtime", "minleadtime", "matched")

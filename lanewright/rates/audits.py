@@ -8,11 +8,12 @@ from lanewright.functions.measures import TOTAL, band_of, price_or
 from lanewright.operators.joins import lookup, tiled_join
 from lanewright.operators.quantiles import lower_medians
 from lanewright.rates.lanes import dearest_quotes, with_padded_codes
-from lanewright.rules.demand import forecast_needs, issue_volumes
+from lanewright.rules.demand import forecast_needs
 from lanewright.rules.dependents import lanes_in_use
 from lanewright.rules.masters import with_postal_codes
 from lanewright.rules.offers import has_widely_made_item, origins
 from lanewright.settings import STANDARD, Settings
+from lanewright.sources.scratch import materialize
 from lanewright.sources.tables import Inputs, Tables
 from lanewright.vocabulary import LANE, NEED, POSTAL_LANE, UNKNOWN
 
@@ -30,7 +31,7 @@ def missing_lane_rates(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """
     tables = Tables.open(spark, inputs)
     costs = dearest_quotes(tables.lane_rates)
-    needs = forecast_needs(tables).select(*NEED, "dest_pc").join(issue_volumes(tables), NEED)
+    needs = forecast_needs(tables, with_qty=True).select(*NEED, "dest_pc", "qty")
     wanted = tiled_join(
         needs.where("dest_pc IS NOT NULL"),
         origins(tables).drop("source").where("source_pc IS NOT NULL"),
@@ -55,7 +56,9 @@ def postal_match_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     Cost tiers pad no code, relocations pad only the locations' codes, and issues pad all.
     """
     tables = Tables.open(spark, inputs)
-    as_typed = tables.lane_rates.groupBy(*POSTAL_LANE).agg(F.count_distinct("rate_id").alias("n"))
+    as_typed = materialize(
+        tables.lane_rates.groupBy(*POSTAL_LANE).agg(F.count_distinct("rate_id").alias("n"))
+    )
     as_padded = with_padded_codes(as_typed).groupBy(*POSTAL_LANE).agg(F.sum("n").alias("n"))
 
     def counted(lanes: DataFrame, quotes: DataFrame, name: str) -> DataFrame:
@@ -77,7 +80,7 @@ def zone_rate_fallback(
     """Price every standing lane by postal code if it is quoted, else by zone, else by stand-in."""
     tables = Tables.open(spark, inputs)
     zones = {f"{end}_zone": postal_zone(f"{end}_pc") for end in LANE}
-    by_code = (
+    by_code = materialize(
         with_padded_codes(tables.lane_rates.where("cost_pallet IS NOT NULL"))
         .groupBy(*POSTAL_LANE)
         .agg(
@@ -111,7 +114,7 @@ def lane_rate_outliers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """
     quotes = _banded_quotes(Tables.open(spark, inputs), OUTLIER_BAND_MILES, "source_co")
     # Empty text is never a value, so it can stand for the missing country in the join.
-    quotes, peers = quotes.fillna({"source_co": ""}), ["band", "source_co"]
+    quotes, peers = materialize(quotes.fillna({"source_co": ""})), ["band", "source_co"]
     medians = lower_medians(quotes, peers, "cost_pallet", bucket_width=100)
     cost, median = F.col("cost_pallet"), F.col("median")
     direction = F.when(cost > OUTLIER_FACTOR * median, "high").when(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewright.concurrency import side_by_side
-from lanewright.operators.joins import flag_present, lookup, union_all
+from lanewright.operators.joins import flag_present, lookup, missing_from, union_all
 from lanewright.operators.ranking import number_rows
 from lanewright.plans.rebuild import added_routes
 from lanewright.rules import limits
@@ -33,7 +33,7 @@ def unsourced_demand(
         lambda: materialize(_demand_without_standing_route(tables)),
         lambda: added_routes(tables, settings),
     )
-    return waiting.join(serving_routes(added).select(*DEMAND).distinct(), DEMAND, "left_anti")
+    return missing_from(waiting, serving_routes(added), DEMAND)
 
 
 def candidate_decisions(
@@ -115,12 +115,9 @@ def _named_sources(tables: Tables) -> DataFrame:
 
 def _demand_without_standing_route(tables: Tables) -> DataFrame:
     """Such demand, with the reason to give if the rules do not route it either."""
+    totals = orders(tables, ISSUE, COLLECTION).groupBy(*DEMAND).agg(F.sum("qty").alias("qty"))
     demand = (
-        orders(tables, ISSUE, COLLECTION)
-        .dropna(subset=DEMAND)
-        .groupBy(*DEMAND)
-        .agg(F.sum("qty").alias("qty"))
-        .join(serving_routes(tables.sourcing).select(*DEMAND).distinct(), DEMAND, "left_anti")
+        missing_from(totals.dropna(subset=DEMAND), serving_routes(tables.sourcing), DEMAND)
         .join(tables.loc_master.select("loc", "loc_type"), "loc", "left")
         .join(tables.item_master.select("item", "u_stock"), "item", "left")
     )

@@ -145,7 +145,8 @@ def distance_limit_sweep(
     tables = Tables.open(spark, inputs)
     place = ["item", "dest_pc", "material"]
     needs = forecast_needs(tables).withColumn("material", F.coalesce("matcode", F.lit(UNKNOWN)))
-    needs = materialize(present_in(needs.groupBy(*place).count(), producers(tables), ["item"]))
+    needs = needs.groupBy(*place).count()
+    needs = materialize(present_in(needs, producers(tables), ["item"], hot=True))
 
     def for_each_limit(expression: str) -> list[Column]:
         return [F.expr(expression.format(limit=limit)) for limit in sorted(set(distances))]

@@ -7,7 +7,7 @@ from lanewright.operators.joins import flag_present, triangle_join, union_all
 from lanewright.operators.ranking import number_rows
 from lanewright.rules import limits
 from lanewright.rules.demand import forecast_needs, issue_forecasts, issue_needs, orders
-from lanewright.rules.lead_times import conflicting_reports
+from lanewright.rules.lead_times import conflicts_in, report_summary
 from lanewright.rules.masters import locations, stocked_at
 from lanewright.rules.offers import all_offers, has_widely_made_item, producers
 from lanewright.rules.relocations import TOKEN, offer_order, permit_matches, relocation_parties
@@ -106,4 +106,4 @@ def relocation_lanes_ranked(
 
 def transit_time_conflicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List routes whose transit reports disagree, so that their lead time hangs on the latest."""
-    return conflicting_reports(Tables.open(spark, inputs).transit_times)
+    return conflicts_in(report_summary(Tables.open(spark, inputs).transit_times))

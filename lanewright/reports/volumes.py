@@ -12,15 +12,7 @@ from lanewright.rules.masters import locations, materials
 from lanewright.rules.routing import DEMAND, preferred_sites, serving_routes
 from lanewright.sources.scratch import materialize
 from lanewright.sources.tables import Inputs, Tables
-from lanewright.vocabulary import (
-    COLLECTION,
-    CUSTOMER,
-    ISSUE,
-    LABELLED_ROUTE,
-    LANE,
-    ROUTE,
-    UNKNOWN,
-)
+from lanewright.vocabulary import COLLECTION, CUSTOMER, ISSUE, LABELLED_ROUTE, LANE, UNKNOWN
 
 # A lane is in a class if the lanes before it hold less than this percentage of all volume.
 VOLUME_CLASSES = {"A": 80, "B": 95, "C": 100}
@@ -58,7 +50,7 @@ def sourcing_network_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def plant_weekly_load(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Spread demand evenly over its routes, to see what each site issues and takes back weekly."""
     tables = Tables.open(spark, inputs)
-    sites = serving_routes(tables.sourcing.select(*ROUTE)).select(*DEMAND, "site").distinct()
+    sites = materialize(serving_routes(tables.sourcing).select(*DEMAND, "site").distinct())
     ways = sites.groupBy(*DEMAND).agg(F.count(F.lit(1)).alias("ways"))
     shares = lookup(lookup(sites, ways, DEMAND), _weekly_orders(tables), DEMAND)
     share = F.col("qty").cast("double") / F.col("ways")

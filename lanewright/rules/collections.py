@@ -33,7 +33,7 @@ def fixed_routes(tables: Tables, settings: Settings) -> DataFrame:
         right_end=["dest"],
         wide=has_wide_key(fixed, ["source"]),
     )
-    return missing_from(routes, tables.sourcing, NEED)
+    return missing_from(routes, tables.sourcing, NEED, hot=True)
 
 
 def unmatched_routes(tables: Tables, settings: Settings) -> DataFrame:

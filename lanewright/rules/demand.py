@@ -30,20 +30,22 @@ def demand_pairs(tables: Tables) -> DataFrame:
     )
 
 
-def issue_needs(tables: Tables) -> DataFrame:
-    """The customers (``dest``) that ask for a ready item, with their postal code and limits."""
+def issue_needs(tables: Tables, *, with_qty: bool = False) -> DataFrame:
+    """The customers (``dest``) that ask for a ready item, with their postal code and limits.
+
+    The total ``qty`` is optional, because it takes a shuffle of all orders to count each once.
+    """
+    if with_qty:
+        asked = issue_volumes(tables)
+    else:
+        pairs = tables.view(demand_pairs).where(f"category = {ISSUE} AND largest > 0")
+        asked = pairs.selectExpr("item", "loc AS dest")
+    ready = items(tables, READY).selectExpr("item", "u_materialcode AS matcode")
     customers = locations(tables, CUSTOMER).select(
-        "loc", padded("postalcode").alias("dest_pc"), "u_max_dist", "u_max_src"
-    )
-    return (
-        tables.view(demand_pairs)
-        .where(f"category = {ISSUE} AND largest > 0")
-        .join(items(tables, READY), "item")
-        .join(customers, "loc")
-        .selectExpr(
-            "item", "loc AS dest", "u_materialcode AS matcode", "u_max_dist", "u_max_src", "dest_pc"
-        )
+        F.col("loc").alias("dest"), "u_max_dist", "u_max_src", padded("postalcode").alias("dest_pc")
     )
+    needs = asked.join(ready, "item").join(customers, "dest")
+    return needs.select(*asked.columns, "matcode", "u_max_dist", "u_max_src", "dest_pc")
 
 
 def issue_forecasts(tables: Tables) -> DataFrame:
@@ -52,10 +54,10 @@ def issue_forecasts(tables: Tables) -> DataFrame:
     return units.selectExpr("dmdunit AS item", "loc AS dest", "u_dfu_grp")
 
 
-def forecast_needs(tables: Tables) -> DataFrame:
+def forecast_needs(tables: Tables, *, with_qty: bool = False) -> DataFrame:
     """The issue needs that are also forecast. Only these get a plant chosen by freight cost."""
     forecast = issue_forecasts(tables).select(*NEED).distinct()
-    return issue_needs(tables).join(forecast, NEED)
+    return issue_needs(tables, with_qty=with_qty).join(forecast, NEED)
 
 
 def collectable(tables: Tables, pairs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lanewright.functions.codes import cost_key, lane_name
 from lanewright.functions.measures import TIER_VALUE, unit_price
-from lanewright.operators.joins import lookup, missing_from
+from lanewright.operators.joins import lookup, missing_from, present_in
 from lanewright.rules.masters import with_postal_codes
 from lanewright.settings import Settings
 from lanewright.sources.tables import Tables
@@ -37,34 +37,26 @@ def missing_requirements(tables: Tables, settings: Settings) -> DataFrame:
 def missing_resources(tables: Tables, settings: Settings) -> DataFrame:
     """A transport resource, placed at the destination, for each lane whose name is not taken."""
     lanes = lanes_in_use(tables).select(lane_name().alias("res"), "source", F.expr("dest AS loc"))
-    return lanes.join(tables.res.select("res").distinct(), "res", "left_anti")
+    return missing_from(lanes, tables.res, ["res"])
 
 
 def missing_costs(tables: Tables, settings: Settings) -> DataFrame:
     """A cost record for each lane that has none."""
     keys = tables.sourcing.select(cost_key().alias("cost")).distinct()
-    return keys.join(tables.cost.select("cost").distinct(), "cost", "left_anti")
+    return missing_from(keys, tables.cost, ["cost"])
 
 
 def missing_tiers(tables: Tables, settings: Settings) -> DataFrame:
     """A priced tier for each lane that has a cost record but no tier. Tiers are never repriced."""
-    untiered = (
-        lanes_in_use(tables)
-        .withColumn("cost", cost_key())
-        .join(tables.costtier.select("cost").distinct(), "cost", "left_anti")
-        .join(tables.cost.select("cost").distinct(), "cost")
-    )
-    return tier_values(tables, untiered, settings)
+    costed = present_in(lanes_in_use(tables).withColumn("cost", cost_key()), tables.cost, ["cost"])
+    return tier_values(tables, missing_from(costed, tables.costtier, ["cost"]), settings)
 
 
 def missing_resource_costs(tables: Tables, settings: Settings) -> DataFrame:
     """A link from resource to cost record for each lane that has a tier but no link."""
     links = tables.sourcing.select(lane_name().alias("res"), cost_key().alias("localcost"))
-    return (
-        links.distinct()
-        .join(tables.costtier.selectExpr("cost AS localcost").distinct(), "localcost")
-        .join(tables.rescost.select("localcost").distinct(), "localcost", "left_anti")
-    )
+    tiers, key = tables.costtier.withColumnRenamed("cost", "localcost"), ["localcost"]
+    return missing_from(present_in(links.distinct(), tiers, key), tables.rescost, key)
 
 
 def lanes_in_use(tables: Tables) -> DataFrame:
@@ -90,4 +82,5 @@ def tier_values(tables: Tables, lanes: DataFrame, settings: Settings) -> DataFra
 
 
 def _unrecorded_routes(tables: Tables, target: str) -> DataFrame:
-    return missing_from(tables.sourcing.select(*LABELLED_ROUTE), tables[target], LABELLED_ROUTE)
+    routes = tables.sourcing.select(*LABELLED_ROUTE)
+    return missing_from(routes, tables[target], LABELLED_ROUTE, hot=True)

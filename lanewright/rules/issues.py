@@ -17,7 +17,7 @@ from lanewright.vocabulary import NEED, POSTAL_LANE, ROUTE
 
 def exclusive_routes(tables: Tables, settings: Settings) -> DataFrame:
     """The sources that planners require, for needs that have no route at all."""
-    return missing_from(limits.usable_required(tables), tables.sourcing, NEED)
+    return missing_from(limits.usable_required(tables), tables.sourcing, NEED, hot=True)
 
 
 def max_distance_routes(tables: Tables, settings: Settings) -> DataFrame:
@@ -47,7 +47,7 @@ def max_distance_routes(tables: Tables, settings: Settings) -> DataFrame:
         .distinct()
     )
     barred = limits.forbidden(tables).unionByName(tables.sourcing.select(*ROUTE))
-    return winners.join(barred.distinct(), ROUTE, "left_anti")
+    return missing_from(winners, barred, ROUTE)
 
 
 def fallback_routes(tables: Tables, settings: Settings) -> DataFrame:

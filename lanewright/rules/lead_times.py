@@ -1,6 +1,6 @@
 """Minimum lead times of routes, from reported transit times."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewright.functions.measures import lead_time_minutes
@@ -10,7 +10,7 @@ from lanewright.sources.tables import Tables
 from lanewright.vocabulary import ROUTE
 
 
-def winning_reports(reports: DataFrame) -> DataFrame:
+def winning_reports(reports: DataFrame, /, **also: Column) -> DataFrame:
     """For each route, its latest report (then the slowest) and the ``minleadtime`` that it sets.
 
     This is a plain aggregate, so it serves a stream of reports just as well as a table.
@@ -18,8 +18,11 @@ def winning_reports(reports: DataFrame) -> DataFrame:
     return (
         reports.dropna(subset=ROUTE)
         .groupBy(*ROUTE)
-        .agg(F.max(F.struct("loaded_at", "transittime")).alias("report"))
-        .select(*ROUTE, "report.transittime", "report.loaded_at")
+        .agg(
+            F.max(F.struct("loaded_at", "transittime")).alias("report"),
+            *(measure.alias(name) for name, measure in also.items()),
+        )
+        .select(*ROUTE, "report.transittime", "report.loaded_at", *also)
         .withColumn("minleadtime", lead_time_minutes(F.col("transittime")))
     )
 
@@ -48,16 +51,18 @@ def retimed_sourcing(tables: Tables, settings: Settings) -> DataFrame:
     return with_lead_times(tables.sourcing, winning_reports(tables.transit_times))
 
 
-def conflicting_reports(reports: DataFrame) -> DataFrame:
-    """The routes whose reports disagree. A report without a time disagrees with any time."""
-    return (
-        reports.dropna(subset=ROUTE)
-        .groupBy(*ROUTE)
-        .agg(
-            F.count(F.lit(1)).alias("reports"),
-            F.count_if(F.isnull("transittime")).alias("reports_without_time"),
-            F.min("transittime").alias("quickest"),
-            F.max("transittime").alias("slowest"),
-        )
-        .where("quickest < slowest OR (quickest IS NOT NULL AND reports_without_time > 0)")
+def report_summary(reports: DataFrame) -> DataFrame:
+    """The winning reports, with how many there were for each route and how far apart they lie."""
+    return winning_reports(
+        reports,
+        reports=F.count(F.lit(1)),
+        reports_without_time=F.count_if(F.isnull("transittime")),
+        quickest=F.min("transittime"),
+        slowest=F.max("transittime"),
     )
+
+
+def conflicts_in(summary: DataFrame) -> DataFrame:
+    """The routes whose reports disagree. A report without a time disagrees with any time."""
+    spread = summary.select(*ROUTE, "reports", "reports_without_time", "quickest", "slowest")
+    return spread.where("quickest < slowest OR (quickest IS NOT NULL AND reports_without_time > 0)")

@@ -11,9 +11,8 @@ DEMAND = ["item", "loc", "category"]
 
 def serving_routes(routes: DataFrame) -> DataFrame:
     """Each route under both ``DEMAND`` keys that it can serve, with the other end as ``site``."""
-    issuing = routes.selectExpr("*", "dest AS loc", "source AS site", f"{ISSUE} AS category")
-    taking = routes.selectExpr("*", "source AS loc", "dest AS site", f"{COLLECTION} AS category")
-    return issuing.unionByName(taking)
+    both = f"stack(2, {ISSUE}, dest, source, {COLLECTION}, source, dest) AS (category, loc, site)"
+    return routes.selectExpr("*", both)
 
 
 def preferred_sites(sourcing: DataFrame) -> DataFrame:

@@ -25,6 +25,8 @@ ENGINE_DEFAULTS = {
 _AT_START = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Beyond 2000 partitions Spark averages the block sizes it reports, which would hide hot keys.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # One daily run alone compiles more classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -134,7 +134,7 @@ class TableStore:
 
     def start_with(self, **frames: DataFrame) -> None:
         """Store, in one commit, those of the tables that the folder does not hold yet."""
-        writes = [partial(self.replace, *table) for table in frames.items() if table[0] not in self]
+        writes = [partial(self.replace, name, frames[name]) for name in frames if name not in self]
         if writes:
             self.commit(*side_by_side(self.spark, *writes))
 

@@ -8,6 +8,9 @@ import pytest
 from lanewright.session import MAX_FAN_OUT, MAX_GROUP_ROWS, MAX_KEY_PAIRS, build_session
 from tests.networks import untidy_network, write_network
 
+# Limits so low that tiny tables take the ways meant for hot keys and oversized groups.
+TIGHT_LIMITS = {MAX_FAN_OUT: 2, MAX_KEY_PAIRS: 2, MAX_GROUP_ROWS: 20}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +19,6 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.driver.memory": "4g",
             "spark.buffer.pageSize": "1m",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -51,8 +53,16 @@ def configure(spark):
 
 @pytest.fixture
 def tight_limits(configure):
-    """Limits so low that tiny tables take the ways meant for hot keys and oversized groups."""
-    configure({MAX_FAN_OUT: 2, MAX_KEY_PAIRS: 2, MAX_GROUP_ROWS: 20})
+    configure(TIGHT_LIMITS)
+
+
+@pytest.fixture(scope="session")
+def tight_session(spark):
+    """A second session that has the tight limits throughout."""
+    session = spark.newSession()
+    for key, value in TIGHT_LIMITS.items():
+        session.conf.set(key, value)
+    return session
 
 
 @pytest.fixture(scope="session")
