@@ -9,6 +9,7 @@ from lanewright.concurrency import JobPool, side_by_side
 from lanewright.functions.codes import padded
 from lanewright.operators.joins import present_in, union_all
 from lanewright.plans import steps
+from lanewright.plans.run import open_plan
 from lanewright.rules.masters import locations
 from lanewright.settings import STANDARD, Settings
 from lanewright.sources.arrivals import RECENT_DAYS, not_yet_merged, recent_cutoff
@@ -18,8 +19,6 @@ from lanewright.sources.store import Change, TableStore
 from lanewright.sources.tables import Inputs, Tables
 from lanewright.vocabulary import LABELLED_ROUTE, PLANT, ROUTE, SERVICE_SITE
 
-REBUILT = "sourcing_rebuilt"
-
 WITH_OPTIONAL_RULES = Settings(rules=tuple(rule.name for rule in steps.RULES))
 
 
@@ -38,16 +37,19 @@ def added_routes(tables: Tables, settings: Settings) -> DataFrame:
 
 def from_scratch(tables: Tables) -> Tables:
     """The tables without any standing route."""
-    nothing = tables.spark.range(0).select()
-    return tables.replacing(sourcing=new_records("sourcing", nothing).limit(0))
+    return tables.replacing(sourcing=new_records("sourcing", tables.spark.range(0)).limit(0))
 
 
-def rebuilt_plan(tables: Tables, store: TableStore, settings: Settings) -> list[Change]:
-    """Write the plan that the rules make from nothing, to be committed as ``sourcing_rebuilt``."""
-    return [
-        replace(change, table=REBUILT, replaces=number == 0)
-        for number, change in enumerate(write_rules(from_scratch(tables), store, settings))
-    ]
+def rebuilt_store(spark: SparkSession, output: str | None) -> TableStore:
+    """Where the rebuilt plan is kept: beside the standing one, in the subfolder ``rebuilt``."""
+    return TableStore(spark, output and f"{output}/rebuilt")
+
+
+def rebuild(tables: Tables, store: TableStore, settings: Settings) -> list[DataFrame]:
+    """Make what the rules build from nothing the store's ``sourcing``. Returns each rule's rows."""
+    first, *later = changes = write_rules(from_scratch(tables), store, settings)
+    store.commit(replace(first, replaces=True), *later)
+    return [change.rows for change in changes]
 
 
 def sourcing_rebuild_diff(
@@ -55,20 +57,13 @@ def sourcing_rebuild_diff(
 ) -> DataFrame:
     """Rebuild the routes from the rules alone and show which would be added, dropped and kept.
 
-    The rebuilt table is stored as ``sourcing_rebuilt`` beside ``sourcing``, which stays as it is.
+    The rebuilt table is stored in the subfolder ``rebuilt``. The standing one stays as it is.
     """
-    tables, store = Tables.open(spark, inputs), TableStore(spark, output)
-    rebuilt, _ = side_by_side(
-        spark,
-        lambda: rebuilt_plan(tables, store, settings),
-        lambda: store.start_with(sourcing=tables.sourcing),
-    )
-    store.commit(*rebuilt)
-
-    standing = store.read("sourcing").selectExpr(*ROUTE, "sourcing AS old")
+    tables, _ = open_plan(spark, inputs, output)
+    standing = tables.sourcing.selectExpr(*ROUTE, "sourcing AS old")
     by_rule = [
-        change.rows.selectExpr(*ROUTE, "sourcing AS new", f"{number} AS rule")
-        for number, change in enumerate(rebuilt)
+        routes.selectExpr(*ROUTE, "sourcing AS new", f"{number} AS rule")
+        for number, routes in enumerate(rebuild(tables, rebuilt_store(spark, output), settings))
     ]
     change = (
         F.when(F.isnull("old_label"), "added")
@@ -109,14 +104,14 @@ def sourcing_incremental_refresh(
     Rows loaded since ``recent_days`` before the last due day count as recent. If no plan is stored
     yet, it is first made from the earlier rows. Returns the routes inserted and deleted.
     """
-    tables, store = Tables.open(spark, inputs), TableStore(spark, output)
+    tables, store = Tables.open(spark, inputs), rebuilt_store(spark, output)
     cutoff = recent_cutoff(tables.sku_demand, "eff", recent_days)
-    recent = not_yet_merged(store, REBUILT, cutoff)
+    recent = not_yet_merged(store, "sourcing", cutoff)
 
     def store_earlier_plan() -> None:
-        if REBUILT not in store:
+        if "sourcing" not in store:
             feeds = {name: tables[name].where(~recent) for name in ("sku_demand", "lane_rates")}
-            store.commit(*rebuilt_plan(tables.replacing(**feeds), store, settings))
+            rebuild(tables.replacing(**feeds), store, settings)
 
     def replan() -> tuple[DataFrame, DataFrame]:
         # No rule looks across items, so only those that the recent rows touch are planned again.
@@ -125,9 +120,9 @@ def sourcing_incremental_refresh(
         return touched, added_routes(from_scratch(scope), settings)
 
     _, (touched, replanned) = side_by_side(spark, store_earlier_plan, replan)
-    plans = (plan.join(touched, "item", "left_semi") for plan in (store.read(REBUILT), replanned))
-    changes = materialize(plan_changes(*plans))
-    store.commit(merge_plan_changes(store, changes), progress={REBUILT: cutoff})
+    old = store.read("sourcing").join(touched, "item", "left_semi")
+    changes = materialize(plan_changes(old, replanned.join(touched, "item", "left_semi")))
+    store.commit(merge_plan_changes(store, changes), progress={"sourcing": cutoff})
     store.compact()
     return changes
 
@@ -155,4 +150,5 @@ def plan_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 def merge_plan_changes(store: TableStore, changes: DataFrame) -> Change:
     """Write inserts and deletes as one change to the rebuilt plan. Repeating it is harmless."""
     inserts = new_records("sourcing", changes.where("action = 'insert'"))
-    return store.merge(REBUILT, inserts, LABELLED_ROUTE, delete=changes.where("action = 'delete'"))
+    deletes = changes.where("action = 'delete'")
+    return store.merge("sourcing", inserts, LABELLED_ROUTE, delete=deletes)

@@ -93,7 +93,7 @@ class LoopState:
 
     Attributes:
         rows: the latest version.
-        pending: how many of its rows meet the loop's ``pending`` condition.
+        pending: how many of its rows still need work: those that meet the condition, or all.
     """
 
     def __init__(self, rows: DataFrame, pending: Column | None = None) -> None:

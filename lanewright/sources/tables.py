@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future
+from copy import copy
 from functools import cache, partial
 from typing import TypeVar
 
@@ -87,9 +88,9 @@ class Tables:
         return self._seen[view]
 
     def _copy(self, **changes) -> "Tables":
-        copy = object.__new__(Tables)
-        vars(copy).update(vars(self), _seen={}, **changes)
-        return copy
+        changed = copy(self)
+        vars(changed).update(changes, _seen={})
+        return changed
 
 
 # What every job takes: the folder of the input tables, or tables that are open already.

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewright.sources.files import Folder
 from lanewright.sources.schemas import INPUTS, ddl
 from lanewright.sources.scratch import materialize, scratch_scope
 from lanewright.sources.store import Change, TableStore
@@ -46,6 +47,10 @@ class Feed:
         The batch's number is part of its commit. When Spark repeats a batch after a stop, that
         number shows whether it has been applied already.
         """
+        checkpoint = f"{store.folder}/streams/{job}"
+        if job in store.progress and not Folder(store.spark, checkpoint).count("*"):
+            # Batch numbers would start again, and new rows would be taken for repeats.
+            raise FileNotFoundError(f"the stream's checkpoint {checkpoint} is gone")
 
         def commit_batch(batch: DataFrame, number: int) -> None:
             if number <= store.progress.get(job, -1):
@@ -59,7 +64,7 @@ class Feed:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         query = (
             updates.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{store.folder}/streams/{job}")
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(commit_batch)
             .trigger(**trigger)
             .start()

@@ -105,3 +105,9 @@ def test_postal_route_follows_its_running_total(spark, network, tmp_path, output
         delivery = arrow_table("sku_demand", rows("item loc category qty", ("X", "C", 10, qty)))
         pq.write_table(delivery, landing / f"qty{qty}.parquet")
         assert routes() == expected
+
+
+def test_stream_refuses_tables_whose_checkpoint_is_gone(spark, untidy_tables, output):
+    TableStore(spark, output).commit(progress={"lane_costs": 3})
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        JOBS["stream_lane_costs"](spark, untidy_tables, output)

@@ -6,7 +6,12 @@ import pytest
 
 from lanewright import TableStore
 from lanewright.plans import single_steps, steps
-from lanewright.plans.rebuild import REBUILT, merge_plan_changes, sourcing_incremental_refresh
+from lanewright.plans.rebuild import (
+    merge_plan_changes,
+    rebuilt_store,
+    sourcing_incremental_refresh,
+    sourcing_rebuild_diff,
+)
 from lanewright.plans.upkeep import cost_tier_refresh, stale_sourcing_purge
 from lanewright.rates.validity import CURRENT_TABLE, REJECTED_TABLE, lane_rate_upsert
 from lanewright.rules.dependents import ROUTE_TARGETS
@@ -76,11 +81,15 @@ def test_refresh_replans_only_touched_items_and_ends_at_the_full_plan(spark, net
         ("requoted", "P1", "delete"),
         ("requoted", "P2", "insert"),
     ]
-    store = TableStore(spark, output)
+    store = rebuilt_store(spark, output)
     full_plan = query(folder, "SELECT * EXCLUDE (step) FROM (${rebuilt_routes})")
-    assert_same_rows(rows_of(store.read(REBUILT), *LABELLED_ROUTE), full_plan)
+    assert_same_rows(rows_of(store.read("sourcing"), *LABELLED_ROUTE), full_plan)
     store.commit(merge_plan_changes(store, changes))
-    assert_same_rows(rows_of(store.read(REBUILT), *LABELLED_ROUTE), full_plan)
+    assert_same_rows(rows_of(store.read("sourcing"), *LABELLED_ROUTE), full_plan)
+
+    sourcing_rebuild_diff(spark, folder, output)
+    rebuilt = rebuilt_store(spark, output).read("sourcing")
+    assert_same_rows(rows_of(rebuilt), rows_of(store.read("sourcing")))
 
 
 def test_merging_the_same_quotes_again_changes_nothing(spark, untidy_tables, output):
