@@ -34,6 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A command for each job. A parameter that groups settings gives an option for each."""
     parser = argparse.ArgumentParser(prog="lanewright", description="Supply-network planning.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
