@@ -1,6 +1,7 @@
 """Spark sessions, and the engine settings that the jobs rely on."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +52,19 @@ def apply_engine_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those settings that the session's owner has not chosen."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def task_count(spark: SparkSession) -> int:
     """Over how many tasks the session spreads a shuffle, before any coalescing."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
