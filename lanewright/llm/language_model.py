@@ -71,7 +71,7 @@ class LanguageModel:
     Attributes:
         tokens, distinct: how many tokens, and different tokens, it was trained on.
         frequent, rare: the training ``count`` of every ``word``, in two parts.
-        masses: the smoothed counts of each class and column, with room for one unknown word.
+        masses: the smoothed counts of each cell. A shared one has room for one unknown word.
         weights: the hashed feature table.
     """
 
@@ -114,7 +114,8 @@ def train_language_model(
     frequent, rare = split_by_frequency(vocabulary, broadcast_words)
     cells = _choose_cells(frequent["word"].combine_chunks())
     tokens, distinct = _cell_totals(vocabulary, cells)
-    masses = (tokens + SMOOTHING * (distinct + 1)).reshape(WIDTH, WIDTH)
+    masses = (tokens + SMOOTHING * distinct).reshape(WIDTH, WIDTH)
+    masses[:, WIDTH // 2 :] += SMOOTHING
 
     weights = np.zeros((2**table_bits, WIDTH), np.float32)
     uses = np.zeros(len(weights))
@@ -334,7 +335,7 @@ def _score(
         tokens = _tokens(chunk["text"])
         found = cells.of(tokens.distinct)[tokens.codes]
         contexts = _contexts(found, tokens.offsets)
-        logs = -np.log(masses).ravel()[found]
+        logs = -np.log(masses.ravel()[found])
         for start in range(0, len(found), _STEP_TOKENS):
             batch = slice(start, start + _STEP_TOKENS)
             for _, softmax, truth in _factors(weights, masses, contexts[:, batch], found[batch]):
