@@ -196,19 +196,24 @@ def _main_text(page: Block, wrapper: Slot | None) -> str:
     runs: dict[Slot, list[Block]] = {}
     outline = _outline(page, runs)
     lengths = {run: len(run.text) for filling in runs.values() for run in filling}
-    weights = dict(lengths)
+    weights, constant = dict(lengths), set()
     for slot, own in match_trees(wrapper, outline) if wrapper else ():
         if own in runs and slot.pages > 1:
-            weights |= _content_weights(slot, runs[own], wrapper.pages)
+            constant |= {run for run in runs[own] if slot.constants and _key(run.text) in slot.constants}
+            weights |= _content_weights(slot, runs[own], constant, wrapper.pages)
     if not any(weights.values()):
         weights = lengths
 
     article = [run for block in _article(page, weights) for run in block.walk() if run.tag == TEXT]
     content = [run for run in article if weights[run]]
-    return "\n".join(run.text for run in content)
+    # If even the content is mostly constant, the host's pages are copies and prove no template.
+    copied = sum(lengths[run] if run in constant else -lengths[run] for run in content) > 0
+    return "\n".join(run.text for run in (article if copied else content))
 
 
-def _content_weights(slot: Slot, runs: list[Block], host_pages: int) -> dict[Block, float]:
+def _content_weights(
+    slot: Slot, runs: list[Block], constant_runs: set[Block], host_pages: int
+) -> dict[Block, float]:
     """0 for the template's runs. The others share the slot's mean varying text on a page."""
     constant = sum(slot.constants.values())
     varying = slot.chars / slot.pages - constant
@@ -217,8 +222,7 @@ def _content_weights(slot: Slot, runs: list[Block], host_pages: int) -> dict[Blo
         trusted = slot.pages >= MIN_PAGES_AMONG_CONTENT and constant <= varying
     else:
         trusted = 2 * slot.pages >= host_pages
-    template = slot.constants if trusted else {}
-    content = [run for run in runs if not template or _key(run.text) not in template]
+    content = [run for run in runs if not (trusted and run in constant_runs)]
     share = max(varying if trusted else varying + constant, 1) / max(len(content), 1)
     return dict.fromkeys(runs, 0) | dict.fromkeys(content, share)
 
