@@ -33,13 +33,19 @@ from lanewright.llm.frames import stored, texts_of
 from lanewright.llm.links import LINK_SUMMARY, summarize_links, with_classes
 from lanewright.llm.shingles import private_shingle_counts, set_digests, shingle_sets
 from lanewright.operators.joins import lookup
-from lanewright.session import task_count
+from lanewright.session import configured, task_count
 
 # Towards a strip's size, a set counts as one document for every so many shingles, or as one.
 _SHINGLES_PER_DOCUMENT = 512
 # A shingle that this share of both sides of a tile has is counted by a matrix product.
 _DENSE_SHARE = 1 / 16
 
+# With these, Spark sends a Bloom filter of the wanted ids to the scan, and shuffles few other texts.
+_FILTER_BEFORE_SHUFFLE = {
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "2g",
+}
+
 _SUBSETS = """
     flatten(transform(prefix, (one, at) ->
         transform(slice(prefix, 1, at), other -> xxhash64(other, one))))"""
@@ -78,7 +84,8 @@ def jaccard_classes(
     share = Fraction(threshold).limit_denominator(10**6)
     texts = texts_of(documents).dropna().withColumn("text_hash", F.xxhash64("text"))
     members = _fold_copies(texts, width)
-    sets = stored(shingle_sets(_texts_that_may_link(texts, members, width, share), width))
+    with configured(documents.sparkSession, _FILTER_BEFORE_SHUFFLE):
+        sets = stored(shingle_sets(_texts_that_may_link(texts, members, width, share), width))
     placed = _place_in_strips(_prefixes(sets, share), strip_documents)
     tiles = _candidate_tiles(placed, cheapest_boundary(placed) if boundary is None else boundary, share)
 
@@ -154,14 +161,13 @@ def _texts_that_may_link(
     total = members.agg(F.sum("all_sizes")).first()[0] or 0
     # The count of a repeated id mixes several texts, and so proves nothing.
     shared = F.expr("size - if(rows = 1, nvl(private, 0), 0)")
-    hopeful = stored(
+    leaders = stored(
         members.where("doc_id = leader AND size > 0")
         .join(private_shingle_counts(texts, width, total), "doc_id", "left")
-        .where(shared >= _least_overlap(share))
-        .select("doc_id", "text_hash", "copies")
+        .select("doc_id", "text_hash", "copies", (shared - _least_overlap(share)).alias("spare"))
     )
     key = ["doc_id", "text_hash"]
-    found = texts.join(hopeful, key).dropDuplicates(key)
+    found = texts.join(leaders.where("spare >= 0"), key).dropDuplicates(key)
     return found.selectExpr("doc_id AS leader", "copies", "text")
 
 
