@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 5_000_000
 
 
 class Words(NamedTuple):
@@ -24,9 +24,13 @@ class Words(NamedTuple):
 def slices_by_weight(
     batch: pa.RecordBatch, weights: np.ndarray, limit: int
 ) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into slices that exceed ``limit`` by less than the weight of one row."""
-    for start, stop in pairwise(run_bounds(np.cumsum(weights, dtype=np.int64) // limit)):
+    """Cut a batch into even slices that exceed ``limit`` by less than the weight of one row."""
+    before = offsets_of(weights)
+    slices = before[-1] // limit + 1
+    for start, stop in pairwise(run_bounds(before[:-1] * slices // (before[-1] + 1))):
         yield batch.slice(start, stop - start)
+    # Workers live on from task to task, and would otherwise each keep their peak memory.
+    pa.default_memory_pool().release_unused()
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,8 +52,9 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], *key: str) -> Iterator[pa.R
         yield pa.concat_batches([part for _, part in parts])
 
 
-def coded_words(lists: pa.ListArray) -> Words:
-    """Lists of words as codes into their distinct values. Empty words are left out."""
+def split_words(texts: pa.Array) -> Words:
+    """The runs of characters between ASCII white space."""
+    lists = pc.ascii_split_whitespace(texts)
     coded = lists.flatten().dictionary_encode()
     codes, offsets = coded.indices.to_numpy(), offsets_of(lengths_of(lists))
     empty = np.flatnonzero(codes == pc.index(coded.dictionary, "").as_py())
@@ -57,8 +62,8 @@ def coded_words(lists: pa.ListArray) -> Words:
 
 
 def lower_words(texts: pa.Array) -> Words:
-    """The runs of characters between ASCII white space, with A-Z in lower case."""
-    return coded_words(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
+    """The words with A-Z in lower case."""
+    return split_words(pc.ascii_lower(texts))
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
@@ -68,8 +73,14 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
 
 
 def places_in(strings: pa.Array, table: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Where each string stands in ``table``, or -1."""
-    return pc.index_in(strings, value_set=table).fill_null(-1).to_numpy()
+    """Where each string stands in a ``table`` of distinct ones, or -1. The smaller side is hashed."""
+    if len(table) <= len(strings):
+        return pc.index_in(strings, value_set=table).fill_null(-1).to_numpy()
+    coded = strings.dictionary_encode()
+    codes = places_in(table, coded.dictionary)
+    places = np.full(len(coded.dictionary), -1, np.int32)
+    places[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+    return places[coded.indices.to_numpy()]
 
 
 def lengths_of(lists: pa.ListArray) -> np.ndarray:

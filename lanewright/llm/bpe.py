@@ -1,8 +1,8 @@
 """Byte-pair encoding through a table of the corpus's distinct words, and decoding by a join.
 
-Merging is the costly part of the encoding, and words repeat. So Spark splits the texts, each
-distinct word is encoded once, and the ids are joined back by position: by broadcast for the
-frequent words, which would be hot keys, and by a shuffle for all others.
+Merging is the costly part of the encoding, and words repeat. So the texts are split where they
+lie, each distinct word is encoded once, and the ids are joined back by position: by broadcast for
+the frequent words, which would be hot keys, and by a shuffle for all others.
 
 This suits tokenizers that drop white space and mark the ends of words instead.
 """
@@ -24,11 +24,11 @@ from tokenizers import Tokenizer
 from lanewright.llm.batches import (
     Words,
     as_lists,
-    coded_words,
     lengths_of,
     offsets_of,
     places_in,
     slices_by_weight,
+    split_words,
     text_chunks,
 )
 from lanewright.llm.frames import is_frequent, split_by_frequency, stored, texts_of, with_text_key
@@ -38,7 +38,7 @@ from lanewright.session import task_count
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 BROADCAST_WORDS = 1_000_000
 
-_CHUNK_WORDS = 1_000_000
+_CHUNK_WORDS = 200_000
 _WORDS_PER_CALL = 1000
 
 
@@ -63,18 +63,16 @@ def encode_texts(
     id are encoded like any other, other columns are ignored, and no documents give no rows.
     ``broadcast_words`` bounds the part of the word table that every executor gets.
     """
-    spark = documents.sparkSession
-    split = with_text_key(texts_of(documents)).select(
-        "doc_id", "text_key", F.split("text", r"[ \t-\r]").alias("words")
-    )
-    table = stored(_with_ids(_word_counts(split.select("words")), _shared(spark, tokenizer_path)))
+    spark, texts = documents.sparkSession, texts_of(documents)
+    table = stored(_with_ids(_word_counts(texts), _shared(spark, tokenizer_path)))
     frequent, rare = split_by_frequency(table, broadcast_words)
     frequent_words = spark.sparkContext.broadcast(frequent["word"])
-    frequent_ids = spark.sparkContext.broadcast(frequent["ids"].combine_chunks())
+    frequent_ids = spark.sparkContext.broadcast(frequent["ids"])
 
-    placed = split.mapInArrow(
+    keyed = with_text_key(texts)
+    placed = keyed.mapInArrow(
         partial(_place_words, frequent_words),
-        f"{split.drop('words').schema.toDDL()}, places array<int>, rare array<string>",
+        f"{keyed.drop('text').schema.toDDL()}, places array<int>, rare array<string>",
     )
     uses = placed.select("text_key", F.posexplode("rare").alias("position", "word"))
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
@@ -96,7 +94,7 @@ def encode_in_place(
     """
     spark, texts = documents.sparkSession, texts_of(documents)
     source = _shared(spark, tokenizer_path)
-    counts = stored(_word_counts(texts.select("text")).where("count > 1"))
+    counts = stored(_word_counts(texts).where("count > 1"))
     encoded = _with_ids(counts.where(is_frequent(counts, broadcast_words)).select("word"), source)
     known = spark.sparkContext.broadcast(encoded.toArrow().combine_chunks())
 
@@ -106,7 +104,7 @@ def encode_in_place(
             tokenizer = tokenizer or _task_tokenizer(source)
             places = places_in(words.distinct, known.value["word"])
             rare = _encode_words(tokenizer, words.distinct.filter(places < 0))
-            by_word = _ids_at(places, known.value["ids"].combine_chunks(), rare).take(words.codes)
+            by_word = _ids_at(places, known.value["ids"], rare).take(words.codes)
             ids = _by_document(by_word, words.offsets)
             flat = ids.values.to_numpy().astype("<u4")
             raw = [flat[start:stop].tobytes() for start, stop in pairwise(ids.offsets.to_numpy())]
@@ -116,25 +114,18 @@ def encode_in_place(
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Replace each row's ``ids`` by ``decoded``: their pieces, joined by one space.
+    """Each row's ``doc_id`` and known ``ids``, with their pieces joined by spaces as ``decoded``.
 
     Special tokens are kept. Null and unknown ids are skipped, and a null list gives empty text.
-    Other columns pass through, except that one named ``decoded`` is replaced.
+    Repeated rows and rows without an id are decoded like any other, and other columns are ignored.
     """
     vocabulary = load_tokenizer(tokenizer_path).get_vocab()
     listed = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
     pieces = encoded.sparkSession.createDataFrame(listed)
-    rows = encoded.drop("decoded")
-    others = F.struct(*rows.drop("ids").columns, F.lit("").alias("decoded")).alias("row")
+    ids = encoded.selectExpr("bigint(doc_id) AS doc_id", "posexplode_outer(ids) AS (position, id)")
     # The vocabulary has a fixed size. A broadcast join leaves the ids of a row together, in order.
-    joined = (
-        rows.select(others, F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(pieces), "id", "left")
-        .selectExpr("if(position > 0, NULL, row) AS row", "piece")
-    )
-    schema = joined.selectExpr("row", "piece AS text").schema
-    texts = joined.mapInArrow(_join_pieces, schema)
-    return texts.select(F.col("row").withField("decoded", texts.text).alias("row")).select("row.*")
+    joined = ids.join(F.broadcast(pieces), "id", "left")
+    return joined.mapInArrow(_join_pieces, "doc_id bigint, ids array<int>, decoded string")
 
 
 def _shared(spark: SparkSession, tokenizer_path: str | None) -> Broadcast:
@@ -159,23 +150,16 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
 
 
 def _word_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
-    """Bounded slices of rows that have a list of ``words`` or a ``text``, with those words."""
-    for batch in batches:
-        if "words" in batch.schema.names:
-            for chunk in slices_by_weight(batch, lengths_of(batch["words"]), _CHUNK_WORDS):
-                yield chunk, coded_words(chunk["words"])
-        else:
-            for chunk in text_chunks([batch]):
-                yield chunk, coded_words(pc.ascii_split_whitespace(chunk["text"]))
+    return ((chunk, split_words(chunk["text"])) for chunk in text_chunks(batches))
 
 
-def _word_counts(rows: DataFrame) -> DataFrame:
+def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words in _word_chunks(batches):
             counts = np.bincount(words.codes, minlength=len(words.distinct))
             yield pa.record_batch({"word": words.distinct, "count": counts}).filter(counts > 0)
 
-    counted = rows.mapInArrow(count, "word string, count bigint")
+    counted = texts.select("text").mapInArrow(count, "word string, count bigint")
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
@@ -200,7 +184,7 @@ def _place_words(
         places = places_in(words.distinct, frequent_words.value)[words.codes]
         gaps = np.flatnonzero(places < 0)
         rare = as_lists(gaps.searchsorted(words.offsets), words.distinct.take(words.codes[gaps]))
-        keys = chunk.drop_columns("words")
+        keys = chunk.drop_columns("text")
         yield keys.append_column("places", as_lists(words.offsets, places)).append_column("rare", rare)
 
 
@@ -213,11 +197,12 @@ def _splice(frequent_ids: Broadcast, batches: Iterator[pa.RecordBatch]) -> Itera
             yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids})
 
 
-def _ids_at(places: np.ndarray, frequent: pa.ListArray, rare: pa.ListArray) -> pa.ListArray:
+def _ids_at(places: np.ndarray, frequent: pa.ChunkedArray, rare: pa.ListArray) -> pa.ListArray:
     """The ids of the frequent word at each place, or of the next rare word where there is none."""
     gaps = places < 0
-    filled = np.where(gaps, len(frequent) + np.cumsum(gaps) - 1, places)
-    return pa.concat_arrays([frequent, rare.cast(frequent.type)]).take(filled)
+    found = frequent.take(places[~gaps]).combine_chunks()
+    order = np.where(gaps, len(found) + np.cumsum(gaps), np.cumsum(~gaps)) - 1
+    return pa.concat_arrays([found, rare.cast(found.type)]).take(order)
 
 
 def _by_document(by_word: pa.ListArray, word_offsets: np.ndarray) -> pa.ListArray:
@@ -225,22 +210,25 @@ def _by_document(by_word: pa.ListArray, word_offsets: np.ndarray) -> pa.ListArra
 
 
 def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the pieces from each non-null ``row`` up to the next, which may be batches away."""
+    """Join the pieces from each first position up to the next, which may be batches away."""
+
+    def starts_in(rows: pa.RecordBatch) -> np.ndarray:
+        return np.flatnonzero(rows["position"].fill_null(0).to_numpy() == 0)
 
-    def joined(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if any(map(len, parts)):
-            rows, pieces = pa.concat_batches(parts).columns
-            starts, known = (pc.indices_nonzero(c.is_valid()).to_numpy() for c in (rows, pieces))
-            lists = as_lists(np.append(known.searchsorted(starts), len(known)), pieces.drop_null())
-            yield pa.record_batch({"row": rows.take(starts), "text": pc.binary_join(lists, " ")})
+    def joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.concat_batches(parts)
+        starts, is_known = starts_in(rows), rows["piece"].is_valid()
+        offsets = offsets_of(is_known.to_numpy(zero_copy_only=False))[np.append(starts, len(rows))]
+        ids, pieces = (as_lists(offsets, rows[name].filter(is_known)) for name in ("id", "piece"))
+        return pa.record_batch(
+            {"doc_id": rows["doc_id"].take(starts), "ids": ids, "decoded": pc.binary_join(pieces, " ")}
+        )
 
-    open_parts = []
+    held = []
     for batch in batches:
-        starts = pc.indices_nonzero(batch["row"].is_valid())
-        if len(starts):
-            last = starts[-1].as_py()
-            yield from joined([*open_parts, batch.slice(0, last)])
-            open_parts = [batch.slice(last)]
-        else:
-            open_parts.append(batch)
-    yield from joined(open_parts)
+        if sum(map(len, held)) > _CHUNK_WORDS and len(starts := starts_in(batch)):
+            yield joined([*held, batch.slice(0, starts[-1])])
+            held, batch = [], batch.slice(starts[-1])
+        held.append(batch)
+    if held:
+        yield joined(held)

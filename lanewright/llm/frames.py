@@ -13,6 +13,7 @@ FINITE_EMBEDDING = "forall(embedding, x -> abs(x) < double('inf')) IS TRUE"
 
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 

@@ -41,12 +41,13 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, and digest both results."""
-    encoded = encode_texts(read_table(spark, folder, "documents")).select(
-        "*",
+    encoded = encode_texts(read_table(spark, folder, "documents"))
+    return decode_ids(encoded).select(
+        "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        _sha256(F.expr("replace(btrim(to_json(ids), '[]'), ',', ' ')")).alias("ids_sha256"),
+        _sha256(F.col("decoded")).alias("decoded_sha256"),
     )
-    return decode_ids(encoded).withColumn("decoded_sha256", _sha256(F.col("decoded"))).drop("decoded")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
