@@ -5,8 +5,9 @@ is toxic. Here every labelled sentence with an identity term is paired with a co
 another group, and the loss penalises the difference between their logits (counterfactual logit
 pairing, Garg et al., AIES 2019).
 
-The model is a sparse logistic regression on the counts of *cues*: words and beginnings of words.
-Their weights are never negative, so no harmless word offsets an insult.
+The model is a sparse logistic regression on *cues*: words and beginnings of words. A cue counts as
+far as a text has more of it than a clean text of that length would, so length never convicts. No
+weight is negative, so no harmless word offsets an insult.
 """
 
 import re
@@ -53,17 +54,18 @@ MAX_FIT_ENTRIES = 4_000_000
 MAX_SENTENCE_PAIRS = 50_000
 
 _FIT_STEPS = 400
+_SPARSE_ROW = "columns array<int>, values array<float>"
 _SENTENCE_END = r"(?<=[.!?])\s+|\n"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``cues``, and ``weights`` for them, for the text's length and for a constant.
+    """Each ``cue`` with its ``rate`` per word of clean text, and ``weights`` for them and a constant.
 
     A cue that ends in a space is a whole word.
     """
 
-    cues: pa.Array
+    cues: pa.Table
     weights: np.ndarray
 
 
@@ -93,7 +95,7 @@ def train_toxicity(
     *,
     max_examples: int = 50_000,
     max_cues: int = 4096,
-    sparsity: float = 0.5,
+    sparsity: float = 0.15,
     fairness: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
@@ -105,7 +107,8 @@ def train_toxicity(
     Args:
         max_examples: the most labelled documents to learn from, chosen by a hash of their id.
         max_cues: how many of the cues that best tell toxic examples apart enter the fit.
-        sparsity: the L1 penalty, against the summed loss of all examples.
+        sparsity: the L1 penalty on the most telling cue, against the summed loss of all examples.
+            Weaker cues pay more, so that a few wrong labels are not learned by heart.
         fairness: the weight of the mean squared logit difference of the swapped sentences,
             against the mean loss. With 0 this is a plain classifier.
     """
@@ -129,9 +132,11 @@ def train_toxicity(
 
     described = examples.mapInArrow(describe, f"{_SPARSE_ROW}, toxic int").toArrow()
     swaps = _swap_differences(examples, cues, identity_terms).toArrow()
-    features, differences = (_from_arrow(rows, len(cues) + 2) for rows in (described, swaps))
+    features, differences = (_from_arrow(rows, len(cues) + 1) for rows in (described, swaps))
     toxic = described["toxic"].to_numpy()
-    return ToxicityModel(cues, _fit(features, toxic, differences, sparsity, fairness))
+    evidence = cues["evidence"].to_numpy()
+    penalties = sparsity * np.sqrt(evidence.max(initial=0) / evidence)
+    return ToxicityModel(cues, _fit(features, toxic, differences, penalties, fairness))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -191,20 +196,18 @@ def _cue_counts(texts: pa.Array, cues: pa.Array | None) -> tuple[pa.Array, _Spar
     return cues, counts, np.diff(runs.offsets)
 
 
-def _features(texts: pa.Array, cues: pa.Array) -> _Sparse:
-    _, counts, lengths = _cue_counts(texts, cues)
-    everyone = np.arange(len(texts))
+def _features(texts: pa.Array, cues: pa.Table) -> _Sparse:
+    _, counts, lengths = _cue_counts(texts, cues["cue"])
+    by_chance = cues["rate"].to_numpy()[counts.columns] * lengths[counts.rows]
+    excess = np.maximum(np.log2((1 + counts.values) / (1 + by_chance)), 0)
     return _Sparse(
-        np.concatenate([counts.rows, everyone, everyone]),
-        np.concatenate([counts.columns, np.repeat([len(cues), len(cues) + 1], len(texts))]),
-        np.concatenate([np.log2(1 + counts.values), np.log1p(lengths / 500), np.ones(len(texts))]),
-        (len(texts), len(cues) + 2),
+        np.append(counts.rows, np.arange(len(texts))),
+        np.append(counts.columns, np.full(len(texts), len(cues))),
+        np.append(excess, np.ones(len(texts))),
+        (len(texts), len(cues) + 1),
     )
 
 
-_SPARSE_ROW = "columns array<int>, values array<float>"
-
-
 def _to_arrow(matrix: _Sparse) -> pa.RecordBatch:
     rows, columns, values, (height, _) = matrix.summed()
     offsets = rows.searchsorted(np.arange(height + 1))
@@ -222,32 +225,40 @@ def _from_arrow(table: pa.Table, width: int) -> _Sparse:
     return _Sparse(rows, columns, values, (len(table), width))
 
 
-def _choose_cues(examples: DataFrame, max_cues: int) -> pa.Array:
+def _choose_cues(examples: DataFrame, max_cues: int) -> pa.Table:
     """The cues that are most surprising in toxic examples, given how often clean ones have them."""
-    toxic, clean = examples.agg(F.count_if(F.expr("toxic = 1")), F.count_if(F.expr("toxic = 0"))).first()
+    toxic, clean, clean_words = examples.selectExpr(
+        "count_if(toxic = 1)",
+        "count_if(toxic = 0)",
+        r"nvl(sum(if(toxic = 0, regexp_count(text, r'\S+'), 0)), 0)",
+    ).first()
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             cues, counts, _ = _cue_counts(chunk["text"], None)
-            in_toxic = counts.columns[chunk["toxic"].to_numpy()[counts.rows] == 1]
-            hits, uses = (np.bincount(c, minlength=len(cues)) for c in (in_toxic, counts.columns))
-            yield pa.record_batch({"cue": cues, "hits": hits, "uses": uses})
+            is_toxic = chunk["toxic"].to_numpy()[counts.rows]
+            terms = {"hits": is_toxic, "misses": 1 - is_toxic, "uses": (1 - is_toxic) * counts.values}
+            sums = {name: np.bincount(counts.columns, term).astype(int) for name, term in terms.items()}
+            yield pa.record_batch({"cue": cues} | sums)
 
-    lift = F.expr(f"hits / {max(toxic, 1)} / ((uses - hits + 1) / {clean + 1})")
+    lift = F.expr(f"hits / {max(toxic, 1)} / ((misses + 1) / {clean + 1})")
     best = (
-        examples.mapInArrow(tally, "cue string, hits bigint, uses bigint")
+        examples.mapInArrow(tally, "cue string, hits bigint, misses bigint, uses bigint")
         .groupBy("cue")
-        .agg(F.sum("hits").alias("hits"), F.sum("uses").alias("uses"))
+        .agg(*(F.sum(name).alias(name) for name in ("hits", "misses", "uses")))
         .where((F.col("hits") > 1) & (lift >= 2))
-        .orderBy(F.desc(F.col("hits") * F.log(lift)), "cue")
+        .withColumn("evidence", F.col("hits") * F.log(lift))
+        .orderBy(F.desc("evidence"), "cue")
         .limit(max_cues)
+        .selectExpr("*", f"(uses + 1) / {clean_words + 1000} AS rate", "hits + misses AS entries")
         .toArrow()
     )
-    return best["cue"].combine_chunks().filter(np.cumsum(best["uses"].to_numpy()) <= MAX_FIT_ENTRIES)
+    affordable = np.cumsum(best["entries"].to_numpy()) <= MAX_FIT_ENTRIES
+    return best.filter(affordable).select(["cue", "rate", "evidence"]).combine_chunks()
 
 
 def _swap_differences(
-    examples: DataFrame, cues: pa.Array, identity_terms: Sequence[Sequence[str]]
+    examples: DataFrame, cues: pa.Table, identity_terms: Sequence[Sequence[str]]
 ) -> DataFrame:
     """How the features of each sentence with an identity term change when it names other groups."""
     others = {term: [t for t in group if t != term] for group in identity_terms for term in group}
@@ -274,7 +285,7 @@ def _swap_differences(
 
 
 def _fit(
-    features: _Sparse, toxic: np.ndarray, differences: _Sparse, sparsity: float, fairness: float
+    features: _Sparse, toxic: np.ndarray, differences: _Sparse, penalties: np.ndarray, fairness: float
 ) -> np.ndarray:
     """Minimise the log loss and both penalties by projected Adam, from a mostly clean prior."""
     weights = np.zeros(features.shape[1])
@@ -284,12 +295,9 @@ def _fit(
     for step in range(1, _FIT_STEPS + 1):
         slope = features.transposed().times(_logistic(features.times(weights)) - toxic)
         slope = slope + pair_weight * differences.transposed().times(differences.times(weights))
-        slope[:-2] += sparsity
-        slope[-2] += weights[-2]
+        slope[:-1] += penalties
         mean, square = 0.9 * mean + 0.1 * slope, 0.95 * square + 0.05 * slope**2
         scale = np.sqrt(square / (1 - 0.95**step)) + 1e-3
         weights -= 0.3 * (1 - step / _FIT_STEPS) * mean / scale
-        weights[:-2] = np.maximum(weights[:-2], 0)
-        # Length only allows for the cues that a long text has by chance. It never convicts.
-        weights[-2] = min(weights[-2], 0)
+        weights[:-1] = np.maximum(weights[:-1], 0)
     return weights
