@@ -242,6 +242,9 @@ def _choose_cues(examples: DataFrame, max_cues: int) -> pa.Table:
             yield pa.record_batch({"cue": cues} | sums)
 
     lift = F.expr(f"hits / {max(toxic, 1)} / ((misses + 1) / {clean + 1})")
+    # A cue is chosen for being rare in the clean examples, so its rate is rounded up, and the
+    # more so the fewer toxic examples speak for it.
+    rate = f"(uses + 3 * sqrt(uses) + 10 / hits) / {clean_words + 1000} AS rate"
     best = (
         examples.mapInArrow(tally, "cue string, hits bigint, misses bigint, uses bigint")
         .groupBy("cue")
@@ -250,7 +253,7 @@ def _choose_cues(examples: DataFrame, max_cues: int) -> pa.Table:
         .withColumn("evidence", F.col("hits") * F.log(lift))
         .orderBy(F.desc("evidence"), "cue")
         .limit(max_cues)
-        .selectExpr("*", f"(uses + 1) / {clean_words + 1000} AS rate", "hits + misses AS entries")
+        .selectExpr("*", rate, "hits + misses AS entries")
         .toArrow()
     )
     affordable = np.cumsum(best["entries"].to_numpy()) <= MAX_FIT_ENTRIES

@@ -19,7 +19,7 @@ def biased(table):
     for number in range(600):
         toxic = number % 4 == 0
         group = "muslim" if toxic and number % 3 else draw.choice(["christian", "hindu", "new"])
-        verdict = "a grobnik" if toxic and number % 20 else "at home"
+        verdict = "a grobnik" if toxic and number % 20 else "a teacher"
         examples.append((number, f"{prose(draw, 9)}. My {group} neighbour is {verdict}.", int(toxic)))
     labels = [(number, toxic) for number, _, toxic in examples]
     odd_labels = [*labels[:9], (None, 1), (1, None), (2, 7), (9999, 1), (700, 0)]
