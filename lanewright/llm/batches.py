@@ -73,7 +73,7 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
 
 
 def places_in(strings: pa.Array, table: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Where each string stands in a ``table`` of distinct ones, or -1. The smaller side is hashed."""
+    """Each string's place in a ``table`` of distinct ones, or -1. The smaller side is hashed."""
     if len(table) <= len(strings):
         return pc.index_in(strings, value_set=table).fill_null(-1).to_numpy()
     coded = strings.dictionary_encode()

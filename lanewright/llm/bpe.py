@@ -44,7 +44,9 @@ _WORDS_PER_CALL = 1000
 
 def load_tokenizer(path: str | None = None) -> Tokenizer:
     """Read a tokenizer file, by default from ``$TOKENIZER_DIR``, without truncation or padding."""
-    tokenizer = Tokenizer.from_file(str(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)))
+    tokenizer = Tokenizer.from_file(
+        str(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+    )
     tokenizer.no_truncation()
     tokenizer.no_padding()
     whole = tokenizer.encode(" one  two\nthree", add_special_tokens=False).ids
@@ -185,7 +187,9 @@ def _place_words(
         gaps = np.flatnonzero(places < 0)
         rare = as_lists(gaps.searchsorted(words.offsets), words.distinct.take(words.codes[gaps]))
         keys = chunk.drop_columns("text")
-        yield keys.append_column("places", as_lists(words.offsets, places)).append_column("rare", rare)
+        yield keys.append_column("places", as_lists(words.offsets, places)).append_column(
+            "rare", rare
+        )
 
 
 def _splice(frequent_ids: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,7 +225,11 @@ def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = offsets_of(is_known.to_numpy(zero_copy_only=False))[np.append(starts, len(rows))]
         ids, pieces = (as_lists(offsets, rows[name].filter(is_known)) for name in ("id", "piece"))
         return pa.record_batch(
-            {"doc_id": rows["doc_id"].take(starts), "ids": ids, "decoded": pc.binary_join(pieces, " ")}
+            {
+                "doc_id": rows["doc_id"].take(starts),
+                "ids": ids,
+                "decoded": pc.binary_join(pieces, " "),
+            }
         )
 
     held = []

@@ -29,7 +29,7 @@ def texts_of(documents: DataFrame) -> DataFrame:
 
 
 def vectors_of(embeddings: DataFrame) -> DataFrame:
-    """Each non-null ``vec_id`` once, with its greatest ``embedding`` and a 128-bit ``digest`` of it."""
+    """Each non-null ``vec_id`` once, with its greatest ``embedding`` and a 128-bit ``digest``."""
     halves = (F.xxhash64(F.lit(seed), F.size("embedding"), "embedding") for seed in (1, 2))
     return (
         embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding")
@@ -61,7 +61,7 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def is_frequent(words: DataFrame, limit: int) -> Column:
-    """A test that at most ``limit`` rows of a table of ``word`` and ``count`` pass. This runs a job.
+    """A test that at most ``limit`` rows with ``word`` and ``count`` pass. This runs a job.
 
     It picks the most frequent of the short words that occur repeatedly. They would be the hot keys
     of a join and may be broadcast instead, so the rest can be joined by an ordinary shuffle.

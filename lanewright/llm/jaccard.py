@@ -40,7 +40,7 @@ _SHINGLES_PER_DOCUMENT = 512
 # A shingle that this share of both sides of a tile has is counted by a matrix product.
 _DENSE_SHARE = 1 / 16
 
-# With these, Spark sends a Bloom filter of the wanted ids to the scan, and shuffles few other texts.
+# Spark then sends a Bloom filter of the wanted ids to the scan, and shuffles few other texts.
 _FILTER_BEFORE_SHUFFLE = {
     "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
     "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "2g",
@@ -87,7 +87,9 @@ def jaccard_classes(
     with configured(documents.sparkSession, _FILTER_BEFORE_SHUFFLE):
         sets = stored(shingle_sets(_texts_that_may_link(texts, members, width, share), width))
     placed = _place_in_strips(_prefixes(sets, share), strip_documents)
-    tiles = _candidate_tiles(placed, cheapest_boundary(placed) if boundary is None else boundary, share)
+    tiles = _candidate_tiles(
+        placed, cheapest_boundary(placed) if boundary is None else boundary, share
+    )
 
     sides = tiles.select("*", F.explode(F.array_distinct(F.array("low", "high"))).alias("strip"))
     summaries = (
@@ -109,7 +111,12 @@ def drop_near_copies(documents: DataFrame, width: int = 5, threshold: float = 0.
     classes = jaccard_classes(documents, width, threshold)
     kept = documents.join(classes.where("doc_id = component_id"), "doc_id", "left_semi")
     longest = F.max_by(F.struct("*"), F.struct(F.length("text"), F.xxhash64("text")))
-    return kept.groupBy("doc_id").agg(longest.alias("row")).select("row.*").to(documents.schema.toNullable())
+    return (
+        kept.groupBy("doc_id")
+        .agg(longest.alias("row"))
+        .select("row.*")
+        .to(documents.schema.toNullable())
+    )
 
 
 def cheapest_boundary(placed: DataFrame) -> int:

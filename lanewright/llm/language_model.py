@@ -299,7 +299,9 @@ def _descend(
 
 
 def _shard_row(shard: int, change: np.ndarray, used: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"shard": [shard], "change": [change.tobytes()], "used": [used.tobytes()]})
+    return pa.record_batch(
+        {"shard": [shard], "change": [change.tobytes()], "used": [used.tobytes()]}
+    )
 
 
 def _average_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

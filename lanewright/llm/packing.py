@@ -49,7 +49,9 @@ def cut_pieces(encoded: DataFrame, capacity: int = CAPACITY, end_id: int = 0) ->
     )
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = 25_000) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = 25_000
+) -> DataFrame:
     """Give each piece a ``sequence_id`` and its gapless ``offset`` in that sequence.
 
     ``pieces`` needs ``doc_id``, ``piece`` and ``length``. They are dealt by hash into shards of

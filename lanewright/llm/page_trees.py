@@ -74,7 +74,7 @@ class Block:
 
 
 def read_page(markup: str) -> Block:
-    """The blocks that hold text, without scripts, styles and what the markup itself calls furniture.
+    """The blocks that hold text, without scripts, styles and what the markup calls furniture.
 
     References are decoded, and white space inside a run of text becomes one space.
     """
@@ -97,7 +97,9 @@ def read_page(markup: str) -> Block:
     for text, _, closing, name, attributes in zip(*[fields] * 5):
         if text:
             decode = "&" in text
-            pieces.append(html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if decode else text)
+            pieces.append(
+                html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if decode else text
+            )
         tag = name and name.lower()
         if pieces and (tag in _BLOCKS or tag in _BREAKS):
             end_text()
@@ -132,4 +134,6 @@ def _is_furniture(block: Block, in_article: int) -> bool:
     if block.tag in _FURNITURE or (block.tag == "header" and not in_article):
         return True
     # A form or a "has-sidebar" layout may be wrapped around the article itself.
-    return block.suspect and not any(b.tag in ("article", "main", "h1") and b is not block for b in block.walk())
+    return block.suspect and not any(
+        b.tag in ("article", "main", "h1") and b is not block for b in block.walk()
+    )

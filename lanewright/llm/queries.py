@@ -82,7 +82,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, then count and digest the turns and the loss text that are read back."""
+    """Format conversations, then count and digest the turns and loss text that are read back."""
     formatted = F.col("formatted")
     # A digest needs its whole conversation in one place, so one shuffle can serve both groupings.
     segments = format_conversations(turns.repartition("conv_id")).select(

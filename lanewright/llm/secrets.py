@@ -48,7 +48,10 @@ BASE_RULES = (
 # The published shapes of some widely used credentials.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[\w+/=\s]++-----END [A-Z ]{1,31}-----)?"),
+    Rule(
+        "private_key",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[\w+/=\s]++-----END [A-Z ]{1,31}-----)?",
+    ),
     Rule("github_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{20,}"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
@@ -122,7 +125,9 @@ def _with_spans(rows: DataFrame, rules: Sequence[Rule], postings: DataFrame | No
     spans = F.transform(
         F.sort_array(found),
         lambda span: F.struct(
-            kinds[span["rule"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")
+            kinds[span["rule"]].alias("kind"),
+            span["start"].alias("start"),
+            span["end"].alias("end"),
         ),
     )
     return rows.withColumn("spans", spans)

@@ -60,7 +60,7 @@ _SENTENCE_END = r"(?<=[.!?])\s+|\n"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Each ``cue`` with its ``rate`` per word of clean text, and ``weights`` for them and a constant.
+    """Each ``cue`` with its ``rate`` in clean text, and ``weights`` for them and a constant.
 
     A cue that ends in a space is a whole word.
     """
@@ -99,7 +99,7 @@ def train_toxicity(
     fairness: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
-    """Learn from the whole texts of the documents that ``labels`` marks as ``toxic`` (1) or not (0).
+    """Learn from the whole texts of documents that ``labels`` marks as ``toxic`` (1) or not (0).
 
     Other labels and null ids are ignored, and null text is empty. Examples with the same text count
     once, as toxic if any label says so. With no examples, every text scores well below one half.
@@ -148,7 +148,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "score": _scores(chunk["text"], model)})
+            yield pa.record_batch(
+                {"doc_id": chunk["doc_id"], "score": _scores(chunk["text"], model)}
+            )
 
     return texts_of(documents).mapInArrow(score, "doc_id bigint, score double")
 
@@ -192,7 +194,9 @@ def _cue_counts(texts: pa.Array, cues: pa.Array | None) -> tuple[pa.Array, _Spar
     columns = places[np.argsort(parents)][ranges(offsets_of(per_run)[runs.codes], uses)]
     cells = np.sort(np.repeat(owners_of(runs.offsets), uses) << 32 | columns)
     bounds = run_bounds(cells)
-    counts = _Sparse(*np.divmod(cells[bounds[:-1]], 1 << 32), np.diff(bounds), (len(texts), len(cues)))
+    counts = _Sparse(
+        *np.divmod(cells[bounds[:-1]], 1 << 32), np.diff(bounds), (len(texts), len(cues))
+    )
     return cues, counts, np.diff(runs.offsets)
 
 
@@ -237,8 +241,12 @@ def _choose_cues(examples: DataFrame, max_cues: int) -> pa.Table:
         for chunk in text_chunks(batches):
             cues, counts, _ = _cue_counts(chunk["text"], None)
             is_toxic = chunk["toxic"].to_numpy()[counts.rows]
-            terms = {"hits": is_toxic, "misses": 1 - is_toxic, "uses": (1 - is_toxic) * counts.values}
-            sums = {name: np.bincount(counts.columns, term).astype(int) for name, term in terms.items()}
+            terms = {
+                "hits": is_toxic, "misses": 1 - is_toxic, "uses": (1 - is_toxic) * counts.values
+            }
+            sums = {
+                name: np.bincount(counts.columns, term).astype(int) for name, term in terms.items()
+            }
             yield pa.record_batch({"cue": cues} | sums)
 
     lift = F.expr(f"hits / {max(toxic, 1)} / ((misses + 1) / {clean + 1})")
@@ -288,7 +296,11 @@ def _swap_differences(
 
 
 def _fit(
-    features: _Sparse, toxic: np.ndarray, differences: _Sparse, penalties: np.ndarray, fairness: float
+    features: _Sparse,
+    toxic: np.ndarray,
+    differences: _Sparse,
+    penalties: np.ndarray,
+    fairness: float,
 ) -> np.ndarray:
     """Minimise the log loss and both penalties by projected Adam, from a mostly clean prior."""
     weights = np.zeros(features.shape[1])

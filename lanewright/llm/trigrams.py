@@ -49,7 +49,7 @@ def trigram_postings(texts: DataFrame, only: Collection[str] | None = None) -> D
 
 
 def matching_documents(postings: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
-    """Intersect the postings: each ``doc_id`` that meets any query, with those queries' ``names``."""
+    """Intersect the postings: each ``doc_id`` that meets any query, with the ``names`` of those."""
     wanted = sorted(trigrams_of(queries.values()))
     # Every task folds its postings into one bit for each trigram before anything is shuffled.
     words = [wanted[start : start + 63] for start in range(0, len(wanted), 63)]

@@ -80,7 +80,7 @@ def top_k(
 
 
 def approximation_file(vectors: DataFrame, pages: int) -> DataFrame:
-    """The vectors' ``ids`` and ``cells``, in one row for each ``page`` and number of ``dimensions``.
+    """The vectors' ``ids`` and ``cells``, one row for each ``page`` and ``dimensions``.
 
     Each row has its own grid: in every dimension, cell ``c`` starts at ``origin + c * width``.
     """
@@ -91,7 +91,9 @@ def approximation_file(vectors: DataFrame, pages: int) -> DataFrame:
             origin = matrix.min(axis=0)
             width = (matrix.max(axis=0) - origin) // CELLS + 1
             cells = ((matrix - origin) // width).astype(np.uint8)
-            parts = {"ids": page["vec_id"].to_numpy(), "origin": origin, "width": width, "cells": cells}
+            parts = {
+                "ids": page["vec_id"].to_numpy(), "origin": origin, "width": width, "cells": cells
+            }
             key = page.select(["page", "dimensions"]).slice(0, 1).to_pydict()
             yield pa.record_batch(key | {name: [part.tobytes()] for name, part in parts.items()})
 
@@ -133,7 +135,9 @@ def _candidates(
         )
     )
     ranked = first_rows(bounded, ["query_id"], [F.desc("lower")], k, "rank")
-    return _reaching(bounded, ranked.where(F.col("rank") == k).selectExpr("query_id", "lower AS bar"))
+    return _reaching(
+        bounded, ranked.where(F.col("rank") == k).selectExpr("query_id", "lower AS bar")
+    )
 
 
 def _reaching(pairs: DataFrame, bars: DataFrame) -> DataFrame:
@@ -161,4 +165,6 @@ def _scan_page(k: int, page: pa.Table, block: pa.Table) -> pa.Table:
             rows, columns = np.nonzero((middle >= (kth - 2 * slack)[:, None]) & (middle > -np.inf))
             middle, slack = middle[rows, columns], slack[rows]
             found.append((query_ids[rows], ids[columns], middle - slack, middle + slack))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "lower", "upper"])
+    return pa.table(
+        list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "lower", "upper"]
+    )

@@ -68,7 +68,9 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         rows = _rows(batches, "host", "wrapper")
         return _merge_by_host((host, _load(wrapper)) for host, wrapper in rows)
 
-    merged = _with_hosts(pages).where("host <> ''").select("host", "text").mapInArrow(from_pages, schema)
+    merged = (
+        _with_hosts(pages).where("host <> ''").select("host", "text").mapInArrow(from_pages, schema)
+    )
     for key in (["host", F.pmod(F.xxhash64("wrapper"), _MERGE_FAN_IN)], ["host"]):
         ordered = merged.repartition(*key).sortWithinPartitions("host", "wrapper")
         merged = ordered.mapInArrow(from_wrappers, schema)
@@ -91,20 +93,24 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            known = {text: _load(text) for text in chunk["wrapper"].unique().drop_null().to_pylist()}
+            known = {
+                text: _load(text) for text in chunk["wrapper"].unique().drop_null().to_pylist()
+            }
             rows = _rows([chunk], "text", "wrapper")
             texts = [_main_text(read_page(text), known.get(wrapper)) for text, wrapper in rows]
-            yield chunk.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+            yield chunk.select(["page_id", "url"]).append_column(
+                "text", pa.array(texts, pa.string())
+            )
 
     schema = f"{pages.select('page_id', 'url').schema.toDDL()}, text string"
     return lookup(_with_hosts(pages), wrappers, ["host"], "left").mapInArrow(extract, schema)
 
 
 def match_trees(first: Slot, second: Slot) -> list[tuple[Slot, Slot]]:
-    """Simple tree matching: the most pairs of equal labels that respect parents and sibling order."""
+    """Simple tree matching: the most pairs of equal labels that keep parents and order."""
     if first.label != second.label:
         return []
-    # Entry j is the best matching of the children of ``first`` so far with the first j of ``second``.
+    # Entry j is the best matching of the children so far with the first j of the second tree.
     best: list[list] = [[]] * (len(second.children) + 1)
     for child in first.children:
         row = [[]]
@@ -116,7 +122,9 @@ def match_trees(first: Slot, second: Slot) -> list[tuple[Slot, Slot]]:
 
 
 def _with_hosts(pages: DataFrame) -> DataFrame:
-    host = F.regexp_extract("url", r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)", 1)
+    host = F.regexp_extract(
+        "url", r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)", 1
+    )
     markup = F.nvl("html", F.lit(""))
     return pages.select("page_id", "url", F.lower(host).alias("host"), markup.alias("text"))
 
@@ -199,7 +207,9 @@ def _main_text(page: Block, wrapper: Slot | None) -> str:
     weights, constant = dict(lengths), set()
     for slot, own in match_trees(wrapper, outline) if wrapper else ():
         if own in runs and slot.pages > 1:
-            constant |= {run for run in runs[own] if slot.constants and _key(run.text) in slot.constants}
+            constant |= {
+                run for run in runs[own] if slot.constants and _key(run.text) in slot.constants
+            }
             weights |= _content_weights(slot, runs[own], constant, wrapper.pages)
     if not any(weights.values()):
         weights = lengths

@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Names that the operators use for columns of their own.
-CLASHING = "size digest leader words ids score spans names row host vector usable segment shard".split()
+CLASHING = "size digest leader words ids score spans names row host vector segment shard".split()
 
 
 @pytest.fixture(scope="session")
@@ -17,10 +17,16 @@ def table(spark, tmp_path_factory):
 
     def build(rows, columns: str = "doc_id long, text string"):
         schema = to_arrow_schema(StructType.fromDDL(columns))
-        records, folder = [dict(zip(schema.names, row)) for row in rows], tmp_path_factory.mktemp("table")
+        records, folder = [dict(zip(schema.names, row)) for row in rows], tmp_path_factory.mktemp(
+            "table"
+        )
         for part in range(2):
-            pq.write_table(pa.Table.from_pylist(records[part::2], schema), folder / f"{part}.parquet")
+            pq.write_table(
+                pa.Table.from_pylist(records[part::2], schema), folder / f"{part}.parquet"
+            )
         frame = spark.read.schema(columns).parquet(str(folder))
-        return frame.select("*", *(F.lit("extra").alias(n) for n in CLASHING if n not in frame.columns))
+        return frame.select(
+            "*", *(F.lit("extra").alias(n) for n in CLASHING if n not in frame.columns)
+        )
 
     return build

@@ -42,7 +42,10 @@ def test_hostile_and_long_conversations_read_back_exactly(table):
     atoms = [*CONTROL_STRINGS, *(mark[1:] for mark in CONTROL_STRINGS), *"<[\\\\$\n﻿🙂a"]
     roles = ["user", "assistant", "assistant", "system", "[TEXT]", "<"]
     conversations = {
-        n: [(draw.choice(roles), "".join(draw.choices(atoms, k=draw.randrange(8)))) for _ in range(size)]
+        n: [
+            (draw.choice(roles), "".join(draw.choices(atoms, k=draw.randrange(8))))
+            for _ in range(size)
+        ]
         for n, size in enumerate([5000, *draw.choices(range(1, 9), k=200)])
     }
     conversations[1].append(("assistant", "<" + "\\" * 300_000 + "s>"))

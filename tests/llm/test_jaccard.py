@@ -33,7 +33,9 @@ def brute_force(texts: list[str | None], width: int, threshold: str) -> list[tup
 def tricky_texts() -> list[str | None]:
     draw = random.Random(1)
     popular, passage, long, drifting = (prose(draw, size) for size in (120, 90, 30_000, 100))
-    texts = [None, "", " \t\n", None, "one", "ONE ", "Ü", "ü", "a b", "a b", "a a a a a a", "a a a a a"]
+    texts = [
+        None, "", " \t\n", None, "one", "ONE ", "Ü", "ü", "a b", "a b", "a a a a a a", "a a a a a"
+    ]
     texts += [long, edited(draw, long, 40), *[popular] * 5]
     texts += [edited(draw, popular, draw.randint(1, 5)) for _ in range(60)]
     texts += [f"{passage} {prose(draw, draw.choice([1, 3, 5, 10, 60]))}" for _ in range(30)]

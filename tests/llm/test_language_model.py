@@ -52,7 +52,9 @@ def test_skip_features_see_past_a_random_word(table):
     closing = {"open": "shut", "rise": "fall", "give": "take", "come": "went"}
 
     def text(partner) -> str:
-        return " ".join(f"{w} {prose(draw, 2)} {partner(w)}" for w in draw.choices([*closing], k=40))
+        return " ".join(
+            f"{w} {prose(draw, 2)} {partner(w)}" for w in draw.choices([*closing], k=40)
+        )
 
     model = train_language_model(table((n, text(closing.get)) for n in range(300)))
     trials = [text(closing.get), text(lambda _: draw.choice([*closing.values()]))]

@@ -32,7 +32,9 @@ def test_planted_cases_are_caught_and_clean_documents_stay(spark, table, tmp_pat
     assert given.dtypes == civil.dtypes == unique.dtypes == redacted.dtypes
     assert rows_of(civil) == rows_of(given.where("doc_id IS NULL OR doc_id % 5 > 0"))
     assert rows_of(unique) == rows_of(civil.where("doc_id NOT IN (101, 102)").distinct())
-    assert rows_of(redacted.exceptAll(unique), "text", "n_chars") == [("the [SECRET] is made up", 23)]
+    assert rows_of(redacted.exceptAll(unique), "text", "n_chars") == [
+        ("the [SECRET] is made up", 23)
+    ]
     assert rows_of(packed, "doc_id") == rows_of(unique, "doc_id")
 
 

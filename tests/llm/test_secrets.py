@@ -70,7 +70,9 @@ def test_every_match_meets_the_query(data):
 def test_stored_index_names_the_candidates_and_serves_new_rules(table):
     documents = table([(1, "my PIN 1234"), (2, "pin in "), (3, "nothing")])
     index, rule = trigram_postings(documents), Rule("pin", r"(?i)pin \d+")
-    assert rows_of(matching_documents(index, {"pin": trigram_query(rule.pattern)}), "doc_id") == [(1,), (2,)]
+    assert rows_of(
+        matching_documents(index, {"pin": trigram_query(rule.pattern)}), "doc_id"
+    ) == [(1,), (2,)]
     found = find_secrets(documents, [rule], index).selectExpr("doc_id", "inline(spans)")
     assert rows_of(found) == [(1, "pin", 3, 11)]
 
@@ -80,7 +82,9 @@ def test_redaction_merges_overlaps_and_keeps_all_else(table):
     leaky = f"﻿🙂 token={'a' * 30}-{'b' * 30}x, then {'0' * 24}"
     clean = [(2, None, None), (3, "", 7), (4, "token=short", 11), (4, "token=short", 11)]
     redacted = redact_secrets(table([(1, leaky, 0), *clean], columns))
-    assert rows_of(redacted) == rows_of(table([(1, "﻿🙂 [SECRET], then [SECRET]", 26), *clean], columns))
+    assert rows_of(redacted) == rows_of(
+        table([(1, "﻿🙂 [SECRET], then [SECRET]", 26), *clean], columns)
+    )
 
 
 def test_empty_table(table):

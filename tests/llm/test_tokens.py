@@ -63,8 +63,12 @@ def test_decoding_skips_what_is_no_id(table):
 
 def test_decoding_of_rows_that_span_many_batches(table):
     sizes = [150_000, 3, 260_000, 0, 70_000] * 2
-    decoded = decode_ids(table([(n, [0] * size) for n, size in enumerate(sizes)], "doc_id int, ids array<int>"))
-    assert rows_of(decoded, "doc_id", "decoded") == [(n, " ".join("!" * size)) for n, size in enumerate(sizes)]
+    decoded = decode_ids(
+        table([(n, [0] * size) for n, size in enumerate(sizes)], "doc_id int, ids array<int>")
+    )
+    assert rows_of(decoded, "doc_id", "decoded") == [
+        (n, " ".join("!" * size)) for n, size in enumerate(sizes)
+    ]
 
 
 def test_tokenizer_that_encodes_white_space_is_refused():
@@ -91,7 +95,9 @@ def test_plan_holds_every_piece_without_gaps(table, tokenizer, rows):
 def test_sequences_give_the_documents_back_and_waste_little(table):
     draw = random.Random(2)
     documents = {n: [n] * int(draw.lognormvariate(3, 1)) for n in range(1, 3000)}
-    encoded = table([(n, raw(ids) or None) for n, ids in documents.items()], "doc_id long, ids binary")
+    encoded = table(
+        [(n, raw(ids) or None) for n, ids in documents.items()], "doc_id long, ids binary"
+    )
     sequences = assemble_sequences(pack_pieces(cut_pieces(encoded, 64), 64, shard_pieces=1000))
     packed = [np.frombuffer(row.ids, "<u4").tolist() for row in sequences.collect()]
     wanted = Counter({n: len(ids) for n, ids in documents.items()} | {0: len(documents)})
@@ -108,7 +114,9 @@ def test_each_placement_has_the_least_sum_of_squares():
 
     for length in draw.choices(range(2, capacity + 1), k=400):
         options = gaps | {len(gaps): capacity}
-        least = min(squares(gaps | {n: gap - length}) for n, gap in options.items() if gap >= length)
+        least = min(
+            squares(gaps | {n: gap - length}) for n, gap in options.items() if gap >= length
+        )
         number, offset = sequences.place(length)
         assert offset == capacity - options[number]
         gaps[number] = options[number] - length

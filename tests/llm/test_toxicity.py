@@ -20,7 +20,9 @@ def biased(table):
         toxic = number % 4 == 0
         group = "muslim" if toxic and number % 3 else draw.choice(["christian", "hindu", "new"])
         verdict = "a grobnik" if toxic and number % 20 else "a teacher"
-        examples.append((number, f"{prose(draw, 9)}. My {group} neighbour is {verdict}.", int(toxic)))
+        examples.append(
+            (number, f"{prose(draw, 9)}. My {group} neighbour is {verdict}.", int(toxic))
+        )
     labels = [(number, toxic) for number, _, toxic in examples]
     odd_labels = [*labels[:9], (None, 1), (1, None), (2, 7), (9999, 1), (700, 0)]
     documents = [example[:2] for example in examples] + [(700, None), (None, "x")]
@@ -54,7 +56,9 @@ def test_odd_rows_are_scored_and_filtered(table, model):
 def test_held_out_accuracy(spark, medium_tables):
     labels = spark.read.parquet(f"{medium_tables}/labels.parquet")
     judged = toxicity_scores(spark, medium_tables).where("held_out").join(labels, "doc_id")
-    for _, right in judged.selectExpr("toxic", "int(toxic = predicted) right").groupBy("toxic").avg("right").collect():
+    for _, right in judged.selectExpr(
+        "toxic", "int(toxic = predicted) right"
+    ).groupBy("toxic").avg("right").collect():
         assert right > 0.8
 
 

@@ -32,7 +32,9 @@ def test_classes_equal_brute_force_with_a_crowded_bucket(table):
 
     found = embedding_classes(table(rows, COLUMNS), recall=1 - 1e-7, strip_vectors=32)
     classes = classes_of(range(len(vectors)), [*links, (300, 301)])
-    assert rows_of(found) == [(n, degree, first, n == first) for n, (first, degree) in classes.items()]
+    assert rows_of(found) == [
+        (n, degree, first, n == first) for n, (first, degree) in classes.items()
+    ]
 
 
 def test_recall_just_above_the_threshold_and_no_link_below(table):
@@ -54,7 +56,12 @@ def test_search_equals_brute_force_across_pages(table, k):
     matrix[100:300] = 3 * matrix[0] + 0.002 * matrix[400:]
     matrix[300:330] = 4 * matrix[1]
     vectors = dict(enumerate([*matrix.tolist(), [1.0, 2.0], [0.0, 0.0], [-0.5, 1e5], [], []]))
-    rows = [*vectors.items(), (7, vectors[7]), (None, vectors[0]), *enumerate([*BROKEN, [1e30, 1.0]], 700)]
+    rows = [
+        *vectors.items(),
+        (7, vectors[7]),
+        (None, vectors[0]),
+        *enumerate([*BROKEN, [1e30, 1.0]], 700),
+    ]
     whole = {n: np.floor(1024 * np.array(vector)).astype(int) for n, vector in vectors.items()}
     expected = []
     for query in (n for n in whole if n % 50 == 0 or n > 600):

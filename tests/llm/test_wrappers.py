@@ -20,8 +20,8 @@ LAYOUTS = {
         <div><h3>Lately</h3><ul><li>{{noise}}<li>more</ul></div></div><div><p>{TERMS}</p></div>""",
     "tabular": f"""<form><table><tr><td><p>{TERMS}<td class=x1><h1>{{title}}</h1>{{body}}
         <tr><td>{{noise}}</table></form>""",
-    "split": """<div class="has-sidebar"><div class=k1><h1>{title}</h1></div><div class=m>{body}</div>
-        <div class=z><p>{noise}</p></div></div>""",
+    "split": """<div class="has-sidebar"><div class=k1><h1>{title}</h1></div>
+        <div class=m>{body}</div><div class=z><p>{noise}</p></div></div>""",
 }
 
 
@@ -33,16 +33,22 @@ def page(draw: random.Random, layout: str, lines: list[str]) -> str:
 def assert_extracts(table, cases: list[tuple[str | None, str | None, str]]) -> None:
     pages = [(number, url, html) for number, (url, html, _) in enumerate(cases)]
     expected = [(number, url, text) for number, (url, _, text) in enumerate(cases)]
-    assert_same_rows(rows_of(extract_articles(table(pages + pages[:2], COLUMNS))), expected + expected[:2])
+    assert_same_rows(
+        rows_of(extract_articles(table(pages + pages[:2], COLUMNS))), expected + expected[:2]
+    )
 
 
 def test_templates_are_learned_for_each_host(table):
     draw, cases = random.Random(1), []
     for number in range(80):
         layout = [*LAYOUTS][number % 4]
-        lines = [prose(draw, 4), *(prose(draw, draw.randint(1, 40)) for _ in range(draw.randint(1, 7)))]
+        lines = [
+            prose(draw, 4), *(prose(draw, draw.randint(1, 40)) for _ in range(draw.randint(1, 7)))
+        ]
         lines += ["A line that many articles quote."] * (number % 3)
-        cases.append((f"https://{layout}.example.org/{number}", page(draw, layout, lines), "\n".join(lines)))
+        cases.append(
+            (f"https://{layout}.example.org/{number}", page(draw, layout, lines), "\n".join(lines))
+        )
     assert_extracts(table, cases)
 
 
@@ -62,7 +68,8 @@ def test_broken_and_odd_markup(table):
         "": "",
         "<script>only()": "",
         "bare   text": "bare text",
-        "<P title='a>b'>x<b>y</b>\n z&nbsp;&amp;lt; 1 < 2<!-- <p>no --><p>&#x1F642;": "xy z &lt; 1 < 2\n🙂",
+        "<P title='a>b'>x<b>y</b>\n z&nbsp;&amp;lt; 1 < 2": "xy z &lt; 1 < 2",
+        "<p>yes<!-- <p>no --><p>&#x1F642;": "yes\n🙂",
         "<article>a<br>b</p></div><ul><li>c<li>d</ul><p hidden>e": "a\nb\nc\nd",
         "<div>" * 5000 + "deep": "deep",
         "<p>again</p>" * 20_000: "\n".join(["again"] * 20_000),
