@@ -13,7 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewright.session import max_fan_out, max_key_pairs, task_count
+from lanewright.session import max_fan_out, task_count
 from lanewright.sources.scratch import materialize, materialize_all
 
 
@@ -38,6 +38,14 @@ def present_in(
     return rows.join(_keys_of(other, key, hot), list(key), "left_semi")
 
 
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with one of a few ``keys`` in all of its columns.
+
+    If the keys come from a written table that Spark finds small, no row is shuffled.
+    """
+    return rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
+
+
 def missing_from(
     rows: DataFrame, other: DataFrame, key: Sequence[str], *, hot: bool = False
 ) -> DataFrame:
@@ -69,17 +77,9 @@ def wide_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return widths.where(F.col("width") > max_fan_out(rows.sparkSession))
 
 
-def has_wide_key(rows: DataFrame, key: Sequence[str], met_by: DataFrame | None = None) -> bool:
-    """Whether there are any ``wide_keys``. This runs a job.
-
-    Where the other side is cheap to count too, pass it as ``met_by``: a wide key then counts only
-    if it would also make more pairs than one task can take.
-    """
-    wide = wide_keys(rows, key)
-    if met_by is not None:
-        pairs = wide.join(met_by.groupBy(*key).count(), list(key))
-        wide = pairs.where(f"double(width) * count > {max_key_pairs(rows.sparkSession)}")
-    return not wide.isEmpty()
+def has_wide_key(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether there are any ``wide_keys``. This runs a job."""
+    return not wide_keys(rows, key).isEmpty()
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], *, wide: bool) -> DataFrame:

@@ -9,7 +9,7 @@ import re
 from pathlib import Path
 from string import Template
 
-from lanewright.sources.schemas import INPUTS
+from lanewright.sources.schemas import ALL_INPUTS
 
 
 def statement(name: str) -> str:
@@ -20,7 +20,7 @@ def statement(name: str) -> str:
 def complete(sql: str) -> str:
     """The SQL with its parts filled in, reading the inputs with empty text as null."""
     body = _expanded(sql)
-    inputs = [_cleaned(table) for table in INPUTS if re.search(rf"\b{table}\b", body)]
+    inputs = [_cleaned(table) for table in ALL_INPUTS if re.search(rf"\b{table}\b", body)]
     return f"WITH {', '.join(inputs)}\nSELECT * FROM (\n{body}\n)"
 
 
@@ -35,6 +35,6 @@ def _expanded(sql: str) -> str:
 def _cleaned(table: str) -> str:
     columns = (
         f'nullif("{column}", \'\') AS "{column}"' if kind == "string" else f'"{column}"'
-        for column, kind in INPUTS[table].items()
+        for column, kind in ALL_INPUTS[table].items()
     )
     return f"{table} AS (SELECT {', '.join(columns)} FROM main.{table})"

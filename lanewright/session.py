@@ -14,7 +14,10 @@ ENGINE_DEFAULTS = {
     "spark.sql.sources.fileCompressionFactor": "5",
     # Equal stages of different steps and iterations then share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
-    # The streams must recognise a repeat however late it comes, so their state lives on disk.
+}
+
+# The streams must recognise a repeat however late it comes, so their state lives on disk.
+STREAM_DEFAULTS = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -33,7 +36,6 @@ _AT_START = {
 }
 
 MAX_FAN_OUT = "spark.lanewright.maxFanOut"
-MAX_KEY_PAIRS = "spark.lanewright.maxKeyPairs"
 MAX_GROUP_ROWS = "spark.lanewright.maxGroupRows"
 
 
@@ -54,7 +56,7 @@ def apply_engine_defaults(spark: SparkSession) -> None:
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session's owner has not chosen."""
+    """Apply, within the block, those settings that the session's owner has not chosen."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
@@ -75,11 +77,6 @@ def max_fan_out(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_FAN_OUT, "128"))
 
 
-def max_key_pairs(spark: SparkSession) -> int:
-    """The most pairs that one task may form for a single key, however they are spread over rows."""
-    return int(spark.conf.get(MAX_KEY_PAIRS, "10000000"))
-
-
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may hold in memory to solve it."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))

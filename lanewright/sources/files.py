@@ -1,10 +1,8 @@
 """Small files and folders on whatever file system Spark itself reads and writes."""
 
-from functools import lru_cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -19,10 +17,10 @@ class Folder:
         """How many entries match the glob pattern."""
         return len(self._files.globStatus(self._entry(pattern)) or ())
 
-    def modified_at(self) -> int | None:
-        """When it last changed, if it exists."""
-        found = self._files.globStatus(self._root)
-        return found[0].getModificationTime() if found else None
+    def file_modified_at(self) -> int | None:
+        """When it last changed, if the path names a single file."""
+        found = self._files.globStatus(self._root) or ()
+        return found[0].getModificationTime() if len(found) == 1 and found[0].isFile() else None
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))
@@ -57,13 +55,7 @@ class FreshFolder(Folder):
     def discard(self) -> None:
         self._files.delete(self._root, True)
 
-
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read Parquet as it is stored. Finding its schema takes a job, so that is done only once."""
-    schema = _stored_schema(spark, path, Folder(spark, path).modified_at())
-    return spark.read.schema(schema).parquet(path)
-
-
-@lru_cache(maxsize=256)
-def _stored_schema(spark: SparkSession, path: str, modified_at: int | None) -> StructType:
-    return spark.read.parquet(path).schema
+    def discard_at_exit(self) -> None:
+        """Discard it when the application ends."""
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)

@@ -4,8 +4,10 @@ The jobs carry only keys and computed values through their shuffles. The standar
 every new record shares are added last, just before the write.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from lanewright.functions.codes import cost_key, lane_name
 from lanewright.sources.schemas import TARGETS
 from lanewright.vocabulary import LABELLED_ROUTE
 
@@ -67,6 +69,35 @@ _RECORDED = {
     "rescost": {"res": "res", "cost": "localcost"},
 }
 
+# The dependent tables by what names their records: a labelled route, a lane, or a lane's cost.
+KEY_FAMILIES = (
+    ("sourcingdraw", "sourcingyield", "sourcingrequirement"),
+    ("res",),
+    ("cost", "costtier", "rescost"),
+)
+
+
+def record_key(target: str) -> Column:
+    """The key of a record of a plan's table, as text. Nulls in it are written as empty text."""
+    single = {"res": "res", "cost": "cost", "costtier": "cost", "rescost": "localcost"}
+    columns = [single[target]] if target in single else LABELLED_ROUTE
+    return F.concat_ws("|", *(F.coalesce(column, F.lit("")) for column in columns))
+
+
+def expected_key(target: str) -> Column:
+    """The ``record_key`` that a sourcing row expects to find in a table."""
+    _, by_lane, by_cost = KEY_FAMILIES
+    return lane_name() if target in by_lane else cost_key() if target in by_cost else record_key(
+        target
+    )
+
+
+def route_fields(target: str) -> list[Column]:
+    """Those columns of a table's record that follow from the codes of its sourcing row."""
+    derived = {"res": lane_name(), "cost": cost_key()}
+    recorded = _RECORDED.get(target, _ROUTE_COLUMNS).items()
+    return [derived.get(code, F.col(code)).alias(own) for code, own in recorded if code != "value"]
+
 
 def new_records(target: str, rows: DataFrame) -> DataFrame:
     """The rows in the target's layout, with standard values in the columns that they lack."""
@@ -81,10 +112,10 @@ def standing_records(target: str, plan_records: DataFrame) -> DataFrame:
     return _in_layout(target, recorded, dict.fromkeys(TARGETS[target], "NULL"))
 
 
-def as_plan_records(target: str, records: DataFrame) -> DataFrame:
-    """A dependent table's rows under the columns of ``plan_records`` that it uses."""
-    columns = [f"{own} AS {theirs}" for theirs, own in _RECORDED[target].items()]
-    return records.selectExpr(f"'{target}' AS target", *columns)
+def record_text(target: str) -> Column:
+    """All values of a table's record, joined by ``|``. Nulls are written as empty text."""
+    values = (F.coalesce(F.col(column).cast("string"), F.lit("")) for column in TARGETS[target])
+    return F.concat_ws("|", *values)
 
 
 def _in_layout(target: str, rows: DataFrame, fill: dict[str, object]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The declared columns of the twelve input tables and the eight tables that a plan consists of."""
+"""The declared columns of the input tables and of the eight tables that a plan consists of."""
 
 from pyspark.sql import DataFrame
 
@@ -64,6 +64,17 @@ INPUTS = {
     """),
 }
 
+# What only the weekly flow plan reads.
+SUPPLY_INPUTS = {
+    "site_stock": _schema("lot_id bigint, item string, loc string, qty decimal(12,2)"),
+    "repair_options": _schema("""
+        loc string, inputitem string, outputitem string, days int, unit_cost decimal(10,2)
+    """),
+    "purchase_prices": _schema("item string, loc string, days int, unit_cost decimal(10,2)"),
+}
+
+ALL_INPUTS = INPUTS | SUPPLY_INPUTS
+
 DEPENDENTS = {
     "sourcingdraw": _schema("""
         sourcing string, eff date, item string, dest string, source string, drawqty int,
@@ -94,6 +105,7 @@ DEPENDENTS = {
 }
 
 TARGETS = {"sourcing": SOURCING, **DEPENDENTS}
+DECLARED = ALL_INPUTS | DEPENDENTS
 
 
 def ddl(schema: Schema) -> str:
@@ -101,16 +113,16 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{column}` {kind}" for column, kind in schema.items())
 
 
-def check_columns(table: str, found: DataFrame) -> None:
+def check_columns(table: str, found: DataFrame, where: str | None = None) -> None:
     """Raise if an input lacks a declared column or has it under another type."""
     types = dict(found.dtypes)
     problems = [
         f"{column} is {types.get(column, 'missing')}, expected {kind}"
-        for column, kind in INPUTS[table].items()
+        for column, kind in DECLARED[table].items()
         if types.get(column) != kind
     ]
     if problems:
-        raise SchemaError(f"{table}: {'; '.join(problems)}")
+        raise SchemaError(f"{where or table}: {'; '.join(problems)}")
 
 
 def empty_to_null(rows: DataFrame, except_for: frozenset[str] = frozenset()) -> DataFrame:

@@ -24,6 +24,7 @@ from lanewright.sources.files import FreshFolder
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 _choosing_folder = Lock()
+_own_folders: dict[str, FreshFolder] = {}
 _scope: ContextVar[str] = ContextVar("scratch_scope")
 
 
@@ -50,8 +51,8 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Discard, at the end of the block, all intermediate results that were written inside it.
 
-    Outside such a block they stay, as Spark's own checkpoints do, because a DataFrame that a job
-    has returned may still read them.
+    Outside such a block they stay until the application ends, because a DataFrame that a job has
+    returned may still read them.
     """
     folder = _fresh_folder(spark)
     outer = _scope.set(folder.path)
@@ -112,7 +113,14 @@ class LoopState:
 
 
 def _current_folder(spark: SparkSession) -> str:
-    return _scope.get(None) or f"{shared_folder(spark)}/lanewright"
+    if scope := _scope.get(None):
+        return scope
+    shared = shared_folder(spark)
+    with _choosing_folder:
+        if shared not in _own_folders:
+            _own_folders[shared] = FreshFolder(spark, f"{shared}/lanewright")
+            _own_folders[shared].discard_at_exit()
+        return _own_folders[shared].path
 
 
 def _fresh_folder(spark: SparkSession) -> FreshFolder:

@@ -14,6 +14,7 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewright.concurrency import side_by_side
-from lanewright.operators.joins import same_key, splittable, union_all
+from lanewright.operators.joins import among, same_key, splittable, union_all
 from lanewright.sources.files import Folder
 from lanewright.sources.schemas import ddl
 from lanewright.sources.scratch import new_path, write_counting
@@ -56,11 +57,12 @@ class TableStore:
         self.folder = str(folder).rstrip("/") if folder else new_path(spark)
         self._commits = Folder(spark, f"{self.folder}/commits")
         self.version = self._commits.count("*.json")
-        self._tables: dict[str, dict] = {}
-        self.progress: dict[str, Any] = {}
+        latest = {"tables": {}, "progress": {}}
         if self.version:
             latest = json.loads(self._commits.read_text(_commit_name(self.version)))
-            self._tables, self.progress = latest["tables"], latest["progress"]
+        self._tables: dict[str, dict] = latest["tables"]
+        self.progress: dict[str, Any] = latest["progress"]
+        self._stamps = count(latest.get("stamp", self.version) + 1)
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
@@ -69,19 +71,26 @@ class TableStore:
     def table_names(self) -> list[str]:
         return sorted(self._tables)
 
-    def read(self, table: str) -> DataFrame:
-        """The committed rows of a table."""
+    def read(self, table: str, only: DataFrame | None = None) -> DataFrame:
+        """The committed rows of a table, or ``only`` those ``among`` some keys."""
         if table not in self:
             raise KeyError(f"{self.folder} holds {self.table_names}, but not {table}")
         entry = self._tables[table]
-        if not entry["key"]:
-            return self._scan(entry["schema"], entry["parts"])
-        key, schema = entry["key"], entry["schema"] | {"_version": "int", "_deleted": "boolean"}
-        merges = self._scan(schema, [part for part in entry["parts"] if part["merged"]])
+        key, schema = entry["key"], entry["schema"]
+
+        def scan(parts: Sequence[dict], narrow: bool) -> DataFrame:
+            rows = self._scan(schema, parts)
+            return among(rows, only) if narrow else rows
+
+        if not key:
+            return scan(entry["parts"], only is not None)
+        schema = schema | {"_version": "int", "_deleted": "boolean"}
+        merged = [part for part in entry["parts"] if part["merged"]]
+        merges = scan(merged, only is not None and set(only.columns) <= set(key))
         newest = splittable(merges.groupBy(*key).agg(F.max("_version").alias("_newest")), key)
         superseded = same_key("row", "newest", key) & F.expr("nvl(_version, 0) < _newest")
         return (
-            self._scan(schema, entry["parts"])
+            scan(entry["parts"], only is not None)
             .where("_deleted IS NOT TRUE")
             .alias("row")
             .join(newest.alias("newest"), superseded, "left_anti")
@@ -109,14 +118,21 @@ class TableStore:
         return self._write(table, rows, replaces=True)
 
     def merge(
-        self, table: str, rows: DataFrame, key: Sequence[str], delete: DataFrame | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        delete: DataFrame | None = None,
+        *,
+        expected: bool = False,
     ) -> Change:
         """Write rows that a commit will put in place of all stored rows with their key.
 
         The stored rows of the keys in ``delete`` go as well. The cost follows the size of the
         change, not that of the table: readers skip superseded rows until ``compact`` drops them.
+        The rows start a table that is not there yet, unless it is ``expected`` before their commit.
         """
-        if table not in self:
+        if table not in self and not expected:
             return self._write(table, rows)
         if delete is not None:
             rows = union_all([rows, delete.select(*key, F.lit(True).alias("_deleted"))])
@@ -128,8 +144,8 @@ class TableStore:
         for change in changes:
             tables[change.table] = _changed(tables.get(change.table), change)
         noted = {**self.progress, **(progress or {})}
-        record = json.dumps({"tables": tables, "progress": noted}, indent=1)
-        self._commits.publish_text(_commit_name(self.version + 1), record)
+        record = {"tables": tables, "progress": noted, "stamp": next(self._stamps)}
+        self._commits.publish_text(_commit_name(self.version + 1), json.dumps(record, indent=1))
         self._tables, self.progress, self.version = tables, noted, self.version + 1
 
     def start_with(self, **frames: DataFrame) -> None:
@@ -146,13 +162,14 @@ class TableStore:
                 self.commit(self.replace(table, self.read(table)))
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_version", F.lit(self.version + 1))
+        """A merge supersedes what was written before it, even if that is not committed yet."""
+        return rows.withColumn("_version", F.lit(next(self._stamps)))
 
     def _write(self, table: str, rows: DataFrame, **how) -> Change:
         part = f"{table}/{uuid4().hex}"
-        count = write_counting(rows, f"{self.folder}/{part}")
+        size = write_counting(rows, f"{self.folder}/{part}")
         written = self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{part}")
-        return Change(table, written.drop("_version", "_deleted"), count, part, **how)
+        return Change(table, written.drop("_version", "_deleted"), size, part, **how)
 
     def _scan(self, schema: Mapping[str, str], parts: Sequence[dict]) -> DataFrame:
         paths = [f"{self.folder}/{part['path']}" for part in parts]

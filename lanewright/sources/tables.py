@@ -9,10 +9,10 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewright.concurrency import JobPool, side_by_side
-from lanewright.session import apply_engine_defaults
-from lanewright.sources.files import read_parquet
+from lanewright.sources.declared import read_declared
+from lanewright.sources.files import Folder
 from lanewright.sources.records import standing_records
-from lanewright.sources.schemas import DEPENDENTS, INPUTS, check_columns, empty_to_null
+from lanewright.sources.schemas import DECLARED, DEPENDENTS, check_columns, empty_to_null
 from lanewright.sources.scratch import materialize
 
 T = TypeVar("T")
@@ -23,19 +23,28 @@ _SWITCHES = frozenset({"u_stock", "dmdgroup", "de", "kind", "target"})
 
 
 class Tables:
-    """The twelve inputs and seven dependent tables by name: ``tables.sku``, ``tables["res"]``.
+    """The inputs and the seven dependent tables by name: ``tables.sku``, ``tables["res"]``.
 
-    An input is loaded on first use. It is checked against its declared schema, and its empty
-    text becomes null. The dependent tables start out as their rows of ``plan_records``.
+    An input is loaded on first use. It is checked against its declared schema, and its empty text
+    becomes null. A dependent table that is not given in full starts from ``plan_records``.
     """
 
     def __init__(
-        self, spark: SparkSession, load: Callable[[str], DataFrame], folder: str | None = None
+        self,
+        spark: SparkSession,
+        load: Callable[[str], DataFrame],
+        folder: str | None = None,
+        given: Callable[[str], bool] = lambda name: False,
     ) -> None:
-        """``load`` gives an input by name; pass ``spark.table`` to plan over a catalog."""
-        apply_engine_defaults(spark)
+        """``load`` gives a table by name, and ``given`` tells whether it has a dependent table.
+
+        Pass ``spark.table`` and ``spark.catalog.tableExists`` to plan over a catalog.
+        """
         self.spark, self.folder = spark, folder
         self._input = cache(lambda name: conformed(name, load(name)))
+        self._origin = cache(
+            lambda name: "plan_records" if name in DEPENDENTS and not given(name) else name
+        )
         self._replaced: Mapping[str, DataFrame] = {}
         self._shared: Mapping[Callable, Future] = {}
         self._seen: dict[Callable, object] = {}
@@ -45,23 +54,29 @@ class Tables:
         """The tables in a folder with a Parquet file or directory for each, or those given."""
         if isinstance(inputs, Tables):
             return inputs
-        return cls(spark, lambda name: read_parquet(spark, f"{inputs}/{name}.parquet"), str(inputs))
+        return cls(
+            spark,
+            lambda name: read_declared(spark, name, f"{inputs}/{name}.parquet"),
+            str(inputs),
+            lambda name: Folder(spark, str(inputs)).count(f"{name}.parquet") > 0,
+        )
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._replaced:
             return self._replaced[name]
-        if name in DEPENDENTS:
+        if self._origin(name) != name:
             return standing_records(name, self["plan_records"])
         return self._input(name)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in INPUTS or name in DEPENDENTS:
+        if name in DECLARED:
             return self[name]
         raise AttributeError(name)
 
     def require(self, names: Iterable[str]) -> "Tables":
         """Load and check these inputs now, so that a bad one stops a job before it writes."""
-        side_by_side(self.spark, *(partial(self._input, name) for name in names))
+        origins = dict.fromkeys(map(self._origin, names))
+        side_by_side(self.spark, *(partial(self._input, name) for name in origins))
         return self
 
     def replacing(self, **frames: DataFrame) -> "Tables":
@@ -81,6 +96,12 @@ class Tables:
         started = {view: pool.submit(compute, view) for view in views if view not in self._shared}
         return self._copy(_shared={**self._shared, **started})
 
+    def knowing(self, view: Callable[["Tables"], T], result: T) -> "Tables":
+        """The same tables, with this as the shared result of a view."""
+        known = Future()
+        known.set_result(result)
+        return self._copy(_shared={**self._shared, view: known})
+
     def view(self, view: Callable[["Tables"], T]) -> T:
         """``view(tables)``, called once, or its shared result if there is one."""
         if view not in self._seen:
@@ -98,8 +119,8 @@ Inputs = str | Tables
 
 
 def conformed(name: str, rows: DataFrame) -> DataFrame:
-    """Just the declared columns of an input, checked, with empty text as null."""
+    """Just the declared columns of a table, checked. In an input, empty text becomes null."""
     check_columns(name, rows)
-    if rows.columns != list(INPUTS[name]):
-        rows = rows.select(*INPUTS[name])
-    return empty_to_null(rows, except_for=_SWITCHES)
+    if rows.columns != list(DECLARED[name]):
+        rows = rows.select(*DECLARED[name])
+    return rows if name in DEPENDENTS else empty_to_null(rows, except_for=_SWITCHES)

@@ -2,22 +2,21 @@
 
 import math
 from collections import Counter
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lanewright.plain_sql import complete
-from lanewright.sources.schemas import INPUTS
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view for each input table in the folder."""
     connection = duckdb.connect()
-    for table in INPUTS:
-        path = Path(folder, f"{table}.parquet")
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
@@ -53,6 +52,16 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> int:
     return len(expected)
 
 
+def shuffled_bytes(spark: SparkSession, since: float) -> int:
+    """The size of the shuffle files that the session has written since then and still holds."""
+    total = 0
+    for file in Path(spark.conf.get("spark.local.dir")).rglob("shuffle_*.data"):
+        with suppress(FileNotFoundError):
+            status = file.stat()
+            total += status.st_size * (status.st_mtime >= since)
+    return total
+
+
 def _exact_part(row: tuple) -> tuple:
     return tuple(float if isinstance(value, float) else value for value in row)
 

@@ -5,11 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from lanewright.session import MAX_FAN_OUT, MAX_GROUP_ROWS, MAX_KEY_PAIRS, build_session
+from lanewright.session import MAX_FAN_OUT, MAX_GROUP_ROWS, build_session
 from tests.networks import untidy_network, write_network
 
 # Limits so low that tiny tables take the ways meant for hot keys and oversized groups.
-TIGHT_LIMITS = {MAX_FAN_OUT: 2, MAX_KEY_PAIRS: 2, MAX_GROUP_ROWS: 20}
+TIGHT_LIMITS = {MAX_FAN_OUT: 2, MAX_GROUP_ROWS: 20}
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.local.dir": str(tmp_path_factory.mktemp("shuffle")),
             "spark.driver.memory": "4g",
             "spark.buffer.pageSize": "1m",
             "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from lanewright.sources.schemas import DEPENDENTS, INPUTS
+from lanewright.sources.schemas import ALL_INPUTS, DECLARED, DEPENDENTS
 
 MONDAY = date(2025, 1, 6)
 MIDNIGHT = datetime(2025, 1, 6)
@@ -32,7 +32,7 @@ def rows(columns: str, *values: tuple, **constants) -> list[dict]:
 def arrow_table(name: str, given: list[dict]) -> pa.Table:
     """An input table. Ids, dates and labels get defaults; other missing values are null."""
     columns = {}
-    for column, kind in INPUTS[name].items():
+    for column, kind in DECLARED[name].items():
         default = {"eff": MONDAY, "loaded_at": MIDNIGHT}.get(column)
         if name == column == "sourcing":
             default = "MANUAL"
@@ -49,9 +49,9 @@ def arrow_table(name: str, given: list[dict]) -> pa.Table:
 
 
 def write_network(folder: Path, **tables: list[dict]) -> str:
-    """Write all twelve inputs; those that are not given are empty."""
-    assert set(tables) <= set(INPUTS)
-    for name in INPUTS:
+    """Write the given tables, and all other inputs as empty ones."""
+    assert set(tables) <= set(DECLARED)
+    for name in {*ALL_INPUTS, *tables}:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
@@ -192,6 +192,14 @@ def untidy_network(seed: int) -> dict[str, list[dict]]:
             "loaded_at": MIDNIGHT + timedelta(days=pick([0, 1, 90])),
         }
 
+    def offer(*item_columns: str, dearest: int) -> dict:
+        return {
+            **{column: code(items) for column in item_columns},
+            "loc": code(sites + customers[:1]),
+            "days": pick([None, -1, 0, 7, 8]),
+            "unit_cost": pick([None, -1, dearest - 5, dearest, dearest]),
+        }
+
     routes = table(130, route)
     tables = {
         "item_master": [
@@ -235,5 +243,16 @@ def untidy_network(seed: int) -> dict[str, list[dict]]:
         "site_rules": table(170, site_rule),
         "sourcing": routes,
         "plan_records": table(500, record),
+        "site_stock": table(
+            50,
+            lambda n: {
+                "lot_id": n,
+                "item": code(items),
+                "loc": code(sites),
+                "qty": pick([None, -9, 30, 700]),
+            },
+        ),
+        "repair_options": table(400, lambda _: offer("inputitem", "outputitem", dearest=5)),
+        "purchase_prices": table(60, lambda _: offer("item", dearest=45)),
     }
     return {name: drawn + _CLOSED_LOOP.get(name, []) for name, drawn in tables.items()}

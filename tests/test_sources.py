@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lanewright import Tables, TableStore
+from lanewright.plans.daily import daily_sourcing_run
 from lanewright.plans.validation import REPORT_TABLE, input_load_validation
 from lanewright.sources import store as store_module
 from lanewright.sources.schemas import INPUTS, SchemaError
@@ -20,13 +21,22 @@ from lanewright.sources.scratch import (
     shared_folder,
 )
 from tests.compare import rows_of
-from tests.networks import rows
+from tests.networks import arrow_table, rows
 
 
 def first_file(table) -> Path:
     return Path(table.inputFiles()[0].removeprefix("file://"))
 
 
+def with_demand_files(folder: str, *parts: pa.Table) -> str:
+    directory = Path(folder, "sku_demand.parquet")
+    directory.unlink()
+    directory.mkdir()
+    for number, part in enumerate(parts):
+        pq.write_table(part, directory / f"part [{number}].parquet")
+    return folder
+
+
 @pytest.fixture
 def frame(spark):
     return lambda *values: spark.createDataFrame(list(values), "key string, value int")
@@ -44,6 +54,34 @@ def test_input_that_changes_its_columns_is_refused(spark, network, columns, comp
         Tables.open(spark, folder).require(INPUTS)
 
 
+@pytest.mark.parametrize("column", INPUTS["sku_demand"])
+@pytest.mark.parametrize("fault", ["missing", "retyped"])
+def test_one_bad_file_among_many_stops_the_run_before_it_writes(
+    spark, network, output, column, fault
+):
+    good = arrow_table("sku_demand", rows("item loc category qty", ("X", "C", 1, 5)))
+    bad = good.drop_columns(column)
+    if fault == "retyped":
+        bad = bad.append_column(column, pa.array([True]))
+    with pytest.raises(SchemaError, match=f"{column} is missing" if fault == "missing" else "type"):
+        daily_sourcing_run(spark, with_demand_files(network(), good, good, bad), output)
+    assert not Path(output).exists()
+
+
+def test_files_may_have_extra_columns_only_nulls_or_odd_values(spark, network):
+    blank = arrow_table("sku_demand", [{}])
+    odd = arrow_table("sku_demand", rows("category qty", (-2147483647, "-98765.43")))
+    folder = with_demand_files(network(), blank, odd, blank.append_column("remark", pa.array([1])))
+    assert Tables.open(spark, folder).sku_demand.count() == 3
+
+
+def test_opening_tables_leaves_the_session_as_it_is(spark, untidy_tables):
+    session = spark.newSession()
+    before = session.conf.getAll
+    Tables.open(session, untidy_tables).require(INPUTS)
+    assert session.conf.getAll == before
+
+
 def test_tables_can_come_from_any_loader(spark):
     given = spark.sql("SELECT 'extra' AS remark, ' ' AS loc, '' AS item")
     assert rows_of(Tables(spark, {"sku": given}.get).sku) == [(None, " ")]
