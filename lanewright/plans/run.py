@@ -6,13 +6,12 @@ from contextlib import closing
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanewright.concurrency import JobPool, side_by_side
-from lanewright.operators.joins import union_all
 from lanewright.plans.steps import Outcome, Step, write_step, write_steps
 from lanewright.settings import Settings
-from lanewright.sources.records import as_plan_records
-from lanewright.sources.schemas import DEPENDENTS, TARGETS
+from lanewright.sources.schemas import TARGETS
 from lanewright.sources.store import Change, TableStore
 from lanewright.sources.tables import Inputs, Tables
 
@@ -54,9 +53,7 @@ def stored_plan(spark: SparkSession, inputs: Inputs, plan: str) -> Tables:
     store = TableStore(spark, plan)
     if not store.version:
         raise FileNotFoundError(f"no plan is stored in {plan}")
-    tables = as_stored(Tables.open(spark, inputs), store)
-    records = union_all([as_plan_records(target, tables[target]) for target in DEPENDENTS])
-    return tables.replacing(plan_records=records)
+    return as_stored(Tables.open(spark, inputs), store)
 
 
 def apply_step(step: Step, tables: Tables, store: TableStore, settings: Settings) -> DataFrame:
@@ -66,7 +63,7 @@ def apply_step(step: Step, tables: Tables, store: TableStore, settings: Settings
         lambda: write_step(step, tables, store, settings),
         lambda: store.start_with(**{step.target: tables[step.target]}),
     )
-    store.commit(outcome.change)
+    store.commit(outcome.change, *outcome.also)
     return outcome.change.rows
 
 
@@ -74,8 +71,9 @@ class Run:
     """One pass of some steps over the plan in a store.
 
     A table that the store lacks starts from its standing rows among the inputs. Opening a run
-    under the id of the store's latest run continues that run; a new id starts the next one. The
-    last step's commit also adds the run's log to the table ``run_log``.
+    under the id of the store's latest run continues that run, and a new id starts the next one.
+    The last step's commit also adds the run's log to the table ``run_log``. An id that is found
+    there has no steps left, however many runs have followed it.
     """
 
     def __init__(
@@ -96,7 +94,11 @@ class Run:
         self._log: list[dict] = []
         latest = store.progress.get("run")
         if latest is None or latest["id"] != run_id:
-            _refuse_unfinished_run(store)
+            self._log = _finished_log(store, run_id)
+            if not self._log:
+                _refuse_unfinished_run(store)
+            elif [entry["name"] for entry in self._log] != self._definition["steps"]:
+                raise RunConflict(f"run {run_id} was finished with other steps")
         elif latest == self._definition | {"log": latest["log"]}:
             self._log = latest["log"]
         else:
@@ -110,6 +112,8 @@ class Run:
     def advance(self, through: Step | None = None) -> list[Change]:
         """Write and commit the remaining steps, or those up to ``through``, and return them."""
         changes = []
+        if not self.remaining:
+            return changes
         with closing(self.write(through)) as outcomes:
             for outcome in outcomes:
                 self._commit(outcome)
@@ -131,7 +135,8 @@ class Run:
 
     def _commit(self, outcome: Outcome) -> None:
         step, *later = self.remaining
-        change, before = outcome.change, self.store.count(step.target)
+        change, sizes = outcome.change, {done["target"]: done["rows_after"] for done in self._log}
+        before = sizes[step.target] if step.target in sizes else self.store.count(step.target)
         entry = {
             "run_id": self.id,
             "step": len(self._log) + 1,
@@ -139,9 +144,9 @@ class Run:
             "target": step.target,
             "rows_before": before,
             "rows_changed": outcome.rows_changed,
-            "rows_after": change.count if change.replaces else before + change.count,
+            "rows_after": before if step.retimes else before + change.count,
         }
-        log, changes = [*self._log, entry], [change]
+        log, changes = [*self._log, entry], [change, *outcome.also]
         if not later:
             rows = self.store.spark.createDataFrame(pa.Table.from_pylist(log, _LOG_SCHEMA))
             changes.append(self.store.append(LOG_TABLE, rows.coalesce(1)))
@@ -150,7 +155,20 @@ class Run:
         logger.info("run %(run_id)s committed %(name)s: %(rows_changed)d rows", entry)
 
 
-def _refuse_unfinished_run(store: TableStore) -> None:
+def unfinished_run(store: TableStore) -> str | None:
+    """The id of the run that was stopped part-way, if there is one."""
     latest = store.progress.get("run")
-    if latest and len(latest["log"]) < len(latest["steps"]):
-        raise RunConflict(f"run {latest['id']} is unfinished; restart it under that id first")
+    return latest["id"] if latest and len(latest["log"]) < len(latest["steps"]) else None
+
+
+def _refuse_unfinished_run(store: TableStore) -> None:
+    if run_id := unfinished_run(store):
+        raise RunConflict(f"run {run_id} is unfinished; restart it first")
+
+
+def _finished_log(store: TableStore, run_id: str) -> list[dict]:
+    """The log of a finished run, one entry for each step. Any other run has none."""
+    if LOG_TABLE not in store:
+        return []
+    entries = store.read(LOG_TABLE).where(F.col("run_id") == run_id)
+    return entries.toArrow().sort_by("step").to_pylist()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewright.concurrency import side_by_side
 from lanewright.plans import steps
 from lanewright.plans.run import apply_step, open_plan
-from lanewright.rules.lead_times import conflicts_in, report_summary, with_lead_times
+from lanewright.rules.lead_times import conflicting_reports, with_lead_times
 from lanewright.settings import STANDARD, Settings
 from lanewright.sources.scratch import materialize
 from lanewright.sources.tables import Inputs
@@ -80,15 +80,16 @@ def min_lead_time_update(
     Routes whose reports disagree are stored as ``transit_time_conflicts`` in the same commit.
     """
     tables, store = open_plan(spark, inputs, output)
-    summary = materialize(report_summary(tables.transit_times))
-    retimed = with_lead_times(tables.sourcing, summary)
-    store.commit(
-        *side_by_side(
-            spark,
-            lambda: store.replace("sourcing", retimed.select(*tables.sourcing.columns)),
-            lambda: store.replace("transit_time_conflicts", conflicts_in(summary)),
-        )
+    applied = steps.applied_reports(tables, store)
+    reported, conflicts, _ = side_by_side(
+        spark,
+        lambda: materialize(steps.LEAD_TIMES.rows(steps.counting_in(applied, tables), STANDARD)),
+        lambda: store.replace("transit_time_conflicts", conflicting_reports(tables.transit_times)),
+        lambda: store.start_with(sourcing=tables.sourcing),
     )
+    outcome = steps.write_lead_times(reported, applied, tables, store)
+    store.commit(outcome.change, *outcome.also, conflicts)
+    retimed = with_lead_times(tables.sourcing, reported)
     return retimed.select(*LABELLED_ROUTE, "old_minleadtime", "minleadtime", "matched")
 
 

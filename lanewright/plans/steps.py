@@ -6,18 +6,23 @@ from concurrent.futures import Future
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewright.concurrency import JobPool
+from lanewright.concurrency import JobPool, side_by_side
+from lanewright.operators.joins import lookup, same_key
 from lanewright.rates.lanes import issue_lanes
 from lanewright.rules import collections, dependents, issues, lead_times, relocations
 from lanewright.rules.demand import demand_pairs
+from lanewright.rules.lead_times import REPORT, REPORT_TABLE
 from lanewright.rules.offers import has_widely_made_item, producers
 from lanewright.settings import Settings
 from lanewright.sources.records import new_records
+from lanewright.sources.schemas import SOURCING
+from lanewright.sources.scratch import materialize
 from lanewright.sources.store import Change, TableStore
 from lanewright.sources.tables import Tables
+from lanewright.vocabulary import ROUTE
 
 
 @dataclass(frozen=True)
@@ -28,8 +33,8 @@ class Step:
         label: for a rule, what its routes carry in the column ``sourcing``.
         after: the earlier steps whose rows can alter this step's result.
         views: what it derives from the inputs that other steps may need as well.
-        replaces: whether the computed rows are the whole table, with ``matched`` marking the
-            updated ones, instead of an addition to it.
+        per_lane: whether it needs only the lanes that are in use after all the rules.
+        retimes: whether the computed rows are reports to apply to routes, instead of new records.
     """
 
     name: str
@@ -38,7 +43,8 @@ class Step:
     label: str | None = None
     after: tuple["Step", ...] = ()
     views: tuple[Callable, ...] = ()
-    replaces: bool = False
+    per_lane: bool = False
+    retimes: bool = False
 
     def rows(self, tables: Tables, settings: Settings) -> DataFrame:
         """The step's rows, without the standard values."""
@@ -98,21 +104,29 @@ RULES = (EXCLUSIVE, MAX_DISTANCE, FALLBACK, FIXED, UNMATCHED, ZIP, PERMITS, LIST
 
 # No dependent record holds a lead time, so none has to wait for that step.
 LEAD_TIMES = Step(
-    "min_lead_time_update", "sourcing", lead_times.retimed_sourcing, after=RULES, replaces=True
+    "min_lead_time_update", "sourcing", lead_times.reported_routes, after=RULES, retimes=True
 )
 DRAWS = Step("sourcing_draw_insert", "sourcingdraw", dependents.missing_draws, after=RULES)
 YIELDS = Step("sourcing_yield_insert", "sourcingyield", dependents.missing_yields, after=RULES)
-RESOURCES = Step("transport_resource_insert", "res", dependents.missing_resources, after=RULES)
+RESOURCES = Step(
+    "transport_resource_insert", "res", dependents.missing_resources, after=RULES, per_lane=True
+)
 REQUIREMENTS = Step(
     "sourcing_requirement_insert",
     "sourcingrequirement",
     dependents.missing_requirements,
     after=RULES,
 )
-COSTS = Step("cost_key_insert", "cost", dependents.missing_costs, after=RULES)
-TIERS = Step("cost_tier_insert", "costtier", dependents.missing_tiers, after=(*RULES, COSTS))
+COSTS = Step("cost_key_insert", "cost", dependents.missing_costs, after=RULES, per_lane=True)
+TIERS = Step(
+    "cost_tier_insert", "costtier", dependents.missing_tiers, after=(*RULES, COSTS), per_lane=True
+)
 RESOURCE_COSTS = Step(
-    "resource_cost_insert", "rescost", dependents.missing_resource_costs, after=(*RULES, TIERS)
+    "resource_cost_insert",
+    "rescost",
+    dependents.missing_resource_costs,
+    after=(*RULES, TIERS),
+    per_lane=True,
 )
 
 FOLLOW_UPS = (LEAD_TIMES, DRAWS, YIELDS, RESOURCES, REQUIREMENTS, COSTS, TIERS, RESOURCE_COSTS)
@@ -134,21 +148,52 @@ def common_views(steps: Iterable[Step]) -> list[Callable]:
 
 
 class Outcome(NamedTuple):
-    """What a step wrote, and how many rows it added or matched."""
+    """What a step wrote to its target, how many rows it added or matched, and its other writes."""
 
     change: Change
     rows_changed: int
+    also: tuple[Change, ...] = ()
 
 
 def write_step(step: Step, tables: Tables, store: TableStore, settings: Settings) -> Outcome:
     """Write a step's full records to the store, without committing them."""
-    rows = step.rows(tables, settings)
-    if not step.replaces:
-        change = store.append(step.target, new_records(step.target, rows))
-        return Outcome(change, change.count)
-    seen = Observation()
-    rows = rows.observe(seen, F.count_if("matched").alias("matched"))
-    return Outcome(store.replace(step.target, new_records(step.target, rows)), seen.get["matched"])
+    if step.retimes:
+        applied = applied_reports(tables, store)
+        reported = step.rows(counting_in(applied, tables), settings)
+        return write_lead_times(materialize(reported), applied, tables, store)
+    change = store.append(step.target, new_records(step.target, step.rows(tables, settings)))
+    return Outcome(change, change.count)
+
+
+def applied_reports(tables: Tables, store: TableStore, only: DataFrame | None = None) -> DataFrame:
+    """The transit reports that are in force in a stored plan, for all routes or ``only`` some."""
+    stored = store.read(
+        REPORT_TABLE, only
+    ) if REPORT_TABLE in store else tables.transit_times.limit(0)
+    return stored.select(*REPORT)
+
+
+def counting_in(applied: DataFrame, tables: Tables) -> Tables:
+    """The tables with the applied reports among the new ones, so that no older report can win."""
+    return tables.replacing(transit_times=tables.transit_times.select(*REPORT).union(applied))
+
+
+def write_lead_times(
+    reported: DataFrame, applied: DataFrame, tables: Tables, store: TableStore
+) -> Outcome:
+    """Write, of the ``reported_routes``, just the lead times and the reports that change."""
+    times = reported.where("differs").select(*ROUTE, "minleadtime")
+    retimed = lookup(tables.sourcing.drop("minleadtime"), times, ROUTE).select(*SOURCING)
+    fresh = reported.alias("new").join(
+        applied.alias("old"), same_key("new", "old", REPORT), "left_anti"
+    )
+    routes, reports, (matched,) = side_by_side(
+        store.spark,
+        lambda: store.merge("sourcing", retimed, ROUTE, expected=True),
+        lambda: store.merge(REPORT_TABLE, fresh.select(*REPORT, "minleadtime"), ROUTE),
+        reported.agg(F.expr("nvl(sum(sourcing_rows), 0)")).first,
+    )
+    return Outcome(routes, matched, (reports,))
 
 
 def extended(tables: Tables, store: TableStore, added: Sequence[Change]) -> Tables:
@@ -168,13 +213,21 @@ def write_steps(
     Nothing is committed. The outcomes are those of applying the steps one by one.
     """
     tables = tables.sharing(pool, common_views(steps))
+    jobs: dict[str, Future[Outcome]] = {}
 
-    def write(step: Step, earlier: list[Future[Outcome]]) -> Outcome:
-        added = [job.result().change for job in earlier]
-        return write_step(step, extended(tables, store, added), store, settings)
+    def seeing(earlier: Sequence[Step]) -> Tables:
+        added = [jobs[step.name].result().change for step in earlier if step.name in jobs]
+        return extended(tables, store, added)
 
-    jobs: dict[str, Future[Outcome]] = {}
+    def write(step: Step, lanes: Future[DataFrame] | None) -> Outcome:
+        current = seeing(step.after)
+        if step.per_lane:
+            current = current.knowing(dependents.lanes_in_use, lanes.result())
+        return write_step(step, current, store, settings)
+
+    lanes = None
     for step in steps:
-        earlier = [jobs[other.name] for other in step.after if other.name in jobs]
-        jobs[step.name] = pool.submit(write, step, earlier)
+        if step.per_lane and lanes is None:
+            lanes = pool.submit(lambda: materialize(dependents.lanes_in_use(seeing(RULES))))
+        jobs[step.name] = pool.submit(write, step, lanes)
     return list(jobs.values())

@@ -3,16 +3,15 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewright.concurrency import side_by_side
-from lanewright.functions.codes import cost_key, lane_name
 from lanewright.operators.joins import lookup, union_all
 from lanewright.plans.run import open_plan
-from lanewright.rules.dependents import LANE_TARGETS, ROUTE_TARGETS, lanes_in_use, tier_values
+from lanewright.rules.dependents import ROUTE_TARGETS, lanes_in_use, tier_values
 from lanewright.settings import STANDARD, Settings
-from lanewright.sources.records import new_records
+from lanewright.sources.records import KEY_FAMILIES, expected_key, new_records, record_key
 from lanewright.sources.scratch import materialize
 from lanewright.sources.store import Change
 from lanewright.sources.tables import Inputs, Tables
@@ -124,28 +123,17 @@ def repeated_route_purge(
 def dependent_integrity(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find the missing, orphaned and repeated records of the seven dependent tables."""
     tables = Tables.open(spark, inputs)
-    route_key = F.concat_ws("|", *(_or_empty(column) for column in LABELLED_ROUTE))
-    resource, *costs = LANE_TARGETS
-    return union_all(
-        [
-            _problems(tables, ROUTE_TARGETS, expected=route_key, recorded=route_key),
-            _problems(tables, [resource], expected=lane_name(), recorded=_or_empty("res")),
-            _problems(tables, costs, expected=cost_key(), recorded=_or_empty("cost")),
-        ]
-    )
+    return union_all([_problems(tables, targets) for targets in KEY_FAMILIES])
 
 
-def _problems(
-    tables: Tables, targets: Sequence[str], *, expected: Column, recorded: Column
-) -> DataFrame:
+def _problems(tables: Tables, targets: Sequence[str]) -> DataFrame:
     """Check targets that share a kind of key together, so that each key is shuffled once."""
-    records = tables.plan_records.where(F.col("target").isin(*targets))
-    keys = union_all(
-        [
-            records.select(recorded.alias("record_key"), "target"),
-            tables.sourcing.select(expected.alias("record_key")),
-        ]
-    )
+    records = [
+        tables[target].select(record_key(target).alias("record_key"), F.lit(target).alias("target"))
+        for target in targets
+    ]
+    expected = tables.sourcing.select(expected_key(targets[0]).alias("record_key"))
+    keys = union_all([*records, expected])
     counts = keys.groupBy("record_key").agg(
         F.some(F.isnull("target")).alias("expected"),
         *(F.count_if(F.col("target") == target).alias(target) for target in targets),
@@ -160,7 +148,3 @@ def _problems(
         .select("target", "record_key", problem.alias("problem"), "records")
         .where("problem IS NOT NULL")
     )
-
-
-def _or_empty(column: str) -> Column:
-    return F.coalesce(column, F.lit(""))

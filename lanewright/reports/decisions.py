@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewright.concurrency import side_by_side
-from lanewright.operators.joins import flag_present, lookup, missing_from, union_all
+from lanewright.operators.joins import flag_present, missing_from
 from lanewright.operators.ranking import number_rows
 from lanewright.plans.rebuild import added_routes
 from lanewright.rules import limits
@@ -16,12 +16,6 @@ from lanewright.sources.scratch import materialize
 from lanewright.sources.tables import Inputs, Tables
 from lanewright.vocabulary import COLLECTION, CUSTOMER, ISSUE, NEED, READY, ROUTE, TO_COLLECT
 
-_LIMIT_KINDS = {
-    "mandatory": limits.mandatory,
-    "exclusive": limits.exclusive,
-    "forbidden": limits.forbidden,
-}
-
 
 def unsourced_demand(
     spark: SparkSession, inputs: Inputs, settings: Settings = STANDARD
@@ -74,26 +68,15 @@ def candidate_decisions(
 def limit_violations(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find standing routes that break a customer's forbidden, mandatory or exclusive limits."""
     tables = Tables.open(spark, inputs)
-    named = _named_sources(tables)
-    demands = named.groupBy(*NEED).agg(
-        F.some("mandatory").alias("has_mandatory"), F.some("exclusive").alias("has_exclusive")
-    )
     routes = tables.sourcing.groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("sourcing_rows"))
-    violations = """
-        explode(array_compact(array(
-            if(forbidden, 'forbidden', NULL),
-            if(has_mandatory AND mandatory IS NOT TRUE, 'not_mandatory', NULL),
-            if(has_exclusive AND exclusive IS NOT TRUE, 'not_exclusive', NULL)
-        ))) AS violation
-    """
-    limited = lookup(routes.join(named, ROUTE, "left"), demands, NEED)
-    return limited.selectExpr(*ROUTE, violations, "sourcing_rows")
+    limited = limits.with_violations(tables, routes)
+    return limited.selectExpr(*ROUTE, "explode(violations) AS violation", "sourcing_rows")
 
 
 def limit_conflicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find item and customer pairs whose limits contradict each other or cannot be met."""
     tables = Tables.open(spark, inputs)
-    required = _named_sources(tables).where("mandatory OR exclusive")
+    required = limits.named_sources(tables).where("mandatory OR exclusive")
     return (
         flag_present(required, limits.usable_required(tables), ROUTE, "usable")
         .groupBy("item", F.col("dest").alias("loc"))
@@ -106,13 +89,6 @@ def limit_conflicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     )
 
 
-def _named_sources(tables: Tables) -> DataFrame:
-    """Each route that a limit names, once, with a flag for each kind of limit."""
-    kinds = [of(tables).withColumn("kind", F.lit(kind)) for kind, of in _LIMIT_KINDS.items()]
-    flags = [F.some(F.col("kind") == kind).alias(kind) for kind in _LIMIT_KINDS]
-    return union_all(kinds).groupBy(*ROUTE).agg(*flags)
-
-
 def _demand_without_standing_route(tables: Tables) -> DataFrame:
     """Such demand, with the reason to give if the rules do not route it either."""
     totals = orders(tables, ISSUE, COLLECTION).groupBy(*DEMAND).agg(F.sum("qty").alias("qty"))

@@ -36,25 +36,27 @@ def missing_requirements(tables: Tables, settings: Settings) -> DataFrame:
 
 def missing_resources(tables: Tables, settings: Settings) -> DataFrame:
     """A transport resource, placed at the destination, for each lane whose name is not taken."""
-    lanes = lanes_in_use(tables).select(lane_name().alias("res"), "source", F.expr("dest AS loc"))
-    return missing_from(lanes, tables.res, ["res"])
+    lanes = tables.view(lanes_in_use).withColumn("res", lane_name())
+    return missing_from(lanes.withColumnRenamed("dest", "loc"), tables.res, ["res"])
 
 
 def missing_costs(tables: Tables, settings: Settings) -> DataFrame:
     """A cost record for each lane that has none."""
-    keys = tables.sourcing.select(cost_key().alias("cost")).distinct()
+    keys = tables.view(lanes_in_use).select(cost_key().alias("cost")).distinct()
     return missing_from(keys, tables.cost, ["cost"])
 
 
 def missing_tiers(tables: Tables, settings: Settings) -> DataFrame:
     """A priced tier for each lane that has a cost record but no tier. Tiers are never repriced."""
-    costed = present_in(lanes_in_use(tables).withColumn("cost", cost_key()), tables.cost, ["cost"])
+    lanes = tables.view(lanes_in_use).withColumn("cost", cost_key())
+    costed = present_in(lanes, tables.cost, ["cost"])
     return tier_values(tables, missing_from(costed, tables.costtier, ["cost"]), settings)
 
 
 def missing_resource_costs(tables: Tables, settings: Settings) -> DataFrame:
     """A link from resource to cost record for each lane that has a tier but no link."""
-    links = tables.sourcing.select(lane_name().alias("res"), cost_key().alias("localcost"))
+    lanes = tables.view(lanes_in_use)
+    links = lanes.select(lane_name().alias("res"), cost_key().alias("localcost"))
     tiers, key = tables.costtier.withColumnRenamed("cost", "localcost"), ["localcost"]
     return missing_from(present_in(links.distinct(), tiers, key), tables.rescost, key)
 

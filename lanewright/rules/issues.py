@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewright.operators.joins import lookup, missing_from
-from lanewright.operators.ranking import position
+from lanewright.operators.ranking import first_rows
 from lanewright.operators.shortlist import shortlist
 from lanewright.rates.lanes import issue_lanes
 from lanewright.rules import limits
 from lanewright.rules.demand import forecast_needs
+from lanewright.rules.masters import most_sources
 from lanewright.rules.offers import cheapest_source, has_widely_made_item, priced_lanes, producers
 from lanewright.settings import Settings
 from lanewright.sources.tables import Tables
@@ -38,14 +39,14 @@ def max_distance_routes(tables: Tables, settings: Settings) -> DataFrame:
         max_distance=F.col("u_max_dist"),
         wide=tables.view(has_widely_made_item),
     )
-    winners = (
-        lookup(pairs, lanes, POSTAL_LANE)
-        .where("distance < u_max_dist")
-        .withColumn("place", position(NEED, ["cost", "source"]))
-        .where("place < u_max_src")
-        .select(*ROUTE)
-        .distinct()
-    )
+    return winners_in_reach(tables, lookup(pairs, lanes, POSTAL_LANE))
+
+
+def winners_in_reach(tables: Tables, offers: DataFrame) -> DataFrame:
+    """The new routes that the distance rule makes of offers with a ``distance`` and a ``cost``."""
+    in_reach = offers.where("distance < u_max_dist")
+    ranked = first_rows(in_reach, NEED, ["cost", "source"], tables.view(most_sources), "place")
+    winners = ranked.where("place < u_max_src").select(*ROUTE).distinct()
     barred = limits.forbidden(tables).unionByName(tables.sourcing.select(*ROUTE))
     return missing_from(winners, barred, ROUTE)
 

@@ -1,6 +1,6 @@
 """Minimum lead times of routes, from reported transit times."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewright.functions.measures import lead_time_minutes
@@ -9,8 +9,15 @@ from lanewright.settings import Settings
 from lanewright.sources.tables import Tables
 from lanewright.vocabulary import ROUTE
 
+# The report that is in force for each route. The daily job and the stream both keep it.
+REPORT_TABLE = "applied_transit_reports"
+REPORT = [*ROUTE, "transittime", "loaded_at"]
 
-def winning_reports(reports: DataFrame, /, **also: Column) -> DataFrame:
+# Stands for a null lead time in comparisons. No integer column can hold it.
+_UNSET = 2**31
+
+
+def winning_reports(reports: DataFrame) -> DataFrame:
     """For each route, its latest report (then the slowest) and the ``minleadtime`` that it sets.
 
     This is a plain aggregate, so it serves a stream of reports just as well as a table.
@@ -18,11 +25,8 @@ def winning_reports(reports: DataFrame, /, **also: Column) -> DataFrame:
     return (
         reports.dropna(subset=ROUTE)
         .groupBy(*ROUTE)
-        .agg(
-            F.max(F.struct("loaded_at", "transittime")).alias("report"),
-            *(measure.alias(name) for name, measure in also.items()),
-        )
-        .select(*ROUTE, "report.transittime", "report.loaded_at", *also)
+        .agg(F.max(F.struct("loaded_at", "transittime")).alias("report"))
+        .select(*ROUTE, "report.transittime", "report.loaded_at")
         .withColumn("minleadtime", lead_time_minutes(F.col("transittime")))
     )
 
@@ -46,23 +50,30 @@ def with_lead_times(routes: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
-def retimed_sourcing(tables: Tables, settings: Settings) -> DataFrame:
-    """The whole sourcing table with its lead times brought up to date."""
-    return with_lead_times(tables.sourcing, winning_reports(tables.transit_times))
-
+def reported_routes(tables: Tables, settings: Settings) -> DataFrame:
+    """Each route that has a report, with its winning one and its number of ``sourcing_rows``.
 
-def report_summary(reports: DataFrame) -> DataFrame:
-    """The winning reports, with how many there were for each route and how far apart they lie."""
-    return winning_reports(
-        reports,
-        reports=F.count(F.lit(1)),
-        reports_without_time=F.count_if(F.isnull("transittime")),
-        quickest=F.min("transittime"),
-        slowest=F.max("transittime"),
+    ``differs`` tells whether any of those rows has another lead time than the report gives.
+    """
+    rows = tables.sourcing.groupBy(*ROUTE).agg(
+        F.count(F.lit(1)).alias("sourcing_rows"),
+        *(F.expr(f"{end}(nvl(minleadtime, {_UNSET})) AS {end}") for end in ("min", "max")),
     )
+    differs = F.expr(f"min < max OR min <> nvl(minleadtime, {_UNSET})")
+    routes = winning_reports(tables.transit_times).join(rows, ROUTE)
+    return routes.withColumn("differs", differs).drop("min", "max")
 
 
-def conflicts_in(summary: DataFrame) -> DataFrame:
+def conflicting_reports(reports: DataFrame) -> DataFrame:
     """The routes whose reports disagree. A report without a time disagrees with any time."""
-    spread = summary.select(*ROUTE, "reports", "reports_without_time", "quickest", "slowest")
-    return spread.where("quickest < slowest OR (quickest IS NOT NULL AND reports_without_time > 0)")
+    return (
+        reports.dropna(subset=ROUTE)
+        .groupBy(*ROUTE)
+        .agg(
+            F.count(F.lit(1)).alias("reports"),
+            F.count_if(F.isnull("transittime")).alias("reports_without_time"),
+            F.min("transittime").alias("quickest"),
+            F.max("transittime").alias("slowest"),
+        )
+        .where("quickest < slowest OR (quickest IS NOT NULL AND reports_without_time > 0)")
+    )

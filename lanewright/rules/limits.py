@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewright.operators.joins import lookup
+from lanewright.operators.joins import lookup, union_all
 from lanewright.rules.masters import locations, stocked_at
 from lanewright.sources.tables import Tables
 from lanewright.vocabulary import BINDING, NEED, PLANT, ROUTE, SERVICE_SITE
@@ -40,5 +40,29 @@ def usable_required(tables: Tables) -> DataFrame:
     return lookup(routes, stocked_at(tables, "dest"), NEED)
 
 
+def named_sources(tables: Tables) -> DataFrame:
+    """Each route that a limit names, once, with a flag for each kind of limit."""
+    kinds = {"mandatory": mandatory, "exclusive": exclusive, "forbidden": forbidden}
+    named = union_all([of(tables).withColumn("kind", F.lit(kind)) for kind, of in kinds.items()])
+    return named.groupBy(*ROUTE).agg(*(F.some(F.col("kind") == kind).alias(kind) for kind in kinds))
+
+
+def with_violations(tables: Tables, routes: DataFrame) -> DataFrame:
+    """The routes of customers that have limits, each with the list of its ``violations``."""
+    named = named_sources(tables)
+    demands = named.groupBy(*NEED).agg(
+        F.some("mandatory").alias("has_mandatory"), F.some("exclusive").alias("has_exclusive")
+    )
+    violations = """
+        array_compact(array(
+            if(forbidden, 'forbidden', NULL),
+            if(has_mandatory AND mandatory IS NOT TRUE, 'not_mandatory', NULL),
+            if(has_exclusive AND exclusive IS NOT TRUE, 'not_exclusive', NULL)
+        )) AS violations
+    """
+    limited = lookup(routes.join(named, ROUTE, "left"), demands, NEED)
+    return limited.selectExpr(*routes.columns, violations)
+
+
 def _named_in(limits: DataFrame, column: str) -> DataFrame:
     return limits.selectExpr("item", "loc AS dest", f"{column} AS source").dropna()

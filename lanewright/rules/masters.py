@@ -4,14 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewright.functions.codes import padded
+from lanewright.functions.geo import great_circle_miles, is_placed
 from lanewright.sources.tables import Tables
 
+# The usual ratio of road distance to great-circle distance.
+_CIRCUITY = 1.2
+
 
 def locations(tables: Tables, *loc_types: int) -> DataFrame:
     """The master rows of the locations of these types."""
     return tables.loc_master.where(F.col("loc_type").isin(*loc_types))
 
 
+def most_sources(tables: Tables) -> int:
+    """The greatest limit on sources, at least 1. With it, Spark ranks before a shuffle."""
+    return max(tables.loc_master.agg(F.max("u_max_src")).first()[0] or 0, 1)
+
+
 def items(tables: Tables, *stocks: str) -> DataFrame:
     """The master rows of the items of these stock classes."""
     return tables.item_master.where(F.col("u_stock").isin(*stocks))
@@ -34,3 +43,12 @@ def with_postal_codes(tables: Tables, routes: DataFrame, *, pad: bool, how: str)
         codes = tables.loc_master.select(F.col("loc").alias(end), code.alias(f"{end}_pc"))
         routes = routes.join(codes, end, how)
     return routes
+
+
+def with_road_miles(tables: Tables, routes: DataFrame) -> DataFrame:
+    """Add the ``road_miles`` that the coordinates suggest; null unless both ends are placed."""
+    located, placed = routes, tables.loc_master.where(is_placed()).select("loc", "lat", "lon")
+    for end in ("source", "dest"):
+        located = located.join(placed.toDF(end, f"{end}_lat", f"{end}_lon"), end, "left")
+    direct = great_circle_miles("source_lat", "source_lon", "dest_lat", "dest_lon")
+    return located.select(*routes.columns, (_CIRCUITY * direct).alias("road_miles"))

@@ -9,7 +9,7 @@ from lanewright.functions.codes import grade_prefix, padded
 from lanewright.operators.joins import has_wide_key, lookup, triangle_join
 from lanewright.operators.shortlist import shortlist
 from lanewright.rates.lanes import country_lanes
-from lanewright.rules.masters import items, locations, materials, stocked_at
+from lanewright.rules.masters import items, locations, materials, most_sources, stocked_at
 from lanewright.settings import Settings
 from lanewright.sources.scratch import materialize
 from lanewright.sources.tables import Tables
@@ -83,7 +83,7 @@ def relocation_parties(tables: Tables, settings: Settings) -> Parties:
         .selectExpr(*POSTAL_LANE, "distance", "cost_pallet AS cost")
         .distinct()
     )
-    return Parties(sources, dests, lanes, has_wide_key(sources, ["item", *TOKEN], met_by=dests))
+    return Parties(sources, dests, lanes, has_wide_key(sources, ["item", *TOKEN]))
 
 
 def offer_order() -> list[Column | str]:
@@ -112,7 +112,7 @@ def permit_routes(tables: Tables, settings: Settings) -> DataFrame:
     return (
         lookup(pairs.where("source <> dest"), lanes, POSTAL_LANE)
         .withColumn("place", place)
-        .where("place <= u_max_src")
+        .where(f"place <= u_max_src AND place <= {tables.view(most_sources)}")
         .select(*ROUTE)
         .distinct()
         .withColumns({"eff": day, "disc": day, "nonewsupplydate": day})

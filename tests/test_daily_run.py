@@ -1,5 +1,6 @@
 """The daily job as an operator meets it: what it stores, and how it stops and restarts."""
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -9,13 +10,21 @@ from lanewright import Settings, Tables, TableStore
 from lanewright.cli import main
 from lanewright.jobs import JOBS
 from lanewright.plans import single_steps, steps
-from lanewright.plans.daily import apply_rules, daily_sourcing_run
+from lanewright.plans.daily import (
+    apply_rules,
+    daily_run_records,
+    daily_run_summary,
+    daily_sourcing_run,
+    open_daily_run,
+)
 from lanewright.plans.run import LOG_TABLE, Run, RunConflict, stored_plan
 from lanewright.plans.upkeep import dependent_integrity
+from lanewright.rules.lead_times import REPORT_TABLE
 from lanewright.settings import STANDARD
 from lanewright.sources.schemas import TARGETS
 from lanewright.vocabulary import LABELLED_ROUTE
 from tests.compare import assert_same_rows, query, rows_of
+from tests.networks import rows
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +37,7 @@ def finished(spark, untidy_tables, tmp_path_factory) -> str:
 def test_run_commits_each_step_and_stores_full_records(spark, finished):
     store = TableStore(spark, finished)
     assert store.version == 1 + 14
-    assert store.table_names == sorted([*TARGETS, LOG_TABLE])
+    assert store.table_names == sorted([*TARGETS, LOG_TABLE, REPORT_TABLE])
     log = store.read(LOG_TABLE).sort("step").collect()
     last_sizes = {row.target: row.rows_after for row in log}
     for target, columns in TARGETS.items():
@@ -42,6 +51,41 @@ def test_restarting_a_finished_run_changes_nothing(spark, untidy_tables, finishe
     assert sorted(Path(finished).rglob("*")) == before
 
 
+def test_stopped_run_needs_no_id_and_an_earlier_one_is_not_repeated(
+    spark, untidy_tables, finished, output
+):
+    shutil.copytree(finished, output)
+    stopped = open_daily_run(Tables.open(spark, untidy_tables), output, run_id="tuesday")
+    stopped.advance(through=steps.EXCLUSIVE)
+    daily_sourcing_run(spark, untidy_tables, output)
+    runs = TableStore(spark, output).read(LOG_TABLE).groupBy("run_id").count()
+    assert rows_of(runs) == [("monday", 14), ("tuesday", 14)]
+
+    before = sorted(Path(output).rglob("*"))
+    assert daily_run_summary(spark, untidy_tables, output, run_id="monday").count() == 14
+    assert sorted(Path(output).rglob("*")) == before
+
+
+def test_full_standing_records_are_kept_and_new_ones_get_the_standard_values(spark, network):
+    folder = network(
+        loc_master=rows("loc", "P", "C"),
+        sourcing=rows("item dest source", "XCP"),
+        cost=rows("cost enablesw accumcal maxqty", ("old", 7, "", 9)),
+        plan_records=rows("target cost", ("cost", "ignored"), ("rescost", "kept")),
+    )
+    assert rows_of(daily_run_records(spark, folder)) == [
+        ("cost", "LOCAL:RES:P->C-202|1|0|0|0|18|11| |0|0"),
+        ("cost", "old|7|||||||9|"),
+        ("costtier", "0|303|10.000|1970-01-01|LOCAL:RES:P->C-202"),
+        ("res", "C|5|P->C| |0| |0|0|0|0|0|1| |1|0|1|P|1|6|18|11|0"),
+        ("rescost", "202|P->C|LOCAL:RES:P->C-202| "),
+        ("rescost", "||kept|"),
+        ("sourcingdraw", "MANUAL|1970-01-01|X|C|P|1|18"),
+        ("sourcingrequirement", "1|3|1|0|0|1|MANUAL|1970-01-01|P->C|X|C|P|18"),
+        ("sourcingyield", "MANUAL|1970-01-01|X|C|P|1|18"),
+    ]
+
+
 def test_restart_with_other_settings_is_refused(spark, untidy_tables, finished):
     with pytest.raises(RunConflict, match="other steps or settings"):
         daily_sourcing_run(spark, untidy_tables, finished, Settings(units_per_load=1), "monday")

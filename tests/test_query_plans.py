@@ -1,13 +1,20 @@
 """Properties of the physical plans that decide whether a job survives large tables."""
 
 import re
+import time
+from itertools import product
 
 import pytest
 
-from lanewright import Tables
+from lanewright import Tables, TableStore
 from lanewright.plans import steps
+from lanewright.plans.single_steps import min_lead_time_update, relocation_sources
+from lanewright.reports.freight import freight_spend_as_of
+from lanewright.reports.rule_inputs import relocation_lanes_ranked
 from lanewright.rules.routing import preferred_sites
 from lanewright.settings import STANDARD
+from tests.compare import rows_of, shuffled_bytes
+from tests.networks import rows
 
 
 @pytest.fixture
@@ -47,3 +54,43 @@ def test_distance_rule_reads_each_large_table_once_and_only_in_part(plan_of):
 def test_best_row_is_chosen_before_the_shuffle(plan_of):
     plan = plan_of(lambda tables: preferred_sites(tables.sourcing))
     assert "row_number(), 1, Partial" in plan
+
+
+@pytest.mark.parametrize("step", [steps.MAX_DISTANCE, steps.PERMITS], ids=lambda step: step.name)
+def test_offers_beyond_the_greatest_limit_are_not_shuffled(plan_of, step):
+    assert re.search(r"\), 5, Partial", plan_of(lambda tables: step.rows(tables, STANDARD)))
+
+
+def test_prices_are_carried_forward_instead_of_joined_by_period(plan_of):
+    plan = plan_of(lambda tables: freight_spend_as_of(tables.spark, tables))
+    assert "last(quote" in plan and set(re.findall("Join condition: (.*)", plan)) == {"None"}
+
+
+@pytest.mark.parametrize("job", [relocation_sources, relocation_lanes_ranked])
+def test_relocations_of_a_widely_stocked_item_follow_its_lanes(spark, network, configure, job):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    sites = [f"{number:05d}" for number in range(2000)]
+    lanes = list(zip(sites, sites[1:] + sites[:1]))
+    folder = network(
+        item_master=rows("item u_stock", ("1RU", "C")),
+        loc_master=rows("loc postalcode", *zip(sites, sites), loc_type=4, u_area="NA", u_max_src=2),
+        sku=rows("loc", *zip(sites), item="1RU"),
+        site_rules=rows(
+            "loc res", *product(sites, ["1RUSOURCE", "1RUDEST"]), kind="SITE", status=1
+        ),
+        lane_rates=rows("source_pc dest_pc", *lanes, distance=10),
+    )
+    start = time.time()
+    assert rows_of(job(spark, folder), "source", "dest") == lanes
+    # All pairs of sites would take at least a byte each: 2000 for every lane.
+    assert shuffled_bytes(spark, since=start) < 1000 * len(lanes)
+
+
+def test_lead_time_update_writes_only_the_routes_that_change(spark, network, output):
+    folder = network(
+        sourcing=rows("source", *"PQRSTUVW", item="X", dest="C", minleadtime=1440),
+        transit_times=rows("source transittime", ("P", 1), ("Q", 2), item="X", dest="C"),
+    )
+    min_lead_time_update(spark, folder, output)
+    assert TableStore(spark, output).read("sourcing").where("minleadtime = 2880").count() == 1
+    assert spark.read.parquet(f"{output}/sourcing/*").count() == 8 + 1
