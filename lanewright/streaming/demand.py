@@ -30,6 +30,7 @@ def stream_demand_intake(
     Usable rows go to ``demand`` and the others to ``demand_quarantine``. Returns both.
     """
     tables, store = Tables.open(spark, inputs), TableStore(spark, output)
+    demand = feed.open(tables, "sku_demand")
 
     def sort_out(batch: DataFrame) -> list[Change]:
         checked = _checked(tables, as_table(batch, spark))
@@ -40,8 +41,8 @@ def stream_demand_intake(
             lambda: store.append(QUARANTINE_TABLE, checked.where(~usable)),
         )
 
-    first_deliveries = feed.read(tables, "sku_demand").dropDuplicates(["demand_id"])
-    feed.drain(first_deliveries, store, "demand_intake", sort_out)
+    first_deliveries = demand.rows.dropDuplicates(["demand_id"])
+    demand.drain(first_deliveries, store, "demand_intake", sort_out)
     return store.read(ACCEPTED_TABLE).unionByName(store.read(QUARANTINE_TABLE))
 
 
@@ -50,10 +51,10 @@ def stream_weekly_demand(
 ) -> DataFrame:
     """Keep each item's weekly totals current, showing apart what came after the week closed."""
     tables, store = Tables.open(spark, inputs), TableStore(spark, output)
+    demand = feed.open(tables, "sku_demand")
     key, late = ["item", "category", "week"], F.col("late")
     totals = (
-        feed.read(tables, "sku_demand")
-        .where(F.isnotnull("item") & F.col("category").isin(ISSUE, COLLECTION))
+        demand.rows.where(F.isnotnull("item") & F.col("category").isin(ISSUE, COLLECTION))
         .withColumn("week", week_of("eff"))
         .withColumn("late", F.datediff("loaded_at", "week") >= DAYS_UNTIL_CLOSE)
         .select("demand_id", *key, "qty", "late")
@@ -66,7 +67,7 @@ def stream_weekly_demand(
             total("qty", late).alias("late_qty"),
         )
     )
-    feed.drain(totals, store, WEEKLY_TABLE, lambda batch: [store.merge(WEEKLY_TABLE, batch, key)])
+    demand.drain(totals, store, WEEKLY_TABLE, lambda batch: [store.merge(WEEKLY_TABLE, batch, key)])
     return store.read(WEEKLY_TABLE)
 
 
@@ -79,10 +80,10 @@ def stream_drop_and_collect(
     never paired, so a busy customer costs no more state than a quiet one.
     """
     tables, store = Tables.open(spark, inputs), TableStore(spark, output)
+    demand = feed.open(tables, "sku_demand")
     waits = list(range(MAX_WAIT_DAYS + 1))
     days = (
-        feed.read(tables, "sku_demand")
-        .where(F.expr("loc IS NOT NULL AND qty > 0") & F.col("category").isin(ISSUE, COLLECTION))
+        demand.rows.where(f"loc IS NOT NULL AND qty > 0 AND category IN ({ISSUE}, {COLLECTION})")
         .select("demand_id", "loc", "category", "qty", "eff")
         .dropDuplicates(["demand_id"])
         .withColumn("wait", F.explode_outer(F.when(F.col("category") == COLLECTION, F.lit(waits))))
@@ -98,7 +99,7 @@ def stream_drop_and_collect(
         .withColumn("collection_day", F.date_add("issue_day", "wait"))
     )
     key = ["loc", "issue_day", "collection_day"]
-    feed.drain(
+    demand.drain(
         matches.select(*key, "issue_qty", "collection_qty"),
         store,
         MATCH_TABLE,

@@ -8,8 +8,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewright.operators.joins import among
+from lanewright.session import STREAM_DEFAULTS, configured
+from lanewright.sources.declared import as_path, check_files
 from lanewright.sources.files import Folder
-from lanewright.sources.schemas import INPUTS, ddl
+from lanewright.sources.schemas import INPUTS, TARGETS, ddl
 from lanewright.sources.scratch import materialize, scratch_scope
 from lanewright.sources.store import Change, TableStore
 from lanewright.sources.tables import Tables, conformed
@@ -32,14 +35,32 @@ class Feed:
     files_per_batch: int = 1000
     every: str | None = None
 
-    def read(self, tables: Tables, name: str) -> DataFrame:
-        """The arriving rows of an input, under its declared schema."""
-        arriving = (
-            tables.spark.readStream.schema(ddl(INPUTS[name]))
-            .option("maxFilesPerTrigger", self.files_per_batch)
-            .parquet(self.folder or _own_place(tables, name))
+    def open(self, tables: Tables, name: str) -> "Arrivals":
+        """The arriving files of an input."""
+        return Arrivals(self, tables.spark, name, self.folder or _own_place(tables, name))
+
+
+class Arrivals:
+    """The files of one input as a stream of ``rows`` under its declared schema.
+
+    Each file is checked against that schema before anything that comes from it is committed. If
+    one fails, put a corrected file in its place and start the job again.
+    """
+
+    def __init__(self, feed: Feed, spark: SparkSession, name: str, path: str) -> None:
+        self._every, self._spark, self._name, self._path = feed.every, spark, name, path
+        self._checked: set[str] = set()
+        self._check_new_files()
+        reader = spark.readStream.schema(ddl(INPUTS[name]))
+        self.rows = conformed(
+            name, reader.option("maxFilesPerTrigger", feed.files_per_batch).parquet(path)
         )
-        return conformed(name, arriving)
+
+    def _check_new_files(self) -> None:
+        landed = self._spark.read.schema(ddl(INPUTS[self._name])).parquet(self._path).inputFiles()
+        if new := sorted(set(landed) - self._checked):
+            check_files(self._spark, self._name, [as_path(file) for file in new])
+        self._checked = set(landed)
 
     def drain(self, updates: DataFrame, store: TableStore, job: str, apply: ApplyBatch) -> None:
         """Run a stream, committing what ``apply`` writes for each micro-batch of ``updates``.
@@ -57,18 +78,20 @@ class Feed:
                 # The stream's own state advances only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return
+            self._check_new_files()
             with scratch_scope(store.spark):
                 store.commit(*apply(batch), progress={job: number})
             store.compact()
 
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        query = (
-            updates.writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(commit_batch)
-            .trigger(**trigger)
-            .start()
-        )
+        trigger = {"processingTime": self._every} if self._every else {"availableNow": True}
+        with configured(store.spark, STREAM_DEFAULTS):
+            query = (
+                updates.writeStream.outputMode("update")
+                .option("checkpointLocation", checkpoint)
+                .foreachBatch(commit_batch)
+                .trigger(**trigger)
+                .start()
+            )
         try:
             query.awaitTermination()
         finally:
@@ -90,9 +113,23 @@ def as_table(batch: DataFrame, spark: SparkSession) -> DataFrame:
     return materialize(batch, into=spark)
 
 
+def narrowed(tables: Tables, store: TableStore, **keys: DataFrame) -> Tables:
+    """The tables, stored or not, with each named one cut down to the keys of a micro-batch.
+
+    That happens as it is scanned, so what a batch shuffles does not grow with the tables.
+    """
+    return tables.replacing(
+        **{
+            name: store.read(name, only)
+            if name in TARGETS and name in store
+            else among(tables[name], only)
+            for name, only in keys.items()
+        }
+    )
+
+
 def _own_place(tables: Tables, name: str) -> str:
     if not tables.folder:
         raise ValueError(f"name the folder in which {name} arrives")
-    tables.require([name])
     # As a pattern, the path may be a single file as well as a directory.
     return f"{tables.folder}/{{{name}.parquet}}"

@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewright.concurrency import JobPool
-from lanewright.functions.codes import lane_of_cost_key
-from lanewright.operators.joins import union_all
+from lanewright.functions.codes import cost_key, lane_name, lane_of_cost_key
+from lanewright.operators.joins import among, union_all
 from lanewright.plans import steps
-from lanewright.plans.run import as_stored, open_plan
+from lanewright.plans.run import open_plan
 from lanewright.rates.lanes import country_lanes, with_padded_codes
 from lanewright.rules.dependents import LANE_TARGETS
+from lanewright.rules.masters import with_postal_codes
 from lanewright.settings import STANDARD, Settings
+from lanewright.sources.scratch import materialize
 from lanewright.sources.store import Change, TableStore
 from lanewright.sources.tables import Inputs, Tables
-from lanewright.streaming.feeds import WHAT_HAS_ARRIVED, Feed, as_table
+from lanewright.streaming.feeds import WHAT_HAS_ARRIVED, Feed, as_table, narrowed
 from lanewright.vocabulary import COUNTRY_LANE, LANE, POSTAL_LANE
 
 COST_TABLE = "lane_costs"
@@ -27,8 +29,9 @@ def stream_lane_costs(
 ) -> DataFrame:
     """Keep each lane's planning distance and cost current as freight quotes arrive."""
     tables, store = Tables.open(spark, inputs), TableStore(spark, output)
-    quotes = with_padded_codes(feed.read(tables, "lane_rates").dropna(subset=POSTAL_LANE))
-    feed.drain(
+    rates = feed.open(tables, "lane_rates")
+    quotes = with_padded_codes(rates.rows.dropna(subset=POSTAL_LANE))
+    rates.drain(
         country_lanes(quotes, F.max("eff").alias("last_eff")),
         store,
         COST_TABLE,
@@ -50,17 +53,31 @@ def stream_lane_resources(
     records were added for each lane.
     """
     tables, store = open_plan(spark, inputs, output)
+    routes = feed.open(tables, "sourcing")
     store.start_with(**{target: tables[target] for target in LANE_TARGETS})
 
-    def equip(routes: DataFrame) -> list[Change]:
-        lanes = as_table(routes.distinct(), spark)
-        current = as_stored(tables, store).replacing(sourcing=lanes)
+    def equip(batch: DataFrame) -> list[Change]:
+        lanes = as_table(batch.distinct(), spark)
+        ends = lanes.selectExpr("explode(array(source, dest)) AS loc")
+        located = materialize(among(tables.loc_master, ends).select("loc", "postalcode"))
+        nearby = tables.replacing(sourcing=lanes, loc_master=located)
+        codes = with_postal_codes(nearby, lanes, pad=False, how="inner").select(*POSTAL_LANE)
+        keys = lanes.select(cost_key().alias("cost"))
+        current = narrowed(
+            nearby,
+            store,
+            res=lanes.select(lane_name().alias("res")),
+            cost=keys,
+            costtier=keys,
+            rescost=keys.toDF("localcost"),
+            lane_rates=materialize(codes),
+        )
         with JobPool(spark) as pool:
             jobs = steps.write_steps(pool, _LANE_STEPS, current, store, settings)
             changes = [job.result().change for job in jobs]
         return [*changes, store.append(JOURNAL_TABLE, _journal(*(c.rows for c in changes)))]
 
-    feed.drain(feed.read(tables, "sourcing").select(*LANE), store, "lane_resources", equip)
+    routes.drain(routes.rows.select(*LANE), store, "lane_resources", equip)
     return store.read(JOURNAL_TABLE)
 
 

@@ -3,21 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewright.concurrency import JobPool, side_by_side
-from lanewright.operators.joins import missing_from, present_in
+from lanewright.concurrency import JobPool
+from lanewright.functions.codes import padded
+from lanewright.operators.joins import among, missing_from
 from lanewright.plans import steps
-from lanewright.plans.run import apply_step, as_stored, open_plan
+from lanewright.plans.run import apply_step, open_plan
+from lanewright.rates.lanes import issue_lanes
 from lanewright.rules.collections import PICKUP, to_default_plants
 from lanewright.rules.demand import collectable
-from lanewright.rules.lead_times import winning_reports, with_lead_times
+from lanewright.rules.lead_times import REPORT_TABLE, winning_reports
+from lanewright.rules.offers import producers
 from lanewright.settings import STANDARD, Settings
-from lanewright.sources.schemas import SOURCING
+from lanewright.sources.scratch import materialize
 from lanewright.sources.store import Change, TableStore
 from lanewright.sources.tables import Inputs, Tables
-from lanewright.streaming.feeds import WHAT_HAS_ARRIVED, Feed, as_table
+from lanewright.streaming.feeds import WHAT_HAS_ARRIVED, Feed, as_table, narrowed
 from lanewright.vocabulary import COLLECTION, ISSUE, LABELLED_ROUTE, ROUTE
 
-REPORT_TABLE = "applied_transit_reports"
 JOURNAL_TABLE = "routes_for_new_demand"
 ZIP_ROUTE_TABLE = "zip_collection_routes"
 
@@ -27,21 +29,22 @@ def stream_lead_time_upsert(
 ) -> DataFrame:
     """Apply transit reports to the stored routes, never letting an older overwrite a newer one.
 
-    Returns the report that is in force for each route.
+    That includes reports which the daily job has applied. Returns the one in force for each route.
     """
     tables, store = open_plan(spark, inputs, output)
+    reports = feed.open(tables, "transit_times")
     store.start_with(sourcing=tables.sourcing)
 
     def retime(batch: DataFrame) -> list[Change]:
-        winners, sourcing = as_table(batch, spark), store.read("sourcing")
-        retimed = with_lead_times(sourcing.join(winners, ROUTE, "left_semi"), winners)
-        return side_by_side(
-            spark,
-            lambda: store.merge("sourcing", retimed.select(*SOURCING), ROUTE),
-            lambda: store.merge(REPORT_TABLE, present_in(winners, sourcing, ROUTE), ROUTE),
-        )
-
-    feed.drain(winning_reports(feed.read(tables, "transit_times")), store, "lead_times", retime)
+        arrived = as_table(batch, spark)
+        routes = arrived.select(*ROUTE)
+        current = narrowed(tables.replacing(transit_times=arrived), store, sourcing=routes)
+        applied = steps.applied_reports(current, store, routes)
+        reported = steps.LEAD_TIMES.rows(steps.counting_in(applied, current), STANDARD)
+        outcome = steps.write_lead_times(materialize(reported), applied, current, store)
+        return [outcome.change, *outcome.also]
+
+    reports.drain(winning_reports(reports.rows), store, "lead_times", retime)
     return store.read(REPORT_TABLE)
 
 
@@ -58,23 +61,24 @@ def stream_new_demand_sourcing(
     that is needed, since they block the rules for later orders. Returns what the stream added.
     """
     tables, store = open_plan(spark, inputs, output)
+    demand = feed.open(tables, "sku_demand")
     with JobPool(spark) as pool:
         tables = tables.sharing(pool, steps.SUPPLY_VIEWS)
         apply_step(steps.EXCLUSIVE, tables, store, settings)
 
         def source(batch: DataFrame) -> list[Change]:
             orders = as_table(batch.distinct(), spark)
-            current = as_stored(tables, store).replacing(sku_demand=orders)
+            current = _for_orders(tables, store, orders)
             nearby = steps.write_step(steps.MAX_DISTANCE, current, store, settings).change
             current = steps.extended(current, store, [nearby])
             fallback = steps.write_step(steps.FALLBACK, current, store, settings).change
             added = store.preview([nearby, fallback]).select(*LABELLED_ROUTE)
             return [nearby, fallback, store.append(JOURNAL_TABLE, added)]
 
-        issues = feed.read(tables, "sku_demand").where(f"category = {ISSUE} AND qty > 0")
+        issues = demand.rows.where(f"category = {ISSUE} AND qty > 0")
         # The rules ask only whether a pair has ordered, not how much.
         needs = issues.selectExpr("item", "loc", "category", "1 AS qty")
-        feed.drain(needs, store, "new_demand_sourcing", source)
+        demand.drain(needs, store, "new_demand_sourcing", source)
     return store.read(JOURNAL_TABLE)
 
 
@@ -89,13 +93,49 @@ def stream_zip_collections(
 
     def reroute(batch: DataFrame) -> list[Change]:
         totals = as_table(batch, spark)
-        wanted = collectable(tables, totals.where("qty > 0"))
-        waiting = missing_from(wanted, tables.sourcing, PICKUP)
-        routes = to_default_plants(tables, waiting).select(*ROUTE, "qty")
+        current = _for_pickups(tables, totals)
+        wanted = collectable(current, totals.where("qty > 0"))
+        waiting = missing_from(wanted, current.sourcing, PICKUP)
+        routes = to_default_plants(current, waiting).select(*ROUTE, "qty")
         cancelled = totals.where("qty <= 0").withColumnRenamed("loc", "source")
         return [store.merge(ZIP_ROUTE_TABLE, routes, PICKUP, delete=cancelled)]
 
-    collections = feed.read(tables, "sku_demand").where(F.col("category") == COLLECTION)
+    demand = feed.open(tables, "sku_demand")
+    collections = demand.rows.where(F.col("category") == COLLECTION)
     running = collections.groupBy("item", "loc").agg(F.sum("qty").alias("qty"))
-    feed.drain(running, store, "zip_collections", reroute)
+    demand.drain(running, store, "zip_collections", reroute)
     return store.read(ZIP_ROUTE_TABLE)
+
+
+def _customers_of(tables: Tables, batch: DataFrame) -> DataFrame:
+    return materialize(among(tables.loc_master.drop("descr"), batch.select("loc")))
+
+
+def _for_orders(tables: Tables, store: TableStore, orders: DataFrame) -> Tables:
+    """All that the cost rules read, cut down to the items and customers of these orders."""
+    pairs, items = orders.select("item", "loc"), orders.select("item")
+    customers = _customers_of(tables, orders)
+    codes = customers.select(padded("postalcode").alias("dest_pc"))
+    current = narrowed(
+        tables.replacing(sku_demand=orders, loc_master=customers),
+        store,
+        sourcing=pairs.toDF("item", "dest"),
+        forecast_units=pairs.toDF("dmdunit", "loc"),
+        source_limits=pairs,
+        item_master=items,
+    )
+    current = current.knowing(producers, among(tables.view(producers), items))
+    return current.knowing(issue_lanes, among(tables.view(issue_lanes), codes))
+
+
+def _for_pickups(tables: Tables, totals: DataFrame) -> Tables:
+    """All that the postal-code rule reads, cut down to the items and customers of these totals."""
+    items, customers = totals.select("item"), _customers_of(tables, totals)
+    codes = customers.select(padded("postalcode").alias("code"))
+    return tables.replacing(
+        loc_master=customers,
+        item_master=among(tables.item_master, items),
+        sku=among(tables.sku, items),
+        sourcing=among(tables.sourcing, totals.selectExpr("item", "loc AS source")),
+        site_rules=among(tables.site_rules.withColumn("code", padded("postalcode")), codes),
+    )

@@ -1,6 +1,8 @@
 """Streams must end at the batch result, whatever the order of arrival and wherever they stop."""
 
 import random
+import time
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,10 +12,11 @@ from pyspark.errors import StreamingQueryException
 from lanewright import TableStore
 from lanewright.jobs import JOBS
 from lanewright.plain_sql import statement
+from lanewright.sources.schemas import SchemaError
 from lanewright.streaming.feeds import Feed
 from lanewright.vocabulary import LABELLED_ROUTE
-from tests.compare import assert_matches_sql, assert_same_rows, query, rows_of
-from tests.networks import arrow_table, rows
+from tests.compare import assert_matches_sql, assert_same_rows, query, rows_of, shuffled_bytes
+from tests.networks import MIDNIGHT, arrow_table, rows
 
 FEEDS = {
     "stream_demand_intake": "sku_demand",
@@ -111,3 +114,88 @@ def test_stream_refuses_tables_whose_checkpoint_is_gone(spark, untidy_tables, ou
     TableStore(spark, output).commit(progress={"lane_costs": 3})
     with pytest.raises(FileNotFoundError, match="checkpoint"):
         JOBS["stream_lane_costs"](spark, untidy_tables, output)
+
+
+def test_daily_job_and_stream_share_the_reports_in_force(spark, network, tmp_path, output):
+    def report(days_late: int, transittime: int) -> list[dict]:
+        loaded_at = MIDNIGHT + timedelta(days_late)
+        return rows("item dest source", "XCP", transittime=transittime, loaded_at=loaded_at)
+
+    def lead_time() -> int:
+        return TableStore(spark, output).read("sourcing").first().minleadtime
+
+    folder = network(sourcing=rows("item dest source", "XCP"), transit_times=report(0, 2))
+    JOBS["min_lead_time_update"](spark, folder, output)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for days_late, transittime, expected in [(-9, 7, 2880), (1, 3, 4320)]:
+        delivery = arrow_table("transit_times", report(days_late, transittime))
+        pq.write_table(delivery, landing / f"day{days_late}.parquet")
+        JOBS["stream_lead_time_upsert"](spark, folder, output, Feed(str(landing)))
+        assert lead_time() == expected
+    JOBS["min_lead_time_update"](spark, folder, output)
+    assert lead_time() == 4320
+
+
+def test_bad_file_stops_a_running_stream_before_its_commit(
+    spark, untidy_tables, tmp_path, output, monkeypatch
+):
+    reports, landing = pq.read_table(f"{untidy_tables}/transit_times.parquet"), tmp_path / "landing"
+    landing.mkdir()
+    pq.write_table(reports[:100], landing / "first.parquet")
+
+    def land_bad_file(store):
+        pq.write_table(reports[100:].drop_columns("transittime"), tmp_path / "draft")
+        (tmp_path / "draft").rename(landing / "second.parquet")
+
+    def start(**how):
+        return JOBS["stream_lead_time_upsert"](
+            spark, untidy_tables, output, Feed(str(landing), **how)
+        )
+
+    with monkeypatch.context() as patch:
+        patch.setattr(TableStore, "compact", land_bad_file)
+        with pytest.raises(StreamingQueryException, match="transittime is missing"):
+            start(every="100 milliseconds")
+    with pytest.raises(SchemaError, match="transittime is missing"):
+        start()
+    assert TableStore(spark, output).progress == {"lead_times": 0}
+    pq.write_table(reports[100:], landing / "second.parquet")
+    assert_matches_sql(start(), untidy_tables, statement("stream_lead_time_upsert"))
+
+
+@pytest.mark.parametrize("name", [*STORED, "stream_zip_collections"])
+def test_small_batch_does_not_shuffle_large_tables(spark, network, tmp_path, output, name):
+    draw = random.Random(1)
+    codes = ["X", *(f"{draw.getrandbits(128):x}" for _ in range(5000))]
+
+    def many(columns: str, **constants) -> list[dict]:
+        return rows(columns, *([code] * len(columns.split()) for code in codes), **constants)
+
+    folder = network(
+        item_master=many("item", u_stock="A" if "zip" in name else "C"),
+        loc_master=many("loc postalcode", loc_type=3, u_max_dist=9, u_max_src=3),
+        sku=many("item loc"),
+        forecast_units=many("dmdunit loc", dmdgroup="ISS"),
+        source_limits=many("item loc forbidden_loc"),
+        lane_rates=many("source_pc dest_pc", distance=1),
+        site_rules=many("postalcode plant", kind="ZIP"),
+        sourcing=many("item dest source"),
+        plan_records=[
+            row
+            for t in ("res", "cost", "costtier", "rescost")
+            for row in many("res cost", target=t)
+        ],
+    )
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    delivery = rows(
+        "category", [1], [10], item="X", loc="X", dest="X", source="X", qty=1, transittime=2
+    )
+    for part in range(2):
+        pq.write_table(arrow_table(FEEDS[name], delivery), landing / f"{part}.parquet")
+    marks = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(TableStore, "compact", lambda store: marks.append(time.time()))
+        JOBS[name](spark, folder, output, Feed(str(landing), files_per_batch=1))
+    assert 0 < shuffled_bytes(spark, since=marks[0]) < 5 * len(codes)
