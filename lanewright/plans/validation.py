@@ -2,6 +2,7 @@
 
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from lanewright.concurrency import side_by_side
 from lanewright.functions.codes import tidied
 from lanewright.operators.joins import union_all
 from lanewright.sources.schemas import INPUTS, SchemaError, empty_to_null
+from lanewright.sources.scratch import materialize
 from lanewright.sources.store import Change, TableStore
 from lanewright.sources.tables import Inputs, Tables
 
@@ -53,19 +55,23 @@ def input_load_validation(
     def load(name: str) -> Change:
         return store.replace(name, empty_to_null(tables[name]))
 
-    report = partial(store.replace, REPORT_TABLE, rows_with_unknown_codes(tables))
-    store.commit(*side_by_side(spark, report, *(partial(load, name) for name in INPUTS)))
-
-    unknown = (
-        store.read(REPORT_TABLE)
-        .groupBy(*_PLACE)
-        .agg(
-            F.count(F.lit(1)).alias("unknown_rows"),
-            F.count_if("is_repairable").alias("repairable_rows"),
-        )
+    codes, *loads = side_by_side(
+        spark, lambda: materialize(code_counts(tables)), *(partial(load, name) for name in INPUTS)
+    )
+    store.commit(store.replace(REPORT_TABLE, rows_with_unknown_codes(tables, codes)), *loads)
+
+    places = [(table, column) for table, columns in CODE_COLUMNS.items() for column in columns]
+    every_column = spark.createDataFrame(pa.table(list(map(list, zip(*places))), _PLACE))
+    counted = {
+        "total_rows": "true",
+        "missing_rows": "code IS NULL",
+        "unknown_rows": "is_unknown",
+        "repairable_rows": "is_repairable",
+    }
+    sums = (
+        F.expr(f"nvl(sum(if({test}, count, 0)), 0) AS {name}") for name, test in counted.items()
     )
-    filled = union_all([_fill_counts(tables, table) for table in CODE_COLUMNS])
-    return filled.join(unknown, _PLACE, "left").fillna(0)
+    return union_all([codes, every_column]).groupBy(*_PLACE).agg(*sums)
 
 
 def check_master_keys(tables: Tables) -> None:
@@ -76,23 +82,33 @@ def check_master_keys(tables: Tables) -> None:
         raise SchemaError(f"{bad.kind}_master: key {bad.code!r} occurs {bad['count']} time(s)")
 
 
-def rows_with_unknown_codes(tables: Tables) -> DataFrame:
-    """One row for each unknown code in an input row, with that whole ``record`` as JSON."""
+def code_counts(tables: Tables) -> DataFrame:
+    """How often each ``code`` occurs in each column, and whether it is unknown and repairable."""
     masters = _master_codes(tables)
-    unknown = union_all(
+    counts = union_all([_codes_of(tables, table).drop("record") for table in CODE_COLUMNS])
+    return (
+        counts.groupBy(*_PLACE, "kind", "code")
+        .count()
+        .join(masters.selectExpr("*", "true AS known"), ["kind", "code"], "left")
+        .withColumn("tidy", tidied("code"))
+        .join(masters.selectExpr("kind", "code AS tidy", "true AS fits"), ["kind", "tidy"], "left")
+        .withColumn("is_unknown", F.expr("code IS NOT NULL AND known IS NULL"))
+        .withColumn("is_repairable", F.expr("is_unknown AND fits IS NOT NULL"))
+        .select(*_PLACE, "code", "count", "is_unknown", "is_repairable")
+    )
+
+
+def rows_with_unknown_codes(tables: Tables, codes: DataFrame) -> DataFrame:
+    """One row for each unknown code in an input row, with that whole ``record`` as JSON."""
+    unknown = materialize(codes.where("is_unknown").select(*_PLACE, "code", "is_repairable"))
+    return union_all(
         [
             _codes_of(tables, table)
-            .join(masters, ["kind", "code"], "left_anti")
-            .withColumn("record", F.to_json("record"))
+            .join(unknown, [*_PLACE, "code"])
+            .select(*unknown.columns, F.to_json("record").alias("record"))
             for table in CODE_COLUMNS
         ]
     )
-    fitting = masters.selectExpr("kind", "code AS tidy", "true AS fits")
-    return (
-        unknown.withColumn("tidy", tidied("code"))
-        .join(fitting, ["kind", "tidy"], "left")
-        .selectExpr(*_PLACE, "code", "fits IS NOT NULL AS is_repairable", "record")
-    )
 
 
 def _master_codes(tables: Tables) -> DataFrame:
@@ -105,23 +121,11 @@ def _master_codes(tables: Tables) -> DataFrame:
 
 
 def _codes_of(tables: Tables, table: str) -> DataFrame:
-    """A table with one row for each code that it holds."""
+    """A table with one row for each cell of its code columns."""
     columns = CODE_COLUMNS[table]
     cells = ", ".join(f"'{column}', '{kind}', {column}" for column, kind in columns.items())
-    codes = tables[table].selectExpr(
+    return tables[table].selectExpr(
         f"'{table}' AS table_name",
         f"stack({len(columns)}, {cells}) AS (column_name, kind, code)",
         "struct(*) AS record",
     )
-    return codes.where("code IS NOT NULL")
-
-
-def _fill_counts(tables: Tables, table: str) -> DataFrame:
-    """The ``total_rows`` and ``missing_rows`` of each code column, also of an empty table."""
-    columns = list(CODE_COLUMNS[table])
-    counts = tables[table].selectExpr(
-        f"'{table}' AS table_name",
-        "count(*) AS total_rows",
-        *(f"count_if({column} IS NULL) AS {column}" for column in columns),
-    )
-    return counts.unpivot(["table_name", "total_rows"], columns, "column_name", "missing_rows")

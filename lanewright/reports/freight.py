@@ -2,15 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewright.functions.measures import price_or, total
-from lanewright.operators.joins import lookup, present_in, splittable, union_all
+from lanewright.operators.joins import lookup, present_in, union_all
 from lanewright.operators.ranking import first_row, first_rows
 from lanewright.operators.shortlist import shortlist
 from lanewright.rates.lanes import dearest_quotes, with_padded_codes
-from lanewright.rates.validity import price_periods
 from lanewright.rules import limits
 from lanewright.rules.demand import forecast_needs, issue_volumes, orders
 from lanewright.rules.masters import with_postal_codes
@@ -41,17 +40,21 @@ def freight_spend_as_of(
         orders(tables, ISSUE)
         .withColumnRenamed("loc", "dest")
         .join(with_postal_codes(tables, routes, pad=True, how="left"), NEED)
-        .alias("shipment")
+        .groupBy("source", *POSTAL_LANE, "eff")
+        .agg(F.sum("qty").alias("qty"))
     )
-    quotes = with_padded_codes(tables.lane_rates.where("cost_pallet > 0"))
-    # A lane has at most one period for each calendar day, which bounds what a shipment meets.
-    periods = splittable(price_periods(quotes, POSTAL_LANE), POSTAL_LANE).alias("period")
-    in_force = F.expr("""
-        shipment.source_pc = period.source_pc AND shipment.dest_pc = period.dest_pc
-        AND eff >= valid_from AND (valid_to IS NULL OR eff < valid_to)
-    """)
+    quotes = with_padded_codes(
+        tables.lane_rates.where("cost_pallet > 0").dropna(subset=POSTAL_LANE)
+    )
+    prices = quotes.groupBy(*POSTAL_LANE, "eff").agg(
+        F.max_by("cost_pallet", "rate_id").alias("quote")
+    )
+    # A lane brings one row a day for each of its sites to the window, and one for its price.
+    so_far = Window.partitionBy(*POSTAL_LANE).orderBy("eff")
     return (
-        shipments.join(periods, in_force, "left")
+        union_all([shipments, prices])
+        .withColumn("cost_pallet", F.last("quote", ignorenulls=True).over(so_far))
+        .where("qty IS NOT NULL")
         .groupBy("source", F.trunc("eff", "month").alias("month"))
         .agg(
             total("qty").alias("qty"),
