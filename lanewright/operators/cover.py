@@ -1,13 +1,10 @@
 """Greedy set cover, for many separate problems at once."""
 
-import heapq
-from collections import defaultdict
-from collections.abc import Iterator
-
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewright.operators.groups import solve_each, split_by_size
+from lanewright.operators.groups import Arrays, solve_each, split_by_size
 from lanewright.operators.joins import lookup, union_all
 from lanewright.operators.ranking import first_row, number_rows
 from lanewright.sources.scratch import LoopState, materialize
@@ -20,26 +17,24 @@ def greedy_cover(coverage: DataFrame, problem: str) -> DataFrame:
     The result has ``problem``, ``pick`` (from 1), ``source`` and ``newly_covered``.
     """
     small, large = split_by_size(coverage.select(problem, "source", "dest", "weight"), problem)
-    picks = solve_each(small, problem, _one_by_one, "pick int, source string, newly_covered bigint")
+    picks = solve_each(small, problem, _one_by_one, "source string, pick int, newly_covered bigint")
+    picks = picks.select(problem, "pick", "source", "newly_covered")
     return picks if large is None else picks.unionByName(_many_at_once(large, problem))
 
 
-def _one_by_one(rows: list[tuple[str, str, int]]) -> Iterator[tuple[int, str, int]]:
-    """Gains only fall, so a source is counted again only when it comes to the top."""
-    covers = defaultdict(dict)
-    for source, dest, weight in rows:
-        covers[source][dest] = weight
-    queue = sorted((-sum(dests.values()), source) for source, dests in covers.items())
-    covered, pick = set(), 0
-    while queue:
-        hoped, source = heapq.heappop(queue)
-        gain = sum(weight for dest, weight in covers[source].items() if dest not in covered)
-        if gain == -hoped:
-            covered.update(covers[source])
-            pick += 1
-            yield pick, source, gain
-        elif gain:
-            heapq.heappush(queue, (-gain, source))
+def _one_by_one(
+    group: np.ndarray, source: np.ndarray, dest: np.ndarray, weight: np.ndarray
+) -> Arrays:
+    """Each pass makes the next pick of every problem that still has something to cover."""
+    picks = []
+    while len(group):
+        gain = np.bincount(source, weight).astype(np.int64)[source]
+        order = np.lexsort((source, -gain, group))
+        best = order[np.unique(group[order], return_index=True)[1]]
+        picks.append((source[best], np.full(len(best), len(picks) + 1), gain[best]))
+        left = ~np.isin(dest, dest[np.isin(source, source[best])])
+        group, source, dest, weight = group[left], source[left], dest[left], weight[left]
+    return dict(zip(("source", "pick", "newly_covered"), np.hstack(picks)))
 
 
 def _many_at_once(coverage: DataFrame, problem: str) -> DataFrame:

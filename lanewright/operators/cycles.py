@@ -1,13 +1,13 @@
 """Strongly connected components of many directed graphs at once."""
 
 from collections import defaultdict
-from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewright.operators.groups import solve_each, split_by_size
+from lanewright.operators.groups import Arrays, solve_each, split_by_size
 from lanewright.operators.joins import lookup, present_in, union_all
 from lanewright.sources.scratch import LoopState, materialize
 
@@ -19,17 +19,17 @@ def cyclic_groups(edges: DataFrame, graph: str) -> DataFrame:
     group's ``lowest`` node and its ``size``, which is at least two.
     """
     links = edges.where("source <> dest").select(graph, "source", "dest").distinct()
-    small, large = split_by_size(links, graph)
+    small, large = split_by_size(_without_dead_ends(links, graph), graph)
     groups = solve_each(small, graph, _groups_by_search, "node string, lowest string, size bigint")
     return groups if large is None else groups.unionByName(_groups_by_labels(large, graph))
 
 
-def _groups_by_search(links: list[tuple[str, str]]) -> Iterator[tuple[str, str, int]]:
-    """Kosaraju's two depth-first searches, without recursion."""
+def _groups_by_search(group: np.ndarray, source: np.ndarray, dest: np.ndarray) -> Arrays:
+    """Kosaraju's two depth-first searches, without recursion, over all graphs at once."""
     ahead, behind = defaultdict(list), defaultdict(list)
-    for source, dest in links:
-        ahead[source].append(dest)
-        behind[dest].append(source)
+    for tail, head in zip(source.tolist(), dest.tolist()):
+        ahead[tail].append(head)
+        behind[head].append(tail)
 
     unplaced, finished = set(), []
     for start in list(ahead):
@@ -42,16 +42,18 @@ def _groups_by_search(links: list[tuple[str, str]]) -> Iterator[tuple[str, str,
                 unplaced.add(node)
                 path.append(node)
 
+    roots = np.zeros(len(finished), np.int64)
     for start in reversed(finished):
-        group, waiting = [], [start]
+        waiting = [start]
         while waiting:
             if (node := waiting.pop()) in unplaced:
                 unplaced.remove(node)
-                group.append(node)
+                roots[node] = start
                 waiting.extend(behind[node])
-        if len(group) > 1:
-            lowest = min(group)
-            yield from ((node, lowest, len(group)) for node in group)
+    found = np.unique_all(roots)
+    lowest, sizes = found.indices[found.inverse_indices], found.counts[found.inverse_indices]
+    nodes = np.flatnonzero(sizes > 1)
+    return {"node": nodes, "lowest": lowest[nodes], "size": sizes[nodes]}
 
 
 def _groups_by_labels(links: DataFrame, graph: str) -> DataFrame:
@@ -61,7 +63,7 @@ def _groups_by_labels(links: DataFrame, graph: str) -> DataFrame:
     spans two different pairs of labels, so links between such are cut and the rest goes again.
     """
     found = []
-    remaining = LoopState(_without_dead_ends(links, graph))
+    remaining = LoopState(links)
     for seed in count():
         if not remaining.pending:
             break

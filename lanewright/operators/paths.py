@@ -1,74 +1,156 @@
 """Shortest paths from a set of origins, in many directed graphs at once."""
 
 import heapq
-from collections import defaultdict
-from collections.abc import Iterator
+from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewright.operators.groups import solve_each, split_by_size
-from lanewright.operators.joins import union_all
+from lanewright.operators.groups import Arrays, solve_each, split_by_size
+from lanewright.operators.joins import flag_present, lookup, present_in, union_all
 from lanewright.sources.scratch import LoopState, materialize
 
+# In place of a length, this marks a row that names an origin instead of a leg.
+_ORIGIN = -1
+_STARTING_PATH = "struct(0L AS length, 0 AS legs, source AS origin) AS path"
+
 
 def shortest_paths(legs: DataFrame, origins: DataFrame, graph: str) -> DataFrame:
     """The best path to each end of a leg: least ``length``, fewest ``legs``, lowest ``origin``.
 
     ``legs`` has ``graph``, ``source``, ``dest`` and a non-negative ``length``; ``origins`` has
     ``graph`` and ``node``. A ``node`` that no origin reaches has nulls.
+
+    Only the nodes that some leg leaves are searched. The others, such as customers, are attached
+    afterwards in one join.
     """
-    quickest = legs.groupBy(graph, "source", "dest").agg(F.min("length").alias("length"))
-    # An origin joins its graph as a leg that comes from nowhere.
-    starts = origins.selectExpr(graph, "node AS dest").dropna().distinct()
-    small, large = split_by_size(union_all([quickest, starts]), graph)
-    columns = "node string, length bigint, legs int, origin string"
-    paths = solve_each(small, graph, _dijkstra, columns)
-    return paths if large is None else paths.unionByName(_relaxed(large, graph))
-
-
-def _dijkstra(rows: list[tuple]) -> Iterator[tuple]:
-    onward, ends, frontier = defaultdict(list), set(), []
-    for source, dest, length in rows:
-        if source is None:
-            heapq.heappush(frontier, (0, 0, dest, dest))
-        else:
-            onward[source].append((dest, length))
-            ends.update((source, dest))
-    best = {}
+    quickest = legs.groupBy(graph, "source", "dest").agg(F.expr("bigint(min(length)) AS length"))
+    quickest = materialize(quickest)
+    starts = origins.selectExpr(graph, "node AS source").dropna().distinct()
+    marked = starts.selectExpr("*", "source AS dest", f"{_ORIGIN}L AS length")
+    left_again = quickest.selectExpr(graph, "source AS dest")
+    core = present_in(quickest.unionByName(marked), left_again, [graph, "dest"], hot=True)
+
+    small, large = split_by_size(core, graph)
+    best = solve_each(
+        small, graph, _dijkstra, "source string, length long, legs int, origin string"
+    )
+    best = best.selectExpr(graph, "source", "struct(length, legs, origin) AS path")
+    if large is not None:
+        best = best.unionByName(_by_contraction(large, graph))
+
+    ends = quickest.selectExpr(graph, "explode(array(source, dest)) AS source", "true AS is_end")
+    reached = _extended(best, quickest.withColumn("legs", F.lit(1)), graph)
+    return (
+        union_all([ends, starts.selectExpr("*", _STARTING_PATH), reached])
+        .groupBy(graph, "source")
+        .agg(F.min("path").alias("path"), F.some("is_end").alias("is_end"))
+        .where("is_end")
+        .selectExpr(graph, "source AS node", "path.*")
+    )
+
+
+def _dijkstra(
+    group: np.ndarray, source: np.ndarray, dest: np.ndarray, length: np.ndarray
+) -> Arrays:
+    """One search from all origins. It stays within each graph, as graphs share no node."""
+    frontier = [(0, 0, node, node) for node in np.sort(source[length == _ORIGIN]).tolist()]
+    order = np.flatnonzero(length != _ORIGIN)
+    order = order[np.argsort(source[order])]
+    first_leg = source[order].searchsorted(np.arange(max(source.max(), dest.max()) + 2)).tolist()
+    dests, lengths, best = dest[order].tolist(), length[order].tolist(), {}
     while frontier:
-        so_far, legs, origin, node = heapq.heappop(frontier)
+        path = so_far, legs, origin, node = heapq.heappop(frontier)
         if node not in best:
-            best[node] = (so_far, legs, origin)
-            for dest, length in onward[node]:
-                heapq.heappush(frontier, (so_far + length, legs + 1, origin, dest))
-    return ((node, *best.get(node, (None, None, None))) for node in ends)
+            best[node] = path
+            for leg in range(first_leg[node], first_leg[node + 1]):
+                heapq.heappush(frontier, (so_far + lengths[leg], legs + 1, origin, dests[leg]))
+    paths = np.array(list(best.values()), np.int64).reshape(-1, 4)
+    return dict(zip(("length", "legs", "origin", "source"), paths.T))
 
 
-def _relaxed(rows: DataFrame, graph: str) -> DataFrame:
-    """Bellman-Ford for graphs of any size: each pass extends the paths that have just improved."""
-    node = [graph, "node"]
-    legs = materialize(rows.where("source IS NOT NULL").withColumnRenamed("source", "node"))
-    starts = rows.where("source IS NULL").selectExpr(
+def _extended(paths: DataFrame, legs: DataFrame, graph: str) -> DataFrame:
+    """Each ``path`` to a ``source``, continued along each leg that leaves there."""
+    return lookup(legs, paths, [graph, "source"]).selectExpr(
         graph,
-        "dest AS node",
-        "struct(0L AS length, 0 AS legs, dest AS origin) AS path",
-        "true AS improved",
+        "dest AS source",
+        "struct(path.length + length AS length, path.legs + legs AS legs, path.origin) AS path",
     )
-    state = LoopState(starts, F.col("improved"))
-    while state.pending:
-        extended = legs.join(state.rows.where("improved"), node).selectExpr(
-            graph,
-            "dest AS node",
-            "struct(path.length + length AS length, path.legs + 1 AS legs, path.origin) AS path",
-        )
-        state.advance(
-            union_all([extended, state.rows.selectExpr(*node, "path", "path AS before")])
-            .groupBy(*node)
-            .agg(
-                F.min("path").alias("path"),
-                F.expr("min(path) IS DISTINCT FROM min(before) AS improved"),
-            )
+
+
+def _by_contraction(rows: DataFrame, graph: str) -> DataFrame:
+    """The same paths for graphs of any size, in few passes however long their chains are.
+
+    Each pass replaces a share of the nodes that have few legs by shortcuts. What is left is
+    searched leg by leg, and the replaced nodes then get their paths back in reverse order.
+    """
+    starts = rows.where(f"length = {_ORIGIN}").selectExpr(graph, "source", _STARTING_PATH)
+    legs, taken_out = LoopState(rows.where("source <> dest").withColumn("legs", F.lit(1))), []
+    for seed in count():
+        before = legs.pending
+        entering, remaining = _contracted(legs.rows, starts, graph, seed)
+        taken_out.append(entering)
+        legs.advance(remaining)
+        if legs.pending >= 0.95 * before:
+            break
+
+    def improved(paths: DataFrame, offers: DataFrame) -> DataFrame:
+        both = union_all([offers, paths.selectExpr(graph, "source", "path", "path AS before")])
+        return both.groupBy(graph, "source").agg(
+            F.min("path").alias("path"), F.expr("min(path) IS DISTINCT FROM min(before) AS is_new")
         )
-    ends = legs.select(graph, F.explode(F.array("node", "dest")).alias("node")).distinct()
-    return ends.join(state.rows, node, "left").select(*node, "path.*")
+
+    paths = LoopState(starts.withColumn("is_new", F.lit(True)), F.col("is_new"))
+    while paths.pending:
+        paths.advance(improved(paths.rows, _extended(paths.rows.where("is_new"), legs.rows, graph)))
+    for entering in reversed(taken_out):
+        paths.advance(paths.rows.drop("is_new").unionByName(_extended(paths.rows, entering, graph)))
+    return paths.rows
+
+
+def _contracted(
+    legs: DataFrame, starts: DataFrame, graph: str, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """Take out nodes, no two of them neighbours: the legs into them, and the graph without them."""
+    node = [graph, "node"]
+    ends = legs.selectExpr(
+        graph, "stack(2, source, dest, 1, dest, source, 0) AS (node, other, out)"
+    )
+    # Bypassing a node must not take more legs than it has.
+    plain = materialize(
+        ends.groupBy(*node)
+        .agg(F.expr("sum(out) * sum(1 - out) <= count(*) AND count(*) <= 16 AS is_plain"))
+        .where("is_plain")
+        .join(starts.selectExpr(graph, "source AS node"), node, "left_anti")
+    )
+    outranked = ends.where(
+        f"struct(xxhash64({seed}, other), other) < struct(xxhash64({seed}, node), node)"
+    )
+    yielding = outranked.join(
+        plain.withColumnRenamed("node", "other"), [graph, "other"], "left_semi"
+    )
+    chosen = plain.join(yielding, node, "left_anti")
+    for end in ("source", "dest"):
+        named = chosen.withColumnRenamed("node", end)
+        legs = flag_present(legs, named, [graph, end], f"{end}_goes", hot=True)
+    legs = materialize(legs)
+
+    def those(condition: str) -> DataFrame:
+        return legs.where(condition).select(graph, "source", "dest", "length", "legs")
+
+    leaving = those("source_goes").toDF(graph, "dest", "next", "more_length", "more_legs")
+    shortcuts = (
+        those("dest_goes")
+        .join(leaving, [graph, "dest"])
+        .selectExpr(graph, "source", "next", "length + more_length", "legs + more_legs")
+    )
+    remaining = (
+        those("NOT (source_goes OR dest_goes)")
+        .union(shortcuts)
+        .where("source <> dest")
+        .groupBy(graph, "source", "dest")
+        .agg(F.min(F.struct("length", "legs")).alias("best"))
+        .select(graph, "source", "dest", "best.*")
+    )
+    return those("dest_goes"), remaining

@@ -4,12 +4,14 @@ import random
 
 import pytest
 
+from lanewright.operators import groups
 from lanewright.operators.components import connected_components
 from lanewright.operators.cover import greedy_cover
 from lanewright.operators.cycles import cyclic_groups
 from lanewright.operators.pagerank import pagerank
 from lanewright.operators.paths import shortest_paths
 from lanewright.session import MAX_GROUP_ROWS
+from lanewright.sources.scratch import LoopState
 from tests.compare import rows_of
 
 
@@ -54,6 +56,44 @@ def test_depth_is_no_obstacle_within_a_task(spark):
     assert rows_of(farthest, "length", "legs") == [(4999 * (2**31 - 1), 4999)]
 
 
+def test_long_two_way_chain_takes_few_passes_on_the_cluster(spark, configure, monkeypatch):
+    configure({MAX_GROUP_ROWS: 1})
+    passes, advance = [], LoopState.advance
+    monkeypatch.setattr(LoopState, "advance", lambda *state: passes.append(advance(*state)))
+    nodes = names(1001)
+    legs = graph(spark, [(*link, 3) for link in chain(nodes) + chain(nodes[::-1])])
+    paths = shortest_paths(
+        legs, spark.createDataFrame([("g", nodes[0])], ["graph", "node"]), "graph"
+    )
+    assert rows_of(paths, "node", "length", "legs") == [
+        (node, 3 * n, n) for n, node in enumerate(nodes)
+    ]
+    assert len(passes) < 60
+
+
+def test_dead_ends_never_reach_a_solver(spark, monkeypatch):
+    handed_over = []
+
+    def counting(rows, *arguments):
+        handed_over.append(rows.count())
+        return groups.solve_each(rows, *arguments)
+
+    for module in ("paths", "cycles"):
+        monkeypatch.setattr(f"lanewright.operators.{module}.solve_each", counting)
+    legs = graph(spark, [("a", "b", 1), ("b", "a", 1), *(("b", leaf, 1) for leaf in names(500))])
+    paths = shortest_paths(legs, spark.createDataFrame([("g", "a")], ["graph", "node"]), "graph")
+    assert paths.where("length = 2").count() == 500 and cyclic_groups(legs, "graph").count() == 2
+    assert handed_over == [3, 2]
+
+
+def test_groups_that_span_arrow_batches_stay_whole(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 4})
+    rings = {f"g{size}": names(size) for size in range(2, 14)}
+    links = [(name, *link) for name, ring in rings.items() for link in chain([*ring, ring[0]])]
+    found = cyclic_groups(spark.createDataFrame(links, ["graph", "source", "dest"]), "graph")
+    assert rows_of(found, "graph", "size") == sorted((name, len(rings[name])) for name, *_ in links)
+
+
 def test_paths_tie_on_legs_and_then_on_origin(spark, either_way):
     legs = [("a", "m", 0), ("m", "x", 5), ("b", "x", 5), ("a", "y", 1), ("b", "y", 1)]
     legs += [("a", "b", 0), ("y", "y", 0), ("cut off", "y", 0), ("b", "z", 9), ("y", "z", 1)]
