@@ -1,156 +1,161 @@
 """Least-cost allocation of demand to limited capacity, for many separate problems at once.
 
-A problem that fits one task is solved exactly. A larger one is dealt out at random into blocks,
-each with a matching share of every capacity (Narayanan et al., SOSP 2021). The blocks' shadow
-prices then give a lower bound on the whole, which proves how close the combined answer is.
+Every problem goes through the same price rounds (aggregation with refinement; Zipkin, 1980):
 
-Quantities and costs are whole numbers, so that all totals come out exactly.
+1. Its dests are merged into a bounded number of pools, and that small problem is solved exactly.
+2. Each pool's flows are dealt out to its dests.
+3. The sources' shadow prices show what each dest would gain by choosing freely. The sum of those
+   regrets bounds how far the whole is from its least cost.
+4. While that is too far, the dests that regret the most move to new pools.
+
+A task thus holds pools times sources, however many dests there are. Quantities and costs are whole
+numbers, so that all totals come out exactly.
 """
 
-from collections.abc import Iterator
+from itertools import count, pairwise
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewright.operators.groups import solve_each, split_by_size
+from lanewright.operators.groups import Arrays, solve_each
 from lanewright.operators.joins import lookup, union_all
+from lanewright.operators.ranking import first_rows, running_totals
 from lanewright.operators.transport_solver import Allocation
-from lanewright.session import MAX_GROUP_ROWS, max_group_rows
+from lanewright.session import configured
 from lanewright.sources.scratch import LoopState, materialize
 
-# Block sizes to try, as multiples of the usual limit on one task's rows.
-_BLOCK_GROWTH = (1, 8, 64)
+# A pool's mean cost is kept in this many parts of a unit.
+_FINE = 1024
 
 _MIRROR = [("dest", "source"), ("source", "dest"), ("demand", "capacity"), ("capacity", "demand")]
 
 
-def allocate(arcs: DataFrame, problem: str, tolerance: float) -> DataFrame:
+def allocate(
+    arcs: DataFrame, problem: str, tolerance: float, *, arcs_per_round: int = 100_000
+) -> DataFrame:
     """Ship as much as demand and capacity allow, at most ``tolerance`` above the least cost.
 
     ``arcs`` joins each ``dest`` of a problem with each of its ``source``, with ``cost`` (not
     negative), the dest's ``demand`` and the source's ``capacity``. The result has ``problem``,
     ``dest``, ``source`` and a positive ``qty``.
+
+    A round opens pools for ``arcs_per_round`` arcs of a problem, and at least one for each source.
     """
     usable = arcs.where("demand > 0 AND capacity > 0")
-    small, large = split_by_size(
-        usable.select(problem, "dest", "source", "cost", "demand", "capacity"), problem
-    )
-    flows = solve_each(small, problem, _solve_whole, "dest string, source string, qty bigint")
-    if large is None:
-        return flows
-    # The two sides are interchangeable, and it is the longer one that has to be dealt out.
-    lopsided = F.count_distinct("source") > F.count_distinct("dest")
-    shapes = materialize(large.groupBy(problem).agg(lopsided.alias("_swap")))
+    usable = materialize(usable.select(problem, "dest", "source", "cost", "demand", "capacity"))
+    # The two sides are interchangeable, and it is the longer one that has to be pooled.
+    sides = F.count_distinct("source"), F.count_distinct("dest")
+    shape = (sides[0] > sides[1]).alias("_swap"), F.least(*sides).alias("width")
+    shapes = materialize(usable.groupBy(problem).agg(*shape))
 
     def swapped(rows: DataFrame) -> DataFrame:
         mirrored = {a: F.expr(f"if(_swap, {b}, {a})") for a, b in _MIRROR if a in rows.columns}
         return rows.join(shapes, problem).withColumns(mirrored).drop("_swap")
 
-    return flows.unionByName(swapped(_allocate_large(swapped(large), problem, tolerance)))
-
-
-def _allocate_large(arcs: DataFrame, problem: str, tolerance: float) -> DataFrame:
-    """Solve in blocks, and again in larger ones where the result cannot be proven good enough."""
-    flows, unproven = [], LoopState(arcs)
-    for growth in _BLOCK_GROWTH:
-        solved = materialize(_solve_in_blocks(unproven.rows, problem, growth))
-        proven = materialize(_proven(unproven.rows, solved, problem, tolerance))
-        shipped = solved.where("qty > 0").join(proven, problem, "left_semi")
-        flows.append(shipped.groupBy(problem, "dest", "source").agg(F.sum("qty").alias("qty")))
-        unproven.advance(unproven.rows.join(proven, problem, "left_anti"))
-        if not unproven.pending:
-            return union_all(flows)
-    raise RuntimeError(f"no allocation within {tolerance:.1%} was proven; raise {MAX_GROUP_ROWS}")
-
-
-def _solve_in_blocks(arcs: DataFrame, problem: str, growth: int) -> DataFrame:
-    """Rows of ``qty`` shipped in some block, and rows of a source's ``price`` in some block."""
-    dests = arcs.groupBy(problem, "dest", "demand").count()
-    # A block resembles the whole only if it has several dests for each source.
-    limit, needed = max_group_rows(arcs.sparkSession), 8 * F.pow(F.max("count"), 2)
-    ceiling = F.lit(_BLOCK_GROWTH[-1] * limit)
-    block_rows = F.least(growth * F.greatest(needed, F.lit(limit)), ceiling)
-    sizes = dests.groupBy(problem).agg(
-        F.avg("demand").alias("usual"), F.ceil(F.sum("count") / block_rows).alias("blocks")
+    # Up to this limit, Spark ranks the rows of a hot problem where they lie.
+    early_ranking = {"spark.sql.optimizer.windowGroupLimitThreshold": str(arcs_per_round)}
+    with configured(arcs.sparkSession, early_ranking):
+        flows = _price_rounds(swapped(usable), problem, tolerance, arcs_per_round)
+    return swapped(flows).select(problem, "dest", "source", "qty")
+
+
+def _price_rounds(arcs: DataFrame, problem: str, tolerance: float, budget: int) -> DataFrame:
+    dest = [problem, "width", "dest", "demand"]
+    # At first the largest dests are pools of their own, and the others pool by cheapest source.
+    wishes = arcs.groupBy(*dest).agg(
+        F.xxhash64(F.min(F.struct("cost", "source")).source).alias("pool")
     )
-    # A large dest is cut into pieces of the usual size, so that it cannot tilt any one block.
-    pieces = materialize(
-        lookup(dests, sizes, [problem])
-        .withColumn("pieces", F.expr("least(blocks, ceil(demand / usual))"))
-        .withColumn("piece", F.expr("explode(sequence(0, pieces - 1))"))
-        .selectExpr(
-            problem,
-            "dest",
-            "(pmod(xxhash64(dest), blocks) + piece) % blocks AS block",
-            "(demand + piece) div pieces AS demand",
+    wishes = wishes.selectExpr("*", "xxhash64(-1, dest) AS wish", "demand AS regret")
+    members = LoopState(_regrouped(wishes, problem, budget), F.expr("pool <> xxhash64(-1, dest)"))
+    settled = []
+    for number in count():
+        own_arcs = lookup(arcs, members.rows, dest)
+        solved = materialize(_solve_pools(own_arcs, problem))
+        if not members.pending:
+            # No dest shares its pool, so there is nothing to deal out or to regret.
+            return union_all([*settled, solved.where("qty > 0")])
+        flows = materialize(_dealt_out(solved, members.rows, problem))
+        regrets = materialize(_regrets(own_arcs, solved, flows, dest))
+        close = F.sum("regret") <= tolerance * (F.sum("spent") - F.sum("regret"))
+        unproven = materialize(
+            regrets.groupBy(problem).agg(close.alias("close")).where("NOT close")
         )
+        settled.append(flows.join(unproven, problem, "left_anti"))
+        if unproven.isEmpty():
+            return union_all(settled)
+        # Dests that want the same source about as much stay together, but never all of them.
+        coin = f"pmod(xxhash64({number}, dest), 2)"
+        wish = f"xxhash64(pool, best, floor(log2(regret / demand)), {coin})"
+        wishes = regrets.join(unproven, problem, "left_semi").withColumn("wish", F.expr(wish))
+        members.advance(_regrouped(wishes, problem, budget))
+
+
+def _regrouped(wishes: DataFrame, problem: str, budget: int) -> DataFrame:
+    """Move dests from their ``pool`` to the one they ``wish`` for, by greatest joint ``regret``."""
+    new = (
+        wishes.where("regret > 0")
+        .groupBy(problem, "width", "wish")
+        .agg(F.sum("regret").alias("gain"))
+    )
+    ranked = first_rows(new, [problem], [F.desc("gain"), "wish"], budget, "place")
+    opened = ranked.where(f"place <= greatest(width, {budget} / width)")
+    return lookup(wishes, opened, [problem, "width", "wish"], "left").selectExpr(
+        problem, "width", "dest", "demand", "nvl2(place, wish, pool) AS pool"
     )
-    whole = Window.partitionBy(problem)
-    spans = pieces.groupBy(problem, "block").agg(
-        F.sum(F.sum("demand")).over(whole.orderBy("block")).alias("up_to"),
-        F.sum(F.sum("demand")).over(whole).alias("overall"),
+
+
+def _solve_pools(arcs: DataFrame, problem: str) -> DataFrame:
+    """Rows of ``qty`` for a pool, of which it gets so much ``before``, and rows of prices."""
+    mean = f"ceil({_FINE} * sum(double(cost) * demand) / sum(demand))"
+    pooled = arcs.groupBy(problem, "pool", "source", "capacity").agg(
+        F.min("dest").alias("dest"),
+        F.sum("demand").alias("demand"),
+        F.expr(f"if(min(cost) = max(cost), {_FINE} * min(cost), {mean}) AS cost"),
     )
-    dealt = arcs.drop("demand").join(pieces.join(spans, [problem, "block"]), [problem, "dest"])
-    part = F.struct(problem, "block").alias("part")
-    rows = dealt.select(part, "dest", "source", "cost", "demand", "capacity", "up_to", "overall")
-    columns = "dest string, source string, qty bigint, price bigint"
-    solved = solve_each(rows, "part", _solve_block, columns)
-    return solved.select(f"part.{problem}", "dest", "source", "qty", "price")
+    columns = "source string, dest string, pool long, qty long, before long, price long, short int"
+    return solve_each(pooled, problem, _solve, columns)
 
 
-def _proven(arcs: DataFrame, solved: DataFrame, problem: str, tolerance: float) -> DataFrame:
-    """The problems whose allocation is exact, or close enough to the bound that its prices give.
+def _solve(group: np.ndarray, source: np.ndarray, dest: np.ndarray, **arcs: np.ndarray) -> Arrays:
+    order, found = np.lexsort((source, dest)), []
+    for start, stop in pairwise(group.searchsorted(np.arange(group[-1] + 2))):
+        own = order[start:stop]
+        grid = own.reshape(-1, np.count_nonzero(dest[own] == dest[own[0]]))
+        best = Allocation(arcs["cost"][grid], arcs["demand"][grid[:, 0]], arcs["capacity"][grid[0]])
+        used, before = best.flows > 0, best.flows.cumsum(axis=1) - best.flows
+        found.append(np.broadcast_arrays(grid[used], best.flows[used], before[used], 0, 0))
+        found.append(np.broadcast_arrays(grid[0], 0, 0, best.prices, best.is_short))
+    arc, *results = np.hstack(found)
+    named = dict(zip(("qty", "before", "price", "short"), results))
+    return named | {"source": source[arc], "dest": dest[arc], "pool": arcs["pool"][arc]}
+
+
+def _dealt_out(solved: DataFrame, members: DataFrame, problem: str) -> DataFrame:
+    """Lay a pool's dests and its flows end to end. Each dest gets what lies beside it."""
+    queued = running_totals(members, [problem, "pool"], ["dest"], up_to=F.col("demand"))
+    overlap = "least(up_to, before + qty) - greatest(up_to - demand, before) AS qty"
+    met = lookup(queued, solved.where("qty > 0").drop("dest"), [problem, "pool"])
+    return met.selectExpr(problem, "dest", "source", overlap).where("qty > 0")
+
+
+def _regrets(arcs: DataFrame, solved: DataFrame, flows: DataFrame, dest: list[str]) -> DataFrame:
+    """What each dest has ``spent``, its ``best`` source at the shadow prices, and its ``regret``.
 
     With a price on each source in place of its capacity, every dest takes its cheapest source, or
-    nothing if capacity is short and no source pays. No allocation can cost less than that.
+    nothing if capacity is short and no source pays. No allocation can save more than that would.
     """
-    source = [problem, "source"]
-    prices = solved.groupBy(*source).agg(F.avg("price").alias("price"), F.expr("count(price) AS n"))
-    priced = lookup(arcs, prices, source)
-    by_dest = priced.groupBy(problem, "dest", "demand").agg(F.expr("min(cost + price) AS best"))
-    by_source = priced.select(*source, "capacity", "price", "n").distinct()
-    by_flow = arcs.join(solved, [*source, "dest"]).select(problem, "cost", "qty")
-    bound = F.expr("""
-        if(sum(capacity) < sum(demand), sum(demand * least(best, 0)), sum(demand * best))
-        - sum(capacity * price)
-    """)
-    close = F.expr("sum(double(qty) * cost)") <= (1 + tolerance) * F.greatest(bound, F.lit(0))
+    source = [dest[0], "source"]
+    prices = solved.where("qty = 0").select(*source, "price", "short")
+    priced = lookup(arcs, prices, source).join(flows, [*source, "dest"], "left").fillna(0, "qty")
+    least = "if(max(short) = 1, least(min(charge), 0), min(charge))"
+    regret = f"sum(CAST(qty AS decimal(19)) * charge) - CAST(demand AS decimal(19)) * {least}"
     return (
-        union_all([by_dest, by_source, by_flow])
-        .groupBy(problem)
-        .agg((close | (F.max("n") == 1)).alias("proven"))
-        .where("proven")
-        .select(problem)
+        priced.withColumn("charge", F.expr(f"{_FINE} * cost + price"))
+        .groupBy(*dest, "pool")
+        .agg(
+            F.expr(f"sum(double(qty) * {_FINE} * cost) AS spent"),
+            F.expr("min(struct(charge, source)).source AS best"),
+            F.expr(f"double({regret}) AS regret"),
+        )
     )
-
-
-def _solve_whole(arcs: list[tuple]) -> Iterator[tuple]:
-    """The solver's work grows with the square of the sources, so the shorter side plays them."""
-    capacity = {source: amount for _, source, _, _, amount in arcs}
-    if len(capacity) ** 2 <= len(arcs):
-        return Allocation(arcs, capacity).flows()
-    mirrored = [(source, dest, cost, supply, need) for dest, source, cost, need, supply in arcs]
-    return ((dest, source, qty) for source, dest, qty in _solve_whole(mirrored))
-
-
-def _solve_block(rows: list[tuple]) -> Iterator[tuple]:
-    up_to, overall = rows[0][-2:]
-    arcs = [row[:-2] for row in rows]
-    capacity = {source: amount for _, source, _, _, amount in arcs}
-    before = up_to - sum({dest: demand for dest, _, _, demand, _ in arcs}.values())
-    supply = sum(capacity.values())
-    start, end = (_apportioned(capacity, supply * mark // overall) for mark in (before, up_to))
-    allocation = Allocation(arcs, {source: end[source] - start[source] for source in capacity})
-    yield from ((*flow, None) for flow in allocation.flows())
-    prices = allocation.prices(against_shortage=supply < overall)
-    yield from ((None, source, None, price) for source, price in prices.items())
-
-
-def _apportioned(capacity: dict[str, int], amount: int) -> dict[str, int]:
-    """Split an amount in proportion to capacity. No share shrinks as the amount grows."""
-    shares, rest = {}, sum(capacity.values())
-    for source in sorted(capacity):
-        shares[source] = amount * capacity[source] // rest
-        amount -= shares[source]
-        rest -= capacity[source]
-    return shares

@@ -1,49 +1,39 @@
 """The exact solution of one transportation problem that fits a task."""
 
-from collections.abc import Iterator
-
 import numpy as np
 
 
 class Allocation:
-    """Successive shortest paths, for arcs of (dest, source, cost, demand, capacity).
+    """Successive shortest paths, for a matrix of whole-number costs by dest and source.
 
     Dests are served in turn. When the cheapest source is full, room is made along the cheapest
     chain of moves that ends at a source with some to spare. A last, free source takes the demand
     that exceeds all capacity.
     """
 
-    def __init__(self, arcs: list[tuple], capacity: dict[str, int]) -> None:
-        demand = {dest: amount for dest, _, _, amount, _ in arcs}
-        self._dests, self._sources = sorted(demand), sorted(capacity)
-        row = {dest: number for number, dest in enumerate(self._dests)}
-        column = {source: number for number, source in enumerate(self._sources)}
-        width = len(column) + 1
-        self._cost = np.zeros((len(row), width))
-        for dest, source, cost, _, _ in arcs:
-            self._cost[row[dest], column[source]] = cost
-
-        shortage = max(sum(demand.values()) - sum(capacity.values()), 0)
-        self._spare = np.array([*map(capacity.get, self._sources), shortage], dtype=np.int64)
-        self._flow = np.zeros((width, len(row)), dtype=np.int64)
+    def __init__(self, cost: np.ndarray, demand: np.ndarray, capacity: np.ndarray) -> None:
+        width = len(capacity) + 1
+        self.is_short = bool(demand.sum() > capacity.sum())
+        self._cost = np.column_stack([cost, np.zeros(len(demand))])
+        self._spare = np.append(capacity, max(demand.sum() - capacity.sum(), 0))
+        self._flow = np.zeros((width, len(demand)), dtype=np.int64)
         self._price = np.zeros(width)
         # The least extra cost of moving a unit from one source to another, and whose unit it is.
         self._move = np.full((width, width), np.inf)
         self._mover = np.full((width, width), -1)
-        for dest, name in enumerate(self._dests):
-            need = demand[name]
+        for dest, need in enumerate(demand.tolist()):
             while need:
                 need -= self._serve(dest, need)
 
-    def flows(self) -> Iterator[tuple[str, str, int]]:
-        """Each dest and source with the positive quantity that goes between them."""
-        for source, dest in zip(*self._flow[:-1].nonzero()):
-            yield self._dests[dest], self._sources[source], int(self._flow[source, dest])
+    @property
+    def flows(self) -> np.ndarray:
+        """The quantity that each dest gets from each source."""
+        return self._flow[:-1].T
 
-    def prices(self, against_shortage: bool) -> dict[str, int]:
+    @property
+    def prices(self) -> np.ndarray:
         """What one more unit of each source's capacity would save."""
-        base = self._price[-1] if against_shortage else 0
-        return {source: int(price - base) for source, price in zip(self._sources, self._price)}
+        return (self._price[:-1] - self._price[-1] * self.is_short).astype(np.int64)
 
     def _serve(self, dest: int, need: int) -> int:
         chain = self._cheapest_chain(dest)

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from math import dist
 
 import pytest
 
@@ -10,40 +11,11 @@ from lanewright.operators.transport import allocate
 from lanewright.plain_sql import statement
 from lanewright.session import MAX_GROUP_ROWS
 from tests.compare import assert_matches_sql
+from tests.optimum import least_cost
 
 ARC_COLUMNS = "item string, dest string, source string, cost long, demand long, capacity long"
 
 
-def least_cost(arcs: list[tuple]) -> int:
-    """The optimum of one item, by the textbook method: keep augmenting along a cheapest path."""
-    room, price = {}, {}
-    for _, dest, source, cost, demand, capacity in arcs:
-        for a, b, amount, each in [
-            ("start", source, capacity, 0),
-            (source, dest, demand, cost),
-            (dest, "end", demand, 0),
-        ]:
-            room[a, b], room[b, a], price[a, b], price[b, a] = amount, 0, each, -each
-    spent = 0
-    while True:
-        best, improved = {"start": (0, [])}, True
-        while improved:
-            improved = False
-            for (a, b), amount in room.items():
-                if not amount or a not in best:
-                    continue
-                if b not in best or best[a][0] + price[a, b] < best[b][0]:
-                    best[b], improved = (best[a][0] + price[a, b], [*best[a][1], (a, b)]), True
-        if "end" not in best:
-            return spent
-        each, path = best["end"]
-        amount = min(room[step] for step in path)
-        spent += amount * each
-        for a, b in path:
-            room[a, b] -= amount
-            room[b, a] += amount
-
-
 def assert_sound(arcs: list[tuple], flows: dict[tuple, int], excess_percent: int) -> None:
     by_item = defaultdict(list)
     for arc in arcs:
@@ -76,8 +48,8 @@ def made_up_item(name: str, dests: int, sources: int, supply: float, costs: list
     ]
 
 
-def allocated(spark, arcs: list[tuple]) -> dict[tuple, int]:
-    flows = allocate(spark.createDataFrame(arcs, ARC_COLUMNS), "item", 0.01).collect()
+def allocated(spark, arcs: list[tuple], **options) -> dict[tuple, int]:
+    flows = allocate(spark.createDataFrame(arcs, ARC_COLUMNS), "item", 0.01, **options).collect()
     return {(row.item, row.dest, row.source): row.qty for row in flows}
 
 
@@ -90,13 +62,28 @@ def test_small_items_are_solved_exactly(spark):
     assert_sound(arcs, allocated(spark, arcs), excess_percent=0)
 
 
-def test_oversized_items_are_solved_in_blocks_within_the_tolerance(spark, configure):
-    configure({MAX_GROUP_ROWS: 250})
+def test_items_with_pooled_dests_end_within_the_tolerance(spark):
     arcs = made_up_item("free", 250, 4, 1.2, [0, 0, 0, 7])
     arcs += made_up_item("many plants", 3, 200, 1.5, list(range(300, 1000)))
     for supply in (0.00002, 0.6, 1, 1.3):
         arcs += made_up_item(f"supply {supply}", 250, 4, supply, list(range(300, 1000)))
-    assert_sound(arcs, allocated(spark, arcs), excess_percent=1)
+    assert_sound(arcs, allocated(spark, arcs, arcs_per_round=250), excess_percent=1)
+
+
+def test_tight_capacity_is_met_alike_at_any_task_limit(spark, configure):
+    draw = random.Random(9)
+    plants, customers = ([(draw.random(), draw.random()) for _ in range(n)] for n in (40, 200))
+    demand = [draw.randint(1, 900) for _ in customers]
+    arcs = [
+        ("X", f"d{d}", f"s{s}", int(1000 * dist(here, there)), demand[d], 11 * sum(demand) // 400)
+        for d, here in enumerate(customers)
+        for s, there in enumerate(plants)
+    ]
+    usual = allocated(spark, arcs)
+    configure({MAX_GROUP_ROWS: 50})
+    assert allocated(spark, arcs) == usual
+    assert_sound(arcs, usual, excess_percent=0)
+    assert_sound(arcs, allocated(spark, arcs, arcs_per_round=50), excess_percent=1)
 
 
 @pytest.mark.parametrize("tables", ["untidy_tables", "small_tables", "empty_tables"])
