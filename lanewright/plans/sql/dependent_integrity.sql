@@ -5,20 +5,10 @@ WITH expected AS (
     UNION SELECT 'res', res FROM (${lanes_in_use})
     UNION SELECT unnest(['cost', 'costtier', 'rescost']), cost FROM (${lanes_in_use})
 ),
-recorded AS (
-    SELECT target,
-           CASE WHEN target IN ('sourcingdraw', 'sourcingyield', 'sourcingrequirement')
-                    THEN concat(item, '|', dest, '|', source, '|', p.sourcing)
-                WHEN target = 'res' THEN coalesce(res, '')
-                WHEN target IN ('cost', 'costtier', 'rescost') THEN coalesce(cost, '')
-           END AS record_key,
-           count(*) AS n
-    FROM plan_records p
-    GROUP BY 1, 2
-)
+recorded AS (${record_keys})
 SELECT target, record_key,
        CASE WHEN n IS NULL THEN 'missing' WHEN is_expected IS NULL THEN 'orphan'
             WHEN n > 1 THEN 'repeated' END AS problem,
        coalesce(n, 0) AS records
 FROM (SELECT *, true AS is_expected FROM expected) FULL JOIN recorded USING (target, record_key)
-WHERE record_key IS NOT NULL AND problem IS NOT NULL
+WHERE problem IS NOT NULL
