@@ -2,8 +2,16 @@
 
 from lanewright.models import demand as demand_model
 from lanewright.models import lane_costs, transit_times
-from lanewright.network import allocation, flow_plan, geography, structure
-from lanewright.plans import daily, rebuild, single_steps, upkeep, validation
+from lanewright.network import allocation, flow_options, flow_plan, geography, structure
+from lanewright.plans import (
+    corrections,
+    daily,
+    estimates,
+    rebuild,
+    single_steps,
+    upkeep,
+    validation,
+)
 from lanewright.rates import audits, extracts, lanes, validity
 from lanewright.reports import decisions, freight, rule_inputs, sketches, volumes
 from lanewright.sources import store
@@ -16,6 +24,7 @@ JOBS = {
     for job in (
         daily.daily_sourcing_run,
         daily.daily_run_summary,
+        daily.daily_run_records,
         daily.daily_run_resume,
         daily.daily_run_repeat,
         daily.apply_rules,
@@ -44,6 +53,11 @@ JOBS = {
         upkeep.stale_sourcing_purge,
         upkeep.repeated_route_purge,
         upkeep.dependent_integrity,
+        corrections.orphan_record_purge,
+        corrections.route_code_repair,
+        corrections.limit_enforcement,
+        estimates.estimated_cost_sourcing,
+        estimates.estimated_lead_time_fill,
         store.stored_table,
         extracts.import_quotes,
         lanes.lane_costs,
@@ -83,8 +97,10 @@ JOBS = {
         structure.approx_site_overlap,
         geography.nearest_plant,
         geography.collection_zones,
+        geography.zone_default_plants,
         allocation.plant_cover,
         allocation.capacity_allocation,
+        flow_options.flow_plan_options,
         flow_plan.network_flow_plan,
         lane_costs.lane_cost_model,
         transit_times.transit_time_model,

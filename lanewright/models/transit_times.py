@@ -3,22 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewright.functions.codes import padded
-from lanewright.functions.geo import great_circle_miles, is_placed
 from lanewright.models.distance_model import DistanceModel
 from lanewright.operators.joins import lookup, union_all
 from lanewright.rates.lanes import with_padded_codes
+from lanewright.rules.masters import with_postal_codes, with_road_miles
 from lanewright.sources.arrivals import RECENT_DAYS, moment, recent_cutoff
 from lanewright.sources.scratch import materialize
 from lanewright.sources.store import TableStore
 from lanewright.sources.tables import Inputs, Tables
-from lanewright.vocabulary import LANE, POSTAL_LANE, ROUTE
+from lanewright.vocabulary import POSTAL_LANE, ROUTE
 
 MODEL = "transit_time_model"
 
-# The usual ratio of road distance to great-circle distance.
-_CIRCUITY = 1.2
-
 
 def transit_time_model(
     spark: SparkSession, inputs: Inputs, output: str | None = None, test_days: int = RECENT_DAYS
@@ -59,16 +55,8 @@ def estimate_days(tables: Tables, lanes: DataFrame, store: TableStore) -> DataFr
 
 def _with_miles(tables: Tables, lanes: DataFrame) -> DataFrame:
     """Add road ``miles`` from the coordinates, or else from the quotes, or else null."""
-    located = lanes
-    for end in LANE:
-        places = tables.loc_master.select(
-            F.col("loc").alias(end),
-            padded("postalcode").alias(f"{end}_pc"),
-            *(F.when(is_placed(), F.col(axis)).alias(f"{end}_{axis}") for axis in ("lat", "lon")),
-        )
-        located = located.join(places, end)
     quotes = with_padded_codes(tables.lane_rates.where("distance > 0"))
     quoted = quotes.groupBy(*POSTAL_LANE).agg(F.avg("distance").alias("quoted_miles"))
-    direct = great_circle_miles("source_lat", "source_lon", "dest_lat", "dest_lon")
-    miles = F.coalesce(_CIRCUITY * direct, "quoted_miles").alias("miles")
+    located = with_road_miles(tables, with_postal_codes(tables, lanes, pad=True, how="inner"))
+    miles = F.coalesce("road_miles", "quoted_miles").alias("miles")
     return lookup(located, quoted, POSTAL_LANE, "left").select(*lanes.columns, miles)

@@ -4,17 +4,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewright.functions.codes import padded
 from lanewright.functions.geo import is_placed
-from lanewright.operators.clustering import weighted_centres, with_nearest_centre
+from lanewright.operators.clustering import squared_gaps, weighted_centres, with_nearest_centre
+from lanewright.operators.joins import flag_present
 from lanewright.operators.nearest import nearest_targets
+from lanewright.rules.collections import default_plants
 from lanewright.rules.demand import orders
-from lanewright.rules.masters import locations
+from lanewright.rules.masters import items, locations
 from lanewright.sources.scratch import materialize
 from lanewright.sources.store import TableStore
 from lanewright.sources.tables import Inputs, Tables
-from lanewright.vocabulary import COLLECTION, CUSTOMER, PLANT
+from lanewright.vocabulary import COLLECTION, CUSTOMER, PLANT, TO_COLLECT
 
 CENTRE_TABLE = "collection_zone_centres"
+PROPOSAL_TABLE = "proposed_site_rules"
 
 _CENTRE_SCHEMA = pa.schema(
     {"zone": pa.int32(), "centre_lat": pa.float64(), "centre_lon": pa.float64()}
@@ -57,9 +61,68 @@ def collection_zones(
     return assign_zones(customers, store).select("loc", "qty", "zone", "centre_lat", "centre_lon")
 
 
+def zone_default_plants(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, centres: str | None = None
+) -> DataFrame:
+    """Propose a default plant for each postal code with customers: the one nearest to its zone.
+
+    ``centres`` is an output folder of ``collection_zones``; without one, the zones are drawn and
+    stored first. Only plants that stock an item to be collected qualify. The standing rules stay
+    as they are, and the proposed ones are stored beside them as ``proposed_site_rules``.
+    """
+    tables = Tables.open(spark, inputs)
+    if centres is None:
+        centres = output = TableStore(spark, output).folder
+        collection_zones(spark, tables, centres)
+    zoning, store = TableStore(spark, centres), TableStore(spark, output)
+    codes = (
+        locations(tables, CUSTOMER)
+        .where(is_placed() & F.isnotnull("postalcode"))
+        .groupBy(padded("postalcode").alias("postalcode"))
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.avg("lat").alias("lat"),
+            F.avg("lon").alias("lon"),
+        )
+    )
+    collecting = tables.sku.join(items(tables, TO_COLLECT), "item", "left_semi")
+    nearest = (
+        locations(tables, PLANT)
+        .where(is_placed())
+        .join(collecting.select("loc").distinct(), "loc")
+        .selectExpr("loc", "lat AS x", "lon AS y")
+        .select("loc", F.posexplode(squared_gaps(_centres(zoning))).alias("zone", "gap"))
+        .groupBy("zone")
+        .agg(F.min(F.struct("gap", "loc"))["loc"].alias("plant"))
+    )
+    standing = default_plants(tables).toDF("postalcode", "plant")
+    proposed = assign_zones(codes, zoning).join(nearest, "zone", "left")
+    proposed = flag_present(proposed, standing, ["postalcode"], "has_rule")
+    proposed = flag_present(proposed, standing, ["postalcode", "plant"], "is_named")
+    change = """
+        CASE WHEN plant IS NULL THEN 'no_plant' WHEN NOT has_rule THEN 'new'
+             WHEN is_named THEN 'kept' ELSE 'moved'
+        END AS change
+    """
+    proposed = materialize(
+        proposed.selectExpr(*codes.columns, *_CENTRE_SCHEMA.names, "plant", change)
+    )
+    rules = proposed.where("plant IS NOT NULL").selectExpr("'ZIP' AS kind", "postalcode", "plant")
+    store.commit(
+        store.replace("site_rules", tables.site_rules),
+        store.replace(PROPOSAL_TABLE, rules.to(tables.site_rules.schema)),
+    )
+    return proposed
+
+
 def assign_zones(customers: DataFrame, store: TableStore) -> DataFrame:
-    """Give rows with ``lat`` and ``lon`` the stored ``zone`` whose centre is nearest."""
-    stored = store.read(CENTRE_TABLE)
-    centres = [(lat, lon) for _, lat, lon in sorted(stored.collect())]
-    nearest = with_nearest_centre(customers.selectExpr("*", "lat AS x", "lon AS y"), centres)
-    return nearest.selectExpr(*customers.columns, "cluster AS zone").join(stored, "zone")
+    """Give rows with ``lat`` and ``lon`` the stored ``zone`` whose centre is nearest, if any."""
+    points = customers.selectExpr("*", "lat AS x", "lon AS y")
+    zoned = with_nearest_centre(points, _centres(store)).selectExpr(
+        *customers.columns, "cluster zone"
+    )
+    return zoned.join(store.read(CENTRE_TABLE), "zone", "left")
+
+
+def _centres(store: TableStore) -> list[tuple[float, float]]:
+    return [(lat, lon) for _, lat, lon in sorted(store.read(CENTRE_TABLE).collect())]

@@ -5,7 +5,7 @@ from math import dist
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Point = tuple[float, float]
@@ -64,11 +64,16 @@ def _improved(
     return [*centres[:spare], tuple(worst), *centres[spare + 1 :]] if cost < loss else None
 
 
+def squared_gaps(centres: list[Point]) -> Column:
+    """The squared distances from a point with ``x`` and ``y`` to each of the centres."""
+    gaps = ", ".join(f"pow(x - {x!r}D, 2) + pow(y - {y!r}D, 2)" for x, y in centres)
+    return F.expr(f"CAST(array({gaps}) AS array<double>)")
+
+
 def with_nearest_centre(points: DataFrame, centres: list[Point]) -> DataFrame:
     """Add the number of each point's nearest centre (``cluster``) and the squared ``gap`` to it."""
-    gaps = ", ".join(f"pow(x - {x!r}D, 2) + pow(y - {y!r}D, 2)" for x, y in centres)
     return (
-        points.withColumn("_gaps", F.expr(f"CAST(array({gaps}) AS array<double>)"))
+        points.withColumn("_gaps", squared_gaps(centres))
         .withColumn("gap", F.array_min("_gaps"))
         .withColumn("cluster", F.expr("int(array_position(_gaps, gap)) - 1"))
         .drop("_gaps")
