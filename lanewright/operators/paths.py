@@ -105,8 +105,8 @@ def _by_contraction(rows: DataFrame, graph: str) -> DataFrame:
     while paths.pending:
         paths.advance(improved(paths.rows, _extended(paths.rows.where("is_new"), legs.rows, graph)))
     for entering in reversed(taken_out):
-        paths.advance(paths.rows.drop("is_new").unionByName(_extended(paths.rows, entering, graph)))
-    return paths.rows
+        paths.advance(improved(paths.rows, _extended(paths.rows, entering, graph)))
+    return paths.rows.drop("is_new")
 
 
 def _contracted(
