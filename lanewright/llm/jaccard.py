@@ -92,7 +92,7 @@ def jaccard_classes(
     )
 
     sides = tiles.select("*", F.explode(F.array_distinct(F.array("low", "high"))).alias("strip"))
-    summaries = (
+    summaries = stored(
         lookup(sets.join(placed.select("leader", "strip"), "leader"), sides, ["strip"])
         .repartition(task_count(documents.sparkSession), "low", "high")
         .sortWithinPartitions("low", "high", "strip")

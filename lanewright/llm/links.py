@@ -44,9 +44,8 @@ def summarize_links(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -
 def with_classes(members: DataFrame, summaries: DataFrame) -> DataFrame:
     """Add ``n_links`` and ``component_id`` to rows that name their ``leader`` and its ``copies``.
 
-    A leader must be the smallest id among its copies.
+    A leader must be the smallest id among its copies. ``summaries`` is read twice, so store it.
     """
-    summaries = stored(summaries)
     nodes = summaries.groupBy(F.col("leader").alias("node")).agg(F.sum("links").alias("links"))
     edges = summaries.selectExpr("leader AS source", "root AS dest")
     labelled = stored(connected_components(nodes, edges).join(nodes, "node"))

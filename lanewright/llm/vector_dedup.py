@@ -1,12 +1,14 @@
 """Near copies among embeddings, by random-hyperplane hashing (Charikar, STOC 2002).
 
-Each table hashes a vector to the sides that it lies on of a few random hyperplanes. Vectors that
-share a bucket are compared exactly, and the links give the connected components.
+Each table hashes a vector to the sides that it lies on of a few random hyperplanes. Only a 32-byte
+sketch of further such signs travels to the buckets. The vectors follow where their sketches have
+met a close one, and are compared exactly. The links then give the connected components.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from math import acos, ceil, log, log2, pi
+from itertools import accumulate, batched
+from math import acos, ceil, comb, log, log2, pi
 from typing import NamedTuple
 
 import numpy as np
@@ -17,45 +19,61 @@ from pyspark.sql import functions as F
 from lanewright.llm.batches import as_lists, as_matrix, lengths_of, run_bounds, sorted_groups
 from lanewright.llm.frames import FINITE_EMBEDDING, stored, vectors_of
 from lanewright.llm.links import LINK_SUMMARY, summarize_links, with_classes
-from lanewright.operators.joins import lookup
+from lanewright.operators.joins import lookup, union_all
 from lanewright.session import task_count
 
 VECTORS_PER_BUCKET = 256
+SKETCH_BITS = 256
+# This bounds the shuffle files that exist at one time.
+TABLES_AT_ONCE = 16
+
+_TILE = ["table", "bucket", "low", "high"]
 
 
 class Hashing(NamedTuple):
-    """A family of ``tables`` hash functions with ``bits`` hyperplanes each."""
+    """``tables`` hashes of ``bits`` signs. Close sketches differ in at most ``slack`` signs."""
 
     tables: int
     bits: int
-    seed: int = 0
+    slack: int
 
     @classmethod
     def sized_for(cls, vectors: int, threshold: float, recall: float) -> "Hashing":
-        """Enough bits to keep buckets small, and enough tables to find a pair at the threshold."""
-        bits = max(4, ceil(log2(max(vectors, 1) / VECTORS_PER_BUCKET)))
-        missed = 1 - (1 - acos(threshold) / pi) ** bits
-        return cls(ceil(log(1 - recall) / log(missed)) if missed else 1, bits)
-
-    def buckets(self, units: np.ndarray, planes: np.ndarray) -> np.ndarray:
-        """The bucket of each unit vector in each table.
+        """Enough bits to keep buckets small, and enough of the rest to reach the recall.
 
-        Both factors hold small integers, so the product is exact and all tasks agree on its signs.
+        The tables may cause 99 % of the misses that it allows, and the sketches 1 %.
         """
-        sides = (np.rint(units * 2**20) @ planes > 0).reshape(len(units), self.tables, self.bits)
-        return sides @ (1 << np.arange(self.bits))
+        bits = max(4, ceil(log2(max(vectors, 1) / VECTORS_PER_BUCKET)))
+        flip = acos(threshold) / pi
+        missed = 1 - (1 - flip) ** bits
+        tables = ceil(log(0.99 * (1 - recall)) / log(missed)) if missed else 1
+        chances = (
+            comb(SKETCH_BITS, flips) * flip**flips * (1 - flip) ** (SKETCH_BITS - flips)
+            for flips in range(SKETCH_BITS)
+        )
+        slack = sum(1 - within > 0.01 * (1 - recall) for within in accumulate(chances))
+        return cls(tables, bits, slack)
 
     def planes(self, dimensions: int) -> np.ndarray:
         """The normals of all hyperplanes, as columns."""
-        shape = dimensions, self.tables * self.bits
-        return np.rint(np.random.default_rng(self.seed).standard_normal(shape) * 2**10)
+        shape = dimensions, SKETCH_BITS + self.tables * self.bits
+        return np.rint(np.random.default_rng(0).standard_normal(shape) * 2**10)
+
+    def signs(self, units: np.ndarray, planes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sketch of each unit vector, and its bucket in each table.
+
+        Both factors hold small integers, so the product is exact and all tasks agree on its signs.
+        """
+        sketches, sides = np.hsplit(np.rint(units * 2**20) @ planes > 0, [SKETCH_BITS])
+        buckets = sides.reshape(len(units), self.tables, self.bits) @ (1 << np.arange(self.bits))
+        return np.packbits(sketches, axis=1), buckets
 
 
 def embedding_classes(
     embeddings: DataFrame,
     threshold: float = 0.9,
     *,
-    recall: float = 0.999,
+    recall: float = 0.995,
     strip_vectors: int = 1024,
 ) -> DataFrame:
     """Link vectors whose cosine, in double precision, is at least ``threshold``.
@@ -66,8 +84,8 @@ def embedding_classes(
     an id are left out, and rows that share one count once, with the greatest of their vectors.
     Other columns are ignored, and no vectors give no rows.
 
-    A bucket with more than ``strip_vectors`` different vectors is salted into strips, and each pair
-    of strips is compared in a task of its own.
+    A bucket with more than ``strip_vectors`` different vectors is salted into strips. Each pair of
+    strips is a tile, and the tiles are spread over the cluster.
 
     Returns:
         ``vec_id``, ``n_links`` (how many other vectors are linked directly), ``component_id`` (the
@@ -75,10 +93,9 @@ def embedding_classes(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must be above 0 and at most 1, and recall between 0 and 1")
-    usable = F.expr(f"{FINITE_EMBEDDING} AND exists(embedding, x -> x <> 0)")
-    vectors = stored(vectors_of(embeddings).withColumn("usable", usable))
+    vectors = stored(vectors_of(embeddings))
     leaders = stored(
-        vectors.where("usable")
+        vectors.where(f"{FINITE_EMBEDDING} AND exists(embedding, x -> x <> 0)")
         .groupBy("digest")
         .agg(
             F.min("vec_id").alias("leader"),
@@ -87,12 +104,21 @@ def embedding_classes(
         )
     )
     hashing = Hashing.sized_for(leaders.count(), threshold, recall)
-    summaries = (
-        _tiles(leaders.drop("digest"), hashing, strip_vectors)
-        .repartition(task_count(embeddings.sparkSession), "table", "bucket", "low", "high")
-        .sortWithinPartitions("table", "bucket", "low", "high", "strip")
-        .mapInArrow(partial(_verify_tiles, hashing, threshold), LINK_SUMMARY)
+    hashed = stored(
+        leaders.select("leader", "embedding").mapInArrow(
+            partial(_hash_vectors, hashing), "leader bigint, sketch binary, buckets array<bigint>"
+        )
     )
+    entries = hashed.select("leader", "sketch", F.posexplode("buckets").alias("table", "bucket"))
+
+    def links_in(tables: tuple[int, ...]) -> DataFrame:
+        tiled = _in_tiles(entries.where(F.col("table").isin(*tables)), strip_vectors)
+        schema = tiled.drop("sketch").schema
+        candidates = _by_tile(tiled).mapInArrow(partial(_with_close_sketch, hashing), schema)
+        fetched = _by_tile(candidates.join(leaders.drop("digest"), "leader"))
+        return stored(fetched.mapInArrow(partial(_verify_tiles, hashing, threshold), LINK_SUMMARY))
+
+    summaries = union_all([*map(links_in, batched(range(hashing.tables), TABLES_AT_ONCE))])
     members = lookup(vectors, leaders.drop("embedding"), ["digest"], "left").selectExpr(
         "vec_id", "nvl(leader, vec_id) AS leader", "nvl(copies, 1) AS copies"
     )
@@ -106,21 +132,24 @@ def _units(vectors: pa.ListArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _tiles(leaders: DataFrame, hashing: Hashing, strip_vectors: int) -> DataFrame:
-    """Each vector once for each table and each tile, ``low`` and ``high``, of its ``strip``."""
-
-    def add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = lengths_of(batch["embedding"])
-            for dimensions in np.unique(lengths).tolist():
-                rows = batch.filter(lengths == dimensions)
-                buckets = hashing.buckets(_units(rows["embedding"]), hashing.planes(dimensions))
-                keys = buckets.ravel() | dimensions << hashing.bits
-                offsets = np.arange(len(rows) + 1) * hashing.tables
-                yield rows.append_column("buckets", as_lists(offsets, keys))
-
-    hashed = leaders.mapInArrow(add_buckets, f"{leaders.schema.toDDL()}, buckets array<bigint>")
-    entries = hashed.select(*leaders.columns, F.posexplode("buckets").alias("table", "bucket"))
+def _hash_vectors(hashing: Hashing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lengths = lengths_of(batch["embedding"])
+        for dimensions in np.unique(lengths).tolist():
+            rows = batch.filter(lengths == dimensions)
+            sketches, buckets = hashing.signs(_units(rows["embedding"]), hashing.planes(dimensions))
+            offsets = np.arange(len(rows) + 1) * hashing.tables
+            yield pa.record_batch(
+                {
+                    "leader": rows["leader"],
+                    "sketch": list(map(bytes, sketches)),
+                    "buckets": as_lists(offsets, buckets.ravel() | dimensions << hashing.bits),
+                }
+            )
+
+
+def _in_tiles(entries: DataFrame, strip_vectors: int) -> DataFrame:
+    """Each entry of a bucket once for each tile, ``low`` and ``high``, that its ``strip`` is in."""
     strips = F.ceil(F.count("*") / strip_vectors).cast("int").alias("strips")
     crowded = stored(entries.groupBy("table", "bucket").agg(strips).where("strips > 1"))
     return (
@@ -133,25 +162,46 @@ def _tiles(leaders: DataFrame, hashing: Hashing, strip_vectors: int) -> DataFram
     )
 
 
+def _by_tile(rows: DataFrame) -> DataFrame:
+    dealt = rows.repartition(task_count(rows.sparkSession), *_TILE)
+    return dealt.sortWithinPartitions(*_TILE, "strip")
+
+
+def _close_pairs(tile: pa.RecordBatch, rows: np.ndarray, least: float) -> np.ndarray:
+    """The tile's pairs of rows, each once, whose inner product is at least ``least``."""
+    bounds = run_bounds(tile["strip"].to_numpy())
+    second = bounds[-2]
+    if not second and tile["low"][0] != tile["high"][0]:
+        return np.empty((2, 0), np.int64)
+    close = rows[: bounds[1]] @ rows[second:].T >= least
+    left, right = np.nonzero(close if second else np.triu(close, 1))
+    return np.array([left, right + second])
+
+
+def _with_close_sketch(
+    hashing: Hashing, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for tile in sorted_groups(batches, *_TILE):
+        bits = np.unpackbits(np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint8))
+        signs = bits.reshape(len(tile), SKETCH_BITS).astype(np.float32) * 2 - 1
+        met = np.zeros(len(tile), bool)
+        met[_close_pairs(tile, signs, SKETCH_BITS - 2 * hashing.slack)] = True
+        if met.any():
+            yield tile.drop_columns("sketch").filter(met)
+
+
 def _verify_tiles(
     hashing: Hashing, threshold: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The links in each tile. A pair counts only in the first table that brings it together."""
     planes = {}
-    for tile in sorted_groups(batches, "table", "bucket", "low", "high"):
-        bounds = run_bounds(tile["strip"].to_numpy())
-        second = bounds[-2]
-        if not second and tile["low"][0] != tile["high"][0]:
-            continue
+    for tile in sorted_groups(batches, *_TILE):
         units = _units(tile["embedding"])
-        linked = units[: bounds[1]] @ units[second:].T >= threshold
-        left, right = np.nonzero(linked if second else np.triu(linked, 1))
-        if not len(left):
-            continue
-        right, dimensions = right + second, units.shape[1]
-        if dimensions not in planes:
+        left, right = _close_pairs(tile, units, threshold)
+        if (dimensions := units.shape[1]) not in planes:
             planes[dimensions] = hashing.planes(dimensions)
-        for earlier in hashing.buckets(units, planes[dimensions]).T[: tile["table"][0].as_py()]:
+        _, buckets = hashing.signs(units, planes[dimensions])
+        for earlier in buckets.T[: tile["table"][0].as_py()]:
             apart = earlier[left] != earlier[right]
             left, right = left[apart], right[apart]
         if len(left):
