@@ -21,6 +21,7 @@ from lanewright.operators.ranking import first_rows
 from lanewright.session import task_count
 
 CELLS = 256
+MAX_PAGES_PER_TASK = 64
 _QUERIES_AT_ONCE = 128
 # Scores must fit a 64-bit integer, and they do if no squared norm is above this.
 _MAX_SQUARED_NORM = 2.0**62
@@ -116,21 +117,22 @@ def _candidates(
     """The pairs whose ``upper`` bound reaches the query's k-th best ``lower`` bound."""
     pages = max(1, ceil(vectors.count() / page_vectors))
     blocks = max(1, ceil(queries.count() / block_queries))
+    tasks = task_count(vectors.sparkSession)
+    shards = max(ceil(pages / MAX_PAGES_PER_TASK), min(pages, tasks // blocks))
     file = approximation_file(vectors, pages).selectExpr(
-        "*", f"explode(sequence(0L, {blocks - 1})) AS block"
+        "*", f"page % {shards} AS shard", f"explode(sequence(0L, {blocks - 1})) AS block"
     )
     asked = queries.selectExpr(
         "*",
-        f"explode(sequence(0L, {pages - 1})) AS page",
+        f"explode(sequence(0L, {shards - 1})) AS shard",
         f"pmod(xxhash64(query_id), {blocks}) AS block",
         "bigint(size(query)) AS dimensions",
     )
-    tile = "page", "block", "dimensions"
-    tasks = task_count(vectors.sparkSession)
+    tile = "shard", "block", "dimensions"
     file, asked = (side.repartition(tasks, *tile).groupBy(*tile) for side in (file, asked))
     bounded = stored(
         file.cogroup(asked).applyInArrow(
-            lambda page, block: _scan_page(k, page, block),
+            lambda shard, block: _scan(k, shard, block),
             "query_id bigint, vec_id bigint, lower double, upper double",
         )
     )
@@ -146,25 +148,32 @@ def _reaching(pairs: DataFrame, bars: DataFrame) -> DataFrame:
     return stored(held.where("bar IS NULL OR upper >= bar").select("query_id", "vec_id", "upper"))
 
 
-def _scan_page(k: int, page: pa.Table, block: pa.Table) -> pa.Table:
-    """Bound each query's score with each vector of a page, and keep what may be among its best."""
+def _scan(k: int, shard: pa.Table, block: pa.Table) -> pa.Table:
+    """Bound each query's score with each vector of some pages, and keep what may be among its best.
+
+    ``floors`` holds each query's ``k`` best lower bounds so far, the least of them first.
+    """
+    query_ids, floors = block["query_id"].to_numpy(), np.full((len(block), k), -np.inf)
     found = [(np.empty(0, np.int64),) * 2 + (np.empty(0),) * 2]
-    for row in page.to_pylist():
-        ids = np.frombuffer(row["ids"], np.int64)
-        origin, width = np.frombuffer(row["origin"]), np.frombuffer(row["width"])
-        cells = np.frombuffer(row["cells"], np.uint8).reshape(len(ids), row["dimensions"])
+    for page in shard.to_pylist():
+        ids = np.frombuffer(page["ids"], np.int64)
+        origin, width = np.frombuffer(page["origin"]), np.frombuffer(page["width"])
+        cells = np.frombuffer(page["cells"], np.uint8).reshape(len(ids), page["dimensions"])
         radius = (width - 1) / 2
         centres = origin + cells * width + radius
         # The last term covers the rounding of scores that are too large for a double.
         reach = radius + 1e-12 * np.abs(centres).max(axis=0)
-        for some in block.to_batches(_QUERIES_AT_ONCE):
-            query_ids, asked = some["query_id"].to_numpy(), as_matrix(some["query"])
-            middle, slack = asked @ centres.T, np.abs(asked) @ reach
-            middle[query_ids[:, None] == ids] = -np.inf
-            kth = np.partition(middle, -k, axis=1)[:, -k] if len(ids) >= k else -np.inf
-            rows, columns = np.nonzero((middle >= (kth - 2 * slack)[:, None]) & (middle > -np.inf))
-            middle, slack = middle[rows, columns], slack[rows]
-            found.append((query_ids[rows], ids[columns], middle - slack, middle + slack))
-    return pa.table(
-        list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "lower", "upper"]
-    )
+        for first in range(0, len(block), _QUERIES_AT_ONCE):
+            some = slice(first, first + _QUERIES_AT_ONCE)
+            asked = as_matrix(block["query"][some])
+            slack = (np.abs(asked) @ reach)[:, None]
+            lower = asked @ centres.T - slack
+            others = query_ids[some, None] != ids
+            lower[~others] = -np.inf
+            floors[some] = np.partition(np.hstack([floors[some], lower]), -k, axis=1)[:, -k:]
+            upper = lower + 2 * slack
+            rows, columns = kept = np.nonzero(others & (upper >= floors[some, :1]))
+            found.append((first + rows, ids[columns], lower[kept], upper[kept]))
+    rows, ids, lower, upper = map(np.concatenate, zip(*found))
+    bounds = pa.table({"query_id": query_ids[rows], "vec_id": ids, "lower": lower, "upper": upper})
+    return bounds.filter(upper >= floors[rows, 0])
