@@ -72,11 +72,11 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw))
 
 
-def places_in(strings: pa.Array, table: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Each string's place in a ``table`` of distinct ones, or -1. The smaller side is hashed."""
-    if len(table) <= len(strings):
-        return pc.index_in(strings, value_set=table).fill_null(-1).to_numpy()
-    coded = strings.dictionary_encode()
+def places_in(values: pa.Array, table: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Each value's place in a ``table`` of distinct ones, or -1. The smaller side is hashed."""
+    if len(table) <= len(values):
+        return pc.index_in(values, value_set=table).fill_null(-1).to_numpy()
+    coded = values.dictionary_encode(null_encoding="encode")
     codes = places_in(table, coded.dictionary)
     places = np.full(len(coded.dictionary), -1, np.int32)
     places[codes[codes >= 0]] = np.flatnonzero(codes >= 0)

@@ -39,6 +39,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 BROADCAST_WORDS = 1_000_000
 
 _CHUNK_WORDS = 200_000
+_CHUNK_IDS = 500_000
 _WORDS_PER_CALL = 1000
 
 
@@ -122,12 +123,11 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFra
     Repeated rows and rows without an id are decoded like any other, and other columns are ignored.
     """
     vocabulary = load_tokenizer(tokenizer_path).get_vocab()
-    listed = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-    pieces = encoded.sparkSession.createDataFrame(listed)
-    ids = encoded.selectExpr("bigint(doc_id) AS doc_id", "posexplode_outer(ids) AS (position, id)")
-    # The vocabulary has a fixed size. A broadcast join leaves the ids of a row together, in order.
-    joined = ids.join(F.broadcast(pieces), "id", "left")
-    return joined.mapInArrow(_join_pieces, "doc_id bigint, ids array<int>, decoded string")
+    table = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
+    # The vocabulary has a fixed size.
+    pieces = encoded.sparkSession.sparkContext.broadcast(table)
+    rows = encoded.selectExpr("bigint(doc_id) doc_id", "CAST(nvl(ids, array()) AS array<int>) ids")
+    return rows.mapInArrow(partial(_join_pieces, pieces), f"{rows.schema.toDDL()}, decoded string")
 
 
 def _shared(spark: SparkSession, tokenizer_path: str | None) -> Broadcast:
@@ -213,30 +213,13 @@ def _by_document(by_word: pa.ListArray, word_offsets: np.ndarray) -> pa.ListArra
     return as_lists(offsets_of(lengths_of(by_word))[word_offsets], by_word.flatten())
 
 
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the pieces from each first position up to the next, which may be batches away."""
-
-    def starts_in(rows: pa.RecordBatch) -> np.ndarray:
-        return np.flatnonzero(rows["position"].fill_null(0).to_numpy() == 0)
-
-    def joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows = pa.concat_batches(parts)
-        starts, is_known = starts_in(rows), rows["piece"].is_valid()
-        offsets = offsets_of(is_known.to_numpy(zero_copy_only=False))[np.append(starts, len(rows))]
-        ids, pieces = (as_lists(offsets, rows[name].filter(is_known)) for name in ("id", "piece"))
-        return pa.record_batch(
-            {
-                "doc_id": rows["doc_id"].take(starts),
-                "ids": ids,
-                "decoded": pc.binary_join(pieces, " "),
-            }
-        )
-
-    held = []
+def _join_pieces(pieces: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A broadcast hash join of ids to pieces. It keeps their order, so nothing is regrouped."""
     for batch in batches:
-        if sum(map(len, held)) > _CHUNK_WORDS and len(starts := starts_in(batch)):
-            yield joined([*held, batch.slice(0, starts[-1])])
-            held, batch = [], batch.slice(starts[-1])
-        held.append(batch)
-    if held:
-        yield joined(held)
+        for chunk in slices_by_weight(batch, lengths_of(batch["ids"]), _CHUNK_IDS):
+            matches = places_in(chunk["ids"].flatten(), pieces.value["id"])
+            joined = pieces.value.take(matches[matches >= 0])
+            offsets = offsets_of(matches >= 0)[offsets_of(lengths_of(chunk["ids"]))]
+            ids, texts = (as_lists(offsets, column.combine_chunks()) for column in joined.columns)
+            decoded = pc.binary_join(texts, " ")
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids, "decoded": decoded})

@@ -61,7 +61,7 @@ def test_decoding_skips_what_is_no_id(table):
     assert rows_of(decoded) == [(1, [], ""), (2, [0, 1], '! "'), (3, [], "")]
 
 
-def test_decoding_of_rows_that_span_many_batches(table):
+def test_decoding_of_very_long_rows(table):
     sizes = [150_000, 3, 260_000, 0, 70_000] * 2
     decoded = decode_ids(
         table([(n, [0] * size) for n, size in enumerate(sizes)], "doc_id int, ids array<int>")
