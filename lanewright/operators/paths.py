@@ -25,14 +25,14 @@ def shortest_paths(legs: DataFrame, origins: DataFrame, graph: str) -> DataFrame
     Only the nodes that some leg leaves are searched. The others, such as customers, are attached
     afterwards in one join.
     """
-    quickest = legs.groupBy(graph, "source", "dest").agg(F.expr("bigint(min(length)) AS length"))
-    quickest = materialize(quickest)
-    starts = origins.selectExpr(graph, "node AS source").dropna().distinct()
+    legs = legs.selectExpr(graph, "source", "dest", "bigint(length) AS length")
+    starts = origins.selectExpr(graph, "node AS source").dropna()
     marked = starts.selectExpr("*", "source AS dest", f"{_ORIGIN}L AS length")
-    left_again = quickest.selectExpr(graph, "source AS dest")
-    core = present_in(quickest.unionByName(marked), left_again, [graph, "dest"], hot=True)
+    left_again = legs.selectExpr(graph, "source AS dest")
+    core = present_in(legs.unionByName(marked), left_again, [graph, "dest"], hot=True)
+    quickest = core.groupBy(graph, "source", "dest").agg(F.min("length").alias("length"))
 
-    small, large = split_by_size(core, graph)
+    small, large = split_by_size(quickest, graph)
     best = solve_each(
         small, graph, _dijkstra, "source string, length long, legs int, origin string"
     )
@@ -40,8 +40,8 @@ def shortest_paths(legs: DataFrame, origins: DataFrame, graph: str) -> DataFrame
     if large is not None:
         best = best.unionByName(_by_contraction(large, graph))
 
-    ends = quickest.selectExpr(graph, "explode(array(source, dest)) AS source", "true AS is_end")
-    reached = _extended(best, quickest.withColumn("legs", F.lit(1)), graph)
+    ends = legs.selectExpr(graph, "explode(array(source, dest)) AS source", "true AS is_end")
+    reached = _extended(best, legs.withColumn("legs", F.lit(1)), graph)
     return (
         union_all([ends, starts.selectExpr("*", _STARTING_PATH), reached])
         .groupBy(graph, "source")

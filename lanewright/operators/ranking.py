@@ -42,6 +42,16 @@ def number_rows(
     return numbered.withColumn(number, F.col(number).cast("int"))
 
 
+def add_up(
+    rows: DataFrame, key: Sequence[str], order: Order, term: str, total: str, *, wide: bool
+) -> DataFrame:
+    """Add the running ``total`` of a column. ``wide`` tells whether a group can be large."""
+    if wide:
+        return running_totals(rows, key, order, **{total: F.col(term)})
+    so_far = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn(total, F.sum(term).over(so_far))
+
+
 def running_totals(rows: DataFrame, key: Sequence[str], order: Order, **terms: Column) -> DataFrame:
     """Add, for each term, its sum over the rows of the group up to and including this one.
 

@@ -15,7 +15,7 @@ numbers, so that all totals come out exactly.
 from itertools import count, pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewright.operators.groups import Arrays, solve_each
@@ -45,49 +45,54 @@ def allocate(
     usable = arcs.where("demand > 0 AND capacity > 0")
     usable = materialize(usable.select(problem, "dest", "source", "cost", "demand", "capacity"))
     # The two sides are interchangeable, and it is the longer one that has to be pooled.
-    sides = F.count_distinct("source"), F.count_distinct("dest")
-    shape = (sides[0] > sides[1]).alias("_swap"), F.least(*sides).alias("width")
-    shapes = materialize(usable.groupBy(problem).agg(*shape))
+    sources, dests = F.count_distinct("source"), F.expr("count(*) DIV count(DISTINCT source)")
+    sizes = usable.groupBy(problem).agg(
+        (sources > dests).alias("_swap"),
+        F.least(sources, dests).alias("width"),
+        F.greatest(sources, dests).alias("length"),
+    )
+    shapes = LoopState(sizes, F.col("length") > _pools_per_round(arcs_per_round))
 
     def swapped(rows: DataFrame) -> DataFrame:
         mirrored = {a: F.expr(f"if(_swap, {b}, {a})") for a, b in _MIRROR if a in rows.columns}
-        return rows.join(shapes, problem).withColumns(mirrored).drop("_swap")
-
-    # Up to this limit, Spark ranks the rows of a hot problem where they lie.
-    early_ranking = {"spark.sql.optimizer.windowGroupLimitThreshold": str(arcs_per_round)}
-    with configured(arcs.sparkSession, early_ranking):
-        flows = _price_rounds(swapped(usable), problem, tolerance, arcs_per_round)
+        return rows.join(shapes.rows, problem).withColumns(mirrored).drop("_swap", "length")
+
+    if shapes.pending:
+        # Up to this limit, Spark ranks the rows of a hot problem where they lie.
+        early_ranking = {"spark.sql.optimizer.windowGroupLimitThreshold": str(arcs_per_round)}
+        with configured(arcs.sparkSession, early_ranking):
+            flows = _price_rounds(swapped(usable), problem, tolerance, arcs_per_round)
+    else:
+        # The first round has a pool for every dest, which leaves nothing to deal out or to regret.
+        alone = swapped(usable).withColumn("pool", F.xxhash64("dest"))
+        flows = _solve_pools(alone, problem).where("qty > 0")
     return swapped(flows).select(problem, "dest", "source", "qty")
 
 
+def _pools_per_round(budget: int) -> Column:
+    return F.expr(f"greatest(width, {budget} / width)")
+
+
 def _price_rounds(arcs: DataFrame, problem: str, tolerance: float, budget: int) -> DataFrame:
     dest = [problem, "width", "dest", "demand"]
     # At first the largest dests are pools of their own, and the others pool by cheapest source.
-    wishes = arcs.groupBy(*dest).agg(
-        F.xxhash64(F.min(F.struct("cost", "source")).source).alias("pool")
-    )
+    wishes = arcs.groupBy(*dest).agg(F.expr("xxhash64(min(struct(cost, source)).source) AS pool"))
     wishes = wishes.selectExpr("*", "xxhash64(-1, dest) AS wish", "demand AS regret")
-    members = LoopState(_regrouped(wishes, problem, budget), F.expr("pool <> xxhash64(-1, dest)"))
-    settled = []
+    members, settled = LoopState(_regrouped(wishes, problem, budget)), []
     for number in count():
+        if not members.pending:
+            return union_all(settled)
         own_arcs = lookup(arcs, members.rows, dest)
         solved = materialize(_solve_pools(own_arcs, problem))
-        if not members.pending:
-            # No dest shares its pool, so there is nothing to deal out or to regret.
-            return union_all([*settled, solved.where("qty > 0")])
         flows = materialize(_dealt_out(solved, members.rows, problem))
         regrets = materialize(_regrets(own_arcs, solved, flows, dest))
         close = F.sum("regret") <= tolerance * (F.sum("spent") - F.sum("regret"))
-        unproven = materialize(
-            regrets.groupBy(problem).agg(close.alias("close")).where("NOT close")
-        )
-        settled.append(flows.join(unproven, problem, "left_anti"))
-        if unproven.isEmpty():
-            return union_all(settled)
+        unproven = regrets.groupBy(problem).agg(close.alias("close")).where("NOT close")
+        settled.append(lookup(flows, unproven, [problem], "left_anti"))
         # Dests that want the same source about as much stay together, but never all of them.
         coin = f"pmod(xxhash64({number}, dest), 2)"
-        wish = f"xxhash64(pool, best, floor(log2(regret / demand)), {coin})"
-        wishes = regrets.join(unproven, problem, "left_semi").withColumn("wish", F.expr(wish))
+        wish = F.expr(f"xxhash64(pool, best, floor(log2(regret / demand)), {coin})")
+        wishes = lookup(regrets, unproven, [problem], "left_semi").withColumn("wish", wish)
         members.advance(_regrouped(wishes, problem, budget))
 
 
@@ -99,7 +104,7 @@ def _regrouped(wishes: DataFrame, problem: str, budget: int) -> DataFrame:
         .agg(F.sum("regret").alias("gain"))
     )
     ranked = first_rows(new, [problem], [F.desc("gain"), "wish"], budget, "place")
-    opened = ranked.where(f"place <= greatest(width, {budget} / width)")
+    opened = ranked.where(F.col("place") <= _pools_per_round(budget))
     return lookup(wishes, opened, [problem, "width", "wish"], "left").selectExpr(
         problem, "width", "dest", "demand", "nvl2(place, wish, pool) AS pool"
     )
