@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from string import digits
 
 # Deeper elements count as part of their ancestor, as they do in browsers.
 MAX_DEPTH = 100
@@ -42,6 +43,9 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S*)""", re.IGNORECASE)
+# The ends of names such as "page-with-sidebar" and "post-20417".
+_MERE_MENTION = re.compile(r"(?:^|[-_])(?:has|no|with|without)[-_].*")
+_SERIAL_NUMBER = re.compile(r"[-_]\d{3,}$")
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*")*?\shidden\b|display\s*:\s*none""", re.IGNORECASE)
 # No character has a number this long, and Python refuses to read the longest of them.
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -51,8 +55,9 @@ class Block:
     """An element with its ``children``, or a run of ``text`` whose tag is ``TEXT``.
 
     Attributes:
-        label: the tag and the words of its class, id and role. Only equal labels are aligned.
-        suspect: whether the markup hints that it is no part of an article.
+        label: the tag and the names in its class, id and role. Only equal labels are aligned.
+        suspect: whether the markup hints that it is no part of an article. A run of text is
+            suspect if it is nothing but links, and no paragraph or heading.
     """
 
     def __init__(self, tag: str, label: str, text: str = "", suspect: bool = False) -> None:
@@ -80,10 +85,13 @@ def read_page(markup: str) -> Block:
     """
     root = Block("body", "body")
     path, open_tags, pieces = [root], Counter(), []
+    in_link = False
 
     def end_text() -> None:
-        if text := " ".join("".join(pieces).split()):
-            path[-1].children.append(Block(TEXT, TEXT, text))
+        if text := " ".join("".join(piece for piece, _ in pieces).split()):
+            parent = path[-1]
+            is_menu = parent.tag != "p" and parent.tag not in _HEADINGS and _only_links(pieces)
+            parent.children.append(Block(TEXT, TEXT, text, suspect=is_menu))
         pieces.clear()
 
     def close() -> str:
@@ -96,11 +104,12 @@ def read_page(markup: str) -> Block:
     fields = iter([*_MARKUP.split(markup), None, None, None, None])
     for text, _, closing, name, attributes in zip(*[fields] * 5):
         if text:
-            decode = "&" in text
-            pieces.append(
-                html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if decode else text
-            )
+            if "&" in text:
+                text = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
+            pieces.append((text, in_link))
         tag = name and name.lower()
+        if tag == "a" or closing and tag in _BLOCKS:
+            in_link = not closing and "href" in attributes.lower()
         if pieces and (tag in _BLOCKS or tag in _BREAKS):
             end_text()
         if tag not in _BLOCKS:
@@ -122,18 +131,29 @@ def read_page(markup: str) -> Block:
     return root
 
 
+def _only_links(pieces: list[tuple[str, bool]]) -> bool:
+    between = [text for text, in_link in pieces if not in_link]
+    return len(between) < len(pieces) and not any(re.search(r"\w", text) for text in between)
+
+
 def _element(tag: str, attributes: str) -> Block:
     if not attributes:
         return Block(tag, tag, suspect=tag == "form")
-    words = set(re.findall("[a-z]+", " ".join(_NAMES.findall(attributes)).lower()))
-    suspect = tag == "form" or bool(words & _FURNITURE_WORDS or _HIDDEN.search(attributes))
-    return Block(tag, " ".join([tag, *sorted(words)])[:100], suspect=suspect)
+    names = re.findall(r"[\w-]+", " ".join(_NAMES.findall(attributes)).lower())
+    hints = {
+        word.rstrip(digits)
+        for name in names
+        for word in re.split("[-_]", _MERE_MENTION.sub("", name))
+    }
+    suspect = tag == "form" or bool(hints & _FURNITURE_WORDS or _HIDDEN.search(attributes))
+    label = " ".join([tag, *sorted({_SERIAL_NUMBER.sub("", name) for name in names})])
+    return Block(tag, label[:100], suspect=suspect)
 
 
 def _is_furniture(block: Block, in_article: int) -> bool:
     if block.tag in _FURNITURE or (block.tag == "header" and not in_article):
         return True
-    # A form or a "has-sidebar" layout may be wrapped around the article itself.
+    # A form or a layout may be wrapped around the article itself.
     return block.suspect and not any(
         b.tag in ("article", "main", "h1") and b is not block for b in block.walk()
     )

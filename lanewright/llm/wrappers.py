@@ -68,9 +68,8 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         rows = _rows(batches, "host", "wrapper")
         return _merge_by_host((host, _load(wrapper)) for host, wrapper in rows)
 
-    merged = (
-        _with_hosts(pages).where("host <> ''").select("host", "text").mapInArrow(from_pages, schema)
-    )
+    hosted = _with_hosts(pages).where("host <> ''")
+    merged = hosted.select("host", "text").mapInArrow(from_pages, schema)
     for key in (["host", F.pmod(F.xxhash64("wrapper"), _MERGE_FAN_IN)], ["host"]):
         ordered = merged.repartition(*key).sortWithinPartitions("host", "wrapper")
         merged = ordered.mapInArrow(from_wrappers, schema)
@@ -98,9 +97,7 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
             }
             rows = _rows([chunk], "text", "wrapper")
             texts = [_main_text(read_page(text), known.get(wrapper)) for text, wrapper in rows]
-            yield chunk.select(["page_id", "url"]).append_column(
-                "text", pa.array(texts, pa.string())
-            )
+            yield pa.record_batch({"page_id": chunk["page_id"], "url": chunk["url"], "text": texts})
 
     schema = f"{pages.select('page_id', 'url').schema.toDDL()}, text string"
     return lookup(_with_hosts(pages), wrappers, ["host"], "left").mapInArrow(extract, schema)
@@ -212,9 +209,11 @@ def _main_text(page: Block, wrapper: Slot | None) -> str:
             }
             weights |= _content_weights(slot, runs[own], constant, wrapper.pages)
     if not any(weights.values()):
-        weights = lengths
+        weights = dict(lengths)
+    weights |= {run: 0 for run in lengths if run.suspect}
 
-    article = [run for block in _article(page, weights) for run in block.walk() if run.tag == TEXT]
+    within = (inner for block in _article(page, weights) for inner in block.walk())
+    article = [run for run in within if run.tag == TEXT and not run.suspect]
     content = [run for run in article if weights[run]]
     # If even the content is mostly constant, the host's pages are copies and prove no template.
     copied = sum(lengths[run] if run in constant else -lengths[run] for run in content) > 0
@@ -244,10 +243,15 @@ def _article(page: Block, run_weights: dict[Block, float]) -> list[Block]:
     for block in reversed(blocks):
         weights.setdefault(block, sum(weights[child] for child in block.children))
 
-    marked = max((b for b in blocks if b.tag == "article"), key=weights.get, default=None)
-    chosen = marked if marked and weights[marked] >= weights[page] / 4 else page
+    def promise(block: Block) -> float:
+        """Its weight, which counts fourfold where it has a varying headline over much more text."""
+        headline = sum(weights[inner] for inner in block.walk() if inner.tag == "h1")
+        return weights[block] * (4 if 0 < 3 * headline < weights[block] else 1)
+
+    marked = max((b for b in blocks if b.tag == "article"), key=promise, default=None)
+    chosen = marked if marked and promise(marked) >= weights[page] / 4 else page
     while chosen.tag != "article" and chosen.children:
-        heaviest = max(chosen.children, key=weights.get)
+        heaviest = max(chosen.children, key=promise)
         beside = [child for child in chosen.children if child is not heaviest and weights[child]]
         # Prose beside it, or parts of its own kind, show that it is only a part of the article.
         named = heaviest.label != heaviest.tag or heaviest.tag == "section"

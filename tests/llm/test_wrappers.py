@@ -20,6 +20,10 @@ LAYOUTS = {
         <div><h3>Lately</h3><ul><li>{{noise}}<li>more</ul></div></div><div><p>{TERMS}</p></div>""",
     "tabular": f"""<form><table><tr><td><p>{TERMS}<td class=x1><h1>{{title}}</h1>{{body}}
         <tr><td>{{noise}}</table></form>""",
+    "scrambled": """<div class=c1><a href=/>{noise}</a> | <a href=/x>{noise}</a></div>
+        <div class="c2 f7ad1"><h1>{title}</h1>{body}<ul><li><a href=/next>{noise}</a></ul></div>
+        <div class=c3>""" + "<p>{noise} {noise}</p>" * 9,
+    "plain": """<div class="page-with-sidebar"><h2>{title}</h2>{body}</div><div>{noise}</div>""",
     "split": """<div class="has-sidebar"><div class=k1><h1>{title}</h1></div>
         <div class=m>{body}</div><div class=z><p>{noise}</p></div></div>""",
 }
@@ -40,12 +44,12 @@ def assert_extracts(table, cases: list[tuple[str | None, str | None, str]]) -> N
 
 def test_templates_are_learned_for_each_host(table):
     draw, cases = random.Random(1), []
-    for number in range(80):
-        layout = [*LAYOUTS][number % 4]
+    for number in range(20 * len(LAYOUTS)):
+        layout = [*LAYOUTS][number % len(LAYOUTS)]
         lines = [
             prose(draw, 4), *(prose(draw, draw.randint(1, 40)) for _ in range(draw.randint(1, 7)))
         ]
-        lines += ["A line that many articles quote."] * (number % 3)
+        lines += ["A line that many articles quote."] * draw.randrange(3)
         cases.append(
             (f"https://{layout}.example.org/{number}", page(draw, layout, lines), "\n".join(lines))
         )
