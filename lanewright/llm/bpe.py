@@ -45,9 +45,8 @@ _WORDS_PER_CALL = 1000
 
 def load_tokenizer(path: str | None = None) -> Tokenizer:
     """Read a tokenizer file, by default from ``$TOKENIZER_DIR``, without truncation or padding."""
-    tokenizer = Tokenizer.from_file(
-        str(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    )
+    path = path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+    tokenizer = Tokenizer.from_file(str(path))
     tokenizer.no_truncation()
     tokenizer.no_padding()
     whole = tokenizer.encode(" one  two\nthree", add_special_tokens=False).ids
@@ -186,10 +185,8 @@ def _place_words(
         places = places_in(words.distinct, frequent_words.value)[words.codes]
         gaps = np.flatnonzero(places < 0)
         rare = as_lists(gaps.searchsorted(words.offsets), words.distinct.take(words.codes[gaps]))
-        keys = chunk.drop_columns("text")
-        yield keys.append_column("places", as_lists(words.offsets, places)).append_column(
-            "rare", rare
-        )
+        placed = chunk.drop_columns("text").append_column("places", as_lists(words.offsets, places))
+        yield placed.append_column("rare", rare)
 
 
 def _splice(frequent_ids: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

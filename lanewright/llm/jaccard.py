@@ -87,9 +87,9 @@ def jaccard_classes(
     with configured(documents.sparkSession, _FILTER_BEFORE_SHUFFLE):
         sets = stored(shingle_sets(_texts_that_may_link(texts, members, width, share), width))
     placed = _place_in_strips(_prefixes(sets, share), strip_documents)
-    tiles = _candidate_tiles(
-        placed, cheapest_boundary(placed) if boundary is None else boundary, share
-    )
+    if boundary is None:
+        boundary = cheapest_boundary(placed)
+    tiles = _candidate_tiles(placed, boundary, share)
 
     sides = tiles.select("*", F.explode(F.array_distinct(F.array("low", "high"))).alias("strip"))
     summaries = stored(
@@ -111,12 +111,7 @@ def drop_near_copies(documents: DataFrame, width: int = 5, threshold: float = 0.
     classes = jaccard_classes(documents, width, threshold)
     kept = documents.join(classes.where("doc_id = component_id"), "doc_id", "left_semi")
     longest = F.max_by(F.struct("*"), F.struct(F.length("text"), F.xxhash64("text")))
-    return (
-        kept.groupBy("doc_id")
-        .agg(longest.alias("row"))
-        .select("row.*")
-        .to(documents.schema.toNullable())
-    )
+    return kept.groupBy("doc_id").agg(longest.alias("row")).select("row.*")
 
 
 def cheapest_boundary(placed: DataFrame) -> int:

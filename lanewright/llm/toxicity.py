@@ -148,9 +148,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            yield pa.record_batch(
-                {"doc_id": chunk["doc_id"], "score": _scores(chunk["text"], model)}
-            )
+            scores = _scores(chunk["text"], model)
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "score": scores})
 
     return texts_of(documents).mapInArrow(score, "doc_id bigint, score double")
 
@@ -230,7 +229,10 @@ def _from_arrow(table: pa.Table, width: int) -> _Sparse:
 
 
 def _choose_cues(examples: DataFrame, max_cues: int) -> pa.Table:
-    """The cues that are most surprising in toxic examples, given how often clean ones have them."""
+    """The cues that are most surprising in toxic examples, given how often clean ones have them.
+
+    A cue is in ``hits`` toxic examples and in ``misses`` clean ones, which make ``uses`` of it.
+    """
     toxic, clean, clean_words = examples.selectExpr(
         "count_if(toxic = 1)",
         "count_if(toxic = 0)",
@@ -241,13 +243,11 @@ def _choose_cues(examples: DataFrame, max_cues: int) -> pa.Table:
         for chunk in text_chunks(batches):
             cues, counts, _ = _cue_counts(chunk["text"], None)
             is_toxic = chunk["toxic"].to_numpy()[counts.rows]
-            terms = {
-                "hits": is_toxic, "misses": 1 - is_toxic, "uses": (1 - is_toxic) * counts.values
-            }
-            sums = {
-                name: np.bincount(counts.columns, term).astype(int) for name, term in terms.items()
-            }
-            yield pa.record_batch({"cue": cues} | sums)
+            hits, misses, uses = (
+                np.bincount(counts.columns, term).astype(np.int64)
+                for term in (is_toxic, 1 - is_toxic, (1 - is_toxic) * counts.values)
+            )
+            yield pa.record_batch({"cue": cues, "hits": hits, "misses": misses, "uses": uses})
 
     lift = F.expr(f"hits / {max(toxic, 1)} / ((misses + 1) / {clean + 1})")
     # A cue is chosen for being rare in the clean examples, so its rate is rounded up, and the

@@ -24,6 +24,8 @@ MAX_ALTERNATIVES = 16
 
 # In the outline of a match, this stands for a stretch of unknown text.
 _GAP = "\0"
+# Bits 1 to 62 of a signed 64-bit integer.
+_WORD_BITS = 62
 
 
 def trigram_query(pattern: str) -> Query:
@@ -52,7 +54,7 @@ def matching_documents(postings: DataFrame, queries: Mapping[str, Query]) -> Dat
     """Intersect the postings: each ``doc_id`` that meets any query, with the ``names`` of those."""
     wanted = sorted(trigrams_of(queries.values()))
     # Every task folds its postings into one bit for each trigram before anything is shuffled.
-    words = [wanted[start : start + 63] for start in range(0, len(wanted), 63)]
+    words = [wanted[start : start + _WORD_BITS] for start in range(0, len(wanted), _WORD_BITS)]
 
     def folded(word: list[str]) -> Column:
         place = F.array_position(F.lit(word), F.col("trigram")).cast("int")
@@ -60,8 +62,7 @@ def matching_documents(postings: DataFrame, queries: Mapping[str, Query]) -> Dat
 
     def has_all(trigrams: frozenset[str]) -> Column:
         masks = [sum(2 << at for at, one in enumerate(word) if one in trigrams) for word in words]
-        signed = [mask - (mask >> 63 << 64) for mask in masks]
-        return reduce(and_, (F.col(f"bits{n}").bitwiseAND(m) == m for n, m in enumerate(signed)))
+        return reduce(and_, (F.col(f"bits{n}").bitwiseAND(m) == m for n, m in enumerate(masks)))
 
     met = (F.when(reduce(or_, map(has_all, query)), name) for name, query in queries.items())
     return (
