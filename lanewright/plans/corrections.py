@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lanewright.concurrency import side_by_side
 from lanewright.functions.codes import tidied
-from lanewright.operators.joins import missing_from, present_in, union_all
+from lanewright.operators.joins import lookup, missing_from, present_in, union_all
 from lanewright.operators.ranking import first_row
 from lanewright.plans import steps
 from lanewright.plans.run import open_plan
@@ -43,9 +43,13 @@ def orphan_record_purge(
 
     def purge(target: str, wanted: DataFrame) -> Change:
         keyed = tables[target].withColumn("_key", record_key(target))
-        return store.replace(target, keyed.join(wanted, "_key", "left_semi").drop("_key"))
+        return store.replace(target, lookup(keyed, wanted, ["_key"], "left_semi").drop("_key"))
 
-    purges = [partial(purge, t, wanted) for ts, wanted in zip(KEY_FAMILIES, in_use) for t in ts]
+    purges = [
+        partial(purge, target, wanted)
+        for family, wanted in zip(KEY_FAMILIES, in_use)
+        for target in family
+    ]
     store.commit(*side_by_side(spark, *purges))
     records = [
         rows.select(
@@ -81,9 +85,8 @@ def route_code_repair(spark: SparkSession, inputs: Inputs, output: str | None =
             .where("old_key <> new_key")
         )
         involved = moves.selectExpr("explode(array(old_key, new_key)) AS key")
-        held = tables[target].select(record_key(target).alias("key")).join(
-            involved, "key", "left_semi"
-        )
+        keys = tables[target].select(record_key(target).alias("key"))
+        held = keys.join(involved, "key", "left_semi")
         counts = held.groupBy("key").agg(F.count(F.lit(1)).alias("records"))
         found = moves.join(counts.withColumnRenamed("key", "old_key"), "old_key")
         # A standing record keeps its key. Among the others, the lowest old key gets it.
@@ -137,13 +140,12 @@ def limit_enforcement(
         missing_from(cheapest, required, NEED).withColumn("sourcing", F.lit(steps.FALLBACK.label))
     )
     store.commit(store.merge("sourcing", new_records("sourcing", added), ROUTE, delete=deleted))
+    stranded = missing_from(bereft, added, NEED)
     return union_all(
         [
             added.selectExpr(*ROUTE, "'added' AS action", "sourcing", "1L AS sourcing_rows"),
             deleted.selectExpr(*ROUTE, "'deleted' AS action", "sourcing_rows"),
-            missing_from(bereft, added, NEED).selectExpr(
-                "*", "'stranded' action", "0L sourcing_rows"
-            ),
+            stranded.selectExpr(*NEED, "'stranded' AS action", "0L AS sourcing_rows"),
         ]
     )
 
@@ -152,11 +154,10 @@ def _corrected_routes(tables: Tables) -> DataFrame:
     """The labelled routes that have a code to correct, each with its ``new`` self."""
     routes = tables.sourcing.select(*LABELLED_ROUTE)
     untidy = F.struct(*ROUTE) != F.struct(*(tidied(column).alias(column) for column in ROUTE))
+    items, locations = tables.item_master.select("item"), tables.loc_master.select("loc")
     routes, corrected = routes.where(untidy).distinct(), []
     for column in ROUTE:
-        master = tables.item_master.select(
-            "item"
-        ) if column == "item" else tables.loc_master.select("loc")
+        master = items if column == "item" else locations
         for name, code in ((f"known_{column}", F.col(column)), (f"tidy_{column}", tidied(column))):
             routes = routes.join(master.toDF(name), code == F.col(name), "left")
         corrected.append(F.coalesce(f"known_{column}", f"tidy_{column}", column).alias(column))

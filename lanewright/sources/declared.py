@@ -12,6 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lanewright.operators.joins import union_all
 from lanewright.sources.files import Folder
 from lanewright.sources.schemas import DECLARED, SchemaError, check_columns, ddl
 
@@ -79,7 +80,5 @@ def _suspect_files(spark: SparkSession, table: str, paths: Sequence[str]) -> Dat
         field.metadata = {"EXISTS_DEFAULT": default}
         tests.setdefault(kind == "timestamp_ntz", []).append(f"`{field.name}` = {default}")
     rows = spark.read.schema(schema).parquet(*paths)
-    first, *others = (
-        rows.where(" OR ".join(own)).select("_metadata.file_path") for own in tests.values()
-    )
-    return (first.union(*others) if others else first).distinct().coalesce(1)
+    scans = [rows.where(" OR ".join(own)).select("_metadata.file_path") for own in tests.values()]
+    return union_all(scans).distinct().coalesce(1)

@@ -51,10 +51,8 @@ class Arrivals:
         self._every, self._spark, self._name, self._path = feed.every, spark, name, path
         self._checked: set[str] = set()
         self._check_new_files()
-        reader = spark.readStream.schema(ddl(INPUTS[name]))
-        self.rows = conformed(
-            name, reader.option("maxFilesPerTrigger", feed.files_per_batch).parquet(path)
-        )
+        reader = spark.readStream.option("maxFilesPerTrigger", feed.files_per_batch)
+        self.rows = conformed(name, reader.schema(ddl(INPUTS[name])).parquet(path))
 
     def _check_new_files(self) -> None:
         landed = self._spark.read.schema(ddl(INPUTS[self._name])).parquet(self._path).inputFiles()
@@ -118,14 +116,13 @@ def narrowed(tables: Tables, store: TableStore, **keys: DataFrame) -> Tables:
 
     That happens as it is scanned, so what a batch shuffles does not grow with the tables.
     """
-    return tables.replacing(
-        **{
-            name: store.read(name, only)
-            if name in TARGETS and name in store
-            else among(tables[name], only)
-            for name, only in keys.items()
-        }
-    )
+
+    def cut_down(name: str, only: DataFrame) -> DataFrame:
+        if name in TARGETS and name in store:
+            return store.read(name, only)
+        return among(tables[name], only)
+
+    return tables.replacing(**{name: cut_down(name, only) for name, only in keys.items()})
 
 
 def _own_place(tables: Tables, name: str) -> str:
