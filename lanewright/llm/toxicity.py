@@ -49,6 +49,9 @@ IDENTITY_TERMS = (
 )
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 MAX_CUE_LENGTH = 64
+# The share of toxic texts that is assumed among those labelled clean. Without it the constant sinks
+# as the examples grow, until one or two insults no longer outweigh it.
+OVERLOOKED = 0.02
 # Bounds on what is collected for the fit: counts of a cue in an example, and swapped sentences.
 MAX_FIT_ENTRIES = 4_000_000
 MAX_SENTENCE_PAIRS = 50_000
@@ -305,10 +308,11 @@ def _fit(
     """Minimise the log loss and both penalties by projected Adam, from a mostly clean prior."""
     weights = np.zeros(features.shape[1])
     weights[-1] = np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 9))
+    targets = np.maximum(toxic, OVERLOOKED)
     pair_weight = 2 * fairness * len(toxic) / max(differences.shape[0], 1)
     mean, square = np.zeros((2, len(weights)))
     for step in range(1, _FIT_STEPS + 1):
-        slope = features.transposed().times(_logistic(features.times(weights)) - toxic)
+        slope = features.transposed().times(_logistic(features.times(weights)) - targets)
         slope = slope + pair_weight * differences.transposed().times(differences.times(weights))
         slope[:-1] += penalties
         mean, square = 0.9 * mean + 0.1 * slope, 0.95 * square + 0.05 * slope**2
