@@ -1,6 +1,7 @@
 """The Jaccard join must find exactly the links of a comparison of all pairs."""
 
 import random
+import time
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
@@ -10,7 +11,7 @@ import pytest
 from lanewright.llm.jaccard import cheapest_boundary, jaccard_classes
 from lanewright.llm.queries import near_copy_classes
 from lanewright.llm.shingles import private_shingle_counts
-from tests.compare import rows_of
+from tests.compare import rows_of, shuffled_bytes
 from tests.llm.texts import classes_of, edited, prose, stated_rows, words_of
 
 
@@ -77,6 +78,20 @@ def test_private_shingles_are_counted_over_all_partitions(table):
         assert 0 <= sum(uses[shingle] == 1 for shingle in own) - counted.get(number, 0) <= 1
 
 
+def test_texts_that_cannot_link_are_not_shuffled(spark, table, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.classic.shuffleDependency.fileCleanup.enabled": False,
+        }
+    )
+    draw = random.Random(4)
+    texts = [" ".join(draw.randbytes(500).hex() for _ in range(10)) for _ in range(200)]
+    documents, start = table(enumerate(texts)), time.time()
+    assert jaccard_classes(documents).where("n_links = 0").count() == len(texts)
+    assert 0 < shuffled_bytes(spark, since=start) < sum(map(len, texts)) / 10
+
+
 def test_boundary_follows_the_cost(table):
     crowded = [(4, [1, 2, 3], strip) for strip in range(50)]
     lonely = [(500, list(range(100 * strip, 100 * strip + 50)), strip) for strip in range(1, 4)]
