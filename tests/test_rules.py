@@ -180,7 +180,12 @@ def test_latest_then_slowest_report_sets_the_lead_time(apply):
             dest="D",
         ),
     }
-    assert apply(lead_times.retimed_sourcing, tables, "source", "minleadtime", "matched") == [
+
+    def retimed(given: Tables, settings):
+        reported = lead_times.reported_routes(given, settings)
+        return lead_times.with_lead_times(given.sourcing, reported)
+
+    assert apply(retimed, tables, "source", "minleadtime", "matched") == [
         ("A", 2880, True),
         ("B", None, True),
         ("C", 7, False),
