@@ -38,6 +38,7 @@ from lanewright.session import task_count
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 BROADCAST_WORDS = 1_000_000
 
+_DECODED = "doc_id bigint, ids array<int>, decoded string"
 _CHUNK_WORDS = 200_000
 _CHUNK_IDS = 500_000
 _WORDS_PER_CALL = 1000
@@ -65,25 +66,17 @@ def encode_texts(
     id are encoded like any other, other columns are ignored, and no documents give no rows.
     ``broadcast_words`` bounds the part of the word table that every executor gets.
     """
-    spark, texts = documents.sparkSession, texts_of(documents)
-    table = stored(_with_ids(_word_counts(texts), _shared(spark, tokenizer_path)))
-    frequent, rare = split_by_frequency(table, broadcast_words)
-    frequent_words = spark.sparkContext.broadcast(frequent["word"])
-    frequent_ids = spark.sparkContext.broadcast(frequent["ids"])
+    rows, splice = _joined_words(documents, tokenizer_path, broadcast_words)
+    return rows.mapInArrow(splice, "doc_id bigint, ids array<int>")
 
-    keyed = with_text_key(texts)
-    placed = keyed.mapInArrow(
-        partial(_place_words, frequent_words),
-        f"{keyed.drop('text').schema.toDDL()}, places array<int>, rare array<string>",
-    )
-    uses = placed.select("text_key", F.posexplode("rare").alias("position", "word"))
-    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    rare_ids = stored(lookup(uses, rare, ["word"]).groupBy("text_key").agg(in_order.alias("rare")))
-    return (
-        lookup(placed.drop("rare"), rare_ids, ["text_key"], "left")
-        .select("doc_id", "places", "rare")
-        .mapInArrow(partial(_splice, frequent_ids), "doc_id bigint, ids array<int>")
-    )
+
+def encode_and_decode(
+    documents: DataFrame, tokenizer_path: str | None = None, broadcast_words: int = BROADCAST_WORDS
+) -> DataFrame:
+    """``decode_ids`` of ``encode_texts``, with one Python worker for each task instead of two."""
+    rows, splice = _joined_words(documents, tokenizer_path, broadcast_words)
+    pieces = _pieces(documents.sparkSession, tokenizer_path)
+    return rows.mapInArrow(lambda batches: _join_pieces(pieces, splice(batches)), _DECODED)
 
 
 def encode_in_place(
@@ -121,12 +114,38 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFra
     Special tokens are kept. Null and unknown ids are skipped, and a null list gives empty text.
     Repeated rows and rows without an id are decoded like any other, and other columns are ignored.
     """
+    pieces = _pieces(encoded.sparkSession, tokenizer_path)
+    rows = encoded.selectExpr("bigint(doc_id) doc_id", "CAST(nvl(ids, array()) AS array<int>) ids")
+    return rows.mapInArrow(partial(_join_pieces, pieces), _DECODED)
+
+
+def _joined_words(
+    documents: DataFrame, tokenizer_path: str | None, broadcast_words: int
+) -> tuple[DataFrame, Callable]:
+    """The documents joined to the word table, and what turns batches of them into lists of ids."""
+    spark, texts = documents.sparkSession, texts_of(documents)
+    table = stored(_with_ids(_word_counts(texts), _shared(spark, tokenizer_path)))
+    frequent, rare = split_by_frequency(table, broadcast_words)
+    frequent_words = spark.sparkContext.broadcast(frequent["word"])
+    frequent_ids = spark.sparkContext.broadcast(frequent["ids"])
+
+    keyed = with_text_key(texts)
+    placed = keyed.mapInArrow(
+        partial(_place_words, frequent_words),
+        f"{keyed.drop('text').schema.toDDL()}, places array<int>, rare array<string>",
+    )
+    uses = placed.select("text_key", F.posexplode("rare").alias("position", "word"))
+    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
+    rare_ids = stored(lookup(uses, rare, ["word"]).groupBy("text_key").agg(in_order.alias("rare")))
+    rows = lookup(placed.drop("rare"), rare_ids, ["text_key"], "left")
+    return rows.select("doc_id", "places", "rare"), partial(_splice, frequent_ids)
+
+
+def _pieces(spark: SparkSession, tokenizer_path: str | None) -> Broadcast:
+    """Each ``id`` with its ``piece``. A vocabulary has a fixed size."""
     vocabulary = load_tokenizer(tokenizer_path).get_vocab()
     table = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-    # The vocabulary has a fixed size.
-    pieces = encoded.sparkSession.sparkContext.broadcast(table)
-    rows = encoded.selectExpr("bigint(doc_id) doc_id", "CAST(nvl(ids, array()) AS array<int>) ids")
-    return rows.mapInArrow(partial(_join_pieces, pieces), f"{rows.schema.toDDL()}, decoded string")
+    return spark.sparkContext.broadcast(table)
 
 
 def _shared(spark: SparkSession, tokenizer_path: str | None) -> Broadcast:

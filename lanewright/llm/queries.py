@@ -6,7 +6,7 @@ Bulky outputs, such as token ids, are reduced to counts and digests that are eas
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewright.llm.bpe import decode_ids, encode_in_place, encode_texts
+from lanewright.llm.bpe import encode_and_decode, encode_in_place
 from lanewright.llm.chat import format_conversations, read_loss_texts, read_turns
 from lanewright.llm.frames import in_fold, read_table
 from lanewright.llm.jaccard import jaccard_classes
@@ -41,8 +41,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, and digest both results."""
-    encoded = encode_texts(read_table(spark, folder, "documents"))
-    return decode_ids(encoded).select(
+    return encode_and_decode(read_table(spark, folder, "documents")).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         _sha256(F.expr("replace(btrim(to_json(ids), '[]'), ',', ' ')")).alias("ids_sha256"),

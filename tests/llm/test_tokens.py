@@ -9,7 +9,13 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from lanewright.llm.bpe import decode_ids, encode_in_place, encode_texts, load_tokenizer
+from lanewright.llm.bpe import (
+    decode_ids,
+    encode_and_decode,
+    encode_in_place,
+    encode_texts,
+    load_tokenizer,
+)
 from lanewright.llm.packing import OpenSequences, assemble_sequences, cut_pieces, pack_pieces
 from lanewright.llm.queries import packing_plan
 from tests.compare import assert_same_rows, rows_of
@@ -47,10 +53,16 @@ def raw(ids) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
-@pytest.mark.parametrize("broadcast_words", [0, 300])
-def test_round_trip_equals_the_tokenizer(table, tokenizer, rows, broadcast_words):
-    encoded = encode_texts(table(rows), broadcast_words=broadcast_words)
-    found = [(n, tuple(ids), text) for n, ids, text in decode_ids(encoded).collect()]
+@pytest.mark.parametrize(
+    "round_trip",
+    [
+        lambda documents: decode_ids(encode_texts(documents, broadcast_words=0)),
+        lambda documents: encode_and_decode(documents, broadcast_words=300),
+    ],
+    ids=["all words shuffled", "frequent words broadcast"],
+)
+def test_round_trip_equals_the_tokenizer(table, tokenizer, rows, round_trip):
+    found = [(n, tuple(ids), text) for n, ids, text in round_trip(table(rows)).collect()]
     expected = [(doc_id, ids_of(tokenizer, text)) for doc_id, text in rows]
     assert_same_rows(found, [(n, tuple(ids), tokenizer.decode(ids, False)) for n, ids in expected])
 
