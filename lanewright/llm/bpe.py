@@ -8,7 +8,8 @@ This suits tokenizers that drop white space and mark the ends of words instead.
 """
 
 import os
-from collections.abc import Iterable, Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
@@ -132,13 +133,16 @@ def _joined_words(
     keyed = with_text_key(texts)
     placed = keyed.mapInArrow(
         partial(_place_words, frequent_words),
-        f"{keyed.drop('text').schema.toDDL()}, places array<int>, rare array<string>",
+        f"{keyed.drop('text').schema.toDDL()}, words bigint, places binary, rare array<string>",
     )
     uses = placed.select("text_key", F.posexplode("rare").alias("position", "word"))
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    rare_ids = stored(lookup(uses, rare, ["word"]).groupBy("text_key").agg(in_order.alias("rare")))
+    rare_ids = stored(
+        lookup(uses, rare, ["word"]).select("text_key", "position", "ids"),
+        lambda found: found.groupBy("text_key").agg(in_order.alias("rare")),
+    )
     rows = lookup(placed.drop("rare"), rare_ids, ["text_key"], "left")
-    return rows.select("doc_id", "places", "rare"), partial(_splice, frequent_ids)
+    return rows.drop("text_key"), partial(_splice, frequent_ids)
 
 
 def _pieces(spark: SparkSession, tokenizer_path: str | None) -> Broadcast:
@@ -204,16 +208,28 @@ def _place_words(
         places = places_in(words.distinct, frequent_words.value)[words.codes]
         gaps = np.flatnonzero(places < 0)
         rare = as_lists(gaps.searchsorted(words.offsets), words.distinct.take(words.codes[gaps]))
-        placed = chunk.drop_columns("text").append_column("places", as_lists(words.offsets, places))
-        yield placed.append_column("rare", rare)
+        packed = [_packed(places[start:stop]) for start, stop in pairwise(words.offsets)]
+        yield pa.record_batch(
+            [chunk["doc_id"], chunk["text_key"], np.diff(words.offsets), packed, rare],
+            ["doc_id", "text_key", "words", "places", "rare"],
+        )
+
+
+def _packed(places: np.ndarray) -> bytes:
+    """Places are most of what is shuffled. Grouped by significance, their bytes compress well."""
+    return zlib.compress(places.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T.flatten().view("<i4")
 
 
 def _splice(frequent_ids: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for chunk in slices_by_weight(batch, lengths_of(batch["places"]), _CHUNK_WORDS):
-            places = chunk["places"].flatten().to_numpy()
+        for chunk in slices_by_weight(batch, batch["words"].to_numpy(), _CHUNK_WORDS):
+            places = np.concatenate([*map(_unpacked, chunk["places"].to_pylist())])
             by_word = _ids_at(places, frequent_ids.value, chunk["rare"].flatten())
-            ids = _by_document(by_word, offsets_of(lengths_of(chunk["places"])))
+            ids = _by_document(by_word, offsets_of(chunk["words"].to_numpy()))
             yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids})
 
 

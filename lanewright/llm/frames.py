@@ -1,11 +1,13 @@
 """DataFrame steps that the corpus operators have in common."""
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewright.session import configured
-from lanewright.sources.scratch import materialize
+from lanewright.sources.scratch import LoopState, materialize
 
 MAX_BROADCAST_WORD_BYTES = 48
 # Spark orders NaN above infinity.
@@ -54,10 +56,18 @@ def with_text_key(texts: DataFrame) -> DataFrame:
     return texts.withColumn("text_key", key)
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder, and free the shuffle files that it took to make them."""
+def stored(rows: DataFrame, *steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Write the rows to the shared folder, and free the shuffle files that it took to make them.
+
+    The result of each further step is written in turn, and takes the place of the one before.
+    """
     with configured(rows.sparkSession, _WHILE_STORING):
-        return materialize(rows)
+        if not steps:
+            return materialize(rows)
+        state = LoopState(rows)
+        for step in steps:
+            state.advance(step(state.rows))
+        return state.rows
 
 
 def is_frequent(words: DataFrame, limit: int) -> Column:
