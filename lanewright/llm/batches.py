@@ -33,10 +33,12 @@ def slices_by_weight(
     pa.default_memory_pool().release_unused()
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, a few megabytes of ``text`` at a time. No text is cut."""
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, about ``limit`` bytes of ``text`` at a time. No text is cut."""
     for batch in batches:
-        yield from slices_by_weight(batch, pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES)
+        yield from slices_by_weight(batch, pc.binary_length(batch["text"]).to_numpy(), limit)
 
 
 def sorted_groups(batches: Iterable[pa.RecordBatch], *key: str) -> Iterator[pa.RecordBatch]:

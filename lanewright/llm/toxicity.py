@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewright.llm.batches import (
+    CHUNK_BYTES,
     as_lists,
     lengths_of,
     lower_words,
@@ -243,7 +244,8 @@ def _choose_cues(examples: DataFrame, max_cues: int) -> pa.Table:
     ).first()
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        # Here every word has several cues, so smaller chunks take the usual memory.
+        for chunk in text_chunks(batches, CHUNK_BYTES // 3):
             cues, counts, _ = _cue_counts(chunk["text"], None)
             is_toxic = chunk["toxic"].to_numpy()[counts.rows]
             hits, misses, uses = (
