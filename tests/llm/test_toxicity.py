@@ -55,11 +55,9 @@ def test_odd_rows_are_scored_and_filtered(table, model):
 
 def test_held_out_accuracy(spark, medium_tables):
     labels = spark.read.parquet(f"{medium_tables}/labels.parquet")
-    judged = toxicity_scores(spark, medium_tables).where("held_out").join(labels, "doc_id")
-    for _, right in judged.selectExpr(
-        "toxic", "int(toxic = predicted) right"
-    ).groupBy("toxic").avg("right").collect():
-        assert right > 0.8
+    scored = toxicity_scores(spark, medium_tables).where("held_out").join(labels, "doc_id")
+    (_, false_alarms), (_, found) = rows_of(scored.groupBy("toxic").avg("predicted"))
+    assert false_alarms < 0.02 and found > 0.8
 
 
 def test_without_examples_nothing_is_toxic(table):
