@@ -167,10 +167,9 @@ def write_step(step: Step, tables: Tables, store: TableStore, settings: Settings
 
 def applied_reports(tables: Tables, store: TableStore, only: DataFrame | None = None) -> DataFrame:
     """The transit reports that are in force in a stored plan, for all routes or ``only`` some."""
-    stored = store.read(
-        REPORT_TABLE, only
-    ) if REPORT_TABLE in store else tables.transit_times.limit(0)
-    return stored.select(*REPORT)
+    if REPORT_TABLE not in store:
+        return tables.transit_times.select(*REPORT).limit(0)
+    return store.read(REPORT_TABLE, only).select(*REPORT)
 
 
 def counting_in(applied: DataFrame, tables: Tables) -> Tables:

@@ -37,9 +37,8 @@ def test_orphans_go_in_one_commit_and_other_findings_stay(spark, untidy_tables,
         rows_of(left),
         query(untidy_tables, "FROM (${dependent_integrity}) WHERE problem <> 'orphan'"),
     )
-    assert orphan_record_purge(
-        spark, untidy_tables, output
-    ).where("rows_before <> rows_after").isEmpty()
+    again = orphan_record_purge(spark, untidy_tables, output)
+    assert again.where("rows_before <> rows_after").isEmpty()
 
 
 def test_corrected_codes_reach_every_key_and_keep_other_values(spark, network, output):

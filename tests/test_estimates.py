@@ -29,9 +29,8 @@ def test_estimates_leave_quoted_choices_alone(spark, small_tables, output, tmp_p
     quoted = entries.groupby(["item", "dest"]).filter(lambda need: need.quoted_cost.notna().all())
     assert quoted.old_label.equals(quoted.new_label)
     priced = entries[(entries.quoted_cost > 0) & (entries.distance > 0)]
-    assert (
-        priced.estimate / priced.quoted_cost - 1
-    ).abs().median() < 0.2 and entries.estimate.min() > 0
+    assert (priced.estimate / priced.quoted_cost - 1).abs().median() < 0.2
+    assert entries.estimate.min() > 0
 
 
 def test_near_plant_without_a_quote_beats_a_far_one_with_a_quote(spark, network):
