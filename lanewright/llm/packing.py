@@ -2,7 +2,8 @@
 
 Count the open sequences by the gap that is left in them. Each piece goes where the sum of the
 squares of those counts becomes smallest. That keeps gaps of many sizes on offer, so that most
-sequences end up exactly full.
+sequences end up exactly full. The gaps that are still on offer at the end would be waste, so the
+looser half of the sequences is packed again by the same rule, for as long as that saves any.
 """
 
 from collections import defaultdict
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanewright.llm.batches import sorted_groups
 from lanewright.llm.expressions import let
 from lanewright.llm.frames import stored
 from lanewright.session import task_count
@@ -50,7 +52,7 @@ def cut_pieces(encoded: DataFrame, capacity: int = CAPACITY, end_id: int = 0) ->
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = 25_000
+    pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = 10_000
 ) -> DataFrame:
     """Give each piece a ``sequence_id`` and its gapless ``offset`` in that sequence.
 
@@ -128,19 +130,29 @@ class OpenSequences:
         return length + int(change.argmin())
 
 
+def _packed(lengths: np.ndarray, capacity: int, to_beat: float = np.inf) -> np.ndarray | None:
+    """Each piece's sequence number and offset, if that takes fewer sequences than ``to_beat``."""
+    sequences = OpenSequences(capacity)
+    places = np.array([sequences.place(length) for length in lengths.tolist()]).T
+    filled = np.bincount(places[0], lengths)
+    if len(filled) >= to_beat:
+        return None
+    loose = np.flatnonzero(filled < np.median(filled))
+    again = np.isin(places[0], loose)
+    if len(loose) and (tighter := _packed(lengths[again], capacity, len(loose))) is not None:
+        places[:, again] = loose[tighter[0]], tighter[1]
+    return places
+
+
 def _pack_shards(
     capacity: int, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    current, sequences = None, None
-    for batch in batches:
-        lengths = batch["row"].field("length").fill_null(0).to_numpy()
-        misfit = (lengths < 1) | (lengths > capacity)
-        ids, offsets = np.zeros((2, len(batch)), np.int64)
-        for at, shard in enumerate(batch["shard"].to_pylist()):
-            if shard != current:
-                current, sequences = shard, OpenSequences(capacity)
-            if not misfit[at]:
-                number, offsets[at] = sequences.place(int(lengths[at]))
-                ids[at] = number * shards + shard
-        places = (pa.array(column, mask=misfit) for column in (ids, offsets))
-        yield pa.record_batch([batch["row"], *places], ["row", "sequence_id", "offset"])
+    for shard in sorted_groups(batches, "shard"):
+        lengths = shard["row"].field("length").fill_null(0).to_numpy()
+        fits = (lengths >= 1) & (lengths <= capacity)
+        numbers, offsets = places = np.zeros((2, len(shard)), np.int64)
+        if fits.any():
+            places[:, fits] = _packed(lengths[fits], capacity)
+        ids = numbers * shards + shard["shard"].to_numpy()
+        columns = (pa.array(column, mask=~fits) for column in (ids, offsets))
+        yield pa.record_batch([shard["row"], *columns], ["row", "sequence_id", "offset"])

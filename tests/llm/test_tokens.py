@@ -114,7 +114,7 @@ def test_sequences_give_the_documents_back_and_waste_little(table):
     packed = [np.frombuffer(row.ids, "<u4").tolist() for row in sequences.collect()]
     wanted = Counter({n: len(ids) for n, ids in documents.items()} | {0: len(documents)})
     assert Counter(one for ids in packed for one in ids) == wanted
-    assert max(map(len, packed)) == 64 and len(packed) < 1.01 * wanted.total() / 64
+    assert max(map(len, packed)) == 64 and len(packed) < 1.005 * wanted.total() / 64
 
 
 def test_each_placement_has_the_least_sum_of_squares():
