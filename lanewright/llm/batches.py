@@ -118,6 +118,12 @@ def as_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def interleaved(chosen: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """The next value of ``first`` where ``chosen`` holds, and the next of ``second`` elsewhere."""
+    order = np.where(chosen, np.cumsum(chosen), len(first) + np.cumsum(~chosen)) - 1
+    return pa.concat_arrays([first, second.cast(first.type)]).take(order)
+
+
 def as_matrix(lists: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
     """One or more lists of equal length as the rows of a matrix of doubles."""
     values = pc.list_flatten(lists).to_numpy().astype(np.float64)

@@ -33,6 +33,7 @@ from lanewright.llm.batches import (
     text_chunks,
 )
 from lanewright.llm.frames import is_frequent, split_by_frequency, stored, texts_of, with_text_key
+from lanewright.llm.word_encoder import WordEncoder
 from lanewright.operators.joins import lookup
 from lanewright.session import task_count
 
@@ -80,33 +81,23 @@ def encode_and_decode(
     return rows.mapInArrow(lambda batches: _join_pieces(pieces, splice(batches)), _DECODED)
 
 
-def encode_in_place(
-    documents: DataFrame, tokenizer_path: str | None = None, broadcast_words: int = BROADCAST_WORDS
-) -> DataFrame:
+def encode_in_place(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """The rows of ``encode_texts``, with ``ids`` as the bytes of little-endian 32-bit integers.
 
-    No document moves, because rare words are encoded where they lie. That is the cheaper way to
-    training data as long as the broadcast words make up nearly all of the text.
+    Each batch of documents has a word table of its own. A word is then encoded once in every batch
+    that has it, but the corpus is read only once and nothing is shuffled.
     """
-    spark, texts = documents.sparkSession, texts_of(documents)
-    source = _shared(spark, tokenizer_path)
-    counts = stored(_word_counts(texts).where("count > 1"))
-    encoded = _with_ids(counts.where(is_frequent(counts, broadcast_words)).select("word"), source)
-    known = spark.sparkContext.broadcast(encoded.toArrow().combine_chunks())
+    encoder = _shared_encoder(documents.sparkSession, tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
         for chunk, words in _word_chunks(batches):
-            tokenizer = tokenizer or _task_tokenizer(source)
-            places = places_in(words.distinct, known.value["word"])
-            rare = _encode_words(tokenizer, words.distinct.filter(places < 0))
-            by_word = _ids_at(places, known.value["ids"], rare).take(words.codes)
+            by_word = encoder.value.encode(words.distinct).take(words.codes)
             ids = _by_document(by_word, words.offsets)
             flat = ids.values.to_numpy().astype("<u4")
             raw = [flat[start:stop].tobytes() for start, stop in pairwise(ids.offsets.to_numpy())]
             yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": pa.array(raw, pa.binary())})
 
-    return texts.mapInArrow(encode, "doc_id bigint, ids binary")
+    return texts_of(documents).mapInArrow(encode, "doc_id bigint, ids binary")
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -152,6 +143,10 @@ def _pieces(spark: SparkSession, tokenizer_path: str | None) -> Broadcast:
     return spark.sparkContext.broadcast(table)
 
 
+def _shared_encoder(spark: SparkSession, tokenizer_path: str | None) -> Broadcast:
+    return spark.sparkContext.broadcast(WordEncoder(load_tokenizer(tokenizer_path)))
+
+
 def _shared(spark: SparkSession, tokenizer_path: str | None) -> Broadcast:
     """The tokenizer's definition, so that executors need not see its file."""
     return spark.sparkContext.broadcast(load_tokenizer(tokenizer_path).to_str())
