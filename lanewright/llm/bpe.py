@@ -11,7 +11,7 @@ import os
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +25,7 @@ from tokenizers import Tokenizer
 from lanewright.llm.batches import (
     Words,
     as_lists,
+    interleaved,
     lengths_of,
     offsets_of,
     places_in,
@@ -32,7 +33,7 @@ from lanewright.llm.batches import (
     split_words,
     text_chunks,
 )
-from lanewright.llm.frames import is_frequent, split_by_frequency, stored, texts_of, with_text_key
+from lanewright.llm.frames import split_by_frequency, stored, texts_of, with_text_key
 from lanewright.llm.word_encoder import WordEncoder
 from lanewright.operators.joins import lookup
 from lanewright.session import task_count
@@ -43,7 +44,7 @@ BROADCAST_WORDS = 1_000_000
 _DECODED = "doc_id bigint, ids array<int>, decoded string"
 _CHUNK_WORDS = 200_000
 _CHUNK_IDS = 500_000
-_WORDS_PER_CALL = 1000
+_BATCHES_ENCODED_TOGETHER = 8
 
 
 def load_tokenizer(path: str | None = None) -> Tokenizer:
@@ -52,8 +53,9 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
     tokenizer = Tokenizer.from_file(str(path))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    whole = tokenizer.encode(" one  two\nthree", add_special_tokens=False).ids
-    by_word = _encode_words(tokenizer, pa.array(["one", "two", "three"])).flatten().to_pylist()
+    probe = " one  two\nthree"
+    whole = tokenizer.encode(probe, add_special_tokens=False).ids
+    by_word = tokenizer.encode(probe.split(), is_pretokenized=True, add_special_tokens=False).ids
     if whole != by_word or tokenizer.decoder is not None:
         raise ValueError(f"{path} must drop white space and have no decoder of its own")
     return tokenizer
@@ -116,7 +118,7 @@ def _joined_words(
 ) -> tuple[DataFrame, Callable]:
     """The documents joined to the word table, and what turns batches of them into lists of ids."""
     spark, texts = documents.sparkSession, texts_of(documents)
-    table = stored(_with_ids(_word_counts(texts), _shared(spark, tokenizer_path)))
+    table = stored(_with_ids(_word_counts(texts), _shared_encoder(spark, tokenizer_path)))
     frequent, rare = split_by_frequency(table, broadcast_words)
     frequent_words = spark.sparkContext.broadcast(frequent["word"])
     frequent_ids = spark.sparkContext.broadcast(frequent["ids"])
@@ -147,27 +149,6 @@ def _shared_encoder(spark: SparkSession, tokenizer_path: str | None) -> Broadcas
     return spark.sparkContext.broadcast(WordEncoder(load_tokenizer(tokenizer_path)))
 
 
-def _shared(spark: SparkSession, tokenizer_path: str | None) -> Broadcast:
-    """The tokenizer's definition, so that executors need not see its file."""
-    return spark.sparkContext.broadcast(load_tokenizer(tokenizer_path).to_str())
-
-
-def _task_tokenizer(source: Broadcast) -> Tokenizer:
-    # Spark gives a task one core.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_str(source.value)
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    ids, lengths = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.int32))
-        lengths.append(np.bincount(np.array(encoding.word_ids, np.int32), minlength=len(some)))
-    return as_lists(offsets_of(np.concatenate(lengths)), np.concatenate(ids))
-
-
 def _word_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
     return ((chunk, split_words(chunk["text"])) for chunk in text_chunks(batches))
 
@@ -182,17 +163,12 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _with_ids(words: DataFrame, source: Broadcast) -> DataFrame:
+def _with_ids(words: DataFrame, encoder: Broadcast) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
-        for batch in batches:
-            tokenizer = tokenizer or _task_tokenizer(source)
-            yield batch.append_column("ids", _encode_words(tokenizer, batch["word"]))
+        for batch in map(pa.concat_batches, batched(batches, _BATCHES_ENCODED_TOGETHER)):
+            yield batch.append_column("ids", encoder.value.encode(batch["word"]))
 
-    # Encoding costs far more than the words' size suggests, and so does loading the tokenizer.
-    spark = words.sparkSession
-    tasks = min(task_count(spark), 4 * spark.sparkContext.defaultParallelism)
-    return words.repartition(tasks).mapInArrow(encode, f"{words.schema.toDDL()}, ids array<int>")
+    return words.mapInArrow(encode, f"{words.schema.toDDL()}, ids array<int>")
 
 
 def _place_words(
@@ -223,19 +199,12 @@ def _splice(frequent_ids: Broadcast, batches: Iterator[pa.RecordBatch]) -> Itera
     for batch in batches:
         for chunk in slices_by_weight(batch, batch["words"].to_numpy(), _CHUNK_WORDS):
             places = np.concatenate([*map(_unpacked, chunk["places"].to_pylist())])
-            by_word = _ids_at(places, frequent_ids.value, chunk["rare"].flatten())
+            frequent = frequent_ids.value.take(places[places >= 0]).combine_chunks()
+            by_word = interleaved(places >= 0, frequent, chunk["rare"].flatten())
             ids = _by_document(by_word, offsets_of(chunk["words"].to_numpy()))
             yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids})
 
 
-def _ids_at(places: np.ndarray, frequent: pa.ChunkedArray, rare: pa.ListArray) -> pa.ListArray:
-    """The ids of the frequent word at each place, or of the next rare word where there is none."""
-    gaps = places < 0
-    found = frequent.take(places[~gaps]).combine_chunks()
-    order = np.where(gaps, len(found) + np.cumsum(gaps), np.cumsum(~gaps)) - 1
-    return pa.concat_arrays([found, rare.cast(found.type)]).take(order)
-
-
 def _by_document(by_word: pa.ListArray, word_offsets: np.ndarray) -> pa.ListArray:
     return as_lists(offsets_of(lengths_of(by_word))[word_offsets], by_word.flatten())
 
