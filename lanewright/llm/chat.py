@@ -134,9 +134,8 @@ def _part(text: Column, trained: Column | bool = False) -> Column:
 
 def _block_parts(block: Column) -> Column:
     role = block["role"]
-    opener, closer = F.concat(F.lit(OTHER_OPEN), escape(role), F.lit(OTHER_TEXT)), F.lit(
-        OTHER_CLOSE
-    )
+    opener = F.concat(F.lit(OTHER_OPEN), escape(role), F.lit(OTHER_TEXT))
+    closer = F.lit(OTHER_CLOSE)
     for name, (opens, closes) in ROLE_MARKS.items():
         opener = F.when(role == name, opens).otherwise(opener)
         closer = F.when(role == name, closes).otherwise(closer)

@@ -17,9 +17,8 @@ def table(spark, tmp_path_factory):
 
     def build(rows, columns: str = "doc_id long, text string"):
         schema = to_arrow_schema(StructType.fromDDL(columns))
-        records, folder = [dict(zip(schema.names, row)) for row in rows], tmp_path_factory.mktemp(
-            "table"
-        )
+        records = [dict(zip(schema.names, row)) for row in rows]
+        folder = tmp_path_factory.mktemp("table")
         for part in range(2):
             pq.write_table(
                 pa.Table.from_pylist(records[part::2], schema), folder / f"{part}.parquet"
