@@ -4,13 +4,17 @@ The trees of a host's pages are aligned by simple tree matching (Yang, 1991) and
 tree of *slots*, the host's wrapper. Text that a slot holds on every page is template. The slots
 whose text varies are content, and the article is the part of a page where they hold the most.
 
-Merging is a partial aggregate: each task merges the pages that it reads, so no page is shuffled to
-induce a wrapper, and a host with a third of all pages is no burden on any one task.
+Each page is first reduced to an outline. Slots that are on too few pages ever to count as template,
+such as those with a class name of their page's own, are left out. All others enter the wrapper.
+
+Merging is a partial aggregate: each task merges the outlines that it reads, so no page is shuffled
+to induce a wrapper, and a host with a third of all pages is no burden on any one task.
 """
 
 import json
 from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
+from operator import itemgetter
 from zlib import crc32
 
 import pyarrow as pa
@@ -22,10 +26,6 @@ from lanewright.llm.frames import stored
 from lanewright.llm.page_trees import TEXT, Block, read_page
 from lanewright.operators.joins import lookup
 
-# Bounds on a wrapper. A block for which it has no room counts as varying, so no text is lost.
-MAX_SLOTS = 512
-MAX_CHILDREN = 64
-MAX_CONSTANTS = 64
 # On how many pages a line must recur among varying lines before it counts as template.
 MIN_PAGES_AMONG_CONTENT = 5
 
@@ -60,16 +60,19 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     """Each ``host`` with its ``wrapper``, as JSON, induced from all its pages."""
     schema = "host string, wrapper string"
 
-    def from_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = _rows(text_chunks(batches), "host", "text")
-        return _merge_by_host((host, _outline(read_page(text), {})) for host, text in rows)
+    def from_outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _merge_by_host(_without_rare_slots(batches))
 
     def from_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = _rows(batches, "host", "wrapper")
         return _merge_by_host((host, _load(wrapper)) for host, wrapper in rows)
 
-    hosted = _with_hosts(pages).where("host <> ''")
-    merged = hosted.select("host", "text").mapInArrow(from_pages, schema)
+    hosted = _with_hosts(pages).where("host <> ''").select("host", "text")
+    outlines = stored(
+        hosted.mapInArrow(_outlines, "host string, outline string, paths array<bigint>")
+    )
+    marked = lookup(outlines.drop("paths"), _recurring_paths(outlines), ["host"], "left")
+    merged = marked.mapInArrow(from_outlines, schema)
     for key in (["host", F.pmod(F.xxhash64("wrapper"), _MERGE_FAN_IN)], ["host"]):
         ordered = merged.repartition(*key).sortWithinPartitions("host", "wrapper")
         merged = ordered.mapInArrow(from_wrappers, schema)
@@ -107,15 +110,38 @@ def match_trees(first: Slot, second: Slot) -> list[tuple[Slot, Slot]]:
     """Simple tree matching: the most pairs of equal labels that keep parents and order."""
     if first.label != second.label:
         return []
-    # Entry j is the best matching of the children so far with the first j of the second tree.
-    best: list[list] = [[]] * (len(second.children) + 1)
-    for child in first.children:
-        row = [[]]
-        for at, other in enumerate(second.children):
-            paired = best[at] + match_trees(child, other) if child.label == other.label else []
-            row.append(max(best[at + 1], row[at], paired, key=len))
+    pairs, start = [(first, second)], 0
+    # Leading children of one shape can find no better partners than each other.
+    for child, other in zip(first.children, second.children):
+        if not _same_shape(child, other):
+            break
+        pairs += match_trees(child, other)
+        start += 1
+
+    # Entry j is the best matching of the children so far with the first j of the others: its size,
+    # its last pairs, and the entry that they extend.
+    others = second.children[start:]
+    labels = {other.label for other in others}
+    best: list[tuple] = [(0, [], None)] * (len(others) + 1)
+    for child in first.children[start:]:
+        if child.label not in labels:
+            continue
+        row = best[:1]
+        for at, other in enumerate(others):
+            found = match_trees(child, other)
+            paired = best[at][0] + len(found), found, best[at]
+            row.append(max(best[at + 1], row[at], paired, key=itemgetter(0)))
         best = row
-    return [(first, second), *best[-1]]
+    backwards, entry = [], best[-1]
+    while entry:
+        _, found, entry = entry
+        backwards += reversed(found)
+    return pairs + backwards[::-1]
+
+
+def _same_shape(first: Slot, second: Slot) -> bool:
+    alike = first.label == second.label and len(first.children) == len(second.children)
+    return alike and all(map(_same_shape, first.children, second.children))
 
 
 def _with_hosts(pages: DataFrame) -> DataFrame:
@@ -131,6 +157,10 @@ def _rows(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
         yield from zip(*(batch[name].to_pylist() for name in columns))
 
 
+def _dump(wrapper: Slot) -> str:
+    return json.dumps(wrapper, default=vars)
+
+
 def _load(wrapper: str) -> Slot:
     return json.loads(wrapper, object_hook=lambda own: Slot(**own) if "label" in own else own)
 
@@ -153,16 +183,57 @@ def _outline(block: Block, runs: dict[Slot, list[Block]]) -> Slot:
     for paragraphs in shared.values():
         texts = [run.text for run in runs[paragraphs]]
         paragraphs.chars = sum(map(len, texts))
-        # A template's lines stand before or after the content, not in its middle.
-        ends = texts[: MAX_CONSTANTS // 2] + texts[MAX_CONSTANTS // 2 :][-MAX_CONSTANTS // 2 :]
-        paragraphs.constants = {_key(text): len(text) for text in ends}
+        paragraphs.constants = {_key(text): len(text) for text in texts}
     return slot
 
 
+def _paths(outline: Slot) -> dict[Slot, int]:
+    """For each slot, a hash of the labels that lead to it. Only equal paths can be aligned."""
+    found = [(outline, 0)]
+    for slot, path in found:
+        found += [(child, crc32(f"/{child.label}".encode(), path)) for child in slot.children]
+    return dict(found)
+
+
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        outlines, paths = [], []
+        for text in chunk["text"].to_pylist():
+            outline = _outline(read_page(text), {})
+            outlines.append(_dump(outline))
+            paths.append(sorted(set(_paths(outline).values())))
+        yield pa.record_batch({"host": chunk["host"], "outline": outlines, "paths": paths})
+
+
+def _recurring_paths(outlines: DataFrame) -> DataFrame:
+    """Each host's ``paths`` that are on enough pages for ``_content_weights`` to trust a slot."""
+    counts = outlines.select("host", F.explode("paths").alias("path")).groupBy("host", "path")
+    sizes = outlines.groupBy("host").agg(F.count("*").alias("pages"))
+    return (
+        lookup(counts.count().where("count > 1"), sizes, ["host"])
+        .where(f"count >= {MIN_PAGES_AMONG_CONTENT} OR 2 * count >= pages")
+        .groupBy("host")
+        .agg(F.collect_list("path").alias("paths"))
+    )
+
+
+def _without_rare_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Slot]]:
+    """Each ``host`` and ``outline``, with only the slots on the given ``paths``."""
+    for batch in batches:
+        recurring: dict[str, set[int]] = {}
+        for at, (host, text) in enumerate(_rows([batch], "host", "outline")):
+            if host not in recurring:
+                recurring[host] = set(batch["paths"][at].as_py() or ())
+            outline = _load(text)
+            paths = _paths(outline)
+            for slot in paths:
+                slot.children = [own for own in slot.children if paths[own] in recurring[host]]
+            yield host, outline
+
+
 def _merge(wrapper: Slot, other: Slot) -> None:
-    """Add another wrapper's evidence, and its unmatched slots as far as there is room."""
+    """Add another wrapper's evidence, and its unmatched slots."""
     partners = {theirs: ours for ours, theirs in match_trees(wrapper, other)}
-    room = MAX_SLOTS - wrapper.size
     pending = [(wrapper, other)]
     for ours, theirs in pending:
         known = ours.constants if ours.pages else theirs.constants
@@ -171,13 +242,11 @@ def _merge(wrapper: Slot, other: Slot) -> None:
         ours.chars += theirs.chars
         place = 0
         for child in theirs.children:
-            if child not in partners and room and len(ours.children) < MAX_CHILDREN:
+            if child not in partners:
                 partners[child] = Slot(child.label, pages=0)
                 ours.children.insert(place, partners[child])
-                room -= 1
-            if child in partners:
-                place = ours.children.index(partners[child]) + 1
-                pending.append((partners[child], child))
+            place = ours.children.index(partners[child], place) + 1
+            pending.append((partners[child], child))
 
 
 def _merge_by_host(outlines: Iterable[tuple[str, Slot]]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +254,7 @@ def _merge_by_host(outlines: Iterable[tuple[str, Slot]]) -> Iterator[pa.RecordBa
     merged: dict[str, Slot] = {}
 
     def flush() -> pa.RecordBatch:
-        hosts, wrappers = list(merged), [json.dumps(asdict(slot)) for slot in merged.values()]
+        hosts, wrappers = list(merged), [_dump(slot) for slot in merged.values()]
         merged.clear()
         return pa.record_batch({"host": hosts, "wrapper": wrappers})
 

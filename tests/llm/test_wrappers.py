@@ -2,7 +2,7 @@
 
 import random
 
-from lanewright.llm.wrappers import MAX_SLOTS, Slot, extract_articles, induce_wrappers, match_trees
+from lanewright.llm.wrappers import Slot, extract_articles, induce_wrappers, match_trees
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.texts import prose
 
@@ -91,7 +91,26 @@ def test_wrapper_stays_bounded_and_loses_no_text(table):
         cases.append(("http://wild.example.org", f"<article>{''.join(blocks)}", "\n".join(lines)))
     assert_extracts(table, cases)
     ((_, wrapper),) = induce_wrappers(table([(0, *case[:2]) for case in cases], COLUMNS)).collect()
-    assert wrapper.count('"label"') <= MAX_SLOTS
+    assert wrapper.count('"label"') <= 512
+
+
+def test_every_layout_of_a_host_is_learned(table):
+    draw, cases = random.Random(4), []
+    for layout in range(200):
+        for _ in range(5):
+            title, body = prose(draw, 4), prose(draw, 30)
+            html = f"<article class=k{layout}><h1>{title}</h1><p>{body}<p>Tell your friends."
+            cases.append(("//many.example.org", html, f"{title}\n{body}"))
+    assert_extracts(table, cases)
+
+
+def test_template_line_is_found_in_the_middle_of_a_long_article(table):
+    draw, cases = random.Random(5), []
+    for _ in range(6):
+        lines = [prose(draw, 8) for _ in range(100)]
+        html = page(draw, "semantic", [*lines[:50], "Read on below.", *lines[50:]])
+        cases.append(("//long.example.org", html, "\n".join(lines)))
+    assert_extracts(table, cases)
 
 
 def test_matching_respects_order_and_parents():
