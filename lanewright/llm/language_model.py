@@ -4,7 +4,7 @@
 
 Both factors are softmaxes over sums of weights (Mikolov et al., ASRU 2011). The unigram weight of
 every word of the corpus is the logarithm of its smoothed count. The weights of the bigram, trigram
-and skip features are hashed into one table of fixed size, and learned by gradient descent.
+and skip features, which see whole words, are hashed into one table and learned by gradient descent.
 
 A word's class follows from how it begins. Within the class, the most frequent words have a column
 of that table to themselves, and the others share columns by how they end. Class and column make
@@ -45,6 +45,7 @@ FEATURES = ((1,), (1, 2), (2,), (3,))
 END = ""
 
 _STEP_TOKENS = 2048
+_TOKENS_PER_ROW = 16
 _SHARDS = 256
 _BEFORE_THE_TEXT = WIDTH * WIDTH
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
@@ -66,7 +67,7 @@ class Cells(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. Only ``rare`` grows with the corpus, and it stays on the cluster.
+    """A trained model. Only ``rare`` grows without bound, and it stays on the cluster.
 
     Attributes:
         tokens, distinct: how many tokens, and different tokens, it was trained on.
@@ -87,7 +88,7 @@ class LanguageModel:
 def train_language_model(
     documents: DataFrame,
     *,
-    table_bits: int = 16,
+    table_bits: int | None = None,
     rounds: int = 3,
     epochs: int = 1,
     learning_rate: float = 0.5,
@@ -101,12 +102,13 @@ def train_language_model(
 
     Args:
         table_bits: the feature table has ``2**table_bits`` rows of ``WIDTH`` weights, 8 to 24 bits.
+            By default it follows the training tokens, from 16 to 20 bits (8 to 128 MB a copy).
         rounds: into how many shares an epoch is cut. For each share, every task descends from the
             current weights on its own texts, and the cluster averages their updates. The weights
             therefore depend a little on how the input is partitioned.
         broadcast_words: the most word counts that are sent to every executor.
     """
-    if not 8 <= table_bits <= 24:
+    if table_bits is not None and not 8 <= table_bits <= 24:
         raise ValueError("table_bits must be from 8 to 24")
     texts = texts_of(documents)
     counted = texts.select("text").mapInArrow(_count_tokens, "word string, count bigint")
@@ -117,17 +119,20 @@ def train_language_model(
     masses = (tokens + SMOOTHING * distinct).reshape(WIDTH, WIDTH)
     masses[:, WIDTH // 2 :] += SMOOTHING
 
+    table_bits = table_bits or _table_bits(int(tokens.sum()))
     weights = np.zeros((2**table_bits, WIDTH), np.float32)
     uses = np.zeros(len(weights))
+    context = documents.sparkSession.sparkContext
+    # Each task sends back a whole table, so a larger table is trained by fewer and longer tasks.
+    tasks = int(tokens.sum()) // (max(rounds, 1) * _TOKENS_PER_ROW * len(weights))
+    tasks = max(tasks, context.defaultParallelism)
     for epoch in range(epochs):
         for share in range(rounds):
             chosen = texts.where(F.pmod(F.xxhash64("doc_id", F.lit(epoch)), rounds) == share)
-            current = documents.sparkSession.sparkContext.broadcast((weights, uses))
-            update, used = _mean_update(
-                chosen, partial(_descend, current, cells, masses, learning_rate), len(weights)
-            )
+            current = context.broadcast((weights, uses))
+            descend = partial(_descend, current, cells, masses, learning_rate)
+            _add_mean_update(chosen.coalesce(tasks), descend, weights, uses)
             current.destroy()
-            weights, uses = weights + update, uses + used
     return LanguageModel(
         int(tokens.sum()), int(distinct.sum()), frequent, rare, cells, masses, weights
     )
@@ -172,6 +177,11 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _table_bits(tokens: int) -> int:
+    """Every task holds a few copies of the table, so its growth ends where those still fit."""
+    return min(max((tokens // _TOKENS_PER_ROW).bit_length(), 16), 20)
+
+
 def _tokens(texts: pa.Array) -> Words:
     distinct, codes, offsets = lower_words(texts)
     return Words(
@@ -223,13 +233,13 @@ def _mix(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
     return ((hashes ^ (hashes >> 15)) + values) * _ODD_MULTIPLIER
 
 
-def _contexts(cells: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each feature, a 32-bit hash of what it sees before each token."""
-    back = [cells]
+def _contexts(tokens: Words) -> np.ndarray:
+    """For each feature, a 32-bit hash of the words that it sees before each token."""
+    back = [hash_strings(tokens.distinct).astype(np.uint32)[tokens.codes]]
     for _ in range(max(map(max, FEATURES))):
         back.append(np.roll(back[-1], 1))
-        back[-1][offsets[:-1]] = _BEFORE_THE_TEXT
-    contexts = np.empty((len(FEATURES), len(cells)), np.uint32)
+        back[-1][tokens.offsets[:-1]] = _BEFORE_THE_TEXT
+    contexts = np.empty((len(FEATURES), len(tokens.codes)), np.uint32)
     for number, distances in enumerate(FEATURES):
         contexts[number] = (number + 1) << 12
         for distance in distances:
@@ -276,7 +286,7 @@ def _descend(
     for chunk in text_chunks(batches):
         tokens = _tokens(chunk["text"])
         found = cells.of(tokens.distinct)[tokens.codes]
-        contexts = _contexts(found, tokens.offsets)
+        contexts = _contexts(tokens)
         steps = -(-len(found) // _STEP_TOKENS)
         for step in range(steps):
             batch = slice(step, None, steps)
@@ -292,10 +302,10 @@ def _descend(
                     targets = own_rows[:, None] * len(places) + places
                     np.add.at(paired, targets.ravel(), moves.ravel())
 
-    changes = np.split((weights - first_weights).astype(np.float16), _SHARDS)
-    for shard, (change, used) in enumerate(zip(changes, np.split(uses - first_uses, _SHARDS))):
+    tables = (np.split(table, _SHARDS) for table in (weights, first_weights, uses - first_uses))
+    for shard, (last, first, used) in enumerate(zip(*tables)):
         if used.any():
-            yield _shard_row(shard, change, used)
+            yield _shard_row(shard, (last - first).astype(np.float16), used)
 
 
 def _shard_row(shard: int, change: np.ndarray, used: np.ndarray) -> pa.RecordBatch:
@@ -316,15 +326,15 @@ def _average_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield _shard_row(shard, (moved[shard] / np.maximum(used, 1)).astype(np.float32), used)
 
 
-def _mean_update(texts: DataFrame, descend: partial, rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """The averaged change of the feature table, and the uses of each of its rows."""
+def _add_mean_update(
+    texts: DataFrame, descend: partial, weights: np.ndarray, uses: np.ndarray
+) -> None:
+    """Add the tasks' averaged change to the feature table, and their uses to those of its rows."""
     schema = "shard bigint, change binary, used binary"
     changes = texts.select("text").mapInArrow(descend, schema)
-    update, uses = np.zeros((rows, WIDTH), np.float32), np.zeros(rows)
     for row in changes.repartition("shard").mapInArrow(_average_shards, schema).collect():
-        update.reshape(_SHARDS, -1)[row.shard] = np.frombuffer(row.change, np.float32)
-        uses.reshape(_SHARDS, -1)[row.shard] = np.frombuffer(row.used)
-    return update, uses
+        weights.reshape(_SHARDS, -1)[row.shard] += np.frombuffer(row.change, np.float32)
+        uses.reshape(_SHARDS, -1)[row.shard] += np.frombuffer(row.used)
 
 
 def _score(
@@ -336,7 +346,7 @@ def _score(
     for chunk in text_chunks(batches):
         tokens = _tokens(chunk["text"])
         found = cells.of(tokens.distinct)[tokens.codes]
-        contexts = _contexts(found, tokens.offsets)
+        contexts = _contexts(tokens)
         logs = -np.log(masses.ravel()[found])
         for start in range(0, len(found), _STEP_TOKENS):
             batch = slice(start, start + _STEP_TOKENS)

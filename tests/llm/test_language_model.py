@@ -9,7 +9,7 @@ from string import ascii_lowercase
 import pyarrow as pa
 import pytest
 
-from lanewright.llm.language_model import WIDTH, score_texts, train_language_model
+from lanewright.llm.language_model import WIDTH, _table_bits, score_texts, train_language_model
 from lanewright.llm.queries import language_model_scores
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.texts import prose, words_of
@@ -62,6 +62,21 @@ def test_skip_features_see_past_a_random_word(table):
     assert orderly.score - orderly.base_score > muddled.score - muddled.base_score + 10
 
 
+def test_histories_tell_apart_words_of_one_cell(table):
+    # Made-up words. The frequent ones take all the columns of their class.
+    frequent = " ".join(f"ba{letter}" for letter in ascii_lowercase)
+    training = [frequent, frequent, "bakoto left", "bamito right"] * 200
+    model = train_language_model(table(enumerate(training)))
+    assert len(set(model.cells.of(pa.array(["bakoto", "bamito"])))) == 1
+    trials = table(enumerate(["bakoto left", "bamito left"]))
+    seen, crossed = score_texts(trials, model).sort("doc_id").collect()
+    assert seen.score > crossed.score + 1
+
+
+def test_feature_table_grows_with_the_training_tokens():
+    assert [_table_bits(tokens) for tokens in (0, 3 * 10**6, 10**7, 10**12)] == [16, 18, 20, 20]
+
+
 def test_model_beats_the_counts_on_held_out_documents(spark, small_tables):
     scores = language_model_scores(spark, small_tables).toPandas()
     held_out = scores[scores.held_out]
