@@ -53,9 +53,6 @@ MAX_CUE_LENGTH = 64
 # The share of toxic texts that is assumed among those labelled clean. Without it the constant sinks
 # as the examples grow, until one or two insults no longer outweigh it.
 OVERLOOKED = 0.02
-# Bounds on what is collected for the fit: counts of a cue in an example, and swapped sentences.
-MAX_FIT_ENTRIES = 4_000_000
-MAX_SENTENCE_PAIRS = 50_000
 
 _FIT_STEPS = 400
 _SPARSE_ROW = "columns array<int>, values array<float>"
@@ -107,6 +104,7 @@ def train_toxicity(
 
     Other labels and null ids are ignored, and null text is empty. Examples with the same text count
     once, as toxic if any label says so. With no examples, every text scores well below one half.
+    Every chosen cue enters the fit, and so does every different change that a swap makes.
 
     Args:
         max_examples: the most labelled documents to learn from, chosen by a hash of their id.
@@ -135,7 +133,7 @@ def train_toxicity(
             yield _to_arrow(_features(chunk["text"], cues)).append_column("toxic", chunk["toxic"])
 
     described = examples.mapInArrow(describe, f"{_SPARSE_ROW}, toxic int").toArrow()
-    swaps = _swap_differences(examples, cues, identity_terms).toArrow()
+    swaps = _swap_differences(examples, cues, identity_terms).toArrow().sort_by("hash")
     features, differences = (_from_arrow(rows, len(cues) + 1) for rows in (described, swaps))
     toxic = described["toxic"].to_numpy()
     evidence = cues["evidence"].to_numpy()
@@ -258,7 +256,7 @@ def _choose_cues(examples: DataFrame, max_cues: int) -> pa.Table:
     # A cue is chosen for being rare in the clean examples, so its rate is rounded up, and the
     # more so the fewer toxic examples speak for it.
     rate = f"(uses + 3 * sqrt(uses) + 10 / hits) / {clean_words + 1000} AS rate"
-    best = (
+    return (
         examples.mapInArrow(tally, "cue string, hits bigint, misses bigint, uses bigint")
         .groupBy("cue")
         .agg(*(F.sum(name).alias(name) for name in ("hits", "misses", "uses")))
@@ -266,11 +264,10 @@ def _choose_cues(examples: DataFrame, max_cues: int) -> pa.Table:
         .withColumn("evidence", F.col("hits") * F.log(lift))
         .orderBy(F.desc("evidence"), "cue")
         .limit(max_cues)
-        .selectExpr("*", rate, "hits + misses AS entries")
+        .selectExpr("cue", rate, "evidence")
         .toArrow()
+        .combine_chunks()
     )
-    affordable = np.cumsum(best["entries"].to_numpy()) <= MAX_FIT_ENTRIES
-    return best.filter(affordable).select(["cue", "rate", "evidence"]).combine_chunks()
 
 
 def _swap_differences(
@@ -297,7 +294,7 @@ def _swap_differences(
         .mapInArrow(compare, _SPARSE_ROW)
     )
     changed = sentences.where("size(columns) > 0")
-    return changed.distinct().orderBy(F.xxhash64("columns", "values")).limit(MAX_SENTENCE_PAIRS)
+    return changed.distinct().withColumn("hash", F.xxhash64("columns", "values"))
 
 
 def _fit(

@@ -1,9 +1,12 @@
 """The classifier must find abuse, and leave neutral mentions of a group alone."""
 
 import random
+from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
+from lanewright.llm import toxicity
 from lanewright.llm.queries import toxicity_scores
 from lanewright.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.compare import rows_of
@@ -53,6 +56,24 @@ def test_odd_rows_are_scored_and_filtered(table, model):
     assert rows_of(drop_toxic(table(rows), model)) == rows_of(table(rows[:-1]))
 
 
+def test_many_long_examples_give_all_the_cues_asked_for(table):
+    # Made-up texts: each of the 1,000 has more than 4,096 cues.
+    words = " ".join(f"{number:04}grob" for number in range(700))
+    examples = table([(f"{words} {number}", 1) for number in range(1000)], "text string, toxic int")
+    clean = table([(f"fine {number}", 0) for number in range(9)], "text string, toxic int")
+    assert len(toxicity._choose_cues(examples.union(clean), 4096)) == 4096
+
+
+def test_every_swapped_sentence_is_kept(table):
+    # Made-up groups of two names, so that each sentence changes in a way of its own.
+    groups = [(f"a{number}", f"b{number}") for number in range(70)]
+    names = [name for name, _ in groups]
+    sentences = [(" ".join(named),) for named in combinations(names, 3)]
+    cues = pa.table({"cue": [f"{name} " for name in names], "rate": [0.0] * len(names)})
+    differences = toxicity._swap_differences(table(sentences, "text string"), cues, groups)
+    assert differences.count() == len(sentences) == 54_740
+
+
 def test_held_out_accuracy(spark, medium_tables):
     labels = spark.read.parquet(f"{medium_tables}/labels.parquet")
     scored = toxicity_scores(spark, medium_tables).where("held_out").join(labels, "doc_id")
