@@ -15,11 +15,13 @@ TIGHT_LIMITS = {MAX_FAN_OUT: 2, MAX_GROUP_ROWS: 20}
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session for tiny tables, on which compiling and replanning take longer than the work."""
+    # Spark prefers this variable to its setting, and the tests must find the shuffle files.
+    shuffle_folder = os.environ["SPARK_LOCAL_DIRS"] = str(tmp_path_factory.mktemp("shuffle"))
     session = build_session(
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.local.dir": str(tmp_path_factory.mktemp("shuffle")),
+            "spark.local.dir": shuffle_folder,
             "spark.driver.memory": "4g",
             "spark.buffer.pageSize": "1m",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
