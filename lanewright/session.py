@@ -7,11 +7,15 @@ from pyspark.sql import SparkSession
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
+# Spark sizes a scan by its files and the share of their columns that it reads. Codes shrink a lot
+# in Parquet, and constant columns to nothing, so millions of routes would pass for a few megabytes
+# and be broadcast. Adaptive execution still broadcasts whatever it measures to be small.
+_SIZE_DEFAULTS = {"spark.sql.sources.fileCompressionFactor": "50"}
+
 ENGINE_DEFAULTS = {
+    **_SIZE_DEFAULTS,
     # Split a hot join key over many tasks even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Tables of codes shrink a lot in Parquet. Allow for that in the size check before a broadcast.
-    "spark.sql.sources.fileCompressionFactor": "5",
     # Equal stages of different steps and iterations then share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
 }
@@ -49,7 +53,19 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 def apply_engine_defaults(spark: SparkSession) -> None:
     """Give a session the engine settings that its owner has not chosen."""
-    for key, value in ENGINE_DEFAULTS.items():
+    _apply_defaults(spark, ENGINE_DEFAULTS)
+
+
+def allow_for_compression(spark: SparkSession) -> None:
+    """Keep tables that are small only on disk from being broadcast, unless the owner set a factor.
+
+    The setting stays, because the DataFrame that a job returns is planned after the job has ended.
+    """
+    _apply_defaults(spark, _SIZE_DEFAULTS)
+
+
+def _apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
