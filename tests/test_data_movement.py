@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from lanewright import Tables
+from lanewright import TableStore, Tables
 from lanewright.plain_sql import statement
+from lanewright.plans.daily import daily_run_resume
 from lanewright.reports.decisions import candidate_decisions
 from tests.compare import assert_matches_sql
 
@@ -66,3 +67,15 @@ def test_compression_factor_of_the_owner_is_kept(session, untidy_tables):
 
 def test_decisions_do_not_broadcast_the_routes(without_broadcast):
     without_broadcast(candidate_decisions)
+
+
+def test_restarts_do_not_broadcast_the_stored_plan(without_broadcast):
+    without_broadcast(daily_run_resume)
+
+
+def test_reader_of_a_store_does_not_broadcast_its_merged_keys(spark, session, output, in_plans):
+    store, records = TableStore(spark, output), spark.range(0, 5000, 1, 1)
+    records = records.selectExpr("string(id % 50) AS a", "string(id DIV 50) AS b")
+    store.start_with(pairs=records)
+    store.commit(store.merge("pairs", records, ["a", "b"]))
+    assert not in_plans("BroadcastExchange", TableStore(session, output).read("pairs"))
