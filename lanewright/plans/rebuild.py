@@ -85,11 +85,27 @@ def rule_change_impact(
 
     By default the proposal is to switch on both optional rules. Nothing is stored.
     """
-    tables = Tables.open(spark, inputs)
+    tables, trial = Tables.open(spark, inputs), TableStore(spark)
+    old_rules, new_rules = steps.rules_named(STANDARD.rules), steps.rules_named(proposed.rules)
+    unaffected = _unaffected_rules(STANDARD, proposed)
     with JobPool(spark) as pool:
         tables = tables.sharing(pool, steps.common_views(steps.RULES))
-        plans = [pool.submit(added_routes, tables, settings) for settings in (STANDARD, proposed)]
-        return plan_changes(*(plan.result() for plan in plans))
+        old = steps.write_steps(pool, old_rules, tables, trial, STANDARD)
+        same = {rule.name: job for rule, job in zip(old_rules, old) if rule.name in unaffected}
+        new = steps.write_steps(pool, new_rules, tables, trial, proposed, started=same)
+        plans = [trial.preview([job.result().change for job in jobs]) for jobs in (old, new)]
+    return plan_changes(*plans)
+
+
+def _unaffected_rules(old: Settings, new: Settings) -> set[str]:
+    """The names of the rules that are sure to add the same routes under both settings."""
+    unaffected = set()
+    if replace(new, rules=old.rules) == old:
+        switched = set(old.rules) ^ set(new.rules)
+        for rule in steps.RULES:
+            if rule.name not in switched and all(seen.name in unaffected for seen in rule.after):
+                unaffected.add(rule.name)
+    return unaffected
 
 
 def sourcing_incremental_refresh(

@@ -1,7 +1,7 @@
 """The steps of the daily job, in order, and which earlier steps each of them has to see."""
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -205,14 +205,20 @@ def extended(tables: Tables, store: TableStore, added: Sequence[Change]) -> Tabl
 
 
 def write_steps(
-    pool: JobPool, steps: Sequence[Step], tables: Tables, store: TableStore, settings: Settings
+    pool: JobPool,
+    steps: Sequence[Step],
+    tables: Tables,
+    store: TableStore,
+    settings: Settings,
+    started: Mapping[str, Future[Outcome]] | None = None,
 ) -> list[Future[Outcome]]:
     """Start writing each step as soon as the steps that it must see have written.
 
-    Nothing is committed. The outcomes are those of applying the steps one by one.
+    Nothing is committed. The outcomes are those of applying the steps one by one. Steps that are
+    ``started`` already, in the same store, are not written again.
     """
     tables = tables.sharing(pool, common_views(steps))
-    jobs: dict[str, Future[Outcome]] = {}
+    jobs = dict(started or {})
 
     def seeing(earlier: Sequence[Step]) -> Tables:
         added = [jobs[step.name].result().change for step in earlier if step.name in jobs]
@@ -228,5 +234,6 @@ def write_steps(
     for step in steps:
         if step.per_lane and lanes is None:
             lanes = pool.submit(lambda: materialize(dependents.lanes_in_use(seeing(RULES))))
-        jobs[step.name] = pool.submit(write, step, lanes)
-    return list(jobs.values())
+        if step.name not in jobs:
+            jobs[step.name] = pool.submit(write, step, lanes)
+    return [jobs[step.name] for step in steps]

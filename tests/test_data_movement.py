@@ -7,6 +7,7 @@ import pytest
 from lanewright import TableStore, Tables
 from lanewright.plain_sql import statement
 from lanewright.plans.daily import daily_run_resume
+from lanewright.plans.rebuild import rule_change_impact
 from lanewright.reports.decisions import candidate_decisions
 from tests.compare import assert_matches_sql
 
@@ -79,3 +80,9 @@ def test_reader_of_a_store_does_not_broadcast_its_merged_keys(spark, session, ou
     store.start_with(pairs=records)
     store.commit(store.merge("pairs", records, ["a", "b"]))
     assert not in_plans("BroadcastExchange", TableStore(session, output).read("pairs"))
+
+
+def test_proposal_repeats_only_the_rules_that_it_can_affect(without_broadcast, written):
+    without_broadcast(rule_change_impact)
+    # The six daily rules, the two optional ones, and the postal-code rule once more.
+    assert sum("transmode" in frame.columns for frame in written) == 6 + 2 + 1
