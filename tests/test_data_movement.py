@@ -6,7 +6,7 @@ import pytest
 
 from lanewright import TableStore, Tables
 from lanewright.plain_sql import statement
-from lanewright.plans.daily import daily_run_resume
+from lanewright.plans.daily import daily_run_repeat, daily_run_resume
 from lanewright.plans.rebuild import rule_change_impact
 from lanewright.reports.decisions import candidate_decisions
 from tests.compare import assert_matches_sql
@@ -86,3 +86,9 @@ def test_proposal_repeats_only_the_rules_that_it_can_affect(without_broadcast, w
     without_broadcast(rule_change_impact)
     # The six daily rules, the two optional ones, and the postal-code rule once more.
     assert sum("transmode" in frame.columns for frame in written) == 6 + 2 + 1
+
+
+def test_next_run_drops_superseded_routes_once(without_broadcast, written, in_plans):
+    without_broadcast(daily_run_repeat)
+    merging = [frame for frame in written if in_plans("_newest", frame)]
+    assert sum(any("/sourcing/" in file for file in frame.inputFiles()) for frame in merging) == 1
