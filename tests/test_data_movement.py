@@ -8,7 +8,7 @@ from lanewright import TableStore, Tables
 from lanewright.plain_sql import statement
 from lanewright.plans.daily import daily_run_repeat, daily_run_resume
 from lanewright.plans.rebuild import rule_change_impact
-from lanewright.reports.decisions import candidate_decisions
+from lanewright.reports.decisions import candidate_decisions, unsourced_demand
 from tests.compare import assert_matches_sql
 
 FACTOR = "spark.sql.sources.fileCompressionFactor"
@@ -92,3 +92,7 @@ def test_next_run_drops_superseded_routes_once(without_broadcast, written, in_pl
     without_broadcast(daily_run_repeat)
     merging = [frame for frame in written if in_plans("_newest", frame)]
     assert sum(any("/sourcing/" in file for file in frame.inputFiles()) for frame in merging) == 1
+
+
+def test_unsourced_demand_does_not_broadcast_the_routes(without_broadcast):
+    without_broadcast(unsourced_demand)
