@@ -9,6 +9,7 @@ from lanewright.plain_sql import statement
 from lanewright.plans.daily import daily_run_repeat, daily_run_resume
 from lanewright.plans.rebuild import rule_change_impact
 from lanewright.reports.decisions import candidate_decisions, unsourced_demand
+from lanewright.reports.volumes import backhaul_lanes
 from tests.compare import assert_matches_sql
 
 FACTOR = "spark.sql.sources.fileCompressionFactor"
@@ -96,3 +97,7 @@ def test_next_run_drops_superseded_routes_once(without_broadcast, written, in_pl
 
 def test_unsourced_demand_does_not_broadcast_the_routes(without_broadcast):
     without_broadcast(unsourced_demand)
+
+
+def test_backhauls_do_not_broadcast_the_preferred_sites(without_broadcast):
+    without_broadcast(backhaul_lanes)
