@@ -125,17 +125,20 @@ def triangle_join(
     left_end: Sequence[str],
     right_end: Sequence[str],
     wide: bool,
+    once: bool = False,
 ) -> DataFrame:
     """Join ``left`` and ``right`` on ``key``, and each pair to the ``links`` between its ends.
 
     For example: customers and plants that share an item, with the lanes between them. If
     ``right`` has a wide key, forming all pairs first would be quadratic. Each left row then starts
     from whichever it has fewer of, partners or links, and looks the other up.
+
+    With ``once``, the links consist of just their ends, and repeats among them change nothing.
     """
     ends = [*left_end, *right_end]
     if not wide:
-        return lookup(lookup(left, right, key), links, ends)
-    right, links = materialize_all(right, links)
+        return lookup(lookup(left, right, key), links, ends, "left_semi" if once else "inner")
+    right, links = materialize_all(right, links.distinct() if once else links)
     partners = right.groupBy(*key).agg(F.count(F.lit(1)).alias("_partners"))
     reach = links.groupBy(*left_end).agg(F.count(F.lit(1)).alias("_links"))
     sized = materialize(lookup(lookup(left, partners, key), reach, left_end))

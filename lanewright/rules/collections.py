@@ -7,7 +7,7 @@ from lanewright.functions.codes import padded
 from lanewright.operators.joins import has_wide_key, missing_from, triangle_join
 from lanewright.rates.lanes import country_lanes
 from lanewright.rules.demand import collection_needs
-from lanewright.rules.masters import items, locations, stocked_at
+from lanewright.rules.masters import items, locations, stock_rows, stocked_at
 from lanewright.rules.offers import cheapest_source
 from lanewright.settings import Settings
 from lanewright.sources.tables import Tables
@@ -27,11 +27,12 @@ def fixed_routes(tables: Tables, settings: Settings) -> DataFrame:
     routes = triangle_join(
         collection_needs(tables).where("largest > 0").select(*PICKUP),
         fixed.distinct().join(known, "dest", "left_semi"),
-        stocked_at(tables, "dest"),
+        stock_rows(tables, "dest"),
         key=["source"],
         left_end=["item"],
         right_end=["dest"],
         wide=has_wide_key(fixed, ["source"]),
+        once=True,
     )
     return missing_from(routes, tables.sourcing, NEED, hot=True)
 
@@ -80,9 +81,10 @@ def to_default_plants(tables: Tables, pickups: DataFrame) -> DataFrame:
     return triangle_join(
         pickups,
         default_plants(tables),
-        stocked_at(tables, "dest"),
+        stock_rows(tables, "dest"),
         key=["source_pc"],
         left_end=["item"],
         right_end=["dest"],
         wide=tables.view(has_crowded_postal_code),
+        once=True,
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewright.operators.joins import lookup, union_all
-from lanewright.rules.masters import locations, stocked_at
+from lanewright.rules.masters import locations, stock_rows
 from lanewright.sources.tables import Tables
 from lanewright.vocabulary import BINDING, NEED, PLANT, ROUTE, SERVICE_SITE
 
@@ -36,8 +36,8 @@ def usable_required(tables: Tables) -> DataFrame:
     )
     sites = locations(tables, PLANT, SERVICE_SITE).selectExpr("loc AS source", "loc_type")
     routes = required.join(sites, ["source", "loc_type"]).select(*ROUTE).distinct()
-    routes = lookup(routes, stocked_at(tables, "source"), ["item", "source"])
-    return lookup(routes, stocked_at(tables, "dest"), NEED)
+    routes = routes.join(stock_rows(tables, "source"), ["item", "source"], "left_semi")
+    return routes.join(stock_rows(tables, "dest"), NEED, "left_semi")
 
 
 def named_sources(tables: Tables) -> DataFrame:

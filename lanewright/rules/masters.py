@@ -31,9 +31,14 @@ def materials(tables: Tables) -> DataFrame:
     return tables.item_master.selectExpr("item", "u_materialcode AS material").dropna()
 
 
+def stock_rows(tables: Tables, end: str) -> DataFrame:
+    """The pairs of ``stocked_at`` with their repeats, which a semi join need not shuffle away."""
+    return tables.sku.selectExpr("item", f"loc AS {end}")
+
+
 def stocked_at(tables: Tables, end: str) -> DataFrame:
     """The distinct pairs of ``item`` and a location that stocks it, the latter named ``end``."""
-    return tables.sku.selectExpr("item", f"loc AS {end}").distinct()
+    return stock_rows(tables, end).distinct()
 
 
 def with_postal_codes(tables: Tables, routes: DataFrame, *, pad: bool, how: str) -> DataFrame:

@@ -22,6 +22,7 @@ from lanewright.concurrency import side_by_side
 from lanewright.sources.files import FreshFolder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+_CODEC = "zstd"
 
 _choosing_folder = Lock()
 _own_folders: dict[str, FreshFolder] = {}
@@ -72,7 +73,7 @@ def write_counting(rows: DataFrame, path: str, where: Column | None = None) -> i
     """Write new Parquet files and count, in the same pass, the rows that meet ``where``."""
     seen = Observation()
     counted = F.count(F.lit(1)) if where is None else F.count_if(where)
-    rows.observe(seen, counted.alias("rows")).write.parquet(path)
+    rows.observe(seen, counted.alias("rows")).write.parquet(path, compression=_CODEC)
     return seen.get["rows"]
 
 
@@ -80,7 +81,7 @@ def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     """Compute the rows once and read them back, into their own session unless another is given."""
     spark = into or rows.sparkSession
     path = new_path(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=_CODEC)
     return spark.read.schema(rows.schema).parquet(path)
 
 

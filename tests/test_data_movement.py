@@ -6,10 +6,12 @@ import pytest
 
 from lanewright import TableStore, Tables
 from lanewright.plain_sql import statement
+from lanewright.plans import steps
 from lanewright.plans.daily import daily_run_repeat, daily_run_resume
 from lanewright.plans.rebuild import rule_change_impact
 from lanewright.reports.decisions import candidate_decisions, unsourced_demand
 from lanewright.reports.volumes import backhaul_lanes
+from lanewright.settings import STANDARD
 from tests.compare import assert_matches_sql
 
 FACTOR = "spark.sql.sources.fileCompressionFactor"
@@ -101,3 +103,11 @@ def test_unsourced_demand_does_not_broadcast_the_routes(without_broadcast):
 
 def test_backhauls_do_not_broadcast_the_preferred_sites(without_broadcast):
     without_broadcast(backhaul_lanes)
+
+
+@pytest.mark.parametrize("step", [steps.EXCLUSIVE, steps.FIXED, steps.ZIP], ids=lambda s: s.name)
+def test_stock_reaches_its_join_without_being_grouped_first(session, untidy_tables, in_plans, step):
+    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    routes = step.rows(Tables.open(session, untidy_tables), STANDARD)
+    above_the_scans = in_plans(r"(?:.*\n){3}.*/sku\.parquet", routes)
+    assert above_the_scans and not any("Aggregate" in lines for lines in above_the_scans)
