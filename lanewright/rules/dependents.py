@@ -1,6 +1,7 @@
 """The records that routes and their lanes need in the seven dependent tables.
 
-Each function returns the keys and computed values of the records that are missing.
+Each function returns the keys and computed values of the records that are missing. A table has
+about one record for each route, so grouping those before a join would only add a shuffle.
 """
 
 from pyspark.sql import DataFrame
@@ -85,4 +86,4 @@ def tier_values(tables: Tables, lanes: DataFrame, settings: Settings) -> DataFra
 
 def _unrecorded_routes(tables: Tables, target: str) -> DataFrame:
     routes = tables.sourcing.select(*LABELLED_ROUTE)
-    return missing_from(routes, tables[target], LABELLED_ROUTE, hot=True)
+    return routes.join(tables[target], LABELLED_ROUTE, "left_anti")

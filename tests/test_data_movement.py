@@ -111,3 +111,11 @@ def test_stock_reaches_its_join_without_being_grouped_first(session, untidy_tabl
     routes = step.rows(Tables.open(session, untidy_tables), STANDARD)
     above_the_scans = in_plans(r"(?:.*\n){3}.*/sku\.parquet", routes)
     assert above_the_scans and not any("Aggregate" in lines for lines in above_the_scans)
+
+
+@pytest.mark.parametrize(
+    "step", [steps.DRAWS, steps.YIELDS, steps.REQUIREMENTS], ids=lambda step: step.name
+)
+def test_routes_and_their_records_are_shuffled_once_each(session, untidy_tables, in_plans, step):
+    missing = step.rows(Tables.open(session, untidy_tables), STANDARD)
+    assert len(in_plans("Exchange hashpartitioning", missing)) == 2
