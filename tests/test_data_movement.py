@@ -7,12 +7,13 @@ import pytest
 from lanewright import TableStore, Tables
 from lanewright.plain_sql import statement
 from lanewright.plans import steps
-from lanewright.plans.daily import daily_run_repeat, daily_run_resume
+from lanewright.plans.daily import daily_run_records, daily_run_repeat, daily_run_resume
 from lanewright.plans.rebuild import rule_change_impact
 from lanewright.reports.decisions import candidate_decisions, unsourced_demand
 from lanewright.reports.volumes import backhaul_lanes
 from lanewright.settings import STANDARD
 from tests.compare import assert_matches_sql
+from tests.networks import rows
 
 FACTOR = "spark.sql.sources.fileCompressionFactor"
 
@@ -119,3 +120,14 @@ def test_stock_reaches_its_join_without_being_grouped_first(session, untidy_tabl
 def test_routes_and_their_records_are_shuffled_once_each(session, untidy_tables, in_plans, step):
     missing = step.rows(Tables.open(session, untidy_tables), STANDARD)
     assert len(in_plans("Exchange hashpartitioning", missing)) == 2
+
+
+def test_full_standing_tables_are_not_broadcast(session, network, written, in_plans):
+    standing = [(f"I{item}", f"C{dest}") for item in range(50) for dest in range(100)]
+    folder = network(
+        sourcing=rows("item dest source", "XCP"),
+        sourcingdraw=rows("item dest", *standing, source="P", sourcing="MANUAL"),
+    )
+    records = daily_run_records(session, folder)
+    assert not in_plans("BroadcastExchange", records, *written)
+    assert records.where("target = 'sourcingdraw'").count() == len(standing) + 1
