@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewright.functions.codes import padded
+from lanewright.functions.geo import is_placed
 from lanewright.models.distance_model import DistanceModel
 from lanewright.operators.joins import lookup, union_all
 from lanewright.rates.lanes import with_padded_codes
-from lanewright.rules.masters import with_postal_codes, with_road_miles
+from lanewright.rules.masters import road_miles
 from lanewright.sources.arrivals import RECENT_DAYS, moment, recent_cutoff
 from lanewright.sources.scratch import materialize
 from lanewright.sources.store import TableStore
 from lanewright.sources.tables import Inputs, Tables
-from lanewright.vocabulary import POSTAL_LANE, ROUTE
+from lanewright.vocabulary import LANE, POSTAL_LANE, ROUTE
 
 MODEL = "transit_time_model"
 
@@ -24,27 +26,34 @@ def transit_time_model(
     The model is stored for ``estimate_days``, and its test errors as ``transit_time_model_errors``.
     """
     tables, store = Tables.open(spark, inputs), TableStore(spark, output)
-    cutoff = moment(recent_cutoff(tables.transit_times, "loaded_at", test_days))
-    split = F.when(F.col("loaded_at") < cutoff, "train").otherwise("test").alias("split")
-    reports = tables.transit_times.where("item IS NOT NULL AND transittime > 0").distinct()
-    sightings = union_all(
-        [
-            reports.select(*ROUTE, split, F.expr("double(transittime) AS actual")),
-            tables.sourcing.selectExpr(*ROUTE, "'unreported' AS split"),
-        ]
-    )
-    sightings = materialize(_with_miles(tables, sightings))
-
-    model = DistanceModel.fit(sightings.where("split = 'train'"), ["source"])
-    store.commit(*model.write(store, MODEL, held_out=sightings.where("split = 'test'")))
+    reports = split_reports(tables, test_days)
+    store_model(tables, reports, store)
 
+    standing = tables.sourcing.selectExpr(*ROUTE, "'unreported' AS split")
+    sightings = union_all([reports.select(*ROUTE, "split"), standing])
     wanted = """
         CASE WHEN some(split = 'test') THEN 'test'
              WHEN every(split = 'unreported') THEN 'unreported'
         END AS split
     """
-    routes = sightings.groupBy(*ROUTE, "miles").agg(F.expr(wanted)).where("split IS NOT NULL")
-    return model.score(routes).selectExpr(*ROUTE, "split", "estimate AS predicted_days")
+    routes = sightings.groupBy(*ROUTE).agg(F.expr(wanted)).where("split IS NOT NULL")
+    return estimate_days(tables, routes, store)
+
+
+def split_reports(tables: Tables, test_days: int = RECENT_DAYS) -> DataFrame:
+    """The usable reports with their ``split``: ``test`` in the last days, else ``train``."""
+    cutoff = moment(recent_cutoff(tables.transit_times, "loaded_at", test_days))
+    split = F.when(F.col("loaded_at") < cutoff, "train").otherwise("test")
+    reports = tables.transit_times.where("item IS NOT NULL AND transittime > 0")
+    return reports.withColumn("split", split)
+
+
+def store_model(tables: Tables, reports: DataFrame, store: TableStore) -> None:
+    """Fit the model to the distinct ``split_reports``, and commit it with its test errors."""
+    trips = reports.distinct().selectExpr(*LANE, "split", "double(transittime) AS actual")
+    trips = _with_miles(tables, trips)
+    model = DistanceModel.fit(trips.where("split = 'train'"), ["source"])
+    store.commit(*model.write(store, MODEL, held_out=trips.where("split = 'test'")))
 
 
 def estimate_days(tables: Tables, lanes: DataFrame, store: TableStore) -> DataFrame:
@@ -54,9 +63,23 @@ def estimate_days(tables: Tables, lanes: DataFrame, store: TableStore) -> DataFr
 
 
 def _with_miles(tables: Tables, lanes: DataFrame) -> DataFrame:
-    """Add road ``miles`` from the coordinates, or else from the quotes, or else null."""
+    """Add road ``miles`` from the coordinates, or else from the quotes, or else null.
+
+    The rows are shuffled once for each end, and only those without coordinates meet the quotes.
+    The result is written, so it is cheap to read several times.
+    """
+    position = [F.when(is_placed(), F.col(axis)) for axis in ("lat", "lon")]
+    located, places = lanes, tables.loc_master.select("loc", padded("postalcode"), *position)
+    for end in LANE:
+        located = located.join(places.toDF(end, f"{end}_pc", f"{end}_lat", f"{end}_lon"), end)
+    codes = [F.when(F.isnull("miles"), F.col(code)).alias(code) for code in POSTAL_LANE]
+    located = located.withColumn("miles", road_miles())
+    located = materialize(located.select(*lanes.columns, "miles", *codes))
+    unplaced = located.where("miles IS NULL").drop("miles")
+    quoted = materialize(lookup(unplaced, tables.view(_quoted_miles), POSTAL_LANE, "left"))
+    return located.where("miles IS NOT NULL").unionByName(quoted).drop(*POSTAL_LANE)
+
+
+def _quoted_miles(tables: Tables) -> DataFrame:
     quotes = with_padded_codes(tables.lane_rates.where("distance > 0"))
-    quoted = quotes.groupBy(*POSTAL_LANE).agg(F.avg("distance").alias("quoted_miles"))
-    located = with_road_miles(tables, with_postal_codes(tables, lanes, pad=True, how="inner"))
-    miles = F.coalesce("road_miles", "quoted_miles").alias("miles")
-    return lookup(located, quoted, POSTAL_LANE, "left").select(*lanes.columns, miles)
+    return materialize(quotes.groupBy(*POSTAL_LANE).agg(F.avg("distance").alias("miles")))

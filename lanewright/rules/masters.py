@@ -1,6 +1,6 @@
 """Selections from the item and location masters."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewright.functions.codes import padded
@@ -55,5 +55,9 @@ def with_road_miles(tables: Tables, routes: DataFrame) -> DataFrame:
     located, placed = routes, tables.loc_master.where(is_placed()).select("loc", "lat", "lon")
     for end in ("source", "dest"):
         located = located.join(placed.toDF(end, f"{end}_lat", f"{end}_lon"), end, "left")
-    direct = great_circle_miles("source_lat", "source_lon", "dest_lat", "dest_lon")
-    return located.select(*routes.columns, (_CIRCUITY * direct).alias("road_miles"))
+    return located.select(*routes.columns, road_miles().alias("road_miles"))
+
+
+def road_miles() -> Column:
+    """The distance by road that the coordinates of ``source`` and ``dest`` suggest."""
+    return _CIRCUITY * great_circle_miles("source_lat", "source_lon", "dest_lat", "dest_lon")

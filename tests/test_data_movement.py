@@ -5,6 +5,7 @@ import re
 import pytest
 
 from lanewright import TableStore, Tables
+from lanewright.models.transit_times import transit_time_model
 from lanewright.plain_sql import statement
 from lanewright.plans import steps
 from lanewright.plans.daily import daily_run_records, daily_run_repeat, daily_run_resume
@@ -131,3 +132,11 @@ def test_full_standing_tables_are_not_broadcast(session, network, written, in_pl
     records = daily_run_records(session, folder)
     assert not in_plans("BroadcastExchange", records, *written)
     assert records.where("target = 'sourcingdraw'").count() == len(standing) + 1
+
+
+def test_reports_meet_the_locations_once_for_each_end(session, untidy_tables, written, in_plans):
+    transit_time_model(session, untidy_tables)
+    trips = [frame for frame in written if "actual" in frame.columns]
+    assert [len(in_plans("Join ", frame)) for frame in trips] == [2, 1]
+    located, quoted = trips
+    assert quoted.count() == located.where("miles IS NULL").count() < located.count()
