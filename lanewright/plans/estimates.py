@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lanewright.functions.measures import PRICE, lead_time_minutes
 from lanewright.models import lane_costs, transit_times
-from lanewright.operators.joins import lookup, missing_from, union_all
+from lanewright.operators.joins import lookup, missing_from, same_key, union_all
 from lanewright.operators.ranking import first_row
 from lanewright.plans import steps
 from lanewright.plans.daily import open_daily_run
@@ -92,26 +92,41 @@ def estimated_lead_time_fill(
     run.advance()
     if model is None:
         model = run.store.folder
-        transit_times.transit_time_model(spark, tables, model)
+        transit_times.store_model(tables, transit_times.split_reports(tables), run.store)
     store = TableStore(spark, run.store.folder)
-    sourcing = store.read("sourcing")
-    lanes = sourcing.select(*LANE).distinct()
+    reports = store.read(REPORT_TABLE).where("transittime IS NOT NULL")
+    routes = store.read("sourcing").select(*LABELLED_ROUTE, "minleadtime")
+    routes = materialize(_beside(routes, reports.selectExpr(*ROUTE, "true AS is_reported"), "left"))
+    lanes = routes.select(*LANE).distinct()
     predicted = transit_times.estimate_days(tables, lanes, TableStore(spark, model))
-    reports = store.read(REPORT_TABLE).select(*ROUTE, "transittime")
     basis = """
-        CASE WHEN transittime IS NOT NULL THEN 'reported'
+        CASE WHEN is_reported THEN 'reported'
              WHEN minleadtime > 0 OR predicted_days IS NULL THEN 'kept'
              ELSE 'estimated'
         END AS basis
     """
     estimate = F.when(F.col("basis") == "estimated", lead_time_minutes(F.col("predicted_days")))
     filled = materialize(
-        lookup(lookup(sourcing, predicted, LANE, "left"), reports, ROUTE, "left")
+        lookup(routes, predicted, LANE, "left")
         .selectExpr("*", "minleadtime AS old_minleadtime", basis)
         .withColumn("minleadtime", F.coalesce(estimate, "minleadtime"))
     )
-    changed = filled.where("minleadtime IS DISTINCT FROM old_minleadtime").select(*ROUTE).distinct()
-    store.commit(store.merge("sourcing", lookup(filled, changed, ROUTE).select(*SOURCING), ROUTE))
+
+    # Only now are the full records read. All estimated rows of a route get the same lead time.
+    changed = filled.where("minleadtime IS DISTINCT FROM old_minleadtime")
+    changed = changed.selectExpr(*ROUTE, "minleadtime AS estimate").distinct()
+    retimed = _beside(store.read("sourcing"), changed, "inner").withColumn(
+        "minleadtime", F.expr("if(minleadtime > 0, minleadtime, estimate)")
+    )
+    store.commit(store.merge("sourcing", retimed.select(*SOURCING), ROUTE))
     return filled.select(
         *LABELLED_ROUTE, "old_minleadtime", "basis", "predicted_days", "minleadtime"
     )
+
+
+def _beside(stored: DataFrame, values: DataFrame, how: str) -> DataFrame:
+    """Join stored routes to their values by the store's own key, which reuses its shuffle."""
+    own = [column for column in values.columns if column not in ROUTE]
+    values = values.dropna(subset=ROUTE).alias("other")
+    joined = stored.alias("stored").join(values, same_key("stored", "other", ROUTE), how)
+    return joined.select("stored.*", *own)

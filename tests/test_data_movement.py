@@ -9,11 +9,12 @@ from lanewright.models.transit_times import transit_time_model
 from lanewright.plain_sql import statement
 from lanewright.plans import steps
 from lanewright.plans.daily import daily_run_records, daily_run_repeat, daily_run_resume
+from lanewright.plans.estimates import estimated_lead_time_fill
 from lanewright.plans.rebuild import rule_change_impact
 from lanewright.reports.decisions import candidate_decisions, unsourced_demand
 from lanewright.reports.volumes import backhaul_lanes
 from lanewright.settings import STANDARD
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, rows_of
 from tests.networks import rows
 
 FACTOR = "spark.sql.sources.fileCompressionFactor"
@@ -140,3 +141,15 @@ def test_reports_meet_the_locations_once_for_each_end(session, untidy_tables, wr
     assert [len(in_plans("Join ", frame)) for frame in trips] == [2, 1]
     located, quoted = trips
     assert quoted.count() == located.where("miles IS NULL").count() < located.count()
+
+
+def test_lead_times_are_estimated_without_the_full_records(session, network, output, written):
+    folder = network(
+        loc_master=rows("loc", "P", "C"),
+        sourcing=rows("minleadtime", [None], [0], [7], item="X", dest="C", source="P"),
+    )
+    filled = estimated_lead_time_fill(session, folder, output)
+    stored = TableStore(session, output).read("sourcing")
+    assert rows_of(filled, "minleadtime") == [(7,), (1440,), (1440,)]
+    assert rows_of(stored, "minleadtime") == [(7,), (1440,), (1440,)]
+    assert not any({"predicted_days", "transmode"} <= set(frame.columns) for frame in written)
