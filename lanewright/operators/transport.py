@@ -1,6 +1,7 @@
 """Least-cost allocation of demand to limited capacity, for many separate problems at once.
 
-Every problem goes through the same price rounds (aggregation with refinement; Zipkin, 1980):
+A problem that fits one task is solved exactly. The others go through price rounds (aggregation with
+refinement; Zipkin, 1980):
 
 1. Its dests are merged into a bounded number of pools, and that small problem is solved exactly.
 2. Each pool's flows are dealt out to its dests.
@@ -51,22 +52,23 @@ def allocate(
         F.least(sources, dests).alias("width"),
         F.greatest(sources, dests).alias("length"),
     )
-    shapes = LoopState(sizes, F.col("length") > _pools_per_round(arcs_per_round))
+    is_long = F.col("length") > _pools_per_round(arcs_per_round)
+    shapes = LoopState(sizes, is_long)
 
-    def swapped(rows: DataFrame) -> DataFrame:
+    def swapped(rows: DataFrame, problems: DataFrame) -> DataFrame:
         mirrored = {a: F.expr(f"if(_swap, {b}, {a})") for a, b in _MIRROR if a in rows.columns}
-        return rows.join(shapes.rows, problem).withColumns(mirrored).drop("_swap", "length")
+        return rows.join(problems, problem).withColumns(mirrored).drop("_swap", "length")
 
+    # A short problem has a pool for every dest, which leaves nothing to deal out or to regret.
+    short = swapped(usable, shapes.rows.where(~is_long)).withColumn("pool", F.xxhash64("dest"))
+    flows = _solve_pools(short, problem).where("qty > 0").select(problem, "dest", "source", "qty")
     if shapes.pending:
+        long = materialize(swapped(usable, shapes.rows.where(is_long)))
         # Up to this limit, Spark ranks the rows of a hot problem where they lie.
         early_ranking = {"spark.sql.optimizer.windowGroupLimitThreshold": str(arcs_per_round)}
         with configured(arcs.sparkSession, early_ranking):
-            flows = _price_rounds(swapped(usable), problem, tolerance, arcs_per_round)
-    else:
-        # The first round has a pool for every dest, which leaves nothing to deal out or to regret.
-        alone = swapped(usable).withColumn("pool", F.xxhash64("dest"))
-        flows = _solve_pools(alone, problem).where("qty > 0")
-    return swapped(flows).select(problem, "dest", "source", "qty")
+            flows = flows.unionByName(_price_rounds(long, problem, tolerance, arcs_per_round))
+    return swapped(flows, shapes.rows).select(*flows.columns)
 
 
 def _pools_per_round(budget: int) -> Column:

@@ -6,6 +6,7 @@ import pytest
 
 from lanewright import TableStore, Tables
 from lanewright.models.transit_times import transit_time_model
+from lanewright.operators import transport
 from lanewright.plain_sql import statement
 from lanewright.plans import steps
 from lanewright.plans.daily import daily_run_records, daily_run_repeat, daily_run_resume
@@ -153,3 +154,18 @@ def test_lead_times_are_estimated_without_the_full_records(session, network, out
     assert rows_of(filled, "minleadtime") == [(7,), (1440,), (1440,)]
     assert rows_of(stored, "minleadtime") == [(7,), (1440,), (1440,)]
     assert not any({"predicted_days", "transmode"} <= set(frame.columns) for frame in written)
+
+
+def test_one_long_problem_does_not_send_the_others_through_price_rounds(session, monkeypatch):
+    arcs = [("long", f"C{n}", "P", 1, 1, 9) for n in range(5)] + [("short", "C0", "P", 1, 1, 9)]
+    schema = "item string, dest string, source string, cost long, demand long, capacity long"
+    price_rounds, priced = transport._price_rounds, []
+
+    def watched(own_arcs, *args):
+        priced.extend(rows_of(own_arcs.select("item").distinct()))
+        return price_rounds(own_arcs, *args)
+
+    monkeypatch.setattr(transport, "_price_rounds", watched)
+    flows = transport.allocate(session.createDataFrame(arcs, schema), "item", 0, arcs_per_round=2)
+    assert rows_of(flows) == [(*arc[:3], 1) for arc in arcs]
+    assert priced == [("long",)]
