@@ -6,7 +6,7 @@ import pytest
 
 from lanewright import TableStore, Tables
 from lanewright.models.transit_times import transit_time_model
-from lanewright.network.structure import relocation_cycles
+from lanewright.network.structure import quickest_supply_paths, relocation_cycles
 from lanewright.operators import transport
 from lanewright.plain_sql import statement
 from lanewright.plans import steps
@@ -174,3 +174,7 @@ def test_one_long_problem_does_not_send_the_others_through_price_rounds(session,
 
 def test_no_task_of_the_cycle_search_holds_all_routes(without_broadcast):
     without_broadcast(relocation_cycles)
+
+
+def test_no_task_of_the_path_search_holds_all_routes(without_broadcast):
+    without_broadcast(quickest_supply_paths)
