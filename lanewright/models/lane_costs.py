@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from lanewright.functions.codes import postal_zone
 from lanewright.models.distance_model import DistanceModel
-from lanewright.rules.masters import with_road_miles
 from lanewright.sources.arrivals import RECENT_DAYS, moment, recent_cutoff
 from lanewright.sources.scratch import materialize
 from lanewright.sources.store import TableStore
@@ -47,12 +46,12 @@ def estimate_costs(lanes: DataFrame, store: TableStore) -> DataFrame:
     return scored.select(*lanes.columns, F.col("estimate").alias("predicted_cost"))
 
 
-def estimate_route_costs(tables: Tables, offers: DataFrame, store: TableStore) -> DataFrame:
+def estimate_route_costs(offers: DataFrame, store: TableStore) -> DataFrame:
     """Add ``predicted_cost`` to routes with their postal codes and, if they have one, their lane.
 
-    Coordinates stand in for a missing distance, and a load is taken to stay in its country.
+    Their ``road_miles`` stand in for a missing distance. A load is taken to stay in its country.
     """
-    lanes = with_road_miles(tables, offers).select(
+    lanes = offers.select(
         F.struct(*offers.columns).alias("offer"),
         F.expr("if(distance > 0, distance, road_miles) AS distance"),
         "source_pc",

@@ -15,7 +15,8 @@ from lanewright.rules import limits
 from lanewright.rules.demand import forecast_needs
 from lanewright.rules.issues import winners_in_reach
 from lanewright.rules.lead_times import REPORT_TABLE
-from lanewright.rules.offers import candidate_routes
+from lanewright.rules.masters import road_miles, with_position
+from lanewright.rules.offers import candidate_routes, producers
 from lanewright.settings import STANDARD, Settings
 from lanewright.sources.records import new_records
 from lanewright.sources.schemas import SOURCING
@@ -42,21 +43,22 @@ def estimated_cost_sourcing(
         model = output = TableStore(spark, output).folder
         lane_costs.lane_cost_model(spark, inputs, model)
     tables, store = open_plan(spark, inputs, output)
-    needs = forecast_needs(tables).drop("matcode")
-    offers = lookup(candidate_routes(tables, needs), issue_lanes(tables), POSTAL_LANE, "left")
-    estimated = lane_costs.estimate_route_costs(tables, offers, TableStore(spark, model))
+    offers = lookup(_measured_candidates(tables), issue_lanes(tables), POSTAL_LANE, "left")
+    estimated = lane_costs.estimate_route_costs(offers, TableStore(spark, model))
+    estimate = F.expr("greatest(predicted_cost, 0.01)").cast(PRICE).alias("estimate")
     entries, required = materialize_all(
-        estimated.withColumn("estimate", F.expr("greatest(predicted_cost, 0.01)").cast(PRICE)),
+        estimated.select(*ROUTE, "u_max_dist", "u_max_src", "distance", "cost_pallet", estimate),
         steps.EXCLUSIVE.rows(tables, settings),
     )
     routed = union_all([tables.sourcing.select(*ROUTE), required.select(*ROUTE)])
 
     def added_by_cost(unquoted) -> DataFrame:
         priced = entries.withColumn("cost", F.coalesce("cost_pallet", unquoted))
-        free = missing_from(priced, limits.mandatory(tables), NEED, hot=True)
-        nearby = materialize(winners_in_reach(tables.replacing(sourcing=routed), free))
-        waiting = missing_from(priced, routed.unionByName(nearby), NEED, hot=True)
-        cheapest = first_row(waiting, NEED, ["cost", "source"]).select(*ROUTE)
+        # Needs are left out after the ranking, when few of their offers remain to be shuffled.
+        winners = winners_in_reach(tables.replacing(sourcing=routed), priced)
+        nearby = materialize(missing_from(winners, limits.mandatory(tables), NEED))
+        cheapest = first_row(priced, NEED, ["cost", "source"]).select(*ROUTE)
+        cheapest = missing_from(cheapest, routed.unionByName(nearby), NEED)
         return nearby.withColumn("sourcing", F.lit(steps.MAX_DISTANCE.label)).unionByName(
             cheapest.withColumn("sourcing", F.lit(steps.FALLBACK.label))
         )
@@ -73,6 +75,15 @@ def estimated_cost_sourcing(
     )
 
 
+def _measured_candidates(tables: Tables) -> DataFrame:
+    """The candidate routes with their ``road_miles``. The ends are placed before they pair up."""
+    needs = with_position(tables, forecast_needs(tables).drop("matcode"), "dest")
+    plants = with_position(tables, tables.view(producers), "source")
+    return candidate_routes(tables.knowing(producers, plants), needs).select(
+        *ROUTE, *POSTAL_LANE, "u_max_dist", "u_max_src", road_miles().alias("road_miles")
+    )
+
+
 def estimated_lead_time_fill(
     spark: SparkSession,
     inputs: Inputs,

@@ -50,12 +50,10 @@ def with_postal_codes(tables: Tables, routes: DataFrame, *, pad: bool, how: str)
     return routes
 
 
-def with_road_miles(tables: Tables, routes: DataFrame) -> DataFrame:
-    """Add the ``road_miles`` that the coordinates suggest; null unless both ends are placed."""
-    located, placed = routes, tables.loc_master.where(is_placed()).select("loc", "lat", "lon")
-    for end in ("source", "dest"):
-        located = located.join(placed.toDF(end, f"{end}_lat", f"{end}_lon"), end, "left")
-    return located.select(*routes.columns, road_miles().alias("road_miles"))
+def with_position(tables: Tables, rows: DataFrame, end: str) -> DataFrame:
+    """Add ``<end>_lat`` and ``<end>_lon``, which are null unless that location is placed."""
+    placed = tables.loc_master.where(is_placed()).select("loc", "lat", "lon")
+    return rows.join(placed.toDF(end, f"{end}_lat", f"{end}_lon"), end, "left")
 
 
 def road_miles() -> Column:

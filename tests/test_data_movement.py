@@ -11,7 +11,7 @@ from lanewright.operators import transport
 from lanewright.plain_sql import statement
 from lanewright.plans import steps
 from lanewright.plans.daily import daily_run_records, daily_run_repeat, daily_run_resume
-from lanewright.plans.estimates import estimated_lead_time_fill
+from lanewright.plans.estimates import estimated_cost_sourcing, estimated_lead_time_fill
 from lanewright.plans.rebuild import rule_change_impact
 from lanewright.reports.decisions import candidate_decisions, unsourced_demand
 from lanewright.reports.volumes import backhaul_lanes
@@ -178,3 +178,10 @@ def test_no_task_of_the_cycle_search_holds_all_routes(without_broadcast):
 
 def test_no_task_of_the_path_search_holds_all_routes(without_broadcast):
     without_broadcast(quickest_supply_paths)
+
+
+def test_ends_of_offers_are_placed_before_they_pair_up(session, untidy_tables, written, in_plans):
+    estimated_cost_sourcing(session, untidy_tables)
+    (offers,) = [frame for frame in written if "estimate" in frame.columns]
+    last_join_first = in_plans(r"Join \[(\w+)", offers)
+    assert last_join_first[:4] == ["source_zone", "market", "source_pc", "item"]
