@@ -21,6 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ from lanewright.llm.batches import (
 )
 from lanewright.llm.frames import split_by_frequency, stored, texts_of, with_text_key
 from lanewright.operators.joins import lookup
+from lanewright.sources.scratch import scratch_scope
 
 # The number of classes, and of columns in each.
 WIDTH = 32
@@ -47,6 +49,8 @@ END = ""
 _STEP_TOKENS = 2048
 _TOKENS_PER_ROW = 16
 _SHARDS = 256
+# Weights and their changes travel as whole multiples of this, which pack into about a byte each.
+_WEIGHT_UNIT = np.float32(2**-12)
 _BEFORE_THE_TEXT = WIDTH * WIDTH
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -121,7 +125,7 @@ def train_language_model(
 
     table_bits = table_bits or _table_bits(int(tokens.sum()))
     weights = np.zeros((2**table_bits, WIDTH), np.float32)
-    uses = np.zeros(len(weights))
+    uses = np.zeros(len(weights), np.int64)
     context = documents.sparkSession.sparkContext
     # Each task sends back a whole table, so a larger table is trained by fewer and longer tasks.
     tasks = int(tokens.sum()) // (max(rounds, 1) * _TOKENS_PER_ROW * len(weights))
@@ -129,7 +133,7 @@ def train_language_model(
     for epoch in range(epochs):
         for share in range(rounds):
             chosen = texts.where(F.pmod(F.xxhash64("doc_id", F.lit(epoch)), rounds) == share)
-            current = context.broadcast((weights, uses))
+            current = context.broadcast((_packed_table(weights), _packed(uses)))
             descend = partial(_descend, current, cells, masses, learning_rate)
             _add_mean_update(chosen.coalesce(tasks), descend, weights, uses)
             current.destroy()
@@ -147,7 +151,8 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
         ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), and the log10 probability
         under the smoothed counts alone (``base_score``) and under the model (``score``).
     """
-    tables = documents.sparkSession.sparkContext.broadcast((model.frequent, model.weights))
+    context = documents.sparkSession.sparkContext
+    tables = context.broadcast((model.frequent, _packed_table(model.weights)))
     scored = stored(
         with_text_key(texts_of(documents)).mapInArrow(
             partial(_score, tables, model.cells, model.masses),
@@ -182,6 +187,41 @@ def _table_bits(tokens: int) -> int:
     return min(max((tokens // _TOKENS_PER_ROW).bit_length(), 16), 20)
 
 
+def _packed(integers: np.ndarray) -> bytes:
+    """Integers compressed byte by byte, so that their unused high bytes take almost no room."""
+    sink, table = pa.BufferOutputStream(), pa.table({"value": integers.ravel()})
+    pq.write_table(
+        table, sink, compression="zstd", use_dictionary=False, column_encoding="BYTE_STREAM_SPLIT"
+    )
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return pq.ParquetFile(pa.BufferReader(packed)).read(use_threads=False)["value"].to_numpy()
+
+
+def _packed_weights(weights: np.ndarray) -> bytes:
+    """Weights in whole units, with the sign in the lowest bit."""
+    units = np.rint(weights / _WEIGHT_UNIT).astype(np.int32)
+    return _packed((units << 1) ^ (units >> 31))
+
+
+def _unpacked_weights(packed: bytes) -> np.ndarray:
+    folded = _unpacked(packed).reshape(-1, WIDTH)
+    return ((folded >> 1) ^ -(folded & 1)).astype(np.float32) * _WEIGHT_UNIT
+
+
+def _packed_table(weights: np.ndarray) -> list[bytes]:
+    return [_packed_weights(shard) for shard in np.split(weights, _SHARDS)]
+
+
+def _unpacked_table(shards: list[bytes]) -> np.ndarray:
+    weights = np.empty((len(shards), *_unpacked_weights(shards[0]).shape), np.float32)
+    for number, shard in enumerate(shards):
+        weights[number] = _unpacked_weights(shard)
+    return weights.reshape(-1, WIDTH)
+
+
 def _tokens(texts: pa.Array) -> Words:
     distinct, codes, offsets = lower_words(texts)
     return Words(
@@ -278,8 +318,9 @@ def _descend(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """One pass of minibatch descent over a task's texts. Gives the change in shards of rows."""
-    first_weights, first_uses = current.value
-    weights, uses = first_weights.copy(), first_uses.copy()
+    first_shards, packed_uses = current.value
+    first_uses = _unpacked(packed_uses)
+    weights, uses = _unpacked_table(first_shards), first_uses.copy()
     # Seen as complex numbers, two weights move with each scattered addition.
     paired = weights.view(np.complex64).ravel()
     places = np.arange(WIDTH // 2)
@@ -293,7 +334,7 @@ def _descend(
             for rows, slope, truth in _factors(weights, masses, contexts[:, batch], found[batch]):
                 slope[np.arange(len(truth)), truth] -= 1
                 before = uses[rows]
-                np.add.at(uses, rows.ravel(), 1.0)
+                np.add.at(uses, rows.ravel(), 1)
                 after = uses[rows]
                 # A row's steps shrink with its use. The last term bounds its move in one batch.
                 rates = -1 / (np.sqrt(after + WIDTH) / learning_rate + (after - before) / 2)
@@ -302,15 +343,15 @@ def _descend(
                     targets = own_rows[:, None] * len(places) + places
                     np.add.at(paired, targets.ravel(), moves.ravel())
 
-    tables = (np.split(table, _SHARDS) for table in (weights, first_weights, uses - first_uses))
-    for shard, (last, first, used) in enumerate(zip(*tables)):
+    tables = (np.split(table, _SHARDS) for table in (weights, uses - first_uses))
+    for shard, (first, last, used) in enumerate(zip(first_shards, *tables)):
         if used.any():
-            yield _shard_row(shard, (last - first).astype(np.float16), used)
+            yield _shard_row(shard, last - _unpacked_weights(first), used)
 
 
 def _shard_row(shard: int, change: np.ndarray, used: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(
-        {"shard": [shard], "change": [change.tobytes()], "used": [used.tobytes()]}
+        {"shard": [shard], "change": [_packed_weights(change)], "used": [_packed(used)]}
     )
 
 
@@ -319,11 +360,11 @@ def _average_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     moved, uses = {}, {}
     for batch in batches:
         for shard, change, used in zip(*batch.to_pydict().values()):
-            weight = np.frombuffer(used)[:, None]
-            weighted = np.frombuffer(change, np.float16).reshape(-1, WIDTH) * weight
+            weight = _unpacked(used)[:, None]
+            weighted = _unpacked_weights(change) * weight
             moved[shard], uses[shard] = moved.get(shard, 0) + weighted, uses.get(shard, 0) + weight
     for shard, used in uses.items():
-        yield _shard_row(shard, (moved[shard] / np.maximum(used, 1)).astype(np.float32), used)
+        yield _shard_row(shard, moved[shard] / np.maximum(used, 1), used)
 
 
 def _add_mean_update(
@@ -332,16 +373,20 @@ def _add_mean_update(
     """Add the tasks' averaged change to the feature table, and their uses to those of its rows."""
     schema = "shard bigint, change binary, used binary"
     changes = texts.select("text").mapInArrow(descend, schema)
-    for row in changes.repartition("shard").mapInArrow(_average_shards, schema).collect():
-        weights.reshape(_SHARDS, -1)[row.shard] += np.frombuffer(row.change, np.float32)
-        uses.reshape(_SHARDS, -1)[row.shard] += np.frombuffer(row.used)
+    # Storing the means frees the tasks' changes, so those of the rounds do not pile up on disk.
+    with scratch_scope(texts.sparkSession):
+        means = stored(changes.repartition("shard").mapInArrow(_average_shards, schema)).collect()
+    for row in means:
+        weights.reshape(_SHARDS, -1, WIDTH)[row.shard] += _unpacked_weights(row.change)
+        uses.reshape(_SHARDS, -1)[row.shard] += _unpacked(row.used)
 
 
 def _score(
     tables: Broadcast, cells: Cells, masses: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """All of each text's score but for the counts of its ``rare`` words, which need a join."""
-    frequent, weights = tables.value
+    frequent, shards = tables.value
+    weights = _unpacked_table(shards)
     log_counts = np.append(np.log10(frequent["count"].to_numpy() + SMOOTHING), 0)
     for chunk in text_chunks(batches):
         tokens = _tokens(chunk["text"])

@@ -1,5 +1,6 @@
 """The language model's counts must be exact, and its scores a distribution that uses context."""
 
+import pickle
 import random
 from collections import Counter
 from itertools import product
@@ -89,3 +90,18 @@ def test_empty_tables(table):
     assert score_texts(table([]), model).isEmpty()
     ((_, tokens, known, base, score),) = rows_of(score_texts(table([(1, "a b")]), model))
     assert (tokens, known, base) == (3, 0, pytest.approx(0)) and -20 < score < 0
+
+
+def test_feature_table_is_broadcast_in_a_fraction_of_its_size(spark, table, monkeypatch):
+    draw, sizes, broadcast = random.Random(3), [], spark.sparkContext.broadcast
+
+    def measured(value):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured)
+    documents = table((number, prose(draw, 200)) for number in range(100))
+    model = train_language_model(documents, table_bits=16, rounds=2)
+    score_texts(documents, model)
+    assert model.weights.any() and len(sizes) == 3
+    assert max(sizes) < model.weights.nbytes / 3
