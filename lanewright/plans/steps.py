@@ -13,7 +13,7 @@ from lanewright.concurrency import JobPool, side_by_side
 from lanewright.operators.joins import lookup, same_key
 from lanewright.rates.lanes import issue_lanes
 from lanewright.rules import collections, dependents, issues, lead_times, relocations
-from lanewright.rules.demand import demand_pairs
+from lanewright.rules.demand import demand_pairs, forecast_needs
 from lanewright.rules.lead_times import REPORT, REPORT_TABLE
 from lanewright.rules.offers import has_widely_made_item, producers
 from lanewright.settings import Settings
@@ -63,7 +63,7 @@ MAX_DISTANCE = Step(
     issues.max_distance_routes,
     "ISS2MAXDISTSRC",
     after=(EXCLUSIVE,),
-    views=(demand_pairs, *SUPPLY_VIEWS),
+    views=(demand_pairs, forecast_needs, *SUPPLY_VIEWS),
 )
 FALLBACK = Step(
     "cheapest_source_fallback",
@@ -71,7 +71,7 @@ FALLBACK = Step(
     issues.fallback_routes,
     "ISS3CLOSEST",
     after=(EXCLUSIVE, MAX_DISTANCE),
-    views=(demand_pairs, *SUPPLY_VIEWS),
+    views=(demand_pairs, forecast_needs, *SUPPLY_VIEWS),
 )
 FIXED = Step(
     "fixed_collections",

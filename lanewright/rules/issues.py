@@ -28,7 +28,7 @@ def max_distance_routes(tables: Tables, settings: Settings) -> DataFrame:
     lanes under several countries takes several places, and a forbidden or already routed plant
     uses up its place without passing it on.
     """
-    needs = forecast_needs(tables).where("u_max_src > 1 AND u_max_dist IS NOT NULL")
+    needs = tables.view(forecast_needs).where("u_max_src > 1 AND u_max_dist IS NOT NULL")
     lanes = priced_lanes(tables, settings)
     pairs = shortlist(
         missing_from(needs, limits.mandatory(tables), NEED),
@@ -54,7 +54,7 @@ def winners_in_reach(tables: Tables, offers: DataFrame) -> DataFrame:
 def fallback_routes(tables: Tables, settings: Settings) -> DataFrame:
     """The one cheapest plant, at any distance and despite any limit, for needs without a route."""
     return cheapest_source(
-        missing_from(forecast_needs(tables), tables.sourcing, NEED),
+        missing_from(tables.view(forecast_needs), tables.sourcing, NEED),
         tables.view(producers),
         tables.view(issue_lanes),
         settings.stand_in_cost,

@@ -88,8 +88,9 @@ def cheapest_source(
     pairs = shortlist(
         dests, sources, costs, key=["item"], wanted=F.lit(1), with_unquoted=True, wide=wide
     )
-    priced = lookup(pairs, costs, POSTAL_LANE, "left")
-    return first_row(priced, NEED, [price_or("cost", stand_in_cost), "source"]).select(*ROUTE)
+    priced = lookup(pairs, lanes.select(*POSTAL_LANE, "cost_pallet"), POSTAL_LANE, "left")
+    order = [price_or("cost_pallet", stand_in_cost), "source"]
+    return first_row(priced, NEED, order).select(*ROUTE)
 
 
 def _made(tables: Tables) -> DataFrame:

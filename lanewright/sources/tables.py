@@ -89,14 +89,19 @@ class Tables:
         """The same tables, with these views computed once, in the background, for all readers.
 
         A shared view does not follow a later ``replacing`` of the tables that it was built from.
+        It may build on the views that are listed before it.
         """
 
-        def compute(view: Callable):
-            result = view(self)
+        def compute(view: Callable, tables: Tables):
+            result = view(tables)
             return materialize(result) if isinstance(result, DataFrame) else result
 
-        started = {view: pool.submit(compute, view) for view in views if view not in self._shared}
-        return self._copy(_shared={**self._shared, **started})
+        tables = self._copy()
+        for view in views:
+            if view not in tables._shared:
+                started = pool.submit(compute, view, tables)
+                tables = tables._copy(_shared={**tables._shared, view: started})
+        return tables
 
     def knowing(self, view: Callable[["Tables"], T], result: T) -> "Tables":
         """The same tables, with this as the shared result of a view."""

@@ -12,7 +12,7 @@ from lanewright.plain_sql import statement
 from lanewright.plans import steps
 from lanewright.plans.daily import daily_run_records, daily_run_repeat, daily_run_resume
 from lanewright.plans.estimates import estimated_cost_sourcing, estimated_lead_time_fill
-from lanewright.plans.rebuild import rule_change_impact
+from lanewright.plans.rebuild import rule_change_impact, sourcing_incremental_refresh
 from lanewright.reports.decisions import candidate_decisions, unsourced_demand
 from lanewright.reports.volumes import backhaul_lanes
 from lanewright.settings import STANDARD
@@ -185,3 +185,10 @@ def test_ends_of_offers_are_placed_before_they_pair_up(session, untidy_tables, w
     (offers,) = [frame for frame in written if "estimate" in frame.columns]
     last_join_first = in_plans(r"Join \[(\w+)", offers)
     assert last_join_first[:4] == ["source_zone", "market", "source_pc", "item"]
+
+
+def test_each_plan_of_a_refresh_matches_the_forecasts_once(session, untidy_tables, written):
+    changes = sourcing_incremental_refresh(session, untidy_tables)
+    assert assert_matches_sql(changes, untidy_tables, statement("sourcing_incremental_refresh"))
+    files = [file for frame in written for file in frame.inputFiles()]
+    assert sum(file.endswith("forecast_units.parquet") for file in files) == 2
