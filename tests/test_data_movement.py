@@ -70,7 +70,7 @@ def without_broadcast(session, untidy_tables, written, in_plans):
 
 def test_compression_factor_of_the_owner_is_kept(session, untidy_tables):
     session.conf.set(FACTOR, "2")
-    Tables.open(session, untidy_tables)
+    candidate_decisions(session, untidy_tables)
     assert session.conf.get(FACTOR) == "2"
 
 
