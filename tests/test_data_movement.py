@@ -6,6 +6,7 @@ import pytest
 
 from lanewright import TableStore, Tables
 from lanewright.models.transit_times import transit_time_model
+from lanewright.network.flow_plan import network_flow_plan
 from lanewright.network.structure import quickest_supply_paths, relocation_cycles
 from lanewright.operators import transport
 from lanewright.plain_sql import statement
@@ -192,3 +193,17 @@ def test_each_plan_of_a_refresh_matches_the_forecasts_once(session, untidy_table
     assert assert_matches_sql(changes, untidy_tables, statement("sourcing_incremental_refresh"))
     files = [file for frame in written for file in frame.inputFiles()]
     assert sum(file.endswith("forecast_units.parquet") for file in files) == 2
+
+
+def test_offers_of_a_flow_plan_are_written_once_and_without_steps(spark, network, written):
+    folder = network(
+        item_master=rows("item", ("X",)),
+        loc_master=rows("loc loc_type", ("C", 3), ("P", 2), ("Q", 2)),
+        site_stock=rows("loc qty", ("P", 1), ("Q", 2), item="X"),
+        sku_demand=rows("item loc category qty", ("X", "C", 1, 3)),
+        sourcing=rows("item source dest", "XPC", "XQC"),
+    )
+    plan = network_flow_plan(spark, folder)
+    assert rows_of(plan, "source", "qty") == [("P", pytest.approx(1)), ("Q", pytest.approx(2))]
+    (offers,) = [frame for frame in written if "claims" in frame.columns]
+    assert "steps" not in offers.columns
