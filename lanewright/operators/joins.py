@@ -26,6 +26,15 @@ def splittable(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.withColumn(key[0], F.greatest(key[0], key[0]))
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """The same rows, made to meet their next join by sorting, which can spill to disk.
+
+    For tables that grow with the network but look small on disk, such as the routes. Whatever the
+    session estimates, neither the driver nor a single task then has to hold all of them.
+    """
+    return rows.hint("merge")
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that may have hot keys to a table that has few rows for each key."""
     return rows.join(splittable(table, key), list(key), how)

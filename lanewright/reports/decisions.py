@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewright.concurrency import side_by_side
-from lanewright.operators.joins import flag_present, missing_from
+from lanewright.operators.joins import flag_present, missing_from, shuffled
 from lanewright.operators.ranking import number_rows
 from lanewright.plans.rebuild import added_routes
 from lanewright.rules import limits
@@ -29,7 +29,7 @@ def unsourced_demand(
         lambda: materialize(_demand_without_standing_route(tables)),
         lambda: added_routes(tables, settings),
     )
-    return missing_from(waiting, serving_routes(added), DEMAND)
+    return missing_from(waiting, shuffled(serving_routes(added)), DEMAND)
 
 
 def candidate_decisions(
@@ -95,8 +95,9 @@ def limit_conflicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def _demand_without_standing_route(tables: Tables) -> DataFrame:
     """Such demand, with the reason to give if the rules do not route it either."""
     totals = orders(tables, ISSUE, COLLECTION).groupBy(*DEMAND).agg(F.sum("qty").alias("qty"))
+    standing = shuffled(serving_routes(tables.sourcing))
     demand = (
-        missing_from(totals.dropna(subset=DEMAND), serving_routes(tables.sourcing), DEMAND)
+        missing_from(totals.dropna(subset=DEMAND), standing, DEMAND)
         .join(tables.loc_master.select("loc", "loc_type"), "loc", "left")
         .join(tables.item_master.select("item", "u_stock"), "item", "left")
     )
@@ -110,5 +111,5 @@ def _demand_without_standing_route(tables: Tables) -> DataFrame:
         .when(~F.col("is_forecast"), "no_forecast_unit")
         .otherwise("no_producer")
     )
-    demand = flag_present(demand, forecasts, ["item", "loc"], "is_forecast")
+    demand = flag_present(demand, shuffled(forecasts), ["item", "loc"], "is_forecast")
     return demand.select(*DEMAND, "qty", reason.alias("reason"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewright.functions.codes import padded
-from lanewright.operators.joins import has_wide_key, missing_from, triangle_join
+from lanewright.operators.joins import has_wide_key, missing_from, shuffled, triangle_join
 from lanewright.rates.lanes import country_lanes
 from lanewright.rules.demand import collection_needs
 from lanewright.rules.masters import items, locations, stock_rows, stocked_at
@@ -34,7 +34,7 @@ def fixed_routes(tables: Tables, settings: Settings) -> DataFrame:
         wide=has_wide_key(fixed, ["source"]),
         once=True,
     )
-    return missing_from(routes, tables.sourcing, NEED, hot=True)
+    return missing_from(routes, shuffled(tables.sourcing), NEED, hot=True)
 
 
 def unmatched_routes(tables: Tables, settings: Settings) -> DataFrame:
@@ -45,7 +45,7 @@ def unmatched_routes(tables: Tables, settings: Settings) -> DataFrame:
     """
     codes = tables.loc_master.selectExpr("loc AS source", "postalcode AS source_pc")
     waiting = collection_needs(tables).where("largest > 0").select(*PICKUP)
-    customers = missing_from(waiting, tables.sourcing, PICKUP).join(codes, "source")
+    customers = missing_from(waiting, shuffled(tables.sourcing), PICKUP).join(codes, "source")
     plants = (
         stocked_at(tables, "dest")
         .join(items(tables, TO_COLLECT), "item", "left_semi")
@@ -59,7 +59,8 @@ def unmatched_routes(tables: Tables, settings: Settings) -> DataFrame:
 
 def zip_routes(tables: Tables, settings: Settings) -> DataFrame:
     """Routes to the postal code's default plants, where the net demand has no route yet."""
-    waiting = missing_from(collection_needs(tables).where("net > 0"), tables.sourcing, PICKUP)
+    pickups = collection_needs(tables).where("net > 0")
+    waiting = missing_from(pickups, shuffled(tables.sourcing), PICKUP)
     return to_default_plants(tables, waiting.select(*PICKUP, "source_pc")).select(*ROUTE)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewright.operators.joins import lookup, missing_from
+from lanewright.operators.joins import lookup, missing_from, shuffled
 from lanewright.operators.ranking import first_rows
 from lanewright.operators.shortlist import shortlist
 from lanewright.rates.lanes import issue_lanes
@@ -18,7 +18,7 @@ from lanewright.vocabulary import NEED, POSTAL_LANE, ROUTE
 
 def exclusive_routes(tables: Tables, settings: Settings) -> DataFrame:
     """The sources that planners require, for needs that have no route at all."""
-    return missing_from(limits.usable_required(tables), tables.sourcing, NEED, hot=True)
+    return missing_from(limits.usable_required(tables), shuffled(tables.sourcing), NEED, hot=True)
 
 
 def max_distance_routes(tables: Tables, settings: Settings) -> DataFrame:
@@ -48,13 +48,13 @@ def winners_in_reach(tables: Tables, offers: DataFrame) -> DataFrame:
     ranked = first_rows(in_reach, NEED, ["cost", "source"], tables.view(most_sources), "place")
     winners = ranked.where("place < u_max_src").select(*ROUTE).distinct()
     barred = limits.forbidden(tables).unionByName(tables.sourcing.select(*ROUTE))
-    return missing_from(winners, barred, ROUTE)
+    return missing_from(winners, shuffled(barred), ROUTE)
 
 
 def fallback_routes(tables: Tables, settings: Settings) -> DataFrame:
     """The one cheapest plant, at any distance and despite any limit, for needs without a route."""
     return cheapest_source(
-        missing_from(tables.view(forecast_needs), tables.sourcing, NEED),
+        missing_from(tables.view(forecast_needs), shuffled(tables.sourcing), NEED),
         tables.view(producers),
         tables.view(issue_lanes),
         settings.stand_in_cost,

@@ -207,3 +207,23 @@ def test_offers_of_a_flow_plan_are_written_once_and_without_steps(spark, network
     assert rows_of(plan, "source", "qty") == [("P", pytest.approx(1)), ("Q", pytest.approx(2))]
     (offers,) = [frame for frame in written if "claims" in frame.columns]
     assert "steps" not in offers.columns
+
+
+@pytest.fixture
+def broadcast_inputs(spark, untidy_tables, written, in_plans):
+    """The input tables that a job broadcasts in a session that takes every table for small."""
+    own = spark.newSession()
+    own.conf.set(FACTOR, "1")
+    own.conf.set("spark.sql.maxMetadataStringLength", 1000)
+
+    def find(job) -> set[str]:
+        result = job(own, untidy_tables)
+        down_to_a_scan = r"BroadcastExchange.*\n(?:(?!.*(?:Join|Scan)).*\n)*.*/(\w+)\.parquet"
+        return set(in_plans(down_to_a_scan, result, *written))
+
+    return find
+
+
+def test_rules_shuffle_routes_that_look_small(broadcast_inputs):
+    broadcast = broadcast_inputs(unsourced_demand)
+    assert "item_master" in broadcast and "sourcing" not in broadcast
