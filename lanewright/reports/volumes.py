@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lanewright.functions.codes import padded
 from lanewright.functions.measures import TOTAL, total, week_of
-from lanewright.operators.joins import lookup, union_all
+from lanewright.operators.joins import lookup, shuffled, union_all
 from lanewright.operators.ranking import running_totals
 from lanewright.rules.demand import orders
 from lanewright.rules.masters import locations, materials
@@ -119,10 +119,10 @@ def backhaul_lanes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     allow_for_compression(spark)
     tables = Tables.open(spark, inputs)
     codes = tables.loc_master.select("loc", padded("postalcode").alias("postalcode")).dropna()
+    sites = preferred_sites(tables.sourcing).join(shuffled(codes), "loc")
     return (
-        _weekly_orders(tables)
-        .join(preferred_sites(tables.sourcing).join(codes, "loc"), DEMAND)
-        .groupBy("site", "postalcode", "week")
+        lookup(orders(tables, ISSUE, COLLECTION), shuffled(sites), DEMAND)
+        .groupBy("site", "postalcode", week_of("eff").alias("week"))
         .agg(
             total("qty", _is_issue()).alias("outbound_qty"),
             total("qty", ~_is_issue()).alias("return_qty"),

@@ -227,3 +227,7 @@ def broadcast_inputs(spark, untidy_tables, written, in_plans):
 def test_rules_shuffle_routes_that_look_small(broadcast_inputs):
     broadcast = broadcast_inputs(unsourced_demand)
     assert "item_master" in broadcast and "sourcing" not in broadcast
+
+
+def test_backhauls_shuffle_sites_and_codes_that_look_small(broadcast_inputs):
+    assert not broadcast_inputs(backhaul_lanes)
