@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lanewright.functions.codes import cost_key, lane_name
 from lanewright.functions.measures import TIER_VALUE, unit_price
-from lanewright.operators.joins import lookup, missing_from, present_in
+from lanewright.operators.joins import lookup, missing_from, present_in, shuffled
 from lanewright.rules.masters import with_postal_codes
 from lanewright.settings import Settings
 from lanewright.sources.tables import Tables
@@ -38,20 +38,20 @@ def missing_requirements(tables: Tables, settings: Settings) -> DataFrame:
 def missing_resources(tables: Tables, settings: Settings) -> DataFrame:
     """A transport resource, placed at the destination, for each lane whose name is not taken."""
     lanes = tables.view(lanes_in_use).withColumn("res", lane_name())
-    return missing_from(lanes.withColumnRenamed("dest", "loc"), tables.res, ["res"])
+    return missing_from(lanes.withColumnRenamed("dest", "loc"), shuffled(tables.res), ["res"])
 
 
 def missing_costs(tables: Tables, settings: Settings) -> DataFrame:
     """A cost record for each lane that has none."""
     keys = tables.view(lanes_in_use).select(cost_key().alias("cost")).distinct()
-    return missing_from(keys, tables.cost, ["cost"])
+    return missing_from(keys, shuffled(tables.cost), ["cost"])
 
 
 def missing_tiers(tables: Tables, settings: Settings) -> DataFrame:
     """A priced tier for each lane that has a cost record but no tier. Tiers are never repriced."""
     lanes = tables.view(lanes_in_use).withColumn("cost", cost_key())
-    costed = present_in(lanes, tables.cost, ["cost"])
-    return tier_values(tables, missing_from(costed, tables.costtier, ["cost"]), settings)
+    costed = present_in(lanes, shuffled(tables.cost), ["cost"])
+    return tier_values(tables, missing_from(costed, shuffled(tables.costtier), ["cost"]), settings)
 
 
 def missing_resource_costs(tables: Tables, settings: Settings) -> DataFrame:
@@ -59,7 +59,8 @@ def missing_resource_costs(tables: Tables, settings: Settings) -> DataFrame:
     lanes = tables.view(lanes_in_use)
     links = lanes.select(lane_name().alias("res"), cost_key().alias("localcost"))
     tiers, key = tables.costtier.withColumnRenamed("cost", "localcost"), ["localcost"]
-    return missing_from(present_in(links.distinct(), tiers, key), tables.rescost, key)
+    priced = present_in(links.distinct(), shuffled(tiers), key)
+    return missing_from(priced, shuffled(tables.rescost), key)
 
 
 def lanes_in_use(tables: Tables) -> DataFrame:
@@ -86,4 +87,4 @@ def tier_values(tables: Tables, lanes: DataFrame, settings: Settings) -> DataFra
 
 def _unrecorded_routes(tables: Tables, target: str) -> DataFrame:
     routes = tables.sourcing.select(*LABELLED_ROUTE)
-    return routes.join(tables[target], LABELLED_ROUTE, "left_anti")
+    return routes.join(shuffled(tables[target]), LABELLED_ROUTE, "left_anti")

@@ -231,3 +231,11 @@ def test_rules_shuffle_routes_that_look_small(broadcast_inputs):
 
 def test_backhauls_shuffle_sites_and_codes_that_look_small(broadcast_inputs):
     assert not broadcast_inputs(backhaul_lanes)
+
+
+@pytest.mark.parametrize("step", steps.FOLLOW_UPS[1:], ids=lambda step: step.name)
+def test_inserts_shuffle_standing_records_that_look_small(broadcast_inputs, step):
+    def missing_records(session, folder):
+        return step.rows(Tables.open(session, folder), STANDARD)
+
+    assert "plan_records" not in broadcast_inputs(missing_records)
