@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewright.operators.groups import Arrays, solve_each, split_by_size
-from lanewright.operators.joins import lookup, present_in, union_all
+from lanewright.operators.joins import lookup, present_in, shuffled, union_all
 from lanewright.sources.scratch import LoopState, materialize
 
 
@@ -87,7 +87,7 @@ def _groups_by_labels(links: DataFrame, graph: str) -> DataFrame:
 
 def _without_dead_ends(links: DataFrame, graph: str) -> DataFrame:
     """Drop links from a node that nothing enters or to one that nothing leaves."""
-    turned = links.selectExpr(graph, "dest AS source", "source AS dest")
+    turned = shuffled(links.selectExpr(graph, "dest AS source", "source AS dest"))
     entered = present_in(links, turned, [graph, "source"], hot=True)
     return present_in(entered, turned, [graph, "dest"], hot=True)
 

@@ -239,3 +239,7 @@ def test_inserts_shuffle_standing_records_that_look_small(broadcast_inputs, step
         return step.rows(Tables.open(session, folder), STANDARD)
 
     assert "plan_records" not in broadcast_inputs(missing_records)
+
+
+def test_cycle_search_shuffles_routes_that_look_small(broadcast_inputs):
+    assert not broadcast_inputs(relocation_cycles)
