@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewright.operators.groups import Arrays, solve_each, split_by_size
-from lanewright.operators.joins import flag_present, lookup, present_in, union_all
+from lanewright.operators.joins import flag_present, lookup, present_in, shuffled, union_all
 from lanewright.sources.scratch import LoopState, materialize
 
 # In place of a length, this marks a row that names an origin instead of a leg.
@@ -28,7 +28,7 @@ def shortest_paths(legs: DataFrame, origins: DataFrame, graph: str) -> DataFrame
     legs = legs.selectExpr(graph, "source", "dest", "bigint(length) AS length")
     starts = origins.selectExpr(graph, "node AS source").dropna()
     marked = starts.selectExpr("*", "source AS dest", f"{_ORIGIN}L AS length")
-    left_again = legs.selectExpr(graph, "source AS dest")
+    left_again = shuffled(legs.selectExpr(graph, "source AS dest"))
     core = present_in(legs.unionByName(marked), left_again, [graph, "dest"], hot=True)
     quickest = core.groupBy(graph, "source", "dest").agg(F.min("length").alias("length"))
 
@@ -41,7 +41,7 @@ def shortest_paths(legs: DataFrame, origins: DataFrame, graph: str) -> DataFrame
         best = best.unionByName(_by_contraction(large, graph))
 
     ends = legs.selectExpr(graph, "explode(array(source, dest)) AS source", "true AS is_end")
-    reached = _extended(best, legs.withColumn("legs", F.lit(1)), graph)
+    reached = _extended(shuffled(best), legs.withColumn("legs", F.lit(1)), graph)
     return (
         union_all([ends, starts.selectExpr("*", _STARTING_PATH), reached])
         .groupBy(graph, "source")

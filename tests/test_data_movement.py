@@ -243,3 +243,7 @@ def test_inserts_shuffle_standing_records_that_look_small(broadcast_inputs, step
 
 def test_cycle_search_shuffles_routes_that_look_small(broadcast_inputs):
     assert not broadcast_inputs(relocation_cycles)
+
+
+def test_path_search_shuffles_routes_that_look_small(broadcast_inputs):
+    assert not broadcast_inputs(quickest_supply_paths)
