@@ -77,7 +77,7 @@ class LanguageModel:
         tokens, distinct: how many tokens, and different tokens, it was trained on.
         frequent, rare: the training ``count`` of every ``word``, in two parts.
         masses: the smoothed counts of each cell. A shared one has room for one unknown word.
-        weights: the hashed feature table.
+        shards: the hashed feature table, packed in blocks of rows.
     """
 
     tokens: int
@@ -86,7 +86,12 @@ class LanguageModel:
     rare: DataFrame
     cells: Cells
     masses: np.ndarray
-    weights: np.ndarray
+    shards: list[bytes]
+
+    @property
+    def weights(self) -> np.ndarray:
+        """An unpacked copy of the feature table. Training and scoring make one only in tasks."""
+        return _unpacked_table(self.shards)
 
 
 def train_language_model(
@@ -123,22 +128,22 @@ def train_language_model(
     masses = (tokens + SMOOTHING * distinct).reshape(WIDTH, WIDTH)
     masses[:, WIDTH // 2 :] += SMOOTHING
 
-    table_bits = table_bits or _table_bits(int(tokens.sum()))
-    weights = np.zeros((2**table_bits, WIDTH), np.float32)
-    uses = np.zeros(len(weights), np.int64)
+    rows = 2 ** (table_bits or _table_bits(int(tokens.sum())))
+    shards = [_packed_weights(np.zeros((rows // _SHARDS, WIDTH), np.float32))] * _SHARDS
+    uses = [_packed(np.zeros(rows // _SHARDS, np.int64))] * _SHARDS
     context = documents.sparkSession.sparkContext
     # Each task sends back a whole table, so a larger table is trained by fewer and longer tasks.
-    tasks = int(tokens.sum()) // (max(rounds, 1) * _TOKENS_PER_ROW * len(weights))
+    tasks = int(tokens.sum()) // (max(rounds, 1) * _TOKENS_PER_ROW * rows)
     tasks = max(tasks, context.defaultParallelism)
     for epoch in range(epochs):
         for share in range(rounds):
             chosen = texts.where(F.pmod(F.xxhash64("doc_id", F.lit(epoch)), rounds) == share)
-            current = context.broadcast((_packed_table(weights), _packed(uses)))
+            current = context.broadcast((shards, uses))
             descend = partial(_descend, current, cells, masses, learning_rate)
-            _add_mean_update(chosen.coalesce(tasks), descend, weights, uses)
+            _add_mean_update(chosen.coalesce(tasks), descend, shards, uses)
             current.destroy()
     return LanguageModel(
-        int(tokens.sum()), int(distinct.sum()), frequent, rare, cells, masses, weights
+        int(tokens.sum()), int(distinct.sum()), frequent, rare, cells, masses, shards
     )
 
 
@@ -152,7 +157,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
         under the smoothed counts alone (``base_score``) and under the model (``score``).
     """
     context = documents.sparkSession.sparkContext
-    tables = context.broadcast((model.frequent, _packed_table(model.weights)))
+    tables = context.broadcast((model.frequent, model.shards))
     scored = stored(
         with_text_key(texts_of(documents)).mapInArrow(
             partial(_score, tables, model.cells, model.masses),
@@ -211,10 +216,6 @@ def _unpacked_weights(packed: bytes) -> np.ndarray:
     return ((folded >> 1) ^ -(folded & 1)).astype(np.float32) * _WEIGHT_UNIT
 
 
-def _packed_table(weights: np.ndarray) -> list[bytes]:
-    return [_packed_weights(shard) for shard in np.split(weights, _SHARDS)]
-
-
 def _unpacked_table(shards: list[bytes]) -> np.ndarray:
     weights = np.empty((len(shards), *_unpacked_weights(shards[0]).shape), np.float32)
     for number, shard in enumerate(shards):
@@ -319,7 +320,7 @@ def _descend(
 ) -> Iterator[pa.RecordBatch]:
     """One pass of minibatch descent over a task's texts. Gives the change in shards of rows."""
     first_shards, packed_uses = current.value
-    first_uses = _unpacked(packed_uses)
+    first_uses = np.concatenate([_unpacked(shard) for shard in packed_uses])
     weights, uses = _unpacked_table(first_shards), first_uses.copy()
     # Seen as complex numbers, two weights move with each scattered addition.
     paired = weights.view(np.complex64).ravel()
@@ -368,17 +369,21 @@ def _average_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _add_mean_update(
-    texts: DataFrame, descend: partial, weights: np.ndarray, uses: np.ndarray
+    texts: DataFrame, descend: partial, shards: list[bytes], uses: list[bytes]
 ) -> None:
-    """Add the tasks' averaged change to the feature table, and their uses to those of its rows."""
+    """Add the tasks' averaged change to the feature table, and their uses to those of its rows.
+
+    The change arrives in small parts, and only one shard is unpacked at a time.
+    """
     schema = "shard bigint, change binary, used binary"
     changes = texts.select("text").mapInArrow(descend, schema)
     # Storing the means frees the tasks' changes, so those of the rounds do not pile up on disk.
     with scratch_scope(texts.sparkSession):
-        means = stored(changes.repartition("shard").mapInArrow(_average_shards, schema)).collect()
-    for row in means:
-        weights.reshape(_SHARDS, -1, WIDTH)[row.shard] += _unpacked_weights(row.change)
-        uses.reshape(_SHARDS, -1)[row.shard] += _unpacked(row.used)
+        means = stored(changes.repartition("shard").mapInArrow(_average_shards, schema))
+        for shard, change, used in means.toLocalIterator():
+            moved = _unpacked_weights(shards[shard]) + _unpacked_weights(change)
+            shards[shard] = _packed_weights(moved)
+            uses[shard] = _packed(_unpacked(uses[shard]) + _unpacked(used))
 
 
 def _score(

@@ -2,6 +2,7 @@
 
 import pickle
 import random
+import tracemalloc
 from collections import Counter
 from itertools import product
 from math import log10
@@ -105,3 +106,15 @@ def test_feature_table_is_broadcast_in_a_fraction_of_its_size(spark, table, monk
     score_texts(documents, model)
     assert model.weights.any() and len(sizes) == 3
     assert max(sizes) < model.weights.nbytes / 3
+
+
+def test_feature_table_is_unpacked_only_in_tasks(table):
+    draw, table_bytes = random.Random(4), 2**20 * WIDTH * 4
+    documents = table((number, prose(draw, 50)) for number in range(10)).coalesce(1)
+    tracemalloc.start()
+    try:
+        score_texts(documents, train_language_model(documents, table_bits=20, rounds=1))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < table_bytes / 2
