@@ -218,8 +218,8 @@ def broadcast_inputs(spark, untidy_tables, written, in_plans):
 
     def find(job) -> set[str]:
         result = job(own, untidy_tables)
-        down_to_a_scan = r"BroadcastExchange.*\n(?:(?!.*(?:Join|Scan)).*\n)*.*/(\w+)\.parquet"
-        return set(in_plans(down_to_a_scan, result, *written))
+        to_its_scan = r"- BroadcastExchange.*\n(?:(?!.*(?:Join|Scan|Reused)).*\n)*.*/(\w+)\.parquet"
+        return set(in_plans(to_its_scan, result, *written))
 
     return find
 
