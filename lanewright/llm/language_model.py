@@ -32,6 +32,8 @@ from lanewright.llm.batches import (
     hash_strings,
     lower_words,
     places_in,
+    ranges,
+    run_bounds,
     text_chunks,
 )
 from lanewright.llm.frames import split_by_frequency, stored, texts_of, with_text_key
@@ -51,6 +53,7 @@ _TOKENS_PER_ROW = 16
 _SHARDS = 256
 # Weights and their changes travel as whole multiples of this, which pack into about a byte each.
 _WEIGHT_UNIT = np.float32(2**-12)
+_WHOLE_ROW = np.dtype((np.void, WIDTH * _WEIGHT_UNIT.itemsize))
 _BEFORE_THE_TEXT = WIDTH * WIDTH
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -132,9 +135,7 @@ def train_language_model(
     shards = [_packed_weights(np.zeros((rows // _SHARDS, WIDTH), np.float32))] * _SHARDS
     uses = [_packed(np.zeros(rows // _SHARDS, np.int64))] * _SHARDS
     context = documents.sparkSession.sparkContext
-    # Each task sends back a whole table, so a larger table is trained by fewer and longer tasks.
-    tasks = int(tokens.sum()) // (max(rounds, 1) * _TOKENS_PER_ROW * rows)
-    tasks = max(tasks, context.defaultParallelism)
+    tasks = _descent_tasks(int(tokens.sum()) // max(rounds, 1), rows, context.defaultParallelism)
     for epoch in range(epochs):
         for share in range(rounds):
             chosen = texts.where(F.pmod(F.xxhash64("doc_id", F.lit(epoch)), rounds) == share)
@@ -192,6 +193,19 @@ def _table_bits(tokens: int) -> int:
     return min(max((tokens // _TOKENS_PER_ROW).bit_length(), 16), 20)
 
 
+def _descent_tasks(tokens: int, rows: int, cores: int) -> int:
+    """How many tasks descend on these tokens side by side.
+
+    Each sends back a change to nearly the whole table, even from a small share of the texts. Tasks
+    are therefore long, and idle cores get one only while each still uses about as many rows as it
+    sends weights. That bounds the traffic for each token, however wide the cluster is.
+    """
+    long_tasks = tokens // (_TOKENS_PER_ROW * rows)
+    row_uses = tokens * 2 * len(FEATURES)
+    worthwhile = max(-(-row_uses // (rows * WIDTH)), 2)
+    return max(long_tasks, min(worthwhile, cores))
+
+
 def _packed(integers: np.ndarray) -> bytes:
     """Integers compressed byte by byte, so that their unused high bytes take almost no room."""
     sink, table = pa.BufferOutputStream(), pa.table({"value": integers.ravel()})
@@ -302,9 +316,10 @@ def _factors(
         (_mix(contexts, classes), column_prior, columns),
     ):
         rows = (hashes >> spare_bits).astype(np.intp)
-        terms = weights.take(rows[0], axis=0)
+        # The rows are always in range, and are read faster without the check.
+        terms = weights.take(rows[0], axis=0, mode="clip")
         for feature_rows in rows[1:]:
-            terms += weights.take(feature_rows, axis=0)
+            terms += weights.take(feature_rows, axis=0, mode="clip")
         np.exp(terms.clip(-25, 25, out=terms), out=terms)
         terms *= prior
         terms /= np.einsum("ij->i", terms)[:, None]
@@ -322,27 +337,16 @@ def _descend(
     first_shards, packed_uses = current.value
     first_uses = np.concatenate([_unpacked(shard) for shard in packed_uses])
     weights, uses = _unpacked_table(first_shards), first_uses.copy()
-    # Seen as complex numbers, two weights move with each scattered addition.
-    paired = weights.view(np.complex64).ravel()
-    places = np.arange(WIDTH // 2)
     for chunk in text_chunks(batches):
         tokens = _tokens(chunk["text"])
         found = cells.of(tokens.distinct)[tokens.codes]
         contexts = _contexts(tokens)
         steps = -(-len(found) // _STEP_TOKENS)
         for step in range(steps):
-            batch = slice(step, None, steps)
-            for rows, slope, truth in _factors(weights, masses, contexts[:, batch], found[batch]):
+            batch = contexts[:, step::steps].copy(), found[step::steps].copy()
+            for rows, slope, truth in _factors(weights, masses, *batch):
                 slope[np.arange(len(truth)), truth] -= 1
-                before = uses[rows]
-                np.add.at(uses, rows.ravel(), 1)
-                after = uses[rows]
-                # A row's steps shrink with its use. The last term bounds its move in one batch.
-                rates = -1 / (np.sqrt(after + WIDTH) / learning_rate + (after - before) / 2)
-                for own_rows, own_rates in zip(rows, rates.astype(np.float32)):
-                    moves = (slope * own_rates[:, None]).view(np.complex64)
-                    targets = own_rows[:, None] * len(places) + places
-                    np.add.at(paired, targets.ravel(), moves.ravel())
+                _step(weights, uses, rows, slope, learning_rate)
 
     tables = (np.split(table, _SHARDS) for table in (weights, uses - first_uses))
     for shard, (first, last, used) in enumerate(zip(first_shards, *tables)):
@@ -350,6 +354,57 @@ def _descend(
             yield _shard_row(shard, last - _unpacked_weights(first), used)
 
 
+def _step(
+    weights: np.ndarray, uses: np.ndarray, rows: np.ndarray, slope: np.ndarray, learning_rate: float
+) -> None:
+    """Move the weight ``rows`` of each token against its ``slope``, and count their uses.
+
+    Whole rows are read and written back, which is far quicker than scattered additions. A row with
+    several uses would keep only one move that way, so such rows are summed apart and written last.
+    """
+    before = uses.take(rows)
+    np.add.at(uses, rows.ravel(), 1)
+    after = uses.take(rows)
+    counts = after - before
+    # A row's steps shrink with its use. The last term bounds its move in one batch.
+    rates = (-1 / (np.sqrt(after + WIDTH) / learning_rate + counts * 0.5)).astype(np.float32)
+
+    repeats = np.flatnonzero(counts > 1)
+    shared, order, sizes = _layers(rows.take(repeats))
+    repeats = repeats.take(order)
+    moves = slope.take(repeats % len(slope), axis=0)
+    moves *= rates.take(repeats)[:, None]
+    summed, start = weights.take(shared, axis=0), 0
+    for size in sizes.tolist():
+        layer = summed[:size]
+        layer += moves[start : start + size]
+        start += size
+
+    whole_rows = weights.view(_WHOLE_ROW)
+    for own_rows, own_rates in zip(rows, rates):
+        moved = slope * own_rates[:, None]
+        moved += weights.take(own_rows, axis=0, mode="clip")
+        whole_rows.put(own_rows, moved.view(_WHOLE_ROW))
+    whole_rows.put(shared, summed.view(_WHOLE_ROW))
+
+
+def _layers(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Deal uses of rows into layers: every row's first use, then the second uses, and so on.
+
+    Returns:
+        The different rows, most used first, the uses' places layer by layer, and the layers' sizes.
+        A layer of size ``n`` has one use of each of the first ``n`` different rows.
+    """
+    keys = np.sort(rows << 32 | np.arange(len(rows)))
+    bounds = run_bounds(keys >> 32)
+    counts = np.diff(bounds)
+    most_used = np.argsort(-counts)
+    starts, counts = bounds.take(most_used), counts.take(most_used)
+    sizes = np.searchsorted(-counts, -np.arange(counts.max(initial=0)))
+    places = starts.take(ranges(np.zeros_like(sizes), sizes)) + np.arange(len(sizes)).repeat(sizes)
+    return keys.take(starts) >> 32, keys.take(places) & 0xFFFFFFFF, sizes
+
+
 def _shard_row(shard: int, change: np.ndarray, used: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(
         {"shard": [shard], "change": [_packed_weights(change)], "used": [_packed(used)]}

@@ -8,9 +8,11 @@ from itertools import product
 from math import log10
 from string import ascii_lowercase
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from lanewright.llm import language_model
 from lanewright.llm.language_model import WIDTH, _table_bits, score_texts, train_language_model
 from lanewright.llm.queries import language_model_scores
 from tests.compare import assert_same_rows, rows_of
@@ -118,3 +120,44 @@ def test_feature_table_is_unpacked_only_in_tasks(table):
     finally:
         tracemalloc.stop()
     assert peak < table_bytes / 2
+
+
+def test_exchanged_updates_follow_the_corpus_on_a_wide_cluster(spark, table, monkeypatch):
+    draw, context, descend = random.Random(5), spark.sparkContext, language_model._descend
+    sent, uses = context.accumulator(0), context.accumulator(0)
+
+    def measured(*arguments):
+        for update in descend(*arguments):
+            sent.add(update.nbytes)
+            uses.add(int(language_model._unpacked(update["used"][0].as_py()).sum()))
+            yield update
+
+    def exchanged(texts: int) -> int:
+        sent.value = uses.value = 0
+        documents = table((number, prose(draw, 100)) for number in range(texts)).repartition(12)
+        model = train_language_model(documents, table_bits=12, rounds=1)
+        assert uses.value == model.tokens * 2 * len(language_model.FEATURES)
+        return sent.value
+
+    monkeypatch.setattr(type(context), "defaultParallelism", 100)
+    monkeypatch.setattr(language_model, "_descend", measured)
+    assert 4 < exchanged(1500) / exchanged(300) < 6
+
+
+@pytest.mark.parametrize("spread", ["all different", "skewed", "all equal"])
+def test_step_equals_moving_the_rows_use_by_use(spread):
+    draw = np.random.default_rng(6)
+    rows = {
+        "all different": draw.permutation(512)[:400],
+        "skewed": draw.zipf(1.3, 400) % 512,
+        "all equal": np.full(400, 511),
+    }[spread].reshape(4, 100)
+    weights, slope = (draw.standard_normal((n, WIDTH), np.float32) for n in (512, 100))
+    uses, counts = draw.integers(1000, size=512), np.bincount(rows.ravel(), minlength=512)
+    expected, expected_uses = weights.copy(), uses + counts
+    rates = (1 / (np.sqrt(expected_uses + WIDTH) / 0.5 + counts / 2)).astype(np.float32)
+    for (_, token), row in np.ndenumerate(rows):
+        expected[row] -= rates[row] * slope[token]
+
+    language_model._step(weights, uses, rows, slope, 0.5)
+    assert np.array_equal(weights, expected) and np.array_equal(uses, expected_uses)
