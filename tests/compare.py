@@ -1,6 +1,7 @@
 """Comparing what a job returns with what plain SQL makes of the same tables."""
 
 import math
+import os
 from collections import Counter
 from contextlib import suppress
 from pathlib import Path
@@ -52,6 +53,13 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> int:
     return len(expected)
 
 
+def use_shuffle_folder(run_folder: Path) -> str:
+    """Send the shuffle files of a test run to one folder, whichever fixture starts Spark first."""
+    # Spark prefers this variable to its setting, and reads it only when its JVM starts.
+    folder = os.environ["SPARK_LOCAL_DIRS"] = str(run_folder / "shuffle")
+    return folder
+
+
 def shuffled_bytes(spark: SparkSession, since: float) -> int:
     """The size of the shuffle files that the session has written since then and still holds."""
     total = 0

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from lanewright.session import MAX_FAN_OUT, MAX_GROUP_ROWS, build_session
+from tests.compare import use_shuffle_folder
 from tests.networks import untidy_network, write_network
 
 # Limits so low that tiny tables take the ways meant for hot keys and oversized groups.
@@ -15,8 +16,7 @@ TIGHT_LIMITS = {MAX_FAN_OUT: 2, MAX_GROUP_ROWS: 20}
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session for tiny tables, on which compiling and replanning take longer than the work."""
-    # Spark prefers this variable to its setting, and the tests must find the shuffle files.
-    shuffle_folder = os.environ["SPARK_LOCAL_DIRS"] = str(tmp_path_factory.mktemp("shuffle"))
+    shuffle_folder = use_shuffle_folder(tmp_path_factory.getbasetemp())
     session = build_session(
         "local[*]",
         {
