@@ -12,6 +12,7 @@ the word's *cell*. Words of one cell differ only in their unigram weight, so an
 vocabulary of any size costs two rows of ``WIDTH`` terms.
 """
 
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,7 +22,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +32,6 @@ from lanewright.llm.batches import (
     hash_strings,
     lower_words,
     places_in,
-    ranges,
-    run_bounds,
     text_chunks,
 )
 from lanewright.llm.frames import split_by_frequency, stored, texts_of, with_text_key
@@ -51,9 +49,13 @@ END = ""
 _STEP_TOKENS = 2048
 _TOKENS_PER_ROW = 16
 _SHARDS = 256
+_MAX_EXPONENT = 25
 # Weights and their changes travel as whole multiples of this, which pack into about a byte each.
 _WEIGHT_UNIT = np.float32(2**-12)
+# Packed integers begin with the bytes that each takes, and their number.
+_PACKED_SHAPE = "<BI"
 _WHOLE_ROW = np.dtype((np.void, WIDTH * _WEIGHT_UNIT.itemsize))
+_PAIRS = WIDTH // 2
 _BEFORE_THE_TEXT = WIDTH * WIDTH
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -158,7 +160,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
         under the smoothed counts alone (``base_score``) and under the model (``score``).
     """
     context = documents.sparkSession.sparkContext
-    tables = context.broadcast((model.frequent, model.shards))
+    tables = context.broadcast((_sorted_by_hash(model.frequent), model.shards))
     scored = stored(
         with_text_key(texts_of(documents)).mapInArrow(
             partial(_score, tables, model.cells, model.masses),
@@ -207,34 +209,50 @@ def _descent_tasks(tokens: int, rows: int, cores: int) -> int:
 
 
 def _packed(integers: np.ndarray) -> bytes:
-    """Integers compressed byte by byte, so that their unused high bytes take almost no room."""
-    sink, table = pa.BufferOutputStream(), pa.table({"value": integers.ravel()})
-    pq.write_table(
-        table, sink, compression="zstd", use_dictionary=False, column_encoding="BYTE_STREAM_SPLIT"
-    )
-    return sink.getvalue().to_pybytes()
+    """Non-negative integers compressed byte by byte, without the high bytes that none uses."""
+    size = max(-(-int(integers.max()).bit_length() // 8), 1)
+    planes = np.stack([(integers.ravel() >> 8 * byte).astype(np.uint8) for byte in range(size)])
+    shape = struct.pack(_PACKED_SHAPE, *planes.shape)
+    return shape + pa.compress(planes.ravel(), "zstd", asbytes=True)
 
 
-def _unpacked(packed: bytes) -> np.ndarray:
-    return pq.ParquetFile(pa.BufferReader(packed)).read(use_threads=False)["value"].to_numpy()
+def _unpacked(packed: bytes, dtype: type = np.int64) -> np.ndarray:
+    size, count = struct.unpack_from(_PACKED_SHAPE, packed)
+    planes = pa.decompress(packed[struct.calcsize(_PACKED_SHAPE) :], size * count, "zstd")
+    highest, *lower = np.frombuffer(planes, np.uint8).reshape(size, count)[::-1]
+    integers = highest.astype(dtype)
+    for plane in lower:
+        integers <<= 8
+        integers |= plane
+    return integers
 
 
 def _packed_weights(weights: np.ndarray) -> bytes:
     """Weights in whole units, with the sign in the lowest bit."""
     units = np.rint(weights / _WEIGHT_UNIT).astype(np.int32)
-    return _packed((units << 1) ^ (units >> 31))
+    return _packed(((units << 1) ^ (units >> 31)).view(np.uint32))
 
 
 def _unpacked_weights(packed: bytes) -> np.ndarray:
-    folded = _unpacked(packed).reshape(-1, WIDTH)
-    return ((folded >> 1) ^ -(folded & 1)).astype(np.float32) * _WEIGHT_UNIT
+    units = _unpacked(packed, np.int32).reshape(-1, WIDTH)
+    signs = -(units & 1)
+    units >>= 1
+    units ^= signs
+    return np.multiply(units, _WEIGHT_UNIT, dtype=np.float32)
 
 
 def _unpacked_table(shards: list[bytes]) -> np.ndarray:
-    weights = np.empty((len(shards), *_unpacked_weights(shards[0]).shape), np.float32)
-    for number, shard in enumerate(shards):
-        weights[number] = _unpacked_weights(shard)
-    return weights.reshape(-1, WIDTH)
+    weights = _aligned_rows(len(shards) * len(_unpacked_weights(shards[0])))
+    for block, shard in zip(np.split(weights, len(shards)), shards):
+        block[:] = _unpacked_weights(shard)
+    return weights
+
+
+def _aligned_rows(count: int) -> np.ndarray:
+    """Room for rows of weights, placed so that each lies in two cache lines instead of three."""
+    room = np.empty((count + 1) * WIDTH, np.float32)
+    start = -room.ctypes.data % _WHOLE_ROW.itemsize // room.itemsize
+    return room[start : start + count * WIDTH].reshape(count, WIDTH)
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -288,9 +306,9 @@ def _mix(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
     return ((hashes ^ (hashes >> 15)) + values) * _ODD_MULTIPLIER
 
 
-def _contexts(tokens: Words) -> np.ndarray:
+def _contexts(tokens: Words, hashes: np.ndarray) -> np.ndarray:
     """For each feature, a 32-bit hash of the words that it sees before each token."""
-    back = [hash_strings(tokens.distinct).astype(np.uint32)[tokens.codes]]
+    back = [hashes.astype(np.uint32)[tokens.codes]]
     for _ in range(max(map(max, FEATURES))):
         back.append(np.roll(back[-1], 1))
         back[-1][tokens.offsets[:-1]] = _BEFORE_THE_TEXT
@@ -302,28 +320,71 @@ def _contexts(tokens: Words) -> np.ndarray:
     return contexts
 
 
-def _factors(
-    weights: np.ndarray, masses: np.ndarray, contexts: np.ndarray, cells: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For the class, then the column: the weight rows in use, the softmax and the true outcomes."""
-    classes, columns = np.divmod(cells, WIDTH)
-    spare_bits = 33 - len(weights).bit_length()
-    class_masses = masses.sum(axis=1)
-    class_prior = (class_masses / class_masses.sum()).astype(np.float32)
-    column_prior = (masses / class_masses[:, None]).astype(np.float32).take(classes, axis=0)
-    for hashes, prior, outcomes in (
-        (contexts, class_prior, classes),
-        (_mix(contexts, classes), column_prior, columns),
-    ):
+class _Factor(NamedTuple):
+    """One softmax for each token of a batch.
+
+    Attributes:
+        rows, weights: for each feature and token, its row of the table and what that holds.
+        terms, totals: the softmax before it is normalised, and each token's sum.
+        truth: where the true outcomes are among the flattened terms.
+    """
+
+    rows: np.ndarray
+    weights: np.ndarray
+    terms: np.ndarray
+    totals: np.ndarray
+    truth: np.ndarray
+
+
+class _Factors:
+    """Works out a table's softmaxes for up to ``_STEP_TOKENS`` tokens at a time."""
+
+    def __init__(self, weights: np.ndarray, masses: np.ndarray) -> None:
+        class_masses = masses.sum(axis=1)
+        self._weights = weights
+        self._class_prior = _aligned_rows(_STEP_TOKENS)
+        self._class_prior[:] = class_masses / class_masses.sum()
+        self._column_priors = (masses / class_masses[:, None]).astype(np.float32)
+        self._read = _aligned_rows(len(FEATURES) * _STEP_TOKENS)
+        self._terms = _aligned_rows(_STEP_TOKENS)
+
+    def of(self, contexts: np.ndarray, cells: np.ndarray) -> Iterator[_Factor]:
+        """The factor for the class, then that for the column. Each overwrites the one before."""
+        classes = cells // WIDTH
+        yield self._factor(contexts, self._class_prior[: len(cells)], classes)
+        prior = self._column_priors.take(classes, axis=0)
+        yield self._factor(_mix(contexts, classes), prior, cells - classes * WIDTH)
+
+    def _factor(self, hashes: np.ndarray, prior: np.ndarray, outcomes: np.ndarray) -> _Factor:
+        spare_bits = 33 - len(self._weights).bit_length()
         rows = (hashes >> spare_bits).astype(np.intp)
-        # The rows are always in range, and are read faster without the check.
-        terms = weights.take(rows[0], axis=0, mode="clip")
-        for feature_rows in rows[1:]:
-            terms += weights.take(feature_rows, axis=0, mode="clip")
-        np.exp(terms.clip(-25, 25, out=terms), out=terms)
+        read = self._read[: rows.size].reshape(*rows.shape, WIDTH)
+        terms, so_far = self._terms[: len(outcomes)], read[0]
+        for feature, feature_rows in enumerate(rows):
+            # The rows are always in range, and are read faster without the check.
+            self._weights.take(feature_rows, axis=0, mode="clip", out=read[feature])
+            if feature:
+                so_far = np.add(so_far, read[feature], out=terms)
+        if terms.min() < -_MAX_EXPONENT or terms.max() > _MAX_EXPONENT:
+            terms.clip(-_MAX_EXPONENT, _MAX_EXPONENT, out=terms)
+        np.exp(terms, out=terms)
         terms *= prior
-        terms /= np.einsum("ij->i", terms)[:, None]
-        yield rows, terms, outcomes
+        truth = np.arange(0, terms.size, WIDTH) + outcomes
+        return _Factor(rows, read, terms, np.einsum("ij->i", terms), truth)
+
+
+def _widened(values: np.ndarray) -> np.ndarray:
+    """Each value as a whole row. Broadcasting over such short rows is slower than this copy."""
+    return values.repeat(WIDTH).reshape(-1, WIDTH)
+
+
+def _minibatches(texts: pa.Array, cells: Cells) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The tokens' contexts and cells, dealt out in turn. All are cut at once, while in cache."""
+    tokens = _tokens(texts)
+    found = cells.of(tokens.distinct)[tokens.codes]
+    contexts = _contexts(tokens, hash_strings(tokens.distinct))
+    steps = -(-len(found) // _STEP_TOKENS)
+    return [(contexts[:, step::steps].copy(), found[step::steps].copy()) for step in range(steps)]
 
 
 def _descend(
@@ -334,33 +395,37 @@ def _descend(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """One pass of minibatch descent over a task's texts. Gives the change in shards of rows."""
-    first_shards, packed_uses = current.value
-    first_uses = np.concatenate([_unpacked(shard) for shard in packed_uses])
-    weights, uses = _unpacked_table(first_shards), first_uses.copy()
+    first_shards, first_uses = current.value
+    weights = _unpacked_table(first_shards)
+    uses = np.concatenate([_unpacked(shard) for shard in first_uses])
+    factors = _Factors(weights, masses)
     for chunk in text_chunks(batches):
-        tokens = _tokens(chunk["text"])
-        found = cells.of(tokens.distinct)[tokens.codes]
-        contexts = _contexts(tokens)
-        steps = -(-len(found) // _STEP_TOKENS)
-        for step in range(steps):
-            batch = contexts[:, step::steps].copy(), found[step::steps].copy()
-            for rows, slope, truth in _factors(weights, masses, *batch):
-                slope[np.arange(len(truth)), truth] -= 1
-                _step(weights, uses, rows, slope, learning_rate)
-
-    tables = (np.split(table, _SHARDS) for table in (weights, uses - first_uses))
-    for shard, (first, last, used) in enumerate(zip(first_shards, *tables)):
+        for batch in _minibatches(chunk["text"], cells):
+            for rows, read, slope, totals, truth in factors.of(*batch):
+                slope /= _widened(totals)
+                slope.ravel()[truth] -= 1
+                _step(weights, uses, rows, slope, learning_rate, read)
+
+    tables = (np.split(table, _SHARDS) for table in (weights, uses))
+    for shard, (last, last_uses) in enumerate(zip(*tables)):
+        used = last_uses - _unpacked(first_uses[shard])
         if used.any():
-            yield _shard_row(shard, last - _unpacked_weights(first), used)
+            yield _shard_row(shard, last - _unpacked_weights(first_shards[shard]), used)
 
 
 def _step(
-    weights: np.ndarray, uses: np.ndarray, rows: np.ndarray, slope: np.ndarray, learning_rate: float
+    weights: np.ndarray,
+    uses: np.ndarray,
+    rows: np.ndarray,
+    slope: np.ndarray,
+    learning_rate: float,
+    read: np.ndarray | None = None,
 ) -> None:
     """Move the weight ``rows`` of each token against its ``slope``, and count their uses.
 
-    Whole rows are read and written back, which is far quicker than scattered additions. A row with
-    several uses would keep only one move that way, so such rows are summed apart and written last.
+    Whole rows are written back, which is far quicker than scattered additions. A row with several
+    uses would keep only one move that way, so it is left as it is, and its moves are added last.
+    The table is far larger than any cache, so pass ``weights[rows]`` if it is already ``read``.
     """
     before = uses.take(rows)
     np.add.at(uses, rows.ravel(), 1)
@@ -370,39 +435,26 @@ def _step(
     rates = (-1 / (np.sqrt(after + WIDTH) / learning_rate + counts * 0.5)).astype(np.float32)
 
     repeats = np.flatnonzero(counts > 1)
-    shared, order, sizes = _layers(rows.take(repeats))
-    repeats = repeats.take(order)
-    moves = slope.take(repeats % len(slope), axis=0)
-    moves *= rates.take(repeats)[:, None]
-    summed, start = weights.take(shared, axis=0), 0
-    for size in sizes.tolist():
-        layer = summed[:size]
-        layer += moves[start : start + size]
-        start += size
-
-    whole_rows = weights.view(_WHOLE_ROW)
-    for own_rows, own_rates in zip(rows, rates):
-        moved = slope * own_rates[:, None]
-        moved += weights.take(own_rows, axis=0, mode="clip")
-        whole_rows.put(own_rows, moved.view(_WHOLE_ROW))
-    whole_rows.put(shared, summed.view(_WHOLE_ROW))
-
-
-def _layers(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Deal uses of rows into layers: every row's first use, then the second uses, and so on.
+    moves = slope.take(repeats, axis=0, mode="wrap")
+    moves *= _widened(rates.take(repeats))
+    rates.put(repeats, 0)
 
-    Returns:
-        The different rows, most used first, the uses' places layer by layer, and the layers' sizes.
-        A layer of size ``n`` has one use of each of the first ``n`` different rows.
-    """
-    keys = np.sort(rows << 32 | np.arange(len(rows)))
-    bounds = run_bounds(keys >> 32)
-    counts = np.diff(bounds)
-    most_used = np.argsort(-counts)
-    starts, counts = bounds.take(most_used), counts.take(most_used)
-    sizes = np.searchsorted(-counts, -np.arange(counts.max(initial=0)))
-    places = starts.take(ranges(np.zeros_like(sizes), sizes)) + np.arange(len(sizes)).repeat(sizes)
-    return keys.take(starts) >> 32, keys.take(places) & 0xFFFFFFFF, sizes
+    read = weights[rows] if read is None else read
+    whole_rows = weights.view(_WHOLE_ROW).ravel()
+    # The rows that were read last are the likeliest to be in cache still.
+    for feature in reversed(range(len(rows))):
+        moved = _widened(rates[feature])
+        moved *= slope
+        moved += read[feature]
+        whole_rows[rows[feature]] = moved.view(_WHOLE_ROW).ravel()
+    _add_in_turn(weights, rows.take(repeats), moves)
+
+
+def _add_in_turn(weights: np.ndarray, rows: np.ndarray, moves: np.ndarray) -> None:
+    """Add each move to its row. Seen as complex numbers, weights are added two at a time."""
+    places = ((rows - np.arange(len(rows))) * _PAIRS).repeat(_PAIRS)
+    places += np.arange(len(places))
+    np.add.at(weights.view(np.complex64).ravel(), places, moves.view(np.complex64).ravel())
 
 
 def _shard_row(shard: int, change: np.ndarray, used: np.ndarray) -> pa.RecordBatch:
@@ -441,24 +493,46 @@ def _add_mean_update(
             uses[shard] = _packed(_unpacked(uses[shard]) + _unpacked(used))
 
 
+def _sorted_by_hash(words: pa.Table) -> pa.Table:
+    hashes = hash_strings(words["word"].combine_chunks())
+    return words.append_column("hash", pa.array(hashes)).sort_by("hash").combine_chunks()
+
+
+def _places_by_hash(words: pa.Array, hashes: np.ndarray, table: pa.Table) -> np.ndarray:
+    """Each word's place in a table that is sorted by hash, or -1, without reading all of it.
+
+    The words that are found are compared, and a clash of hashes takes the search by text.
+    """
+    known, order = table["hash"].to_numpy(), hashes.argsort()
+    nearest = known.searchsorted(hashes[order])
+    inside = np.flatnonzero(nearest < len(known))
+    hits = inside[known[nearest[inside]] == hashes[order[inside]]]
+    if not table["word"].take(nearest[hits]).equals(pa.chunked_array([words.take(order[hits])])):
+        return places_in(words, table["word"])
+    places = np.full(len(words), -1, np.int32)
+    places[order[hits]] = nearest[hits]
+    return places
+
+
 def _score(
     tables: Broadcast, cells: Cells, masses: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """All of each text's score but for the counts of its ``rare`` words, which need a join."""
     frequent, shards = tables.value
-    weights = _unpacked_table(shards)
+    factors = _Factors(_unpacked_table(shards), masses)
     log_counts = np.append(np.log10(frequent["count"].to_numpy() + SMOOTHING), 0)
     for chunk in text_chunks(batches):
         tokens = _tokens(chunk["text"])
         found = cells.of(tokens.distinct)[tokens.codes]
-        contexts = _contexts(tokens)
+        hashes = hash_strings(tokens.distinct)
+        contexts = _contexts(tokens, hashes)
         logs = -np.log(masses.ravel()[found])
         for start in range(0, len(found), _STEP_TOKENS):
             batch = slice(start, start + _STEP_TOKENS)
-            for _, softmax, truth in _factors(weights, masses, contexts[:, batch], found[batch]):
-                logs[batch] += np.log(softmax[np.arange(len(truth)), truth])
+            for factor in factors.of(contexts[:, batch], found[batch]):
+                logs[batch] += np.log(factor.terms.take(factor.truth) / factor.totals)
 
-        places = places_in(tokens.distinct, frequent["word"])[tokens.codes]
+        places = _places_by_hash(tokens.distinct, hashes, frequent)[tokens.codes]
         rare = np.flatnonzero(places < 0)
         rare_words = tokens.distinct.take(tokens.codes[rare])
         yield pa.record_batch(

@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import product
 from math import log10
 from string import ascii_lowercase
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -161,3 +162,54 @@ def test_step_equals_moving_the_rows_use_by_use(spread):
 
     language_model._step(weights, uses, rows, slope, 0.5)
     assert np.array_equal(weights, expected) and np.array_equal(uses, expected_uses)
+
+
+def test_descent_fetches_a_row_once_for_each_use(monkeypatch):
+    fetched, unpacked_table = [], language_model._unpacked_table
+
+    class Watched(np.ndarray):
+        def take(self, rows, **options):
+            fetched.append(rows.size)
+            return np.asarray(self).take(rows, **options)
+
+    monkeypatch.setattr(
+        language_model, "_unpacked_table", lambda shards: unpacked_table(shards).view(Watched)
+    )
+    shards = [language_model._packed_weights(np.zeros((4, WIDTH), np.float32))] * 256
+    uses = [language_model._packed(np.full(4, 7))] * 256
+    updates = language_model._descend(
+        SimpleNamespace(value=(shards, uses)),
+        language_model._choose_cells(pa.array(["ba"])),
+        np.ones((WIDTH, WIDTH)),
+        0.5,
+        [pa.record_batch({"text": [prose(random.Random(7), 5000)]})],
+    )
+    used = sum(language_model._unpacked(update["used"][0].as_py()).sum() for update in updates)
+    assert sum(fetched) == used == 5001 * 2 * len(language_model.FEATURES)
+
+
+def test_table_rows_begin_on_cache_lines():
+    for rows in (1, 16, 256, 4096):
+        block = np.arange(-rows * WIDTH, rows * WIDTH, 2, np.float32).reshape(rows, WIDTH) / 4096
+        weights = language_model._unpacked_table([language_model._packed_weights(block)] * 256)
+        assert weights.ctypes.data % 128 == 0
+        assert (weights.reshape(256, rows, WIDTH) == block).all()
+
+
+@pytest.mark.parametrize("largest", [0, 255, 256, 2**24, 2**63 - 1])
+def test_packing_keeps_integers_of_any_size(largest):
+    integers = np.array([largest, 0, largest // 3])
+    assert np.array_equal(language_model._unpacked(language_model._packed(integers)), integers)
+
+
+@pytest.mark.parametrize("known", [[], ["ccc", "a"], ["xx", "a"], ["xx", "bb", "ccc"]])
+def test_words_are_found_exactly_even_if_their_hashes_clash(known, monkeypatch):
+    def lengths(strings: pa.Array) -> np.ndarray:
+        return np.array([len(string) for string in strings.to_pylist()], np.uint64)
+
+    monkeypatch.setattr(language_model, "hash_strings", lengths)
+    words = pa.array(["dddd", "a", "", "ccc", "bb"])
+    vocabulary = language_model._sorted_by_hash(pa.table({"word": pa.array(known, pa.string())}))
+    places = language_model._places_by_hash(words, lengths(words), vocabulary)
+    expected = {word: place for place, word in enumerate(vocabulary["word"].to_pylist())}
+    assert places.tolist() == [expected.get(word, -1) for word in words.to_pylist()]
