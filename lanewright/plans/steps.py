@@ -16,6 +16,7 @@ from lanewright.rules import collections, dependents, issues, lead_times, reloca
 from lanewright.rules.demand import demand_pairs, forecast_needs
 from lanewright.rules.lead_times import REPORT, REPORT_TABLE
 from lanewright.rules.offers import has_widely_made_item, producers
+from lanewright.session import max_group_rows
 from lanewright.settings import Settings
 from lanewright.sources.records import new_records
 from lanewright.sources.schemas import SOURCING
@@ -160,7 +161,7 @@ def write_step(step: Step, tables: Tables, store: TableStore, settings: Settings
     if step.retimes:
         applied = applied_reports(tables, store)
         reported = step.rows(counting_in(applied, tables), settings)
-        return write_lead_times(materialize(reported), applied, tables, store)
+        return write_lead_times(materialize(reported), applied, tables, store, may_rewrite=True)
     change = store.append(step.target, new_records(step.target, step.rows(tables, settings)))
     return Outcome(change, change.count)
 
@@ -178,19 +179,36 @@ def counting_in(applied: DataFrame, tables: Tables) -> Tables:
 
 
 def write_lead_times(
-    reported: DataFrame, applied: DataFrame, tables: Tables, store: TableStore
+    reported: DataFrame,
+    applied: DataFrame,
+    tables: Tables,
+    store: TableStore,
+    *,
+    may_rewrite: bool = False,
 ) -> Outcome:
-    """Write, of the ``reported_routes``, just the lead times and the reports that change."""
+    """Write, of the ``reported_routes``, the lead times and the reports that change.
+
+    A merge of more routes than a task may hold makes every later reader shuffle the whole table.
+    With ``may_rewrite`` the table is then written anew, so ``tables.sourcing`` must be all of it.
+    """
     times = reported.where("differs").select(*ROUTE, "minleadtime")
-    retimed = lookup(tables.sourcing.drop("minleadtime"), times, ROUTE).select(*SOURCING)
+    totals = reported.selectExpr("nvl(sum(sourcing_rows), 0)", "count_if(differs)")
+    matched, changed = totals.first()
+
+    def write_routes() -> Change:
+        if may_rewrite and changed > max_group_rows(store.spark):
+            whole = lead_times.with_lead_times(tables.sourcing, times)
+            return store.replace("sourcing", whole.select(*SOURCING))
+        retimed = lookup(tables.sourcing.drop("minleadtime"), times, ROUTE).select(*SOURCING)
+        return store.merge("sourcing", retimed, ROUTE, expected=True)
+
     fresh = reported.alias("new").join(
         applied.alias("old"), same_key("new", "old", REPORT), "left_anti"
     )
-    routes, reports, (matched,) = side_by_side(
+    routes, reports = side_by_side(
         store.spark,
-        lambda: store.merge("sourcing", retimed, ROUTE, expected=True),
+        write_routes,
         lambda: store.merge(REPORT_TABLE, fresh.select(*REPORT, "minleadtime"), ROUTE),
-        reported.agg(F.expr("nvl(sum(sourcing_rows), 0)")).first,
     )
     return Outcome(routes, matched, (reports,))
 

@@ -14,8 +14,10 @@ from lanewright.plans import steps
 from lanewright.plans.daily import daily_run_records, daily_run_repeat, daily_run_resume
 from lanewright.plans.estimates import estimated_cost_sourcing, estimated_lead_time_fill
 from lanewright.plans.rebuild import rule_change_impact, sourcing_incremental_refresh
+from lanewright.plans.run import LOG_TABLE, Run
 from lanewright.reports.decisions import candidate_decisions, unsourced_demand
 from lanewright.reports.volumes import backhaul_lanes
+from lanewright.session import MAX_GROUP_ROWS
 from lanewright.settings import STANDARD
 from tests.compare import assert_matches_sql, rows_of
 from tests.networks import rows
@@ -83,6 +85,44 @@ def test_restarts_do_not_broadcast_the_stored_plan(without_broadcast):
     without_broadcast(daily_run_resume)
 
 
+def test_restarts_read_many_retimed_routes_without_a_join(
+    session, without_broadcast, written, in_plans
+):
+    session.conf.set(MAX_GROUP_ROWS, 1)
+    without_broadcast(daily_run_resume)
+    assert not in_plans("_newest", *written)
+
+
+def test_rewritten_routes_equal_merged_ones(session, network):
+    folder = network(
+        sourcing=rows(
+            "source minleadtime priority",
+            *[("P", 7, 1), ("P", 7, 1), ("P", 1440, 2), ("Q", 7, 1), ("R", None, 1)],
+            *[("S", 2880, 1), ("T", 7, None), ("", 7, 1), (None, 7, 1)],
+            item="X",
+            dest="C",
+        ),
+        transit_times=rows(
+            "source transittime",
+            *[("P", 1), ("P", 1), ("Q", None), ("R", 3), ("S", 2), ("U", 1), ("", 1), (None, 1)],
+            item="X",
+            dest="C",
+        ),
+    )
+
+    def retimed(limit: int) -> TableStore:
+        session.conf.set(MAX_GROUP_ROWS, limit)
+        store = TableStore(session)
+        Run(Tables.open(session, folder), store, [steps.LEAD_TIMES], STANDARD, "monday").advance()
+        return store
+
+    merged, rewritten = retimed(limit=3), retimed(limit=2)
+    assert merged.has_merges("sourcing") and not rewritten.has_merges("sourcing")
+    assert rows_of(rewritten.read(LOG_TABLE), "rows_changed", "rows_after") == [(6, 9)]
+    for table in merged.table_names:
+        assert rows_of(rewritten.read(table)) == rows_of(merged.read(table))
+
+
 def test_reader_of_a_store_does_not_broadcast_its_merged_keys(spark, session, output, in_plans):
     store, records = TableStore(spark, output), spark.range(0, 5000, 1, 1)
     records = records.selectExpr("string(id % 50) AS a", "string(id DIV 50) AS b")
