sourcing_incremental_refresh: prepare each input of the rules once

Symptom: sourcing_incremental_refresh shuffled 1067 MB written and 1096 MB read for 0.07 GB of input.
Evidence: the rules and the two plans prepared the same inputs for themselves. Stock was shuffled nine times, all earlier demand was grouped twice (139 MB), permits were matched twice (97 MB) and relocation lanes were built four times (141 MB).
Fix: these inputs are cut down to what the rules ask and made once. Both plans share required sources, producers and permit holders, and the new plan adds recent demand to the earlier totals. The collection rules share their needs and plant stock, a plan groups its relocation lanes in one shuffle, and issue demand travels as a flag and meets the forecasts before the masters. The daily job uses the same rules. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2977 -> 2064 s, shuffle 12.00 -> 9.05 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 3.67 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 843 -> 843 MB; at 6 GB of input CPU 12189 -> 7750 s, shuffle 75.18 -> 55.84 GB, spill 0.51 -> 0.54 GB, read 23.47 -> 22.07 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 2173 -> 2173 MB; with hot keys, at 1 GB of input CPU 3232 -> 2225 s, shuffle 12.38 -> 8.99 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 3.90 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 436 -> 403 MB.

@@ -10,7 +10,12 @@ from lanewright.functions.codes import padded
 from lanewright.operators.joins import present_in, union_all
 from lanewright.plans import steps
 from lanewright.plans.run import open_plan
+from lanewright.rules.collections import plant_stock
+from lanewright.rules.demand import demand_pairs, with_more_demand
+from lanewright.rules.limits import usable_required
 from lanewright.rules.masters import locations
+from lanewright.rules.offers import has_widely_made_item, producers
+from lanewright.rules.relocations import PermitHolders
 from lanewright.settings import STANDARD, Settings
 from lanewright.sources.arrivals import RECENT_DAYS, not_yet_merged, recent_cutoff
 from lanewright.sources.records import new_records
@@ -21,6 +26,9 @@ from lanewright.vocabulary import LABELLED_ROUTE, PLANT, ROUTE, SERVICE_SITE
 
 WITH_OPTIONAL_RULES = Settings(rules=tuple(rule.name for rule in steps.RULES))
 
+# The views of the rules that neither demand nor quotes can alter.
+_MASTER_VIEWS = (usable_required, producers, has_widely_made_item, plant_stock)
+
 
 def write_rules(tables: Tables, store: TableStore, settings: Settings) -> list[Change]:
     """Write what each rule adds to ``tables.sourcing``, without committing it."""
@@ -124,10 +132,13 @@ def sourcing_incremental_refresh(
     cutoff = recent_cutoff(tables.sku_demand, "eff", recent_days)
     recent = not_yet_merged(store, "sourcing", cutoff)
 
+    if "sourcing" not in store:
+        feeds = {name: tables[name].where(~recent) for name in ("sku_demand", "lane_rates")}
+        earlier, tables = _sharing_work(tables.replacing(**feeds), tables, recent, settings)
+
     def store_earlier_plan() -> None:
         if "sourcing" not in store:
-            feeds = {name: tables[name].where(~recent) for name in ("sku_demand", "lane_rates")}
-            rebuild(tables.replacing(**feeds), store, settings)
+            rebuild(earlier, store, settings)
 
     def replan() -> tuple[DataFrame, DataFrame]:
         # No rule looks across items, so only those that the recent rows touch are planned again.
@@ -143,6 +154,27 @@ def sourcing_incremental_refresh(
     return changes
 
 
+def _sharing_work(
+    earlier: Tables, current: Tables, recent: Column, settings: Settings
+) -> tuple[Tables, Tables]:
+    """The tables without and with the ``recent`` rows, with what their plans share made once."""
+    rules = steps.rules_named(settings.rules)
+    used = {view for rule in rules for view in rule.views}
+    common = [view for view in _MASTER_VIEWS if view in used]
+    if steps.PERMITS in rules:
+        common.append(PermitHolders(settings))
+    with JobPool(current.spark) as pool:
+        earlier = earlier.sharing(pool, common)
+        if demand_pairs in used:
+            earlier = earlier.sharing(pool, [demand_pairs])
+            others = current.sku_demand.where(recent | F.isnull("loaded_at"))
+            pairs = with_more_demand(earlier.view(demand_pairs), others)
+            current = current.knowing(demand_pairs, materialize(pairs))
+    for view in common:
+        current = current.knowing(view, earlier.view(view))
+    return earlier, current
+
+
 def touched_items(tables: Tables, recent: Column) -> DataFrame:
     """The items that have recent demand, or are made or stocked at an end of a recent quote."""
     quotes = tables.lane_rates.where(recent)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from lanewright.concurrency import JobPool, side_by_side
 from lanewright.operators.joins import lookup, same_key
 from lanewright.rates.lanes import issue_lanes
-from lanewright.rules import collections, dependents, issues, lead_times, relocations
-from lanewright.rules.demand import demand_pairs, forecast_needs
+from lanewright.rules import collections, dependents, issues, lead_times, limits, relocations
+from lanewright.rules.demand import collection_needs, demand_pairs, forecast_needs
 from lanewright.rules.lead_times import REPORT, REPORT_TABLE
 from lanewright.rules.offers import has_widely_made_item, producers
 from lanewright.session import max_group_rows
@@ -54,10 +54,17 @@ class Step:
 
 
 SUPPLY_VIEWS = (producers, issue_lanes, has_widely_made_item)
+PICKUP_VIEWS = (demand_pairs, collection_needs)
 
 # An item is either ready to issue or to be collected, so the cost-driven issue rules and the
 # collection rules never block each other.
-EXCLUSIVE = Step("exclusive_sources", "sourcing", issues.exclusive_routes, "ISS1EXCL")
+EXCLUSIVE = Step(
+    "exclusive_sources",
+    "sourcing",
+    issues.exclusive_routes,
+    "ISS1EXCL",
+    views=(limits.usable_required,),
+)
 MAX_DISTANCE = Step(
     "max_distance_sources",
     "sourcing",
@@ -80,7 +87,7 @@ FIXED = Step(
     collections.fixed_routes,
     "COLL0FIXED",
     after=(EXCLUSIVE,),
-    views=(demand_pairs,),
+    views=(*PICKUP_VIEWS, collections.plant_stock),
 )
 UNMATCHED = Step(
     "unmatched_collections",
@@ -88,7 +95,7 @@ UNMATCHED = Step(
     collections.unmatched_routes,
     "COLL1UNMATCHED",
     after=(EXCLUSIVE, FIXED),
-    views=(demand_pairs,),
+    views=PICKUP_VIEWS,
 )
 ZIP = Step(
     "zip_collections",
@@ -96,7 +103,7 @@ ZIP = Step(
     collections.zip_routes,
     "COLL3ZIPCODE",
     after=(EXCLUSIVE, FIXED, UNMATCHED),
-    views=(demand_pairs,),
+    views=(*PICKUP_VIEWS, collections.plant_stock),
 )
 PERMITS = Step("relocation_sources", "sourcing", relocations.permit_routes, "TPM_RELOC")
 LISTED = Step("table_relocations", "sourcing", relocations.listed_routes, "TPM_RELOC")

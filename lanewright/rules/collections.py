@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewright.functions.codes import padded
-from lanewright.operators.joins import has_wide_key, missing_from, shuffled, triangle_join
+from lanewright.operators.joins import (
+    has_wide_key,
+    missing_from,
+    present_in,
+    shuffled,
+    triangle_join,
+)
 from lanewright.rates.lanes import country_lanes
 from lanewright.rules.demand import collection_needs
 from lanewright.rules.masters import items, locations, stock_rows, stocked_at
@@ -16,6 +22,12 @@ from lanewright.vocabulary import NEED, PLANT, ROUTE, TO_COLLECT
 PICKUP = ["item", "source"]
 
 
+def plant_stock(tables: Tables) -> DataFrame:
+    """The stock rows of just the plants (``dest``) that a fixed or postal-code rule names."""
+    named = tables.site_rules.where("kind IN ('FIXED', 'ZIP')").selectExpr("plant AS dest")
+    return present_in(stock_rows(tables, "dest"), named, ["dest"], hot=True)
+
+
 def fixed_routes(tables: Tables, settings: Settings) -> DataFrame:
     """Routes to the plants that planners fixed for a customer.
 
@@ -25,9 +37,9 @@ def fixed_routes(tables: Tables, settings: Settings) -> DataFrame:
     fixed = tables.site_rules.where("kind = 'FIXED'").selectExpr("loc AS source", "plant AS dest")
     known = tables.loc_master.selectExpr("loc AS dest")
     routes = triangle_join(
-        collection_needs(tables).where("largest > 0").select(*PICKUP),
+        tables.view(collection_needs).where("ordered").select(*PICKUP),
         fixed.distinct().join(known, "dest", "left_semi"),
-        stock_rows(tables, "dest"),
+        tables.view(plant_stock),
         key=["source"],
         left_end=["item"],
         right_end=["dest"],
@@ -44,7 +56,7 @@ def unmatched_routes(tables: Tables, settings: Settings) -> DataFrame:
     stored, without padding.
     """
     codes = tables.loc_master.selectExpr("loc AS source", "postalcode AS source_pc")
-    waiting = collection_needs(tables).where("largest > 0").select(*PICKUP)
+    waiting = tables.view(collection_needs).where("ordered").select(*PICKUP)
     customers = missing_from(waiting, shuffled(tables.sourcing), PICKUP).join(codes, "source")
     plants = (
         stocked_at(tables, "dest")
@@ -59,7 +71,7 @@ def unmatched_routes(tables: Tables, settings: Settings) -> DataFrame:
 
 def zip_routes(tables: Tables, settings: Settings) -> DataFrame:
     """Routes to the postal code's default plants, where the net demand has no route yet."""
-    pickups = collection_needs(tables).where("net > 0")
+    pickups = tables.view(collection_needs).where("net > 0")
     waiting = missing_from(pickups, shuffled(tables.sourcing), PICKUP)
     return to_default_plants(tables, waiting.select(*PICKUP, "source_pc")).select(*ROUTE)
 
@@ -82,7 +94,7 @@ def to_default_plants(tables: Tables, pickups: DataFrame) -> DataFrame:
     return triangle_join(
         pickups,
         default_plants(tables),
-        stock_rows(tables, "dest"),
+        tables.view(plant_stock),
         key=["source_pc"],
         left_end=["item"],
         right_end=["dest"],

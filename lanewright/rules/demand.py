@@ -20,14 +20,15 @@ from lanewright.vocabulary import (
 def demand_pairs(tables: Tables) -> DataFrame:
     """All that the rules ask of the demand table, from one pass over it.
 
-    One row per ``item``, ``loc`` and ``category``. ``largest`` is the greatest single quantity and
-    ``net`` the sum of all rows, corrections and repeats included.
+    One row per ``item``, ``loc`` and ``category``. ``ordered`` tells whether some quantity is
+    positive. Only collections have a ``net``: the sum of all rows, with corrections and repeats.
     """
-    return (
-        tables.sku_demand.where(F.col("category").isin(ISSUE, COLLECTION))
-        .groupBy("item", "loc", "category")
-        .agg(F.max("qty").alias("largest"), F.sum("qty").alias("net"))
-    )
+    return _by_pair(_pair_terms(tables.sku_demand))
+
+
+def with_more_demand(pairs: DataFrame, demand: DataFrame) -> DataFrame:
+    """The ``demand_pairs`` of some demand rows, brought up to date with further rows."""
+    return _by_pair(pairs.unionByName(_pair_terms(demand)))
 
 
 def issue_needs(tables: Tables, *, with_qty: bool = False) -> DataFrame:
@@ -38,7 +39,7 @@ def issue_needs(tables: Tables, *, with_qty: bool = False) -> DataFrame:
     if with_qty:
         asked = issue_volumes(tables)
     else:
-        pairs = tables.view(demand_pairs).where(f"category = {ISSUE} AND largest > 0")
+        pairs = tables.view(demand_pairs).where(f"category = {ISSUE} AND ordered")
         asked = pairs.selectExpr("item", "loc AS dest")
     ready = items(tables, READY).selectExpr("item", "u_materialcode AS matcode")
     customers = locations(tables, CUSTOMER).select(
@@ -57,7 +58,8 @@ def issue_forecasts(tables: Tables) -> DataFrame:
 def forecast_needs(tables: Tables, *, with_qty: bool = False) -> DataFrame:
     """The issue needs that are also forecast. Only these get a plant chosen by freight cost."""
     forecast = issue_forecasts(tables).select(*NEED).distinct()
-    return issue_needs(tables, with_qty=with_qty).join(forecast, NEED)
+    # Spark applies a semi join first, before the masters' columns widen the rows.
+    return issue_needs(tables, with_qty=with_qty).join(forecast, NEED, "left_semi")
 
 
 def collectable(tables: Tables, pairs: DataFrame) -> DataFrame:
@@ -74,7 +76,7 @@ def collectable(tables: Tables, pairs: DataFrame) -> DataFrame:
 
 
 def collection_needs(tables: Tables) -> DataFrame:
-    """The collectable pairs of the demand table, with their ``largest`` and ``net`` quantity."""
+    """The collectable pairs of the demand table, with ``ordered`` and their ``net`` quantity."""
     pairs = tables.view(demand_pairs).where(f"category = {COLLECTION}")
     return collectable(tables, pairs.drop("category"))
 
@@ -89,3 +91,14 @@ def issue_volumes(tables: Tables) -> DataFrame:
     """The total ``qty`` of the issue orders of each ``item`` and ``dest``."""
     by_need = orders(tables, ISSUE).groupBy("item", F.col("loc").alias("dest"))
     return by_need.agg(F.sum("qty").alias("qty"))
+
+
+def _pair_terms(demand: DataFrame) -> DataFrame:
+    net = f"if(category = {COLLECTION}, qty, NULL) AS net"
+    wanted = demand.where(F.col("category").isin(ISSUE, COLLECTION))
+    return wanted.selectExpr("item", "loc", "category", "qty > 0 AS ordered", net)
+
+
+def _by_pair(terms: DataFrame) -> DataFrame:
+    pairs = terms.groupBy("item", "loc", "category")
+    return pairs.agg(F.some("ordered").alias("ordered"), F.sum("net").alias("net"))

@@ -18,7 +18,8 @@ from lanewright.vocabulary import NEED, POSTAL_LANE, ROUTE
 
 def exclusive_routes(tables: Tables, settings: Settings) -> DataFrame:
     """The sources that planners require, for needs that have no route at all."""
-    return missing_from(limits.usable_required(tables), shuffled(tables.sourcing), NEED, hot=True)
+    required = tables.view(limits.usable_required)
+    return missing_from(required, shuffled(tables.sourcing), NEED, hot=True)
 
 
 def max_distance_routes(tables: Tables, settings: Settings) -> DataFrame:

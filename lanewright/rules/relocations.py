@@ -1,5 +1,6 @@
 """The rules that let sites move stock among themselves."""
 
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,28 +63,41 @@ def permit_matches(tables: Tables, settings: Settings) -> DataFrame:
     return stock.join(permits, ["loc", *TOKEN])
 
 
+@dataclass(frozen=True)
+class PermitHolders:
+    """A view of the tables: the ``sources``, ``dests`` and ``wide`` of the relocation parties."""
+
+    settings: Settings = field(hash=False)
+
+    def __call__(self, tables: Tables) -> tuple[DataFrame, DataFrame, bool]:
+        holders = materialize(
+            permit_matches(tables, self.settings)
+            .select("item", "loc", "role", "postalcode", "u_max_src", "res")
+            .select("*", _tokens("res", self.settings.permit_grades))
+            .drop("res")
+            .distinct()
+        )
+        sources = holders.where("role = 'SOURCE'").selectExpr(
+            "item", *TOKEN, "loc AS source", "postalcode AS source_pc"
+        )
+        dests = holders.where("role = 'DEST'").selectExpr(
+            "item", *TOKEN, "loc AS dest", "postalcode AS dest_pc", "u_max_src"
+        )
+        return sources, dests, has_wide_key(sources, ["item", *TOKEN])
+
+
 def relocation_parties(tables: Tables, settings: Settings) -> Parties:
-    """Who may relocate what. Lanes keep their codes as quoted, while the sites' are padded."""
-    holders = materialize(
-        permit_matches(tables, settings)
-        .select("item", "loc", "role", "postalcode", "u_max_src", "res")
-        .select("*", _tokens("res", settings.permit_grades))
-        .drop("res")
-        .distinct()
-    )
-    sources = holders.where("role = 'SOURCE'").selectExpr(
-        "item", *TOKEN, "loc AS source", "postalcode AS source_pc"
-    )
-    dests = holders.where("role = 'DEST'").selectExpr(
-        "item", *TOKEN, "loc AS dest", "postalcode AS dest_pc", "u_max_src"
-    )
+    """Who may relocate what. Lanes keep their codes as quoted, while the sites' are padded.
+
+    A lane that is quoted alike under several countries is listed for each, but makes one offer.
+    """
+    sources, dests, wide = tables.view(PermitHolders(settings))
     lanes = (
         country_lanes(tables.lane_rates)
         .where(F.col("distance") < settings.relocation_max_distance)
         .selectExpr(*POSTAL_LANE, "distance", "cost_pallet AS cost")
-        .distinct()
     )
-    return Parties(sources, dests, lanes, has_wide_key(sources, ["item", *TOKEN]))
+    return Parties(sources, dests, lanes, wide)
 
 
 def offer_order() -> list[Column | str]:
@@ -97,6 +111,9 @@ def permit_routes(tables: Tables, settings: Settings) -> DataFrame:
     Standing routes do not block this rule, so every run adds its routes again.
     """
     sources, dests, lanes, wide = relocation_parties(tables, settings)
+    if wide:
+        # The lanes are then needed twice: to search for sources, and to price the pairs.
+        lanes = materialize(lanes)
     pairs = shortlist(
         dests.where("u_max_src > 0"),
         sources,
@@ -106,7 +123,7 @@ def permit_routes(tables: Tables, settings: Settings) -> DataFrame:
         wanted=F.col("u_max_src").cast("bigint") + 1,
         wide=wide,
     )
-    # An offer that was found through several tokens takes one place.
+    # An offer that was found through several tokens or countries takes one place.
     place = F.dense_rank().over(Window.partitionBy(*NEED).orderBy(*offer_order()))
     day = F.lit(settings.relocation_date)
     return (

@@ -17,8 +17,9 @@ from lanewright.plans.rebuild import rule_change_impact, sourcing_incremental_re
 from lanewright.plans.run import LOG_TABLE, Run
 from lanewright.reports.decisions import candidate_decisions, unsourced_demand
 from lanewright.reports.volumes import backhaul_lanes
-from lanewright.session import MAX_GROUP_ROWS
+from lanewright.session import MAX_FAN_OUT, MAX_GROUP_ROWS
 from lanewright.settings import STANDARD
+from lanewright.vocabulary import LABELLED_ROUTE
 from tests.compare import assert_matches_sql, rows_of
 from tests.networks import rows
 
@@ -235,6 +236,26 @@ def test_each_plan_of_a_refresh_matches_the_forecasts_once(session, untidy_table
     assert sum(file.endswith("forecast_units.parquet") for file in files) == 2
 
 
+def test_plans_of_a_refresh_share_stock_and_earlier_demand(
+    session, untidy_tables, written, in_plans
+):
+    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    sourcing_incremental_refresh(session, untidy_tables)
+    files = [file for frame in written for file in frame.inputFiles()]
+    # For required sources, collecting plants, permits and touched items.
+    assert sum(file.endswith("/sku.parquet") for file in files) == 4
+    earlier, later = in_plans(r"/sku_demand\.parquet.*PushedFilters: (.*category.*)", *written)
+    assert "LessThan(loaded_at" in earlier and "GreaterThanOrEqual(loaded_at" in later
+
+
+def test_relocation_search_groups_the_quotes_once(session, untidy_tables, written, in_plans):
+    session.conf.set(MAX_FAN_OUT, 1)
+    routes = steps.PERMITS.rows(Tables.open(session, untidy_tables), STANDARD)
+    assert len(in_plans(r"Exchange hashpartitioning.*(?:dest_co|distance)", routes, *written)) == 1
+    routes = routes.select(*LABELLED_ROUTE)
+    assert assert_matches_sql(routes, untidy_tables, statement("relocation_sources"))
+
+
 def test_offers_of_a_flow_plan_are_written_once_and_without_steps(spark, network, written):
     folder = network(
         item_master=rows("item", ("X",)),

@@ -92,6 +92,28 @@ def test_refresh_replans_only_touched_items_and_ends_at_the_full_plan(spark, net
     assert_same_rows(rows_of(rebuilt), rows_of(store.read("sourcing")))
 
 
+def test_refresh_adds_up_earlier_recent_and_undated_demand(spark, network):
+    late = {"eff": MONDAY + timedelta(days=100), "loaded_at": MIDNIGHT + timedelta(days=100)}
+    pickup = {"loc": "C", "category": 10}
+    items = ["cancelled", "repeated", "restored", "blank", "undated"]
+    earlier = [("cancelled", 5), ("repeated", 3), ("repeated", 3), ("restored", -2), (None, 1)]
+    recent = [("cancelled", -5), ("repeated", -5), ("restored", 3), ("blank", None), ("undated", 0)]
+    folder = network(
+        item_master=rows("item", *zip(items), u_stock="A"),
+        loc_master=rows("loc loc_type postalcode", ("C", 3, "9")),
+        site_rules=rows("plant", ["P"], ["P"], [None], kind="ZIP", postalcode="9"),
+        sku=rows("item", *zip(items * 2), loc="P") + rows("item", *zip(items), loc=None),
+        sku_demand=rows("item qty", *earlier, **pickup)
+        + rows("item qty", *recent, **pickup, **late)
+        + rows("item qty", ("undated", 1), **pickup, loaded_at=None),
+    )
+    assert rows_of(sourcing_incremental_refresh(spark, folder), "item", "dest", "action") == [
+        ("cancelled", "P", "delete"),
+        ("restored", "P", "insert"),
+        ("undated", "P", "insert"),
+    ]
+
+
 def test_merging_the_same_quotes_again_changes_nothing(spark, untidy_tables, output):
     current = rows_of(lane_rate_upsert(spark, untidy_tables, output).drop("action"))
     assert lane_rate_upsert(spark, untidy_tables, output).where("action <> 'unchanged'").isEmpty()
