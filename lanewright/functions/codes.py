@@ -44,6 +44,11 @@ def cost_key(source: Column | str = "source", dest: Column | str = "dest") -> Co
     return F.concat(F.lit(_COST_KEY_START), lane_name(source, dest), F.lit(_COST_KEY_END))
 
 
+def cost_key_of_lane(name: Column | str) -> Column:
+    """The cost key around a lane name."""
+    return F.concat(F.lit(_COST_KEY_START), name, F.lit(_COST_KEY_END))
+
+
 def lane_of_cost_key(key: Column | str) -> Column:
     """The lane name inside a cost key."""
     frame = len(_COST_KEY_START) + len(_COST_KEY_END)

@@ -249,16 +249,22 @@ def write_steps(
         added = [jobs[step.name].result().change for step in earlier if step.name in jobs]
         return extended(tables, store, added)
 
-    def write(step: Step, lanes: Future[DataFrame] | None) -> Outcome:
+    def write(step: Step, lanes: Future | None, gaps: Future | None) -> Outcome:
         current = seeing(step.after)
         if step.per_lane:
             current = current.knowing(dependents.lanes_in_use, lanes.result())
+        if gaps and step.target in dependents.ROUTE_TARGETS:
+            current = current.knowing(dependents.record_gaps, gaps.result())
         return write_step(step, current, store, settings)
 
-    lanes = None
+    # One search for all the routes' missing records pays only if each of their tables is due.
+    all_due = set(dependents.ROUTE_TARGETS) <= {step.target for step in steps}
+    lanes = gaps = None
     for step in steps:
         if step.per_lane and lanes is None:
             lanes = pool.submit(lambda: materialize(dependents.lanes_in_use(seeing(RULES))))
+        if all_due and step.target in dependents.ROUTE_TARGETS and gaps is None:
+            gaps = pool.submit(lambda: materialize(dependents.record_gaps(seeing(RULES))))
         if step.name not in jobs:
-            jobs[step.name] = pool.submit(write, step, lanes)
+            jobs[step.name] = pool.submit(write, step, lanes, gaps)
     return [jobs[step.name] for step in steps]

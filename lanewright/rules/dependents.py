@@ -4,12 +4,12 @@ Each function returns the keys and computed values of the records that are missi
 about one record for each route, so grouping those before a join would only add a shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewright.functions.codes import cost_key, lane_name
+from lanewright.functions.codes import cost_key, cost_key_of_lane, lane_name
 from lanewright.functions.measures import TIER_VALUE, unit_price
-from lanewright.operators.joins import lookup, missing_from, present_in, shuffled
+from lanewright.operators.joins import lookup, missing_from, present_in, shuffled, union_all
 from lanewright.rules.masters import with_postal_codes
 from lanewright.settings import Settings
 from lanewright.sources.tables import Tables
@@ -37,7 +37,7 @@ def missing_requirements(tables: Tables, settings: Settings) -> DataFrame:
 
 def missing_resources(tables: Tables, settings: Settings) -> DataFrame:
     """A transport resource, placed at the destination, for each lane whose name is not taken."""
-    lanes = tables.view(lanes_in_use).withColumn("res", lane_name())
+    lanes = _keyed(tables.view(lanes_in_use), "res", lane_name())
     return missing_from(lanes.withColumnRenamed("dest", "loc"), shuffled(tables.res), ["res"])
 
 
@@ -49,20 +49,35 @@ def missing_costs(tables: Tables, settings: Settings) -> DataFrame:
 
 def missing_tiers(tables: Tables, settings: Settings) -> DataFrame:
     """A priced tier for each lane that has a cost record but no tier. Tiers are never repriced."""
-    lanes = tables.view(lanes_in_use).withColumn("cost", cost_key())
+    lanes = _keyed(tables.view(lanes_in_use), "cost", cost_key())
     costed = present_in(lanes, shuffled(tables.cost), ["cost"])
     return tier_values(tables, missing_from(costed, shuffled(tables.costtier), ["cost"]), settings)
 
 
 def missing_resource_costs(tables: Tables, settings: Settings) -> DataFrame:
     """A link from resource to cost record for each lane that has a tier but no link."""
-    lanes = tables.view(lanes_in_use)
-    links = lanes.select(lane_name().alias("res"), cost_key().alias("localcost"))
+    names = tables.view(lanes_in_use).select(lane_name().alias("res")).distinct()
+    links = _keyed(names, "localcost", cost_key_of_lane("res"))
     tiers, key = tables.costtier.withColumnRenamed("cost", "localcost"), ["localcost"]
-    priced = present_in(links.distinct(), shuffled(tiers), key)
+    priced = present_in(links, shuffled(tiers), key)
     return missing_from(priced, shuffled(tables.rescost), key)
 
 
+def record_gaps(tables: Tables) -> DataFrame:
+    """The labelled route of every sourcing row that lacks a record, from one shuffle of the routes.
+
+    A column for each of the ``ROUTE_TARGETS`` tells whether that table is one that lacks it.
+    """
+    records = [tables[name].selectExpr(*LABELLED_ROUTE, f"'{name}' AS t") for name in ROUTE_TARGETS]
+    lacking = [F.every(F.col("t") != name).alias(name) for name in ROUTE_TARGETS]
+    recorded = union_all(records).groupBy(*LABELLED_ROUTE).agg(*lacking)
+    return (
+        lookup(tables.sourcing.select(*LABELLED_ROUTE), shuffled(recorded), LABELLED_ROUTE, "left")
+        .fillna(True, ROUTE_TARGETS)
+        .where(" OR ".join(ROUTE_TARGETS))
+    )
+
+
 def lanes_in_use(tables: Tables) -> DataFrame:
     """The distinct pairs of ``source`` and ``dest`` that some route travels."""
     return tables.sourcing.select(*LANE).distinct()
@@ -85,6 +100,13 @@ def tier_values(tables: Tables, lanes: DataFrame, settings: Settings) -> DataFra
     )
 
 
+def _keyed(lanes: DataFrame, name: str, key: Column) -> DataFrame:
+    """Distinct lanes, ready for a join on a long key that is spelled out only after the shuffle."""
+    return lanes.repartition(key).withColumn(name, key)
+
+
 def _unrecorded_routes(tables: Tables, target: str) -> DataFrame:
+    if tables.shares(record_gaps):
+        return tables.view(record_gaps).where(F.col(target)).select(*LABELLED_ROUTE)
     routes = tables.sourcing.select(*LABELLED_ROUTE)
     return routes.join(shuffled(tables[target]), LABELLED_ROUTE, "left_anti")

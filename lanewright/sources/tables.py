@@ -107,6 +107,10 @@ class Tables:
         known.set_result(result)
         return self._copy(_shared={**self._shared, view: known})
 
+    def shares(self, view: Callable) -> bool:
+        """Whether a view has a shared result, so that using it costs no further work."""
+        return view in self._shared
+
     def view(self, view: Callable[["Tables"], T]) -> T:
         """``view(tables)``, called once, or its shared result if there is one."""
         if view not in self._seen:

@@ -17,8 +17,10 @@ from lanewright.plans.rebuild import rule_change_impact, sourcing_incremental_re
 from lanewright.plans.run import LOG_TABLE, Run
 from lanewright.reports.decisions import candidate_decisions, unsourced_demand
 from lanewright.reports.volumes import backhaul_lanes
+from lanewright.rules.dependents import lanes_in_use
 from lanewright.session import MAX_FAN_OUT, MAX_GROUP_ROWS
 from lanewright.settings import STANDARD
+from lanewright.sources.scratch import materialize
 from lanewright.vocabulary import LABELLED_ROUTE
 from tests.compare import assert_matches_sql, rows_of
 from tests.networks import rows
@@ -168,6 +170,34 @@ def test_routes_and_their_records_are_shuffled_once_each(session, untidy_tables,
     assert len(in_plans("Exchange hashpartitioning", missing)) == 2
 
 
+def test_inserts_of_a_run_share_one_shuffle_of_the_routes(session, network, written, in_plans):
+    route = {"item": "X", "dest": "C", "sourcing": "MANUAL"}
+    folder = network(
+        sourcing=rows("source", *"PPQQRS", [""], [None], **route),
+        plan_records=rows("source", *"PPS", [""], [None], target="sourcingdraw", **route)
+        + rows("source", *"QS", target="sourcingyield", **route)
+        + rows("source", *"ST", target="sourcingrequirement", **route),
+    )
+    tables, inserts = Tables.open(session, folder), [steps.DRAWS, steps.YIELDS, steps.REQUIREMENTS]
+    changes = Run(tables, TableStore(session), inserts, STANDARD, "monday").advance()
+    assert [change.count for change in changes] == [5, 5, 7]
+    for step, change in zip(inserts, changes):
+        alone = step.rows(tables, STANDARD)
+        assert rows_of(change.rows, *alone.columns) == rows_of(alone)
+    assert in_plans(r"\w+Join", *written) == ["SortMergeJoin"]
+
+
+@pytest.mark.parametrize(
+    "step", [steps.RESOURCES, steps.TIERS, steps.RESOURCE_COSTS], ids=lambda step: step.name
+)
+def test_lanes_are_shuffled_without_their_long_keys(session, untidy_tables, in_plans, step):
+    tables = Tables.open(session, untidy_tables)
+    as_in_a_run = tables.knowing(lanes_in_use, materialize(lanes_in_use(tables)))
+    missing = step.rows(as_in_a_run, STANDARD)
+    assert len(in_plans(r"Exchange hashpartitioning\(concat", missing)) == 1
+    assert not in_plans(r"Exchange hashpartitioning.*\n.*Project.*concat", missing)
+
+
 def test_full_standing_tables_are_not_broadcast(session, network, written, in_plans):
     standing = [(f"I{item}", f"C{dest}") for item in range(50) for dest in range(100)]
     folder = network(

@@ -213,3 +213,15 @@ def test_repeated_route_repeats_its_draw_but_not_its_resource(apply):
     tables = {"sourcing": rows("item source dest", ("X", "P", "C"), ("X", "P", "C"))}
     assert apply(dependents.missing_draws, tables, "item") == [("X",), ("X",)]
     assert apply(dependents.missing_resources, tables, "res", "loc") == [("P->C", "C")]
+
+
+def test_lanes_of_one_name_share_a_link_and_a_nameless_lane_gets_none(apply):
+    key = "LOCAL:RES:A->B->C-202"
+    tables = {
+        "sourcing": rows("source dest", ("A->B", "C"), ("A", "B->C"), ("", "C"), item="X"),
+        "plan_records": rows("cost", [key], [key], [None], target="costtier"),
+    }
+    links = apply(dependents.missing_resource_costs, tables, "res", "localcost")
+    assert links == [("A->B->C", key)]
+    resources = apply(dependents.missing_resources, tables, "res", "loc")
+    assert resources == [(None, "C"), ("A->B->C", "B->C"), ("A->B->C", "C")]
